@@ -82,25 +82,15 @@ def number_all_rows(rows: DataFrame, order: Order, keys: Sequence[str] = ()) ->
     return _number_in_slices(rows, keys, order)
 
 
-def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add as ``name`` the last non-null ``value`` among the earlier rows of the group. ``order`` must leave no ties.
+def look_back(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """Add as ``earlier`` the last non-null ``value`` among the group's earlier rows. For groups that are not hot."""
+    return rows.withColumn("earlier", F.last(value, ignorenulls=True).over(_preceding(keys, order)))
 
-    Ordinary groups use a window. In a hot group each slice looks back within itself, and inherits what the slices
-    before it ended on.
-    """
 
-    def in_one_window(ordinary: DataFrame) -> DataFrame:
-        return ordinary.withColumn(name, F.last(value, ignorenulls=True).over(_preceding(keys, order)))
-
-    def in_slices(large: DataFrame) -> DataFrame:
-        sliced = _slices(large, keys, order)
-        ends = sliced.groupBy(SLICE_KEY).agg(F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias("end"))
-        inherited = F.last("end", ignorenulls=True).over(_preceding(["_group"], ["_slice"]))
-        starts = ends.select(*SLICE_KEY, inherited.alias("_inherited"))
-        within = F.last(value, ignorenulls=True).over(_preceding(SLICE_KEY, ["_place"]))
-        found = F.coalesce(within, "_inherited").alias(name)
-        return sliced.join(F.broadcast(starts), SLICE_KEY).select(*large.columns, found)
-
-    return (hot or HotKeys.find(rows, *keys)).route(rows, in_one_window, in_slices)
+def look_back_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """``look_back`` for hot groups: each slice looks within itself and inherits what the slices before it ended on."""
+    sliced = _slices(rows, keys, order)
+    ends = sliced.groupBy(SLICE_KEY).agg(F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias("end"))
+    starts = look_back(ends, ["_group"], ["_slice"], F.col("end")).select(*SLICE_KEY, F.col("earlier").alias("_start"))
+    within = look_back(sliced, SLICE_KEY, ["_place"], value).join(F.broadcast(starts), SLICE_KEY)
+    return within.select(*rows.columns, F.coalesce("earlier", "_start").alias("earlier"))

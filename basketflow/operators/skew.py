@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.session import shuffle_partitions
+from basketflow.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.basketflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -98,3 +99,28 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table that is stored in only a few files, before costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    The matches of each key are cut into tiles of about ``tile_rows`` by ``tile_rows``, which are spread over all
+    partitions. Both sides are read twice, so pass written tables.
+    """
+
+    def stripes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+
+    grid = materialize(stripes(left, "_row").join(stripes(right, "_column"), list(keys)), "tiles")
+    tile = [*keys, "_row", "_column"]
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(side, grid, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("_rows", "_columns")
+            .repartition(shuffle_partitions(side.sparkSession), *tile)
+        )
+
+    return placed(left, "_row", "_column").join(placed(right, "_column", "_row"), tile).drop("_row", "_column")
