@@ -1,10 +1,12 @@
 """Each customer's purchases in time order, cut into a history and a held-out target."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.dimensions import customer_lines
-from basketflow.operators.ordering import number_rows, top_rows
+from basketflow.operators.ordering import look_back, look_back_in_slices, number_rows, top_rows
 from basketflow.operators.skew import HotKeys
 
 HISTORY_PERCENT = 80
@@ -65,3 +67,24 @@ def first_customers(lines: DataFrame, count: int) -> DataFrame:
     """The lines of the ``count`` customers with the lowest ids. The id bound is pushed down to the scan."""
     lowest = customer_lines(lines).select("customer_id").distinct().orderBy("customer_id").limit(count)
     return lines.where(F.col("customer_id") <= F.lit(lowest.agg(F.max("customer_id")).first()[0]))
+
+
+def product_steps(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """How often, as ``weight``, a customer's line of the ``source`` product is directly followed by one of ``target``.
+
+    Lines without a customer or a product are passed over, and a step from a product to itself is not counted.
+    """
+    known = lines.select("customer_id", "ts", "line_id", "product_id").dropna(subset=["customer_id", "product_id"])
+    arguments = (["customer_id"], purchase_order(), F.col("product_id"))
+    steps = (hot or HotKeys.find(known, "customer_id")).route(
+        known, lambda ordinary: look_back(ordinary, *arguments), lambda large: look_back_in_slices(large, *arguments)
+    )
+    moves = steps.where(F.col("earlier") != F.col("product_id"))
+    links = moves.groupBy(F.col("earlier").alias("source"), F.col("product_id").alias("target"))
+    return links.agg(F.count("*").alias("weight"))
+
+
+def before_latest(rows: DataFrame, span: timedelta) -> Column:
+    """The moment ``span`` before the latest ``ts``, as a constant that scans can filter on; null without any time."""
+    moment = rows.agg((F.max("ts") - F.lit(span)).cast("string")).first()[0]
+    return F.lit(moment).cast("timestamp_ntz")
