@@ -1,0 +1,111 @@
+"""A small causal language model with a low-rank adapter, for tuning where no pretrained network is at hand.
+
+Its frozen base is a table of which token follows which, counted by Spark. The adapter (Hu et al., 2021) adds a
+correction of low rank to the base's logits and is all that tuning changes.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketflow.operators.generation import Request, Sampling
+from basketflow.sources.vocabulary import Tokenizer
+
+KNOWN_TOKENS = 1024
+OTHER_TOKEN = -1
+SMOOTHING = 10.0
+RANK, ALPHA, DROPOUT = 16, 32, 0.05
+
+
+def count_transitions(examples: DataFrame) -> DataFrame:
+    """The base model: rows of (earlier, later, count) over the most frequent tokens, with all others as one.
+
+    Only the first ``prompt_tokens`` of each example's ``token_ids`` are counted. So, like a pretrained model, the base
+    knows the shop's language but has never seen an answer. The result has at most ``KNOWN_TOKENS`` squared rows.
+    """
+    tokens = examples.select(F.explode("token_ids").alias("token")).groupBy("token").count()
+    known = [row.token for row in tokens.orderBy(F.desc("count"), "token").take(KNOWN_TOKENS - 1)]
+    length = F.array_size("token_ids") - 1
+    sides = [F.slice("token_ids", 1, length).alias("earlier"), F.slice("token_ids", 2, length).alias("later")]
+    pairs = examples.select("prompt_tokens", F.posexplode(F.arrays_zip(*sides)).alias("place", "pair"))
+    listed = ", ".join(map(str, [OTHER_TOKEN, *known]))
+    classes = [F.expr(f"if(pair.{side} IN ({listed}), pair.{side}, {OTHER_TOKEN})").alias(side) for side in ("earlier", "later")]
+    return pairs.groupBy(classes).agg(F.count_if(F.col("place") + 1 < F.col("prompt_tokens")).alias("count"))
+
+
+@dataclass(frozen=True)
+class NextTokenModel:
+    """``base[i, j]`` is the log probability that ``tokens[j]`` follows ``tokens[i]``; ``tokens[0]`` is any other."""
+
+    tokens: np.ndarray
+    base: np.ndarray
+
+    @classmethod
+    def from_transitions(cls, transitions: DataFrame) -> "NextTokenModel":
+        """Build the base from ``count_transitions``, smoothing each row toward the overall token frequencies."""
+        earlier, later, count = (column.to_numpy() for column in transitions.toArrow().columns)
+        tokens = np.unique(np.concatenate([[OTHER_TOKEN], earlier, later]))
+        counts = np.zeros((len(tokens), len(tokens)))
+        counts[np.searchsorted(tokens, earlier), np.searchsorted(tokens, later)] = count
+        overall = counts.sum(axis=0) + 1
+        counts += SMOOTHING * overall / overall.sum()
+        return cls(tokens, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+
+    def classes(self, ids: np.ndarray) -> np.ndarray:
+        """The row of the base for each token id."""
+        places = np.searchsorted(self.tokens, ids) % len(self.tokens)
+        return np.where(self.tokens[places] == ids, places, 0)
+
+    def logits(self, adapter: np.ndarray) -> np.ndarray:
+        """The base with the adapter's correction."""
+        down, up = adapter.reshape(2, -1, RANK)
+        return self.base + ALPHA / RANK * down @ up.T
+
+    def new_adapter(self, random: np.random.Generator) -> np.ndarray:
+        down = random.normal(size=len(self.tokens) * RANK)
+        return np.concatenate([down, np.zeros_like(down)]).astype(np.float32)
+
+    def _steps(self, sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        earlier, later = np.concatenate([ids[:-1] for ids in sequences]), np.concatenate([ids[1:] for ids in sequences])
+        return self.classes(earlier), self.classes(later)
+
+    def loss(self, adapter: np.ndarray, sequences: Sequence[np.ndarray]) -> tuple[float, int]:
+        earlier, later = self._steps(sequences)
+        logits = self.logits(adapter).astype(np.float64)
+        return float((np.log(np.exp(logits).sum(axis=1))[earlier] - logits[earlier, later]).sum()), len(later)
+
+    def gradient(self, adapter: np.ndarray, sequences: Sequence[np.ndarray], random: np.random.Generator) -> np.ndarray:
+        earlier, later = self._steps(sequences)
+        contexts, rows, uses = np.unique(earlier, return_inverse=True, return_counts=True)
+        down, up = adapter.reshape(2, -1, RANK)
+        kept = (random.random((len(contexts), RANK)) >= DROPOUT) * np.float32(ALPHA / RANK / (1 - DROPOUT))
+        hidden = down[contexts] * kept
+        errors = np.exp(self.base[contexts] + hidden @ up.T)
+        errors *= (uses / errors.sum(axis=1)).astype(np.float32)[:, None]
+        np.subtract.at(errors, (rows, later), np.float32(1))
+        slope = np.zeros_like(adapter).reshape(2, -1, RANK)
+        slope[0, contexts], slope[1] = errors @ up * kept, errors.T @ hidden
+        return slope.ravel() / max(len(later), 1)
+
+
+class TunedSampler:
+    """Generates with a tuned ``NextTokenModel``. Bind its first two arguments to get a model loader."""
+
+    def __init__(self, model: NextTokenModel, adapter: np.ndarray, tokenizer: Tokenizer):
+        self.model, self.end_id = model, tokenizer.end_id
+        # The class of all other tokens has no text of its own, so it is never drawn.
+        self.logits = model.logits(adapter)[:, 1:]
+
+    def generate(self, requests: Sequence[Request], sampling: Sampling) -> list[list[int]]:
+        return [self._continue(request, sampling) for request in requests]
+
+    def _continue(self, request: Request, sampling: Sampling) -> list[int]:
+        random, new_ids = np.random.default_rng(request.seed), []
+        row = self.model.classes(np.array(request.prompt_ids[-1]))
+        while len(new_ids) < request.max_new_tokens and self.end_id not in new_ids[-1:]:
+            row = 1 + sampling.draw(self.logits[row], random)
+            new_ids.append(int(self.model.tokens[row]))
+        return new_ids

@@ -1,0 +1,156 @@
+"""Tuning an adapter across the cluster, by local steps and periodic averaging (Stich, 2019).
+
+An epoch is cut into stages. In each stage every worker takes the current checkpoint, makes a bounded number of AdamW
+steps on its own examples, and Spark averages the workers' weights and optimizer moments into the next checkpoint. A
+lost task is simply run again, and a stopped run goes on from its last checkpoint.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from math import ceil
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketflow.functions.metrics import ratio
+from basketflow.sources.batch_table import BatchTable
+from basketflow.sources.scratch import scratch_path
+from basketflow.sources.sinks import write_table
+
+CHECKPOINT = "index bigint, weight double, momentum double, variance double"
+LOSSES = "checkpoint int, epoch int, examples bigint, tokens bigint, mean_loss double"
+STATE = ["weight", "momentum", "variance"]
+MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+
+
+class TunableModel(Protocol):
+    """A frozen causal language model whose adapter is one flat array of numbers."""
+
+    def new_adapter(self, random: np.random.Generator) -> np.ndarray:
+        """An adapter that does not yet change the model."""
+
+    def loss(self, adapter: np.ndarray, sequences: Sequence[np.ndarray]) -> tuple[float, int]:
+        """The summed cross-entropy of predicting each token from those before it, and the number of such tokens."""
+
+    def gradient(self, adapter: np.ndarray, sequences: Sequence[np.ndarray], random: np.random.Generator) -> np.ndarray:
+        """The slope of the mean token loss with respect to the adapter."""
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """The settings of a run. ``batch_size`` is per worker, and warm-up never takes more than a tenth of the steps."""
+
+    epochs: int = 3
+    batch_size: int = 4
+    learning_rate: float = 2e-4
+    weight_decay: float = 0.01
+    warmup_steps: int = 100
+    workers: int = 8
+    steps_per_checkpoint: int = 200
+    seed: int = 42
+
+
+class Schedule(NamedTuple):
+    """How a run divides into stages of about equally many steps per worker."""
+
+    stages_per_epoch: int
+    steps_per_stage: int
+
+    @classmethod
+    def plan(cls, examples: int, tuning: Tuning) -> "Schedule":
+        """The fewest stages that keep within ``steps_per_checkpoint``."""
+        steps = max(1, ceil(examples / (tuning.workers * tuning.batch_size)))
+        stages = ceil(steps / tuning.steps_per_checkpoint)
+        return cls(stages, ceil(steps / stages))
+
+
+def _learning_rate(step: float, schedule: Schedule, tuning: Tuning) -> float:
+    """A linear rise to the set rate and a linear fall toward zero."""
+    steps = tuning.epochs * schedule.stages_per_epoch * schedule.steps_per_stage
+    warmup = max(1, min(tuning.warmup_steps, steps // 10))
+    return tuning.learning_rate * min(step / warmup, (steps + 1 - step) / (steps + 1 - warmup))
+
+
+def read_state(checkpoint: DataFrame) -> np.ndarray:
+    """A checkpoint as three rows: the adapter and the optimizer's two moments. Its size is set by the model."""
+    table = checkpoint.toArrow().sort_by("index")
+    return np.array([table[name].to_numpy() for name in STATE], dtype=np.float32)
+
+
+def _train_stage(
+    examples: DataFrame, model: TunableModel, state: np.ndarray, stage: int, schedule: Schedule, tuning: Tuning
+) -> DataFrame:
+    """The checkpoint that follows ``state``. Workers count in the average by their number of examples."""
+
+    def train(share: pd.DataFrame) -> pd.DataFrame:
+        weight, momentum, variance = state.copy()
+        random = np.random.default_rng([tuning.seed, stage, share["worker"].iloc[0]])
+        batches = list(batched(share.sort_values("draw")["token_ids"], tuning.batch_size))
+        for done, batch in enumerate(batches, 1):
+            slope = model.gradient(weight, batch, random)
+            momentum += (1 - MOMENTUM_DECAY) * (slope - momentum)
+            variance += (1 - VARIANCE_DECAY) * (slope * slope - variance)
+            updates = stage * schedule.steps_per_stage + done
+            spread = np.sqrt(variance / (1 - VARIANCE_DECAY**updates)) + EPSILON
+            rate = _learning_rate((stage + done / len(batches)) * schedule.steps_per_stage, schedule, tuning)
+            weight -= rate * (momentum / (1 - MOMENTUM_DECAY**updates) / spread + tuning.weight_decay * weight)
+        trained = dict(zip(STATE, (weight, momentum, variance)))
+        return pd.DataFrame({"index": np.arange(len(weight)), **trained, "examples": len(share)})
+
+    drawn = examples.withColumn("draw", F.xxhash64(F.lit(tuning.seed), F.lit(stage), "example_id"))
+    dealt = drawn.withColumn("worker", F.pmod("draw", F.lit(tuning.workers)).cast("int"))
+    workers = dealt.repartitionById(tuning.workers, "worker").groupBy("worker")
+    means = [(F.sum(F.col(name) * F.col("examples")) / F.sum("examples")).alias(name) for name in STATE]
+    return workers.applyInPandas(train, f"{CHECKPOINT}, examples bigint").groupBy("index").agg(*means)
+
+
+def tune(training: DataFrame, model: TunableModel, checkpoints: BatchTable, tuning: Tuning) -> Schedule:
+    """Train on rows of (example_id, token_ids), adding the checkpoints that ``checkpoints`` does not have yet."""
+    count = training.count()
+    if count == 0:
+        raise ValueError("There are no training examples with both an instruction and a response.")
+    schedule = Schedule.plan(count, tuning)
+    remaining = range(checkpoints.next_batch(), tuning.epochs * schedule.stages_per_epoch)
+    parts = training.withColumn("part", F.pmod(F.xxhash64("example_id"), F.lit(schedule.stages_per_epoch)))
+    if remaining and schedule.stages_per_epoch > 1:
+        parts = write_table(parts.hint("rebalance", "part"), scratch_path(training.sparkSession, "stages"), ["part"])
+    for stage in remaining:
+        if stage == 0:
+            adapter = model.new_adapter(np.random.default_rng(tuning.seed))
+            state = np.stack([adapter, np.zeros_like(adapter), np.zeros_like(adapter)])
+        else:
+            state = read_state(checkpoints.read_batch(stage - 1))
+        examples = parts.where(F.col("part") == stage % schedule.stages_per_epoch)
+        checkpoints.append(_train_stage(examples, model, state, stage, schedule, tuning))
+    return schedule
+
+
+def mean_loss(examples: DataFrame, model: TunableModel, adapter: np.ndarray) -> DataFrame:
+    """One row of (examples, tokens, mean_loss) for rows of ``token_ids``. Every token counts equally."""
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            loss, tokens = model.loss(adapter, batch["token_ids"].tolist())
+            yield pd.DataFrame({"examples": [len(batch)], "tokens": [tokens], "loss": [loss]})
+
+    return examples.select("token_ids").mapInPandas(score, "examples bigint, tokens bigint, loss double").agg(
+        F.sum("examples").alias("examples"),
+        F.sum("tokens").alias("tokens"),
+        ratio(F.sum("loss"), F.sum("tokens")).alias("mean_loss"),
+    )
+
+
+def score_checkpoints(
+    validation: DataFrame, model: TunableModel, checkpoints: BatchTable, schedule: Schedule, path: str
+) -> DataFrame:
+    """The loss of every checkpoint, with ``is_best`` on the lowest. Scores kept at ``path`` are not computed again."""
+    losses = BatchTable(validation.sparkSession, path, LOSSES)
+    for number in range(losses.next_batch(), checkpoints.next_batch()):
+        place = {"checkpoint": F.lit(number), "epoch": F.lit(number // schedule.stages_per_epoch + 1)}
+        losses.append(mean_loss(validation, model, read_state(checkpoints.read_batch(number))[0]).withColumns(place))
+    best = losses.read().orderBy("mean_loss", "checkpoint").first().checkpoint
+    return losses.read().withColumns({"perplexity": F.exp("mean_loss"), "is_best": F.col("checkpoint") == best})

@@ -42,27 +42,35 @@ def has_both_texts() -> Column:
 
 
 def with_token_ids(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add each example's ``training_text`` and its ``token_ids``, neither cut nor padded."""
+    """Add each example's ``training_text``, its ``token_ids``, neither cut nor padded, and its ``prompt_tokens``."""
     text = prompts.training_text(F.col("instruction"), F.col("response"), vocabulary.end_token)
-    texts = spread(examples, "example_id").withColumn("training_text", text)
-    return texts.withColumn("token_ids", encode(F.col("training_text"), vocabulary))
+    prompt_ids = encode(prompts.prompt(F.col("instruction")), vocabulary)
+    return (
+        spread(examples, "example_id")
+        .withColumn("training_text", text)
+        .withColumns({"token_ids": encode(F.col("training_text"), vocabulary), "prompt_tokens": F.array_size(prompt_ids)})
+    )
 
 
 def measure_examples(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode every example in full. Flag those that training would cut, and prompts that leave no room to answer."""
-    prompt_ids = encode(prompts.prompt(F.col("instruction")), vocabulary)
-    sizes = {"token_count": F.array_size("token_ids"), "prompt_tokens": F.array_size(prompt_ids)}
-    return with_token_ids(examples, vocabulary).withColumns(sizes).select(
+    return with_token_ids(examples, vocabulary).select(
         "example_id",
         "training_text",
         "token_ids",
-        "token_count",
-        (F.col("token_count") > TRAINING_LENGTH).alias("too_long"),
+        F.array_size("token_ids").alias("token_count"),
+        (F.array_size("token_ids") > TRAINING_LENGTH).alias("too_long"),
         "prompt_tokens",
         (F.col("prompt_tokens") >= GENERATION_LENGTH).alias("no_room"),
     )
 
 
+def cut_sequences(examples: DataFrame, vocabulary: Vocabulary, length: int = TRAINING_LENGTH) -> DataFrame:
+    """The examples with their texts replaced by the first ``length`` ``token_ids``, unpadded."""
+    encoded = with_token_ids(examples, vocabulary).drop("instruction", "response", "training_text")
+    return encoded.withColumn("token_ids", F.slice("token_ids", 1, length))
+
+
 def trainer_input(examples: DataFrame, vocabulary: Vocabulary, length: int = TRAINING_LENGTH) -> DataFrame:
     """The examples that have both texts, with ``input_ids``, ``attention_mask`` and ``labels`` of a fixed length.
 
