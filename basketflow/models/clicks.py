@@ -53,8 +53,9 @@ def _category_affinity(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_features(impressions: DataFrame, products: DataFrame, appeal: DataFrame, affinity: DataFrame) -> DataFrame:
-    shown = lookup(with_product(impressions, products, "category"), appeal, "product_id")
-    return lookup(shown, affinity, ["customer_id", "category"]).withColumns(
+    hot = HotKeys(impressions, "product_id")
+    shown = lookup(with_product(impressions, products, "category", hot=hot), appeal, "product_id", hot=hot)
+    return lookup(shown, affinity, ["customer_id", "category"], hot=HotKeys(impressions, "customer_id")).withColumns(
         {
             **{name: F.col("slot").eqNullSafe(slot).cast("int") for name, slot in SLOTS.items()},
             "appeal": coarse(F.coalesce(F.col("appeals")[F.col("fold")], F.lit(0.0)), 0.05, 2),

@@ -68,6 +68,7 @@ def recommend(model: ItemModel, history: DataFrame, hot: HotKeys | None = None)
         scored = cast.groupBy("customer_id", "product_id").agg(score)
         return top_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], LIST_LENGTH)
 
-    voters = lookup(history.groupBy("customer_id", "product_id").count(), model.relatives, "product_id")
-    lists = aggregate_per_key(voters, hot or HotKeys.find(history, "customer_id"), elect)
+    bought = history.groupBy("customer_id", "product_id").count()
+    voters = lookup(bought, model.relatives, "product_id", hot=HotKeys(history, "product_id"))
+    lists = aggregate_per_key(voters, hot or HotKeys(history, "customer_id"), elect)
     return lists.select("customer_id", "rank", "product_id", "score")

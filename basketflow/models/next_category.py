@@ -27,7 +27,7 @@ def _customer_records(lines: DataFrame, products: DataFrame, people: DataFrame)
     A situation holds the ``past``, one entry per category, and the category that really came ``next``.
     """
     described = with_product(lines.select("customer_id", "product_id", "ts", "line_id"), products, "category")
-    split = split_history(described, HotKeys.find(lines, "customer_id")).where(F.isnotnull("category"))
+    split = split_history(described, HotKeys(lines, "customer_id")).where(F.isnotnull("category"))
     step = F.col("seq_no") - F.col("history_count")
     situations = {"to_learn": 0, "to_guess": 1}
     per_category = split.groupBy("customer_id", "category").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.answers import BLOCK_FIELDS, ITEM, block_field, blocks, extract_response, marker_count
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import lookup, spread
+from basketflow.operators.skew import HotKeys, lookup, spread
 
 CASE = ["model_name", "example_id"]
 
@@ -41,19 +41,30 @@ def recommendation_rows(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return found.select(*keys, (F.col("place") + 1).alias("rank"), *fields)
 
 
-def match_catalog(recommended: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``product_id`` that each block names, the number of ``candidates`` and whether a ``color_matches``.
+def _catalog_items(products: DataFrame) -> DataFrame:
+    """One row per (category, sub_category, description): its products' number, lowest id, and lowest id per colour."""
+    colors = products.withColumnRenamed("description_en", "description").groupBy(*ITEM, "color")
+    entry = F.when(F.isnotnull("color"), F.struct("color", "lowest_id"))
+    return colors.agg(F.min("product_id").alias("lowest_id"), F.count("*").alias("products")).groupBy(ITEM).agg(
+        F.sum("products").alias("products"),
+        F.min("lowest_id").alias("lowest_id"),
+        F.map_from_entries(F.collect_list(entry)).alias("lowest_id_by_color"),
+    )
+
+
+def linked_rows(answers: DataFrame, keys: Sequence[str], products: DataFrame) -> DataFrame:
+    """``recommendation_rows`` with the ``product_id`` named, the number of ``candidates`` and ``color_matches``.
 
     Candidates agree verbatim in category, sub-category and description. The lowest id in the block's colour wins,
-    failing that the lowest of all. The catalog is reduced to one row per key first, so shared descriptions never
+    failing that the lowest of all. The catalog is reduced to one row per item first, so shared descriptions never
     multiply rows.
     """
-    catalog = products.withColumnRenamed("description_en", "description")
-    any_color = catalog.groupBy(ITEM).agg(F.min("product_id").alias("any_color"), F.count("*").alias("candidates"))
-    same_color = catalog.groupBy(*ITEM, "color").agg(F.min("product_id").alias("same_color"))
-    return lookup(lookup(recommended, any_color, ITEM), same_color, [*ITEM, "color"]).select(
-        *recommended.columns,
-        F.coalesce("same_color", "any_color").alias("product_id"),
-        F.coalesce("candidates", F.lit(0)).alias("candidates"),
-        F.col("same_color").isNotNull().alias("color_matches"),
+    rows = recommendation_rows(answers, keys)
+    hot = HotKeys(answers, *ITEM, expand=lambda probed: recommendation_rows(probed, keys))
+    in_color = F.col("lowest_id_by_color")[F.col("color")]
+    return lookup(rows, _catalog_items(products), ITEM, hot=hot).select(
+        *rows.columns,
+        F.coalesce(in_color, "lowest_id").alias("product_id"),
+        F.coalesce("products", F.lit(0)).alias("candidates"),
+        in_color.isNotNull().alias("color_matches"),
     )

@@ -47,10 +47,11 @@ def attribute(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> Data
             money_total(F.when(bought, F.col("amount"))).alias("revenue"),
         )
 
-    impressions = HotKeys.find(usable, *PAIR).route(
+    hot = HotKeys(usable, *PAIR)
+    impressions = hot.route(
         usable,
-        lambda ordinary: credit(ordinary.repartition(*PAIR), look_back),
-        lambda hot: credit(hot, look_back_in_slices),
+        lambda ordinary: credit(ordinary.repartition(hot.partitions, *PAIR), look_back),
+        lambda large: credit(large, look_back_in_slices),
     )
     return impressions.select("event_id", "ts", *PAIR, "slot", "click_count", "purchase_count", "revenue")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.bins import age_group, age_on, price_tier
-from basketflow.operators.skew import lookup
+from basketflow.operators.skew import HotKeys, lookup
+from basketflow.sources.scratch import materialize, materialize_if_large
 from basketflow.sources.tables import Retail
 
 KIND = ["category", "sub_category"]
@@ -63,9 +64,16 @@ def product_kinds(products: DataFrame) -> DataFrame:
     return products.select("product_id", *KIND).dropna()
 
 
-def with_product(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+def kind_ids(products: DataFrame) -> DataFrame:
+    """The same products with their ``kind`` as one number, the lowest product id of that kind, which is cheap to carry."""
+    described = product_kinds(products)
+    numbers = materialize_if_large(described.groupBy(KIND).agg(F.min("product_id").alias("kind")), "kinds")
+    return materialize(lookup(described, numbers, KIND).select("product_id", "kind"), "product-kinds")
+
+
+def with_product(lines: DataFrame, products: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """Add the named product columns to each line; they are null where the product is null or unknown."""
-    return lookup(lines, products.select("product_id", *columns), "product_id")
+    return lookup(lines, products.select("product_id", *columns), "product_id", hot=hot)
 
 
 def customer_lines(lines: DataFrame) -> DataFrame:
@@ -76,8 +84,8 @@ def customer_lines(lines: DataFrame) -> DataFrame:
 def enrich_lines(retail: Retail) -> DataFrame:
     """Every purchase line with its product's attributes and its customer's demographics."""
     attributes = [*PRODUCT_DETAILS, "production_cost", "price_tier"]
-    people = current_demographics(retail.customers, retail.lines)
+    lines, products, customers = retail
     # Customers come first, so that the long descriptions never pass through a second shuffle.
-    with_people = lookup(retail.lines.select(LINE_COLUMNS), people, "customer_id")
-    enriched = with_product(with_people, with_price_tier(retail.products), *attributes)
+    with_people = lookup(lines.select(LINE_COLUMNS), current_demographics(customers, lines), "customer_id")
+    enriched = with_product(with_people, with_price_tier(products), *attributes, hot=HotKeys(lines, "product_id"))
     return enriched.select(*LINE_COLUMNS, *attributes, *DEMOGRAPHICS)

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import prompts
-from basketflow.operators.dimensions import KIND, customer_lines, with_product
+from basketflow.operators.dimensions import KIND, LINE_COLUMNS, PRODUCT_DETAILS, customer_lines, with_product
 from basketflow.operators.ordering import collect_in_order
 from basketflow.operators.profiles import customer_profiles
 from basketflow.operators.sequences import around_cut, history_side, latest_lines, split_history
 from basketflow.operators.skew import HotKeys
+from basketflow.sources.scratch import materialize_if_large
 
 LANGUAGES = ("en", "de", "es", "zh")
 EXAMPLE_COLUMNS = ["instruction", "response", "customer_id"]
+PRINTED_COLUMNS = ["customer_id", "product_id", "size", "unit_price"]
 
 
 def _described(lines: DataFrame, products: DataFrame, languages: Sequence[str] = ("en",)) -> DataFrame:
@@ -27,7 +29,7 @@ def _described(lines: DataFrame, products: DataFrame, languages: Sequence[str] =
         for lang in languages
     ]
     descriptions = sorted({f"description_{lang}" for lang in ("en", *languages)})
-    detailed = with_product(lines, products, *KIND, "color", "sizes", *descriptions)
+    detailed = with_product(materialize_if_large(lines, "printed-lines"), products, *KIND, "color", "sizes", *descriptions)
     return detailed.select("*", F.inline(F.array(*translations)))
 
 
@@ -35,10 +37,10 @@ def _printed_lines(split: DataFrame, products: DataFrame, languages: Sequence[st
     """Per customer and language, the purchase ``bullets`` of the instruction and the finished ``response``."""
 
     def of_side(side: str, text: Column) -> Column:
-        return collect_in_order(F.when(F.col("side") == side, text), "seq_no")
+        return collect_in_order(F.when(F.col("side") == side, text), "rank")
 
     return (
-        _described(around_cut(split), products, languages)
+        _described(around_cut(split).select(*PRINTED_COLUMNS, "side", "rank"), products, languages)
         .groupBy("customer_id", "lang")
         .agg(
             of_side("history", prompts.purchase_bullet()).alias("bullets"),
@@ -72,8 +74,10 @@ def translated_examples(
     The printed profile covers all of a customer's lines, and so gives away something about the response. With
     ``leak_free`` it covers their history alone, as an honest evaluation needs.
     """
-    hot = HotKeys.find(customer_lines(lines), "customer_id")
-    split = split_history(lines, hot)
+    hot = HotKeys(customer_lines(lines), "customer_id")
+    split = split_history(lines.select(LINE_COLUMNS), hot)
+    if leak_free:
+        split = materialize_if_large(split, "history-split")
     profiles = customer_profiles(history_side(split) if leak_free else lines, products, people, hot)
     return render_examples(split, products, profiles, languages)
 
@@ -99,6 +103,6 @@ def with_prompt(profiles: DataFrame, bullets: DataFrame) -> DataFrame:
 
 def serving_prompts(lines: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
     """The current prompt of every buyer, from their whole purchase history."""
-    described = with_product(latest_lines(lines), products, *KIND, "description_en", "color")
+    described = with_product(latest_lines(lines), products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id"))
     profiles = customer_profiles(lines, products, people)
     return with_prompt(profiles, purchase_bullets(described)).select("customer_id", "prompt")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketflow.functions import prompts
 from basketflow.functions.answers import extract_response
 from basketflow.operators.tokens import GENERATION_LENGTH
+from basketflow.session import shuffle_partitions
 from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.scratch import scratch_path
 from basketflow.sources.sinks import write_table
@@ -62,6 +63,7 @@ ModelLoader = Callable[[Tokenizer], LanguageModel]
 class Generator:
     """A model with its vocabulary and sampling settings. ``load_model`` is called once in each task."""
 
+    name: str
     load_model: ModelLoader
     vocabulary: Vocabulary
     sampling: Sampling = Sampling()
@@ -100,7 +102,7 @@ def generate(rows: DataFrame, key: str, generator: Generator) -> DataFrame:
 
     seed = F.shiftrightunsigned(F.xxhash64(F.lit(generator.sampling.seed), key), 1)
     # The model dwarfs the shuffle, and an explicit count keeps Spark from merging small partitions into few tasks.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
     completed = rows.repartition(tasks, key).withColumn("result", complete("prompt", seed))
     prediction = extract_response(F.col("result.decoded")).alias("prediction")
     return completed.select(*rows.columns, "result.prompt_tokens", "result.new_tokens", prediction)
@@ -119,9 +121,8 @@ def predict_examples(examples: DataFrame, generator: Generator) -> DataFrame:
 def predict_resumably(examples: DataFrame, generator: Generator, path: str, rows_per_commit: int) -> DataFrame:
     """Like ``predict_examples``, but committed to a table in parts. A repeated run does only what is still missing."""
     spark = examples.sparkSession
-    model_name = getattr(generator.load_model, "__qualname__", type(generator.load_model).__qualname__)
-    vocabulary_name = generator.vocabulary.file_name
-    claim_folder(spark, path, {"model": model_name, "vocabulary": vocabulary_name, **asdict(generator.sampling)})
+    names = {"model": generator.name, "vocabulary": generator.vocabulary.file_name}
+    claim_folder(spark, path, names | asdict(generator.sampling))
     table = BatchTable(spark, path, PREDICTIONS)
     pending = _example_prompts(examples).join(table.read(), "example_id", "left_anti")
     commits = ceil(pending.count() / rows_per_commit)

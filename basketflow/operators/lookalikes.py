@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.dimensions import KIND, customer_lines, product_kinds
+from basketflow.operators.dimensions import customer_lines, kind_ids
 from basketflow.operators.ordering import number_all_rows, top_rows
 from basketflow.operators.sequences import LIST_LENGTH
 from basketflow.operators.skew import lookup
@@ -22,11 +22,8 @@ KINDS_AT_ONCE = 1024
 
 
 def taste_vectors(lines: DataFrame, products: DataFrame, min_lines: int) -> DataFrame:
-    """Each regular buyer's ``taste``: one entry of (kind, lines) per kind bought, named by its lowest product id."""
-    described = product_kinds(products)
-    kinds = lookup(described, described.groupBy(KIND).agg(F.min("product_id").alias("kind")), KIND)
-    kinds = materialize(kinds.select("product_id", "kind"), "kinds")
-    bought = lookup(customer_lines(lines).select("customer_id", "product_id"), kinds, "product_id", "inner")
+    """Each regular buyer's ``taste``: one entry of (kind, lines) per kind bought."""
+    bought = lookup(customer_lines(lines), kind_ids(products), "product_id", "inner")
     counts = bought.groupBy("customer_id", "kind").agg(F.count("*").alias("lines"))
     tastes = counts.groupBy("customer_id").agg(
         F.collect_list(F.struct("kind", "lines")).alias("taste"), F.sum("lines").alias("lines")
@@ -82,6 +79,7 @@ def similar_customers(
             "customer_id bigint, neighbor_id bigint, similarity double",
         )
     )
-    distinct = found.repartition("customer_id").distinct()
+    pairs = found.repartition("customer_id").groupBy("customer_id", "neighbor_id")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"))
     ranked = top_rows(distinct, ["customer_id"], [F.desc("similarity"), "neighbor_id"], LIST_LENGTH)
     return ranked.select("customer_id", "rank", "neighbor_id", "similarity")

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.answers import match_catalog, recommendation_rows
+from basketflow.operators.answers import linked_rows
 from basketflow.operators.dimensions import SEGMENT
 from basketflow.operators.ordering import collect_in_order, top_rows
 from basketflow.operators.popularity import first_distinct, list_rows, pick, with_popular_picks
 from basketflow.operators.sequences import LIST_LENGTH
 
 
-def _model_picks(answers: DataFrame, products: DataFrame) -> DataFrame:
-    """The first five distinct catalog products that each customer's answer names."""
-    linked = match_catalog(recommendation_rows(answers, ["customer_id"]), products).where(F.isnotnull("product_id"))
+def model_picks(answers: DataFrame, products: DataFrame) -> DataFrame:
+    """As ``picks``, the first five distinct catalog products that each customer's answer names."""
+    linked = linked_rows(answers, ["customer_id"], products).where(F.isnotnull("product_id"))
     mentions = linked.groupBy("customer_id", "product_id").agg(F.min("rank").alias("first_mention"))
     first = top_rows(mentions, ["customer_id"], ["first_mention"], LIST_LENGTH)
-    return first.groupBy("customer_id").agg(collect_in_order(pick("model", F.lit(None)), "rank").alias("model_picks"))
+    return first.groupBy("customer_id").agg(collect_in_order(pick("model", F.lit(None)), "rank").alias("picks"))
 
 
 def complete_lists(recipients: DataFrame, answers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def complete_lists(recipients: DataFrame, answers: DataFrame, products: DataFram
     So nobody is left short when the model makes products up, runs out of tokens, or had no history to go on.
     """
     popular = with_popular_picks(recipients.select("customer_id", *SEGMENT), sales)
-    joined = popular.join(_model_picks(answers, products), "customer_id", "left")
-    combined = joined.withColumn("picks", F.coalesce(F.concat("model_picks", "picks"), "picks"))
+    joined = popular.join(model_picks(answers, products).withColumnRenamed("picks", "named"), "customer_id", "left")
+    combined = joined.withColumn("picks", F.coalesce(F.concat("named", "picks"), "picks"))
     return combined.select("customer_id", first_distinct(F.col("picks")).alias("picks"))
 
 

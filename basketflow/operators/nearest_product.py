@@ -10,11 +10,13 @@ words would pair each text with a fixed share of the whole catalog. The search i
    better the first result, the fewer and rarer the words that must be looked up.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import distinct_words
-from basketflow.operators.skew import lookup, spread, tiled_join
+from basketflow.operators.skew import HotKeys, lookup, spread, tiled_join
 from basketflow.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.6
@@ -54,8 +56,9 @@ def _best(scored: DataFrame) -> DataFrame:
 def _subset_matches(wanted: DataFrame, offered: DataFrame, min_similarity: float) -> DataFrame:
     shortest = F.min(F.struct("size", "product_id")).alias("product")
     owners = _subsets(offered, "product_id", min_similarity).groupBy("subset").agg(shortest)
-    # Texts of one size that share a subset have the same match, but they are many: let the lookup salt them.
-    met = lookup(_subsets(wanted, "text_id", min_similarity), materialize(owners, "subset-owners"), "subset", "inner")
+    subsets_of = partial(_subsets, key="text_id", min_similarity=min_similarity)
+    hot = HotKeys(wanted, "subset", expand=subsets_of)
+    met = lookup(subsets_of(wanted), materialize(owners, "subset-owners"), "subset", "inner", hot)
     similarity = F.col("shared") / (F.col("size") + F.col("product.size") - F.col("shared"))
     return _best(met.select("text_id", "product.product_id", similarity.alias("similarity")))
 

@@ -73,7 +73,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, hot: HotKeys
             {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
         )
 
-    hot = hot or HotKeys.find(rows, *keys)
+    hot = hot or HotKeys(rows, *keys)
     return hot.route(rows, in_one_window, lambda large: _number_in_slices(large, keys, order))
 
 

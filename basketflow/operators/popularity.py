@@ -11,7 +11,7 @@ from basketflow.operators.dimensions import KIND, SEGMENT, product_kinds
 from basketflow.operators.ordering import collect_in_order, top_rows
 from basketflow.operators.sequences import LIST_LENGTH, before_latest
 from basketflow.operators.skew import HotKeys, lookup
-from basketflow.sources.scratch import materialize
+from basketflow.sources.scratch import materialize, materialize_if_large
 
 
 def most_lines_first() -> list[Column]:
@@ -53,7 +53,7 @@ def _best_sellers(sales: DataFrame, keys: Sequence[str], level: str) -> DataFram
     order = most_lines_first()
     top = top_rows(counts, keys, order, LIST_LENGTH) if keys else counts.orderBy(*order).limit(LIST_LENGTH)
     entries = collect_in_order(pick(level, F.col("line_count")), -F.col("line_count"), "product_id")
-    return top.groupBy(*keys).agg(entries.alias(f"{level}_picks"))
+    return materialize_if_large(top.groupBy(*keys).agg(entries.alias(f"{level}_picks")), "best-sellers")
 
 
 def with_popular_picks(recipients: DataFrame, sales: DataFrame) -> DataFrame:

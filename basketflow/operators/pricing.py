@@ -35,7 +35,7 @@ def price_sensitivity(lines: DataFrame, products: DataFrame, discounts: DataFram
     is_sale = (F.col("quantity") > 0) & (F.col("unit_price") > 0) & F.isnotnull("line_total")
     sales = customer_lines(lines).where(is_sale)
     flagged = with_campaign_flag(sales, products, discounts)
-    by_price = number_rows(flagged, ["customer_id"], ["unit_price", "line_id"], HotKeys.find(lines, "customer_id"))
+    by_price = number_rows(flagged, ["customer_id"], ["unit_price", "line_id"], HotKeys(lines, "customer_id"))
     is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     return by_price.groupBy("customer_id").agg(
         F.count("*").alias("line_count"),

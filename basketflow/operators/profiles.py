@@ -117,7 +117,7 @@ def customer_profiles(
 ) -> DataFrame:
     """One profile per customer on ``lines``. ``people`` holds their demographics."""
     lines = customer_lines(lines)
-    hot = hot or HotKeys.find(lines, "customer_id")
+    hot = hot or HotKeys(lines, "customer_id")
     described = with_product(lines.select("customer_id", "product_id", "size"), products, *KIND, "color")
     totals = aggregate_per_key(lines, hot, purchase_totals)
     favorite_lists = aggregate_per_key(described, hot, lambda part: favorites(taste_counts(part)))

@@ -1,9 +1,9 @@
 """Rule-based recommenders for buyers: by similar products, by variety and by budget."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.dimensions import KIND, customer_lines, product_kinds, with_price_tier
+from basketflow.operators.dimensions import KIND, customer_lines, kind_ids, with_price_tier, with_product
 from basketflow.operators.ordering import number_rows, top_rows
 from basketflow.operators.popularity import most_lines_first
 from basketflow.operators.sequences import LIST_LENGTH
@@ -17,25 +17,20 @@ def _votes(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Each product that a customer owns, with the array of its ``neighbors``, which is no longer than their list."""
     listed = F.collect_list(F.struct(*neighbors.drop("product_id").columns)).alias("neighbors")
     lists = materialize(neighbors.groupBy("product_id").agg(listed), "neighbors")
-    return lookup(lines.select("customer_id", "product_id").dropna().distinct(), lists, "product_id")
+    owned = lines.select("customer_id", "product_id").dropna().distinct()
+    return lookup(owned, lists, "product_id", hot=HotKeys(lines, "product_id"))
 
 
-def _candidates(votes: DataFrame, *traits: str) -> DataFrame:
-    """The neighbors of a customer's products that they do not own, with their ``score`` and its largest source.
+def _candidates(votes: DataFrame, detail: Column) -> DataFrame:
+    """The neighbors of a customer's products that they do not own, with their ``score`` and one more aggregate.
 
     Each owned product casts an empty vote for itself, which rules it out within the same aggregation.
     """
-    cast = votes.select("customer_id", "product_id", F.inline(F.array_append("neighbors", F.lit(None))))
-    strongest = F.min(F.struct(-F.col("common_buyers"), "source")).source
+    cast = votes.select("customer_id", "product_id", F.inline_outer(F.array_append("neighbors", F.lit(None))))
     return (
         cast.withColumns({"source": F.col("product_id"), "product_id": F.coalesce("neighbor_id", "product_id")})
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.sum("common_buyers").alias("score"),
-            strongest.alias("because_product_id"),
-            F.bool_or(F.isnull("neighbor_id")).alias("owned"),
-            *(F.max(trait).alias(trait) for trait in traits),
-        )
+        .agg(F.sum("common_buyers").alias("score"), detail, F.bool_or(F.isnull("neighbor_id")).alias("owned"))
         .where(~F.col("owned"))
     )
 
@@ -46,22 +41,29 @@ def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
 
 def explained_recommendations(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Five unowned products per buyer, scored by the buyers they share with owned products, and the main reason."""
+    because = F.min(F.struct(-F.col("common_buyers"), "source")).source.alias("because_product_id")
+
+    def choose(votes: DataFrame) -> DataFrame:
+        return _best(_candidates(votes, because), ["customer_id"], LIST_LENGTH)
+
     votes = _votes(lines, neighbors.select("product_id", "neighbor_id", "common_buyers"))
-    hot = HotKeys.find(lines, "customer_id")
-    best = aggregate_per_key(votes, hot, lambda part: _best(_candidates(part), ["customer_id"], LIST_LENGTH))
+    best = aggregate_per_key(votes, HotKeys(lines, "customer_id"), choose)
     return best.select("customer_id", "rank", "product_id", "score", "because_product_id")
 
 
 def diverse_recommendations(lines: DataFrame, products: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Like ``explained_recommendations``, but with only the best candidate of each kind."""
-    kinds = product_kinds(products).withColumnRenamed("product_id", "neighbor_id")
-    described = lookup(neighbors.select("product_id", "neighbor_id", "common_buyers"), kinds, "neighbor_id", "inner")
+    kinds = kind_ids(products).withColumnRenamed("product_id", "neighbor_id")
+    neighbors = materialize(neighbors.select("product_id", "neighbor_id", "common_buyers"), "neighbors")
 
     def choose(votes: DataFrame) -> DataFrame:
-        return _best(_best(_candidates(votes, *KIND), ["customer_id", *KIND], 1), ["customer_id"], LIST_LENGTH)
+        per_kind = _best(_candidates(votes, F.max("kind").alias("kind")), ["customer_id", "kind"], 1)
+        return _best(per_kind, ["customer_id"], LIST_LENGTH)
 
-    best = aggregate_per_key(_votes(lines, described), HotKeys.find(lines, "customer_id"), choose)
-    return best.select("customer_id", "rank", "product_id", *KIND, "score")
+    votes = _votes(lines, lookup(neighbors, kinds, "neighbor_id", "inner"))
+    best = aggregate_per_key(votes, HotKeys(lines, "customer_id"), choose)
+    named = with_product(best, products, *KIND, hot=HotKeys(lines, "product_id"))
+    return named.select("customer_id", "rank", "product_id", *KIND, "score")
 
 
 def _niche_rankings(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def _niche_rankings(lines: DataFrame, products: DataFrame) -> DataFrame:
     sales = lines.groupBy("product_id").agg(F.count("*").alias("line_count"))
     in_niche = with_price_tier(products).select("product_id", *NICHE).dropna()
     counted = in_niche.join(sales, "product_id", "left").fillna({"line_count": 0})
-    ranked = number_rows(counted, NICHE, most_lines_first(), HotKeys.find(in_niche, *NICHE))
+    ranked = number_rows(counted, NICHE, most_lines_first(), HotKeys(in_niche, *NICHE))
     return materialize(ranked.drop("group_size"), "niche-rankings")
 
 
@@ -79,7 +81,7 @@ def budget_recommendations(lines: DataFrame, products: DataFrame) -> DataFrame:
     Buyers are never paired with their whole niche. The first five free positions each lie within five places after
     the start or after an owned position, so only those places are looked at.
     """
-    rankings, hot = _niche_rankings(lines, products), HotKeys.find(lines, "customer_id")
+    rankings, hot = _niche_rankings(lines, products), HotKeys(lines, "customer_id")
     owned = lookup(customer_lines(lines).select("customer_id", "product_id"), rankings, "product_id", "inner")
     shares = owned.groupBy("customer_id", *NICHE).agg(F.count("*").alias("lines"))
     niches = materialize(top_rows(shares, ["customer_id"], [F.desc("lines"), *NICHE], 1), "niches")
@@ -94,5 +96,6 @@ def budget_recommendations(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.min("step").alias("step"))
         .where(F.col("step") > 0)
     )
-    chosen = lookup(top_rows(free, ["customer_id"], ["position"], LIST_LENGTH), rankings, [*NICHE, "position"], "inner")
+    first_free = top_rows(free, ["customer_id"], ["position"], LIST_LENGTH)
+    chosen = lookup(materialize(first_free, "free-positions"), rankings, [*NICHE, "position"], "inner")
     return chosen.select("customer_id", "rank", "product_id", *NICHE, "line_count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.answers import BLOCK, ITEM, blocks, items
 from basketflow.functions.metrics import gain, ideal_gain, ratio
-from basketflow.operators.answers import CASE, latest_per_case, match_catalog, predictions, recommendation_rows
+from basketflow.operators.answers import CASE, latest_per_case, linked_rows, predictions
 from basketflow.operators.dimensions import KIND
 from basketflow.operators.sequences import LIST_LENGTH
 from basketflow.operators.skew import spread
@@ -107,15 +107,15 @@ def compare_models(scores: DataFrame) -> DataFrame:
 
 def list_diversity(outputs: DataFrame, products: DataFrame) -> DataFrame:
     """Per model, how varied its top-five lists are, how often they name real products, and how many they reach."""
-    rows = recommendation_rows(predictions(latest_per_case(outputs)), ["model_name", "output_id"])
-    matched = match_catalog(rows.where(F.col("rank") <= LIST_LENGTH), products)
-    lists = matched.groupBy("model_name", "output_id").agg(
+    linked = linked_rows(predictions(outputs), ["model_name", "output_id"], products)
+    lists = linked.where(F.col("rank") <= LIST_LENGTH).groupBy("model_name", "output_id").agg(
         F.count("*").alias("blocks"),
         F.array_size(F.collect_set(F.struct(*KIND))).alias("kinds"),
         F.array_size(F.collect_set(F.struct(*ITEM))).alias("items"),
         F.collect_list("product_id").alias("products"),
     )
-    lists = materialize(lists, "lists")
+    latest = outputs.groupBy(CASE).agg(F.max("output_id").alias("output_id"))
+    lists = materialize(lists.join(latest, ["model_name", "output_id"], "left_semi"), "lists")
     shares = lists.groupBy("model_name").agg(
         F.count("*").alias("lists"),
         F.avg("kinds").alias("mean_kinds"),

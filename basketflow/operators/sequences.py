@@ -76,7 +76,7 @@ def product_steps(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """
     known = lines.select("customer_id", "ts", "line_id", "product_id").dropna(subset=["customer_id", "product_id"])
     arguments = (["customer_id"], purchase_order(), F.col("product_id"))
-    steps = (hot or HotKeys.find(known, "customer_id")).route(
+    steps = (hot or HotKeys(known, "customer_id")).route(
         known, lambda ordinary: look_back(ordinary, *arguments), lambda large: look_back_in_slices(large, *arguments)
     )
     moves = steps.where(F.col("earlier") != F.col("product_id"))

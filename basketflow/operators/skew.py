@@ -1,52 +1,52 @@
 """Joins and aggregations that stay balanced when one key, such as the walk-in account, holds much of a table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.session import shuffle_partitions
+from basketflow.session import estimated_bytes, fits_broadcast, shuffle_partitions
 from basketflow.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.basketflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 PROBES_PER_HOT_KEY = 100
+SMALLEST_FILE_SPLIT = 4 * 2**20
 SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that have too many rows for one task.
+    """The keys of a table that have more than ``spark.basketflow.hotKeyRows`` rows, too many for one task.
 
-    They only decide which route a row takes. Both routes give the same result, so a key that is wrongly in or out
-    costs time and nothing else.
-    """
+    They only decide which route a row takes. Every row takes one route and both give the same result, so it is enough
+    to find them by a probe of the key columns, made on first use. There is at most one per shuffle partition: any
+    further key holds less than a partition's fair share.
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    Where the keys come out of a costly row-by-row step, pass its input as ``rows`` and the step as ``expand``.
+    """
 
-    @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        """Probe the key columns for keys with more than ``spark.basketflow.hotKeyRows`` rows.
+    def __init__(self, rows: DataFrame, *columns: str, expand: Step = lambda rows: rows):
+        self.rows, self.columns, self.expand = rows, columns, expand
+        self.partitions = shuffle_partitions(rows.sparkSession)
 
-        At most one key per shuffle partition is returned: any further key holds less than a partition's fair share.
-        """
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    @cached_property
+    def hashes(self) -> list[int]:
+        """The hashes of the hot keys."""
+        limit = int(self.rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         rate = min(1.0, PROBES_PER_HOT_KEY / limit)
-        counts = rows.select(F.xxhash64(*columns).alias("key")).sample(rate, seed=0).groupBy("key").count()
-        largest = counts.where(F.col("count") > limit * rate).orderBy(F.desc("count")).limit(shuffle_partitions(spark))
-        return cls(columns, tuple(row.key for row in largest.collect()))
+        counts = self.expand(self.rows.sample(rate, seed=0)).groupBy(F.xxhash64(*self.columns).alias("key")).count()
+        largest = counts.where(F.col("count") > limit * rate).orderBy(F.desc("count")).take(self.partitions)
+        return [row.key for row in largest]
 
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key; never null."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self.hashes else F.lit(False)
+        return F.xxhash64(*self.columns).isin(self.hashes) if self.hashes else F.lit(False)
 
-    def route(
-        self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send the rows of ordinary keys and of hot keys through their own plans and unite the results."""
         if not self.hashes:
             return ordinary(rows)
@@ -54,51 +54,39 @@ class HotKeys:
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Salt the many-rows side of a join. The salt follows the input partition, so a retried task repeats it."""
-        salt = F.spark_partition_id() % shuffle_partitions(facts.sparkSession)
-        return facts.withColumn(SALT, F.when(self.matches, salt).otherwise(0))
+        return facts.withColumn(SALT, F.when(self.matches, F.spark_partition_id() % self.partitions).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Salt the one-row side of a join, copying only the rows of hot keys."""
-        last_salt = F.when(self.matches, shuffle_partitions(dimension.sparkSession) - 1).otherwise(0)
+        last_salt = F.when(self.matches, self.partitions - 1).otherwise(0)
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row, or a few, per key.
 
     A dimension of a checked small size is broadcast. A larger one is joined by shuffle, with the hot keys of ``facts``
-    (the null key included) salted over all partitions. Pass ``hot`` where they are known already.
+    (the null key included) salted over all partitions. If ``facts`` is costly to compute, pass the ``hot`` keys of the
+    table that it comes from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = hot or HotKeys.find(facts, *keys)
+    hot = hot or HotKeys(facts, *keys)
     if not hot.hashes:
         return facts.join(dimension, keys, how)
     return hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
 
 
-def aggregate_per_key(rows: DataFrame, hot: HotKeys, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def aggregate_per_key(rows: DataFrame, hot: HotKeys, summarize: Step) -> DataFrame:
     """Apply ``summarize``, a chain of aggregations that all group by the key, with as little shuffling as is safe.
 
     Ordinary keys are shuffled once, and every step of the chain reuses that partitioning. Hot keys stay spread out
     and are combined on the map side at each step.
     """
-    return hot.route(rows, lambda ordinary: summarize(ordinary.repartition(*hot.columns)), summarize)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table that is stored in only a few files, before costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return hot.route(rows, lambda ordinary: summarize(ordinary.repartition(hot.partitions, *hot.columns)), summarize)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
@@ -124,3 +112,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         )
 
     return placed(left, "_row", "_column").join(placed(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly per-row work, give every core a share of a table that is too small for its scan to be split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * SMALLEST_FILE_SPLIT else rows

@@ -4,61 +4,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.sequences import product_steps
-from basketflow.operators.skew import SALT, HotKeys, fits_broadcast, lookup
-from basketflow.session import shuffle_partitions
+from basketflow.operators.skew import SALT, HotKeys, lookup
+from basketflow.session import fits_broadcast, shuffle_partitions
 from basketflow.sources.scratch import materialize
 
-STEPS_PER_CHECK = 6
+STEPS_PER_CHECK = 8
 MAX_CHECKS = 100
 
 
 def _nodes(products: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every product with its incoming and outgoing weight."""
+    """Every product with its ``incoming_weight`` and ``outgoing_weight``."""
     zero = F.lit(0).cast("bigint")
     ends = F.stack(F.lit(2), "target", "weight", zero, "source", zero, "weight").alias("product_id", "into", "out_of")
     weights = steps.select(ends).union(products.select("product_id", zero, zero))
-    return weights.groupBy("product_id").agg(F.sum("into").alias("incoming_weight"), F.sum("out_of").alias("outgoing"))
+    return weights.groupBy("product_id").agg(
+        F.sum("into").alias("incoming_weight"), F.sum("out_of").alias("outgoing_weight")
+    )
 
 
-def product_walk_rank(lines: DataFrame, products: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Each product's ``incoming_weight`` and its ``score``, within ``tolerance`` of the exact value, relatively.
+def _links(nodes: DataFrame, steps: DataFrame, damping: float, hot: HotKeys) -> DataFrame:
+    """The ``share`` of its source's visits that each link passes on.
 
-    The scores are proportional to the solution of ``visits = jump + damping * inflow(visits)`` for any constant jump.
-    If one step changes no product by more than a fraction of that jump, then every product is within the same fraction
-    of its limit, which makes the stopping rule a guarantee. Between checks the jump is set to the visits that leave
-    the graph, so that the total does not have to converge as well.
+    Every product also gets an empty link to itself, with the share that it loses to jumps as ``leak``. That keeps
+    unlinked products in the table and carries the previous visits along, so a step needs just one join.
+    """
+    sources = nodes.withColumnRenamed("product_id", "source")
+    share = damping * F.col("weight") / F.col("outgoing_weight")
+    leak = F.when(F.col("outgoing_weight") > 0, 1 - damping).otherwise(1.0)
+    onward = lookup(steps, sources, "source", hot=hot).select("source", "target", share.alias("share"))
+    loops = sources.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"), leak.alias("leak"))
+    return onward.unionByName(loops, allowMissingColumns=True)
+
+
+def product_walk_rank(
+    lines: DataFrame, products: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """Each product's ``incoming_weight`` and its ``score``, whose relative error is at most ``tolerance``.
+
+    The scores are proportional to the solution of ``visits = 1 + inflow(visits)``. If a step changes no product's
+    visits by more than some small amount, then each is within that fraction of its limit, which makes the stopping
+    rule a guarantee. At each check the visits are rescaled so that as many leak as jump in; otherwise their total
+    would be the slowest thing to converge.
     """
-    spark = lines.sparkSession
     in_catalog = lookup(lines, products.select("product_id"), "product_id", "left_semi")
-    steps = materialize(product_steps(in_catalog, HotKeys.find(lines, "customer_id")), "product-steps")
-    nodes = materialize(_nodes(products, steps).withColumn("visits", F.lit(1.0)), "walk")
-    small, hot = fits_broadcast(nodes), HotKeys.find(steps, "source")
-    outgoing = nodes.select(F.col("product_id").alias("source"), "outgoing")
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = hot.scatter(lookup(steps, outgoing, "source", hot=hot).select("source", "target", share))
-    # Partitioned once and kept, so that only the far smaller table of visits moves in each step.
-    links = links.repartition(shuffle_partitions(spark), "source", SALT).persist()
+    steps = materialize(product_steps(in_catalog, HotKeys(lines, "customer_id")), "product-steps")
+    nodes, hot = materialize(_nodes(products, steps), "walk-nodes"), HotKeys(steps, "source")
+    small = fits_broadcast(nodes)
+    # The links are partitioned once and stay put. Only the far smaller table of visits moves in each step.
+    placement = ["target"] if small else ["source", SALT]
+    links = hot.scatter(_links(nodes, steps, damping, hot))
+    links = links.repartition(shuffle_partitions(lines.sparkSession), *placement).persist()
 
-    def step(state: DataFrame, jump: float) -> DataFrame:
+    def step(state: DataFrame) -> DataFrame:
         senders = hot.replicate(state.select(F.col("product_id").alias("source"), "visits"))
         sent = links.join(senders.hint("broadcast" if small else "shuffle_hash"), ["source", SALT])
-        inflow = sent.select(F.col("target").alias("product_id"), (F.col("visits") * F.col("share")).alias("visits"))
-        arrivals = inflow.union(nodes.select("product_id", F.lit(jump)))
-        return arrivals.groupBy("product_id").agg(F.sum("visits").alias("visits"))
+        return sent.groupBy(F.col("target").alias("product_id")).agg(
+            (1 + F.sum(F.col("visits") * F.col("share"))).alias("visits"),
+            F.max(F.when(F.isnotnull("leak"), F.col("visits"))).alias("before"),
+            F.max("leak").alias("leak"),
+        )
 
-    leaving = F.avg(F.col("visits") * F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1))
+    visits = F.col("visits")
+    figures = [F.max(F.abs(visits - F.col("before"))), F.sum(visits), F.avg(visits * F.col("leak"))]
     try:
-        state, jump = nodes, nodes.agg(leaving).first()[0] or 1.0
+        links.count()
+        state = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
         for _ in range(MAX_CHECKS):
-            for _ in range(STEPS_PER_CHECK - 1):
-                state = step(state, jump)
-            before = state.withColumnRenamed("visits", "before")
-            state = materialize(nodes.drop("visits").join(before, "product_id").join(step(state, jump), "product_id"), "walk")
-            change, visits, next_jump = state.agg(F.max(F.abs(state.visits - state.before)), F.sum("visits"), leaving).first()
+            for _ in range(STEPS_PER_CHECK):
+                state = step(state)
+            state = materialize(state, "walk")
+            change, all_visits, leaked = state.agg(*figures).first()
             # Dividing by the total can double a relative error.
-            if change is None or change <= jump * tolerance / (2 + tolerance):
-                return state.select("product_id", "incoming_weight", (F.col("visits") / F.lit(visits)).alias("score"))
-            jump = next_jump
+            if change is None or change <= tolerance / (2 + tolerance):
+                score = (visits / F.lit(all_visits)).alias("score")
+                return nodes.join(state, "product_id").select("product_id", "incoming_weight", score)
+            state = state.withColumn("visits", visits / leaked)
     finally:
         links.unpersist()
     raise RuntimeError(f"The walk did not settle within {MAX_CHECKS * STEPS_PER_CHECK} steps; lower the damping.")

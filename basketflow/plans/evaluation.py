@@ -37,8 +37,9 @@ def recommendation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each recommended product to a catalog id; those without one were garbled or made up."""
-    matched = answers.match_catalog(recommendation_rows(spark, data_dir), read_table(spark, data_dir, "products"))
-    return matched.select("output_id", "rank", "product_id", "candidates", "color_matches")
+    products = read_table(spark, data_dir, "products")
+    linked = answers.linked_rows(extract_response(spark, data_dir), ["output_id"], products)
+    return linked.select("output_id", "rank", "product_id", "candidates", "color_matches")
 
 
 def nearest_catalog_product(

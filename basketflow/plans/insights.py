@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import audience, bundles, popularity, pricing
-from basketflow.plans.preparation import profile_inputs
+from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.tables import read_tables
 
 

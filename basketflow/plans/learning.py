@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.models import clicks, collaborative, embeddings, next_category, segments
 from basketflow.operators import baselines
 from basketflow.operators.skew import HotKeys
-from basketflow.plans.preparation import profile_inputs
+from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.scratch import output_folder
 from basketflow.sources.sinks import write_table
 from basketflow.sources.tables import read_table, read_tables
@@ -29,7 +29,7 @@ def collaborative_recommendations(spark: SparkSession, data_dir: str, output_dir
     the held-out lines as ``collaborative_report``.
     """
     folder, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "transaction_lines")
-    hot = HotKeys.find(lines, "customer_id")
+    hot = HotKeys(lines, "customer_id")
     split = baselines.stored_split(lines, hot)
     history = baselines.history_purchases(split)
     model = collaborative.fit(history, hot).save(f"{folder}/collaborative_model")

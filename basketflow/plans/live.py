@@ -19,9 +19,10 @@ from basketflow.operators.model_lists import recommendation_table
 from basketflow.operators.popularity import catalog_sales
 from basketflow.operators.profiles import PROFILE_COLUMNS
 from basketflow.operators.skew import HotKeys
-from basketflow.plans.serving import build_generator
+from basketflow.plans.inputs import build_generator
 from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.tables import read_retail, read_table
+from basketflow.sources.vocabulary import VocabularyFile
 from basketflow.streaming.best_sellers import LiveBestSellers
 from basketflow.streaming.feedback import LiveAttribution, LiveExperiment
 from basketflow.streaming.feeds import Feed, consume
@@ -66,15 +67,21 @@ def streaming_profiles(
 def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
     """Merge the lines of the last ``days`` load days into the stored history and profiles, one day at a time.
 
-    The first run builds both tables from all older lines. ``change_type`` compares each profile with that first state.
+    The first run builds both tables from all older lines, and a run after a long pause first makes up the days it
+    missed. ``change_type`` compares each profile with the state that the first run built.
     """
     lines = read_table(spark, data_dir, "transaction_lines")
     live = LiveProfiles(_history(spark, data_dir, output_dir, "profile_upsert"), _people(spark, data_dir, None))
-    last_day = F.lit(lines.agg(F.max("loaded_on")).first()[0]).cast("date")
-    if live.history.lines.next_batch() == 0:
-        live.merge(lines.where(F.col("loaded_on") <= F.date_sub(last_day, days)))
-    for days_ago in reversed(range(days)):
-        live.merge(lines.where(F.col("loaded_on") == F.date_sub(last_day, days_ago)))
+    last_day = lines.agg(F.max("loaded_on")).first()[0] or date.max
+    recent_days = [last_day - timedelta(days=days_ago) for days_ago in reversed(range(days))]
+    stored_until = live.history.lines.read().agg(F.max("loaded_on")).first()[0]
+    older = lines.where(F.col("loaded_on") < recent_days[0])
+    if stored_until is None:
+        live.merge(older)
+    elif stored_until < recent_days[0]:
+        live.merge(older.where(F.col("loaded_on") >= stored_until))
+    for day in recent_days:
+        live.merge(lines.where(F.col("loaded_on") == day))
     initial = live.versions.read_batch(0).select("customer_id", F.lit(True).alias("existed"))
     change_type = F.when(F.col("batch") == 0, "unchanged").when(F.col("existed"), "updated").otherwise("inserted")
     return live.current().join(initial, "customer_id", "left").select(*PROFILE_COLUMNS, change_type.alias("change_type"))
@@ -98,7 +105,7 @@ def streaming_recommendations(
     as_of: date | None = None,
     model: ModelLoader | str = BuyAgainModel,
     sampling: Sampling = Sampling(),
-    vocabulary_path: str | None = None,
+    vocabulary: VocabularyFile = VocabularyFile(),
 ) -> DataFrame:
     """Ask the model anew for each customer who buys, and upsert their five recommendations.
 
@@ -106,7 +113,7 @@ def streaming_recommendations(
     """
     history, people = _history(spark, data_dir, output_dir, "streaming_recommendations"), _people(spark, data_dir, as_of)
     sales = catalog_sales(read_table(spark, data_dir, "transaction_lines"), history.products, people)
-    generator = build_generator(spark, model, sampling, vocabulary_path)
+    generator = build_generator(spark, model, sampling, vocabulary)
     live = LiveRecommendations(LivePrompts(LiveProfiles(history, people)), generator, sales)
     _follow_purchases(data_dir, feed, history, live.merge)
     return recommendation_table(live.current())
@@ -117,7 +124,7 @@ def streaming_popular_products(
 ) -> DataFrame:
     """Keep the five best sellers of each country and age group current as purchases arrive."""
     folder, (lines, products, _) = f"{output_folder(spark, output_dir)}/streaming_popular_products", read_retail(spark, data_dir)
-    live = LiveBestSellers(folder, products, _people(spark, data_dir, as_of), HotKeys.find(lines, "customer_id"))
+    live = LiveBestSellers(folder, products, _people(spark, data_dir, as_of), HotKeys(lines, "customer_id"))
     consume(spark, data_dir, "transaction_lines", feed, folder, live.sink)
     return live.current()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import data_checks, dimensions, examples, profiles, sequences, summary
 from basketflow.operators.dimensions import KIND, current_demographics, with_product
+from basketflow.plans.inputs import profile_inputs
 from basketflow.plans.loading import import_csv_folder
 from basketflow.session import run_together
 from basketflow.sources.scratch import output_folder
@@ -14,12 +15,6 @@ from basketflow.sources.sinks import write_jsonl, write_table
 from basketflow.sources.tables import read_retail, read_table, read_tables
 
 
-def profile_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The purchase lines, the products, and the customers' demographics as of the latest purchase."""
-    lines, products, customers = read_retail(spark, data_dir)
-    return lines, products, current_demographics(customers, lines)
-
-
 def retail_data_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that would break or distort profiles and examples, before a preparation run.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import baselines, cooccurrence, lookalikes, popularity, recommenders, walk_rank
-from basketflow.plans.preparation import profile_inputs
+from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.tables import read_table, read_tables
 
 

@@ -1,38 +1,25 @@
 """Jobs that run a language model over examples or customers.
 
-``model`` is a function that takes the tokenizer and returns a ``LanguageModel``; each task calls it once. It may also be
-the path of a ``best_model`` folder from ``fine_tune_recommender``. The default is a stand-in that learns nothing.
+``model`` is a function that takes the tokenizer and returns a ``LanguageModel``; each task calls it once. It may also
+be the path of a ``best_model`` folder from ``fine_tune_recommender``. The default is a stand-in that learns nothing.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.models.next_token import NextTokenModel, TunedSampler
 from basketflow.models.stand_in import BuyAgainModel
-from basketflow.models.tuning import read_state
-from basketflow.operators import generation, model_lists
+from basketflow.operators import baselines, examples, generation, model_lists
 from basketflow.operators.answers import beside_ground_truth
-from basketflow.operators.examples import serving_prompts
-from basketflow.operators.generation import Generator, ModelLoader, Sampling
+from basketflow.operators.generation import ModelLoader, Sampling
 from basketflow.operators.popularity import catalog_sales
+from basketflow.operators.sequences import history_side, split_history
 from basketflow.plans.evaluation import EVALUATION_COLUMNS
-from basketflow.plans.preparation import profile_inputs
-from basketflow.plans.tuning import example_set
+from basketflow.plans.inputs import build_generator, example_set, profile_inputs
 from basketflow.session import run_together
 from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_csv, write_table
-from basketflow.sources.vocabulary import load_vocabulary
-
-
-def build_generator(
-    spark: SparkSession, model: ModelLoader | str, sampling: Sampling, vocabulary_path: str | None
-) -> Generator:
-    """Put a model, given as a loader or as the path of a tuned one, together with its vocabulary and settings."""
-    if isinstance(model, str):
-        base = NextTokenModel.from_transitions(spark.read.parquet(f"{model}/base"))
-        model = partial(TunedSampler, base, read_state(spark.read.parquet(f"{model}/adapter"))[0])
-    return Generator(model, load_vocabulary(spark, vocabulary_path), sampling)
+from basketflow.sources.vocabulary import VocabularyFile
 
 
 def batch_generate(
@@ -41,16 +28,17 @@ def batch_generate(
     output_dir: str | None = None,
     model: ModelLoader | str = BuyAgainModel,
     sampling: Sampling = Sampling(),
+    vocabulary: VocabularyFile = VocabularyFile(),
     examples_path: str | None = None,
-    vocabulary_path: str | None = None,
     rows_per_commit: int = 1_000_000,
 ) -> DataFrame:
     """Sample one recommendation text for every instruction.
 
     Writes ``predictions`` in commits of about ``rows_per_commit``. After a stop, only the missing rows are generated.
     """
-    examples, generator = example_set(spark, data_dir, examples_path), build_generator(spark, model, sampling, vocabulary_path)
-    return generation.predict_resumably(examples, generator, f"{output_folder(spark, output_dir)}/predictions", rows_per_commit)
+    generator = build_generator(spark, model, sampling, vocabulary)
+    path = f"{output_folder(spark, output_dir)}/predictions"
+    return generation.predict_resumably(example_set(spark, data_dir, examples_path), generator, path, rows_per_commit)
 
 
 def evaluate_first_examples(
@@ -59,16 +47,17 @@ def evaluate_first_examples(
     output_dir: str | None = None,
     model: ModelLoader | str = BuyAgainModel,
     sampling: Sampling = Sampling(),
+    vocabulary: VocabularyFile = VocabularyFile(),
     examples_path: str | None = None,
-    vocabulary_path: str | None = None,
     count: int = 50,
 ) -> DataFrame:
     """Try the model on the first ``count`` examples, for reading side by side. Exports ``evaluation_results`` as CSV."""
     first = example_set(spark, data_dir, examples_path).orderBy("example_id").limit(count)
-    answers = generation.predict_examples(first, build_generator(spark, model, sampling, vocabulary_path))
+    answers = generation.predict_examples(first, build_generator(spark, model, sampling, vocabulary))
     joined = beside_ground_truth(answers.select("example_id", "prediction"), first, "left")
     results = materialize(joined.select("example_id", *EVALUATION_COLUMNS), "evaluation")
-    write_csv(results.orderBy("example_id").drop("example_id"), f"{output_folder(spark, output_dir)}/evaluation_results")
+    in_file_order = results.orderBy("example_id").select(EVALUATION_COLUMNS)
+    write_csv(in_file_order, f"{output_folder(spark, output_dir)}/evaluation_results")
     return results
 
 
@@ -78,18 +67,39 @@ def recommend_for_customers(
     output_dir: str | None = None,
     model: ModelLoader | str = BuyAgainModel,
     sampling: Sampling = Sampling(),
-    vocabulary_path: str | None = None,
+    vocabulary: VocabularyFile = VocabularyFile(),
 ) -> DataFrame:
     """Give every customer five catalog products: buyers from the model's answer, everyone else a cold-start list.
 
     Writes the raw ``model_answers`` and publishes ``recommendations``.
     """
-    folder, (lines, products, people) = output_folder(spark, output_dir), profile_inputs(spark, data_dir)
-    generator = build_generator(spark, model, sampling, vocabulary_path)
-    generated = generation.generate(serving_prompts(lines, products, people), "customer_id", generator)
+    folder, generator = output_folder(spark, output_dir), build_generator(spark, model, sampling, vocabulary)
+    lines, products, people = profile_inputs(spark, data_dir)
+    generated = generation.generate(examples.serving_prompts(lines, products, people), "customer_id", generator)
     answers, sales = run_together(
-        spark, partial(write_table, generated, f"{folder}/model_answers"), partial(catalog_sales, lines, products, people)
+        spark,
+        partial(write_table, generated, f"{folder}/model_answers"),
+        partial(catalog_sales, lines, products, people),
     )
     everyone = people.join(answers.select("customer_id"), "customer_id", "full")
     lists = model_lists.complete_lists(everyone, answers, products, sales)
     return write_table(model_lists.recommendation_table(lists), f"{folder}/recommendations")
+
+
+def model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    model: ModelLoader | str = BuyAgainModel,
+    sampling: Sampling = Sampling(),
+    vocabulary: VocabularyFile = VocabularyFile(),
+) -> DataFrame:
+    """Measure a model's hit rate and NDCG on held-out purchases, on the same terms as ``baseline_quality``.
+
+    The prompts are made from the history lines alone, and the lists are not filled up with best sellers.
+    """
+    lines, products, people = profile_inputs(spark, data_dir)
+    split = materialize(split_history(lines), "history-split")
+    prompts = examples.serving_prompts(history_side(split), products, people)
+    generated = generation.generate(prompts, "customer_id", build_generator(spark, model, sampling, vocabulary))
+    lists = model_lists.model_picks(materialize(generated.drop("prompt"), "answers"), products)
+    return baselines.list_quality(model_lists.recommendation_table(lists), baselines.true_products(split))

@@ -1,7 +1,6 @@
 """Jobs that turn examples into trainer input, tune an adapter on them and choose its best checkpoint.
 
 ``examples_path`` may name a Parquet table or a JSON Lines export; it defaults to the ``tuning_examples`` table.
-``vocabulary_path`` may name a rank file or a ``tokenizer.json``; it defaults to the installed byte_bpe_50k.
 """
 
 from dataclasses import asdict
@@ -14,25 +13,19 @@ from basketflow.models.next_token import NextTokenModel, count_transitions
 from basketflow.models.tuning import CHECKPOINT, TunableModel, Tuning, score_checkpoints, tune
 from basketflow.operators import tokens
 from basketflow.operators.splits import holdout_split
+from basketflow.plans.inputs import example_set
 from basketflow.session import run_together
 from basketflow.sources.batch_table import BatchTable, claim_folder
-from basketflow.sources.example_files import read_examples
 from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_table
-from basketflow.sources.tables import read_table
-from basketflow.sources.vocabulary import END_TOKEN, Vocabulary, load_vocabulary, save_vocabulary
-
-
-def example_set(spark: SparkSession, data_dir: str, examples_path: str | None) -> DataFrame:
-    """The examples at ``examples_path``, or else those stored with the input tables."""
-    return read_examples(spark, examples_path) if examples_path else read_table(spark, data_dir, "tuning_examples")
+from basketflow.sources.vocabulary import Vocabulary, VocabularyFile
 
 
 def tokenize_corpus(
-    spark: SparkSession, data_dir: str, examples_path: str | None = None, vocabulary_path: str | None = None
+    spark: SparkSession, data_dir: str, examples_path: str | None = None, vocabulary: VocabularyFile = VocabularyFile()
 ) -> DataFrame:
     """Encode every prompt and training text in full, and show which exceed the training and generation limits."""
-    return tokens.measure_examples(example_set(spark, data_dir, examples_path), load_vocabulary(spark, vocabulary_path))
+    return tokens.measure_examples(example_set(spark, data_dir, examples_path), vocabulary.load(spark))
 
 
 def train_validation_split(
@@ -48,8 +41,7 @@ def tokenized_training_set(
     data_dir: str,
     output_dir: str | None = None,
     examples_path: str | None = None,
-    vocabulary_path: str | None = None,
-    end_token: str = END_TOKEN,
+    vocabulary: VocabularyFile = VocabularyFile(),
     length: int = tokens.TRAINING_LENGTH,
 ) -> DataFrame:
     """Store the input of any causal-model trainer: ids, masks and labels of a fixed length, split 90/10.
@@ -57,37 +49,38 @@ def tokenized_training_set(
     Writes ``trainer_input/split=train`` and ``trainer_input/split=validation``, the ``incomplete_examples`` that lack a
     text, and a copy of the ``vocabulary``.
     """
-    folder, vocabulary = output_folder(spark, output_dir), load_vocabulary(spark, vocabulary_path, end_token)
+    folder, loaded = output_folder(spark, output_dir), vocabulary.load(spark)
     examples = example_set(spark, data_dir, examples_path)
-    padded = tokens.trainer_input(holdout_split(examples.where(tokens.has_both_texts()), "example_id"), vocabulary, length)
+    padded = tokens.trainer_input(holdout_split(examples.where(tokens.has_both_texts()), "example_id"), loaded, length)
     rows = padded.select("example_id", "split", "input_ids", "attention_mask", "labels")
     stored, *_ = run_together(
         spark,
         partial(write_table, rows, f"{folder}/trainer_input", ["split"]),
         partial(write_table, examples.where(~tokens.has_both_texts()), f"{folder}/incomplete_examples"),
-        partial(save_vocabulary, spark, vocabulary, f"{folder}/vocabulary"),
+        partial(loaded.save, spark, f"{folder}/vocabulary"),
     )
     return stored
 
 
 def causal_labels(
-    spark: SparkSession, data_dir: str, examples_path: str | None = None, vocabulary_path: str | None = None
+    spark: SparkSession, data_dir: str, examples_path: str | None = None, vocabulary: VocabularyFile = VocabularyFile()
 ) -> DataFrame:
     """Build the labels that the training loss sees, with padding masked out."""
-    vocabulary = load_vocabulary(spark, vocabulary_path)
-    padded = tokens.trainer_input(example_set(spark, data_dir, examples_path), vocabulary)
-    return tokens.loss_labels(padded, vocabulary.end_id)
+    loaded = vocabulary.load(spark)
+    return tokens.loss_labels(tokens.trainer_input(example_set(spark, data_dir, examples_path), loaded), loaded.end_id)
 
 
 def decode_tokens(
-    spark: SparkSession, data_dir: str, examples_path: str | None = None, vocabulary_path: str | None = None
+    spark: SparkSession, data_dir: str, examples_path: str | None = None, vocabulary: VocabularyFile = VocabularyFile()
 ) -> DataFrame:
     """Turn the cut and padded trainer input back into text, to see what the model is really given."""
-    vocabulary = load_vocabulary(spark, vocabulary_path)
-    return tokens.decode_input(tokens.trainer_input(example_set(spark, data_dir, examples_path), vocabulary), vocabulary)
+    loaded = vocabulary.load(spark)
+    return tokens.decode_input(tokens.trainer_input(example_set(spark, data_dir, examples_path), loaded), loaded)
 
 
-def _tuning_run(examples: DataFrame, vocabulary: Vocabulary, run: str, tuning: Tuning, model: TunableModel | None):
+def _tuning_run(
+    examples: DataFrame, vocabulary: Vocabulary, run: str, tuning: Tuning, model: TunableModel | None
+) -> tuple[BatchTable, DataFrame]:
     """Train and score whatever checkpoints the folder ``run`` lacks. Returns all checkpoints and their losses."""
     spark = examples.sparkSession
     split = holdout_split(examples.where(tokens.has_both_texts()), "example_id", seed=tuning.seed)
@@ -106,7 +99,7 @@ def validation_loss(
     data_dir: str,
     output_dir: str | None = None,
     examples_path: str | None = None,
-    vocabulary_path: str | None = None,
+    vocabulary: VocabularyFile = VocabularyFile(),
     tuning: Tuning = Tuning(),
     model: TunableModel | None = None,
 ) -> DataFrame:
@@ -114,8 +107,9 @@ def validation_loss(
 
     Reads the checkpoints in ``tuning_run``, after training any that ``fine_tune_recommender`` has not left there.
     """
-    examples, vocabulary = example_set(spark, data_dir, examples_path), load_vocabulary(spark, vocabulary_path)
-    return _tuning_run(examples, vocabulary, f"{output_folder(spark, output_dir)}/tuning_run", tuning, model)[1]
+    examples, run = example_set(spark, data_dir, examples_path), f"{output_folder(spark, output_dir)}/tuning_run"
+    _, losses = _tuning_run(examples, vocabulary.load(spark), run, tuning, model)
+    return losses
 
 
 def fine_tune_recommender(
@@ -123,7 +117,7 @@ def fine_tune_recommender(
     data_dir: str,
     output_dir: str | None = None,
     examples_path: str | None = None,
-    vocabulary_path: str | None = None,
+    vocabulary: VocabularyFile = VocabularyFile(),
     tuning: Tuning = Tuning(),
     model: TunableModel | None = None,
 ) -> DataFrame:
@@ -132,12 +126,12 @@ def fine_tune_recommender(
     Keeps its checkpoints in ``tuning_run``, from which a stopped run goes on, and saves the best with its vocabulary as
     ``best_model``. With no ``model``, the base is a small next-token model counted from the examples' prompts.
     """
-    folder, vocabulary = output_folder(spark, output_dir), load_vocabulary(spark, vocabulary_path)
+    folder, loaded = output_folder(spark, output_dir), vocabulary.load(spark)
     run, saved = f"{folder}/tuning_run", f"{folder}/best_model"
-    checkpoints, losses = _tuning_run(example_set(spark, data_dir, examples_path), vocabulary, run, tuning, model)
+    checkpoints, losses = _tuning_run(example_set(spark, data_dir, examples_path), loaded, run, tuning, model)
     best = losses.where("is_best").drop("is_best")
     write_table(checkpoints.read_batch(best.first().checkpoint), f"{saved}/adapter")
     if model is None:
         write_table(spark.read.parquet(f"{run}/base"), f"{saved}/base")
-    save_vocabulary(spark, vocabulary, saved)
+    loaded.save(spark, saved)
     return best

@@ -1,14 +1,17 @@
 """Parquet tables that grow one numbered batch at a time, for jobs that must survive being stopped."""
 
 import json
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.sources.filesystem import exists, list_names, read_text, write_text
+from basketflow.sources.filesystem import exists, read_text, write_text
+from basketflow.sources.tables import read_folders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+COMPACT_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -18,51 +21,55 @@ class BatchTable:
     A batch counts once Spark has marked it ``_SUCCESS``, so readers never see half of one and a stopped write is
     simply made again. Finished batches are never changed.
 
-    With ``merge``, every ``snapshot_every`` batches are folded into a ``snapshot-<n>`` from which reading starts. That
-    keeps the cost of a read near the size of the current state, however many updates came before.
+    With ``compact``, every 16 batches are also written as one ``batches-<first>-<last>``, every 16 of those as one
+    again, and so on. Readers take the largest folders, so a long-running stream leaves them few to open.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 32
+    compact: Callable[[DataFrame], DataFrame] | None = None
 
-    def _newest(self, kind: str, before: int | None = None) -> int:
-        numbers = [int(name.rpartition("-")[2]) for name in list_names(self.spark, self.path, f"{kind}-*")]
-        eligible = sorted((number for number in numbers if before is None or number < before), reverse=True)
-        return next((number for number in eligible if exists(self.spark, f"{self.path}/{kind}-{number}/_SUCCESS")), -1)
+    def _folder(self, first: int, count: int = 1) -> str:
+        return f"{self.path}/batch-{first}" if count == 1 else f"{self.path}/batches-{first}-{first + count - 1}"
 
-    def _read(self, names: list[str]) -> DataFrame:
-        if not names:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+    def _is_finished(self, first: int, count: int = 1) -> bool:
+        return exists(self.spark, f"{self._folder(first, count)}/_SUCCESS")
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(f"{self.path}/{name}")
+    def _write(self, rows: DataFrame, first: int, count: int = 1) -> None:
+        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(self._folder(first, count))
+
+    def _cover(self, first: int, end: int) -> Iterator[str]:
+        while first < end:
+            count = 1
+            while first + count * COMPACT_EVERY <= end and self._is_finished(first, count * COMPACT_EVERY):
+                count *= COMPACT_EVERY
+            yield self._folder(first, count)
+            first += count
 
     def next_batch(self) -> int:
         """The number of finished batches, which is also the number of the next one."""
-        return self._newest("batch") + 1
+        limit = 1
+        while self._is_finished(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2, key=lambda batch: not self._is_finished(batch))
+
+    def read(self, start: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of the finished batches from number ``start`` on, or only of those numbered below ``before``."""
+        end = self.next_batch() if before is None else before
+        return read_folders(self.spark, self.schema, list(self._cover(start, end)))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read([f"batch-{batch}"])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those numbered below ``before``; merged only as far as a snapshot."""
-        end = self.next_batch() if before is None else before
-        snapshot = self._newest("snapshot", end)
-        later = [f"batch-{batch}" for batch in range(snapshot + 1, end)]
-        return self._read(later if snapshot < 0 else [f"snapshot-{snapshot}", *later])
-
-    def append(self, rows: DataFrame) -> int:
-        """Write the next batch and return its number."""
-        batch = self.next_batch()
-        self._write(rows, f"batch-{batch}")
-        if self.merge and (batch + 1) % self.snapshot_every == 0:
-            self._write(self.merge(self.read()), f"snapshot-{batch}")
-        return batch
+        return self.read(batch, batch + 1)
+
+    def append(self, rows: DataFrame) -> None:
+        """Write the next batch."""
+        end, count = self.next_batch() + 1, COMPACT_EVERY
+        self._write(rows, end - 1)
+        while self.compact and end % count == 0:
+            self._write(self.compact(self.read(end - count, end)), end - count, count)
+            count *= COMPACT_EVERY
 
 
 def claim_folder(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:

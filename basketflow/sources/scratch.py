@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketflow.session import fits_broadcast
 from basketflow.sources.filesystem import new_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,3 +47,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame, name: str) -> DataFrame:
+    """``materialize``, unless ``rows`` is known to be so small that computing it again costs less than writing it."""
+    return rows if fits_broadcast(rows) else materialize(rows, name)

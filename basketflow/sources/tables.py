@@ -1,5 +1,6 @@
 """The stored input tables and their schemas."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,13 @@ class Retail(NamedTuple):
     customers: DataFrame
 
 
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
+    """Read some Parquet folders as one table, which is empty if there are none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of parts, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

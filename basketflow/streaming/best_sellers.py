@@ -28,8 +28,7 @@ class LiveBestSellers:
 
     def current(self) -> DataFrame:
         """The newest edition."""
-        published = self.editions.next_batch()
-        return self.editions.read_batch(published - 1) if published else self.editions.read()
+        return self.editions.read(start=max(self.editions.next_batch() - 1, 0))
 
     def sink(self, lines: DataFrame) -> DataStreamWriter:
         """The streaming query over arriving purchase lines."""

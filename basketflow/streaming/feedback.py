@@ -11,13 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketflow.operators.attribution import attributable, attribute
 from basketflow.operators.experiments import daily_metrics
 from basketflow.session import run_together
 from basketflow.sources.filesystem import list_names
 from basketflow.sources.sinks import replace_partitions, write_table
-from basketflow.sources.tables import SCHEMAS
+from basketflow.sources.tables import SCHEMAS, read_folders
 
 ALLOWED_LATENESS = timedelta(hours=72)
 EVENTS = f"{SCHEMAS['feedback_events']}, happened_on date"
@@ -33,11 +34,9 @@ METRICS = (
 
 def _read_days(spark: SparkSession, path: str, schema: str, days: Collection[date] | None = None) -> DataFrame:
     """The given days of a table that is partitioned by day, or all of it. Other days' files are not even listed."""
-    nothing = spark.createDataFrame([], schema)
-    wanted = days and {day.isoformat() for day in days}
-    names = [name for name in list_names(spark, path, "*=*") if days is None or name.partition("=")[2] in wanted]
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*(f"{path}/{name}" for name in names)).select(nothing.columns) if names else nothing
+    stored = {date.fromisoformat(name.partition("=")[2]): f"{path}/{name}" for name in list_names(spark, path, "*=*")}
+    folders = [folder for day, folder in stored.items() if days is None or day in days]
+    return read_folders(spark, schema, folders, basePath=path).select(StructType.fromDDL(schema).names)
 
 
 class LiveAttribution:

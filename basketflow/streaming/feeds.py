@@ -48,8 +48,9 @@ def consume(spark: SparkSession, data_dir: str, table: str, feed: Feed, folder:
         return
     landing, days = BatchTable(spark, f"{folder}/landing", SCHEMAS[table]), (last - first).days + 1
     starts = [F.date_add(F.lit(first), days * number // feed.deliveries) for number in range(feed.deliveries + 1)]
-    for number in range(max(landing.next_batch() - 1, 0), feed.deliveries):
-        if number == landing.next_batch():
-            day = arrival.cast("date")
-            landing.append(rows.where((day >= starts[number]) & (day < starts[number + 1])))
+    day, missing = arrival.cast("date"), range(landing.next_batch(), feed.deliveries)
+    for number in missing:
+        landing.append(rows.where((day >= starts[number]) & (day < starts[number + 1])))
+        _drain(spark, f"{landing.path}/batch-*", table, sink, folder)
+    if not missing:
         _drain(spark, f"{landing.path}/batch-*", table, sink, folder)

@@ -39,6 +39,10 @@ PROMPTS = "customer_id bigint, line_count bigint, prompt string, recent array<st
 LISTS = "customer_id bigint, picks array<struct<product_id:bigint,level:string,line_count:bigint>>"
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     return top_rows(versions, ["customer_id"], [F.desc("batch")], 1).drop("rank")
 
@@ -57,8 +61,8 @@ class PurchaseHistory:
 
     def __init__(self, folder: str, products: DataFrame):
         self.spark, self.folder, self.products = products.sparkSession, folder, products
-        self.lines = BatchTable(self.spark, f"{folder}/history", HISTORY)
-        self.unassigned = BatchTable(self.spark, f"{folder}/unassigned_lines", LINES)
+        self.lines = BatchTable(self.spark, f"{folder}/history", HISTORY, _unchanged)
+        self.unassigned = BatchTable(self.spark, f"{folder}/unassigned_lines", LINES, _unchanged)
 
     def merge(self, lines: DataFrame) -> None:
         """Add one batch, passing over lines whose id is stored already.
@@ -117,9 +121,10 @@ class LiveProfiles(CustomerTable):
         parts = added.unionByName(self._before(batch, lines).select(added.columns)).unionByName(
             continued.select("customer_id", F.lit(-1).alias("total_orders")), allowMissingColumns=True
         )
-        tastes = profiles.add_taste_counts(_of_customers(self.tastes.read(before=batch + 1), lines))
-        people = _of_customers(self.people, lines)
-        return profiles.assemble_profiles(profiles.add_totals(parts), profiles.favorites(tastes), people)
+        # Stored counts are already summed per batch, so even the busiest customer has few rows.
+        tastes = _of_customers(self.tastes.read(before=batch + 1), lines).repartition("customer_id")
+        favorites = profiles.favorites(profiles.add_taste_counts(tastes))
+        return profiles.assemble_profiles(profiles.add_totals(parts), favorites, _of_customers(self.people, lines))
 
 
 class LivePrompts(CustomerTable):
