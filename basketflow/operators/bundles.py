@@ -11,6 +11,8 @@ from basketflow.operators.dimensions import KIND, product_kinds
 from basketflow.operators.skew import lookup, spread
 from basketflow.sources.scratch import materialize
 
+MAX_ITEMS_PER_TASK = 1_000_000
+
 
 def outfit_bundles(
     lines: DataFrame, products: DataFrame, min_support: float = 0.002, min_baskets: int = 5, max_kinds: int = 4
@@ -27,7 +29,8 @@ def outfit_bundles(
     total = max(baskets.count(), 1)
     needed = max(min_baskets, ceil(Fraction(str(min_support)) * total))
     # The miner rounds its share of the baskets up; half a basket less keeps float error from moving that count.
-    miner = PrefixSpan(minSupport=min(1.0, (needed - 0.5) / total), maxPatternLength=max_kinds)
+    share = min(1.0, (needed - 0.5) / total)
+    miner = PrefixSpan(minSupport=share, maxPatternLength=max_kinds, maxLocalProjDBSize=MAX_ITEMS_PER_TASK)
     patterns = miner.findFrequentSequentialPatterns(spread(baskets, "invoice_id")).where(F.col("freq") >= needed)
     members = F.sort_array(F.flatten("sequence")).alias("members")
     frequent = materialize(patterns.select(members, F.col("freq").alias("baskets")), "frequent-kinds")

@@ -19,11 +19,11 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class HotKeys:
-    """The keys of a table that have more than ``spark.basketflow.hotKeyRows`` rows, too many for one task.
+    """The keys of a table that would unbalance a shuffle.
 
-    They only decide which route a row takes. Every row takes one route and both give the same result, so it is enough
-    to find them by a probe of the key columns, made on first use. There is at most one per shuffle partition: any
-    further key holds less than a partition's fair share.
+    A key is hot if it has more than ``spark.basketflow.hotKeyRows`` rows and would fill over half of an average shuffle
+    partition, so there are fewer than two per partition. Hot keys only decide which route a row takes. Every row takes
+    one route and both give the same result, so it is enough to find them by a probe, which is made on first use.
 
     Where the keys come out of a costly row-by-row step, pass its input as ``rows`` and the step as ``expand``.
     """
@@ -37,9 +37,11 @@ class HotKeys:
         """The hashes of the hot keys."""
         limit = int(self.rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         rate = min(1.0, PROBES_PER_HOT_KEY / limit)
-        counts = self.expand(self.rows.sample(rate, seed=0)).groupBy(F.xxhash64(*self.columns).alias("key")).count()
-        largest = counts.where(F.col("count") > limit * rate).orderBy(F.desc("count")).take(self.partitions)
-        return [row.key for row in largest]
+        probe = self.expand(self.rows.sample(rate, seed=0)).select(F.xxhash64(*self.columns).alias("key"))
+        large = probe.rollup("key").count().where(F.col("count") > limit * rate)
+        counts = dict(large.orderBy(F.desc("count")).take(2 * self.partitions))
+        half_partition = counts.pop(None, 0) / self.partitions / 2
+        return [key for key, count in counts.items() if count > half_partition]
 
     @property
     def matches(self) -> Column:

@@ -1,7 +1,10 @@
-"""Reading a headed CSV file, or a folder of parts with one header, into a typed table."""
+"""Reading a headed CSV file, or a folder of such files, into a typed table."""
 
 import csv
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,59 +15,100 @@ from basketflow.sources.layouts import CsvColumn
 from basketflow.sources.sinks import CSV_DIALECT
 
 BAD_CELLS = "bad_cells"
-WHOLE_RECORD = "(too many fields)"
+WHOLE_RECORD = "(whole record)"
 
 
 class InputError(ValueError):
     """An input file is absent, lacks a needed column or holds values that cannot be read."""
 
 
-def _raw_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header, and a table with one text column ``c<n>`` per name plus ``ragged``, the record if it is uneven."""
-    lines = spark.read.text(path, lineSep="\n")
-    first_line = lines.first()
-    if first_line is None:
-        raise InputError(f"{path} is empty: it has no header.")
-    header = next(csv.reader([first_line.value.removeprefix("\N{BYTE ORDER MARK}")]))
-    # Only a line with an odd number of quotes can end inside a cell. Without one, a large file can be read in splits.
-    open_quote = F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1
-    spans_lines = lines.where(F.col("value").contains('"') & open_quote).count() > 0
-    names = [f"c{place}" for place in range(len(header))]
+class Parts(NamedTuple):
+    """Files that can be read alike: they share their first line, and whether some cell holds a line break."""
+
+    header_line: str
+    spans_lines: bool
+    files: list[str]
+
+    @property
+    def header(self) -> list[str]:
+        """The column names."""
+        return next(csv.reader([self.header_line.removeprefix("\N{BYTE ORDER MARK}")]))
+
+    def place(self, column: CsvColumn) -> int | None:
+        """Where a column stands, under its header name or its stored name."""
+        return next((place for place, name in enumerate(self.header) if name in (column.header, column.name)), None)
+
+
+def _inspect(spark: SparkSession, path: str) -> list[Parts]:
+    """Group the files by one parallel pass over their lines. Only a line with an odd number of quotes ends in a cell."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.col("value")).alias("early_line"),
+        (quotes % 2 == 1).alias("ends_in_cell"),
+    )
+    first_line = F.min_by("early_line", F.when(F.isnotnull("early_line"), F.col("place")))
+    files = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("file").agg(
+        first_line.alias("header_line"), F.bool_or("ends_in_cell").alias("spans_lines")
+    )
+    return sorted(Parts(*row) for row in files.groupBy("header_line", "spans_lines").agg(F.collect_list("file")).collect())
+
+
+def _raw_cells(spark: SparkSession, parts: Parts) -> DataFrame:
+    """One text column ``c<n>`` per header name, and as ``ragged`` the whole record if it has another number of fields."""
+    names = [f"c{place}" for place in range(len(parts.header))]
     schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
     reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="ragged")
     # A fixed separator keeps Spark from rewriting the line breaks inside cells, but leaves the CR of a CRLF ending.
-    cells = reader.csv(path, multiLine=spans_lines, lineSep="\n")
-    if first_line.value.endswith("\r"):
-        cells = cells.where(~F.col("c0").eqNullSafe("\r")).withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
-    return header, cells
+    cells = reader.csv(sorted(map(unquote, parts.files)), multiLine=parts.spans_lines, lineSep="\n")
+    if not parts.header_line.endswith("\r"):
+        return cells
+    last = names[-1]
+    return cells.where(~F.col("c0").eqNullSafe("\r")).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
 
 
 def _bad_cell(header: str, text: Column, is_bad: Column) -> Column:
     return F.when(is_bad, F.struct(F.lit(header).alias("column_name"), text.alias("text")))
 
 
+def _read_parts(spark: SparkSession, path: str, parts: Parts, layout: Sequence[CsvColumn]) -> DataFrame:
+    header = parts.header
+    merely_short = F.array_size(split_record(F.btrim("ragged", F.lit("\r\n")))) < len(header)
+    is_broken = F.isnotnull("ragged") & ~merely_short.eqNullSafe(True)
+    values, complaints = [], [_bad_cell(WHOLE_RECORD, F.col("ragged"), is_broken)]
+    for column in layout:
+        place = parts.place(column)
+        if column.needed and place is None:
+            raise InputError(f"{path} lacks the column {column.header!r}; it has {header}.")
+        text = F.lit(None).cast("string") if place is None else null_if_missing(F.col(f"c{place}"))
+        values.append(parse_cell(text, column.data_type, fractional_seconds=True).alias(column.name))
+        complaints.append(_bad_cell(column.header, text, text.isNotNull() & F.isnull(column.name)))
+    bad_cells = F.when(F.coalesce(*complaints).isNotNull(), F.array_compact(F.array(*complaints)))
+    known = {name for column in layout for name in (column.header, column.name)}
+    others = [part for name in sorted(set(header) - known) for part in (F.lit(name), F.col(f"c{header.index(name)}"))]
+    return _raw_cells(spark, parts).select("*", *values).select(
+        *(column.name for column in layout),
+        F.create_map(*others).cast("map<string,string>").alias("extra_columns"),
+        bad_cells.alias(BAD_CELLS),
+    )
+
+
 def read_csv_table(spark: SparkSession, path: str, layout: Sequence[CsvColumn]) -> DataFrame:
-    """Read the layout's columns by header name, or by their stored name, in whatever order the file has them.
+    """Read the layout's columns by header name, or by their stored name, in whatever order each file has them.
 
     Spellings of a missing value become null and all other text survives as it is. A date or number that cannot be
     read becomes null too, and is listed with its text in the row's ``bad_cells``. Purchase lines that come without a
     line id are given one in reading order.
+
+    A file is read in parallel splits unless one of its cells holds a line break; deliver such data in several parts.
     """
     if not exists(spark, path):
         raise InputError(f"{path} does not exist.")
-    header, cells = _raw_cells(spark, path)
-    too_long = F.array_size(split_record(F.btrim("ragged", F.lit("\r\n")))) > len(header)
-    values, complaints = [], [_bad_cell(WHOLE_RECORD, F.col("ragged"), too_long)]
-    for column in layout:
-        places = [header.index(name) for name in (column.header, column.name) if name in header]
-        if places:
-            text = null_if_missing(F.col(f"c{places[0]}"))
-            value = parse_cell(text, column.data_type, fractional_seconds=True)
-            complaints.append(_bad_cell(column.header, text, text.isNotNull() & F.isnull(column.name)))
-        elif column.needed:
-            raise InputError(f"{path} lacks the column {column.header!r}; it has {header}.")
-        else:
-            value = F.monotonically_increasing_id() if column.name == "line_id" else F.lit(None).cast(column.data_type)
-        values.append(value.alias(column.name))
-    bad_cells = F.when(F.coalesce(*complaints).isNotNull(), F.array_compact(F.array(*complaints)))
-    return cells.select("*", *values).select(*(column.name for column in layout), bad_cells.alias(BAD_CELLS))
+    found = _inspect(spark, path)
+    if not found:
+        raise InputError(f"{path} is empty: it has no header.")
+    rows = reduce(DataFrame.unionByName, (_read_parts(spark, path, parts, layout) for parts in found))
+    key = layout[0]
+    if key.name == "line_id" and all(parts.place(key) is None for parts in found):
+        return rows.withColumn(key.name, F.monotonically_increasing_id())
+    return rows

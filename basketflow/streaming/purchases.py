@@ -65,14 +65,14 @@ class PurchaseHistory:
         self.unassigned = BatchTable(self.spark, f"{folder}/unassigned_lines", LINES, _unchanged)
 
     def merge(self, lines: DataFrame) -> None:
-        """Add one batch, passing over lines whose id is stored already.
+        """Add one batch, passing over copies within it and lines whose id is stored already.
 
         Ids are handed out at loading, so the id range of a batch rules out nearly all stored files by their footers.
         """
         low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
 
         def unseen(rows: DataFrame, table: BatchTable) -> DataFrame:
-            return rows.join(table.read().where(F.col("line_id").between(low, high)), "line_id", "left_anti")
+            return rows.distinct().join(table.read().where(F.col("line_id").between(low, high)), "line_id", "left_anti")
 
         described = with_product(unseen(customer_lines(lines), self.lines), self.products, *PRODUCT_DETAILS)
         anonymous = unseen(lines.where(F.isnull("customer_id")), self.unassigned)

@@ -1,9 +1,12 @@
+from decimal import Decimal
+
 import pytest
 
 from basketflow.operators.skew import HOT_KEY_SETTING
+from basketflow.plans.preparation_sql import HISTORY_TARGET_SPLIT
 from basketflow.session import local_session
 from tests.made_up import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import run_sql, settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,18 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def other_targets_dir(awkward_dir, tmp_path_factory):
+    """The awkward tables with another product, size and price on every held-out line."""
+    targets = {row["line_id"] for row in run_sql(f"FROM ({HISTORY_TARGET_SPLIT}) WHERE side = 'target'", awkward_dir)}
+    tables = awkward_tables()
+    product = next(product["product_id"] for product in tables["products"] if product["category"])
+    for line in tables["transaction_lines"]:
+        if line["line_id"] in targets:
+            line.update(product_id=product, size="XXL", unit_price=None, line_total=Decimal(5))
+    return write_tables(tmp_path_factory.mktemp("other-targets"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,11 +1,18 @@
 """Comparing Spark results with DuckDB, and building small input tables."""
 
+import csv
+import itertools
 import math
 import os
+from collections import defaultdict
+from collections.abc import Iterable
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.sources.tables import SCHEMAS
@@ -63,3 +70,38 @@ def settings(spark: SparkSession, values: dict[str, object]):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at(owner: object, name: str, call: int):
+    """Make the ``call``-th call of a function fail as if the job had been killed, and expect the block to fail."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) == call:
+            raise RuntimeError("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return run_sql(f"FROM {table}", data_dir)
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict:
+    """Rows by the value of one key, or by a tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return groups
+
+
+def exported_csv(folder: Path) -> list[dict]:
+    """The records of a CSV export, as a standard reader sees them."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as text:
+            records += csv.DictReader(text)
+    return records
