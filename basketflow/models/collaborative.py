@@ -7,11 +7,12 @@ customer's products or scores the whole catalog for them, as matrix factorizatio
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators.baselines import overall_best_sellers
 from basketflow.operators.ordering import collect_in_order, top_rows
+from basketflow.operators.popularity import first_distinct, list_rows
 from basketflow.operators.sequences import LIST_LENGTH, product_steps
 from basketflow.operators.skew import HotKeys, aggregate_per_key, lookup
 from basketflow.sources.sinks import write_table
@@ -38,15 +39,15 @@ class ItemModel(NamedTuple):
         return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
 
 
-def _ballot(product, votes):
+def _ballot(product: Column, votes: Column) -> Column:
     return F.struct(product.alias("product_id"), votes.cast("bigint").alias("votes"))
 
 
 def fit(history: DataFrame, hot: HotKeys | None = None, neighborhood: int = 10) -> ItemModel:
     """Learn each product's ``neighborhood`` closest relatives. Those of rarely sold products are trusted less."""
-    steps = product_steps(history, hot)
-    both_ways = steps.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("product_id", "relative"), "weight")
-    links = both_ways.groupBy("product_id", "relative").agg(F.sum("weight").alias("weight"))
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("product_id", "relative")
+    steps = product_steps(history, hot).select(both_ways, "weight")
+    links = steps.groupBy("product_id", "relative").agg(F.sum("weight").alias("weight"))
     totals = links.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
     closest = top_rows(links, ["product_id"], [F.desc("weight"), "relative"], neighborhood).join(totals, "product_id")
     votes = (1 - REPEAT_SHARE) * VOTES_PER_LINE * F.col("weight") / (F.col("all_weight") + PRIOR_STEPS)
@@ -55,20 +56,23 @@ def fit(history: DataFrame, hot: HotKeys | None = None, neighborhood: int = 10)
 
 
 def recommend(model: ItemModel, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Five products per customer. Each of their lines votes for its own product and for that product's relatives."""
-    fillers = model.best_sellers.agg(collect_in_order("product_id", -F.col("line_count"))).first()[0]
-    # Best sellers get the few votes that keep them in order behind every product with a real reason.
-    fallback = [_ballot(F.lit(product), F.lit(LIST_LENGTH - place)) for place, product in enumerate(fillers)]
-    own = F.array(_ballot(F.col("product_id"), F.lit(REPEAT_SHARE * VOTES_PER_LINE)), *fallback)
-    ballots = F.coalesce(F.concat(own, "relatives"), own)
+    """Five products per customer. Each of their lines votes for its own product and for that product's relatives.
+
+    Best sellers fill a list that stays short, with a score of 0.
+    """
+    own = F.array(_ballot(F.col("product_id"), F.lit(REPEAT_SHARE * VOTES_PER_LINE)))
+    entry = F.struct("product_id", "score")
 
     def elect(voters: DataFrame) -> DataFrame:
-        cast = voters.select("customer_id", "count", F.inline(ballots))
+        cast = voters.select("customer_id", "count", F.inline(F.coalesce(F.concat(own, "relatives"), own)))
         score = (F.sum(F.col("count") * F.col("votes")) / VOTES_PER_LINE).alias("score")
         scored = cast.groupBy("customer_id", "product_id").agg(score)
-        return top_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], LIST_LENGTH)
+        best = top_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], LIST_LENGTH)
+        return best.groupBy("customer_id").agg(collect_in_order(entry, "rank").alias("picks"))
 
     bought = history.groupBy("customer_id", "product_id").count()
     voters = lookup(bought, model.relatives, "product_id", hot=HotKeys(history, "product_id"))
     lists = aggregate_per_key(voters, hot or HotKeys(history, "customer_id"), elect)
-    return lists.select("customer_id", "rank", "product_id", "score")
+    fillers = model.best_sellers.withColumn("score", F.lit(0.0)).agg(collect_in_order(entry, -F.col("line_count")))
+    filled = lists.withColumn("picks", F.concat("picks", fillers.scalar()))
+    return list_rows(filled.withColumn("picks", first_distinct(F.col("picks"))))

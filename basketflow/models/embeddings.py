@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import distinct_words
+from basketflow.operators.skew import spread
 
 DIMENSIONS = 32
 VOCABULARY_SIZE = 1024
-ROWS_AT_ONCE = 2048
+ROWS_AT_ONCE = 512
 
 # How much a word counts in each field. The kind of clothing says more about likeness than any adjective.
 FIELD_WEIGHTS = {"category": 1.0, "sub_category": 3.0, "description_en": 1.0, "color": 1.0}
@@ -50,8 +51,8 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def fit_word_vectors(products: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """The model: a table of the most widespread terms, each with its ``vector``."""
-    texts = products.select(_terms())
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    texts = spread(products, "product_id").select(_terms())
+    counts = texts.select(F.explode_outer("terms").alias("term")).dropna().groupBy("term").count()
     frequent = counts.orderBy(F.desc("count"), "term").take(vocabulary_size)
     vocabulary, total = pa.array([term for term, _ in frequent], pa.string()), products.count()
     weights = np.array([FIELD_WEIGHTS[term.partition(":")[0]] * np.log1p(total / count) for term, count in frequent])
@@ -88,4 +89,4 @@ def embed(products: DataFrame, word_vectors: DataFrame) -> DataFrame:
         units = [_unit_rows(present @ vectors).astype(np.float32) for present in _presence(terms, vocabulary)]
         return pa.array([row for unit in units for row in unit], pa.list_(pa.float32()))
 
-    return products.select("product_id", embedding(_terms()).alias("embedding"))
+    return spread(products, "product_id").select("product_id", embedding(_terms()).alias("embedding"))

@@ -5,7 +5,7 @@ steps on its own examples, and Spark averages the workers' weights and optimizer
 lost task is simply run again, and a stopped run goes on from its last checkpoint.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from math import ceil
@@ -24,6 +24,7 @@ from basketflow.sources.sinks import write_table
 CHECKPOINT = "index bigint, weight double, momentum double, variance double"
 LOSSES = "checkpoint int, epoch int, examples bigint, tokens bigint, mean_loss double"
 STATE = ["weight", "momentum", "variance"]
+CHECKPOINTS_PER_PASS = 8
 MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
 
@@ -129,16 +130,17 @@ def tune(training: DataFrame, model: TunableModel, checkpoints: BatchTable, tuni
     return schedule
 
 
-def mean_loss(examples: DataFrame, model: TunableModel, adapter: np.ndarray) -> DataFrame:
-    """One row of (examples, tokens, mean_loss) for rows of ``token_ids``. Every token counts equally."""
+def mean_losses(examples: DataFrame, model: TunableModel, adapters: Mapping[int, np.ndarray]) -> DataFrame:
+    """One row of (checkpoint, examples, tokens, mean_loss) per numbered adapter. Every token counts equally."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            loss, tokens = model.loss(adapter, batch["token_ids"].tolist())
-            yield pd.DataFrame({"examples": [len(batch)], "tokens": [tokens], "loss": [loss]})
+            sequences = batch["token_ids"].tolist()
+            yield pd.DataFrame([(key, len(batch), *model.loss(adapter, sequences)) for key, adapter in adapters.items()])
 
-    return examples.select("token_ids").mapInPandas(score, "examples bigint, tokens bigint, loss double").agg(
-        F.sum("examples").alias("examples"),
+    scored = examples.select("token_ids").mapInPandas(score, "checkpoint int, rows bigint, loss double, tokens bigint")
+    return scored.groupBy("checkpoint").agg(
+        F.sum("rows").alias("examples"),
         F.sum("tokens").alias("tokens"),
         ratio(F.sum("loss"), F.sum("tokens")).alias("mean_loss"),
     )
@@ -149,8 +151,9 @@ def score_checkpoints(
 ) -> DataFrame:
     """The loss of every checkpoint, with ``is_best`` on the lowest. Scores kept at ``path`` are not computed again."""
     losses = BatchTable(validation.sparkSession, path, LOSSES)
-    for number in range(losses.next_batch(), checkpoints.next_batch()):
-        place = {"checkpoint": F.lit(number), "epoch": F.lit(number // schedule.stages_per_epoch + 1)}
-        losses.append(mean_loss(validation, model, read_state(checkpoints.read_batch(number))[0]).withColumns(place))
+    epoch = F.floor(F.col("checkpoint") / schedule.stages_per_epoch).cast("int") + 1
+    for numbers in batched(range(losses.read().count(), checkpoints.next_batch()), CHECKPOINTS_PER_PASS):
+        adapters = {number: read_state(checkpoints.read_batch(number))[0] for number in numbers}
+        losses.append(mean_losses(validation, model, adapters).withColumn("epoch", epoch))
     best = losses.read().orderBy("mean_loss", "checkpoint").first().checkpoint
     return losses.read().withColumns({"perplexity": F.exp("mean_loss"), "is_best": F.col("checkpoint") == best})

@@ -15,18 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import lookup
-from basketflow.session import shuffle_partitions
-from basketflow.sources.scratch import materialize
+from basketflow.operators.skew import HotKeys, lookup
+from basketflow.session import partitions_for
+from basketflow.sources.scratch import materialize, materialize_if_large
 
 TILE_PRODUCTS = 256
 MASK_BITS = 12
+PAIR = ["product_id", "support", "partner_id", "partner_support"]
 
 
 def _memberships(lines: DataFrame, group: str) -> DataFrame:
     return materialize(lines.select(F.col(group).alias("group"), "product_id").dropna().distinct(), "memberships")
 
 
+def _jaccard() -> Column:
+    return F.col("shared") / (F.col("support") + F.col("partner_support") - F.col("shared"))
+
+
 def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
     """Each product's ``support``, its number of groups, and the ``mask`` of the masked groups among them."""
     bits = [F.when(F.col("group") == group, 1 << place) for place, group in enumerate(masked)]
@@ -34,23 +39,35 @@ def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
     return members.groupBy("product_id").agg(F.count("*").alias("support"), mask.alias("mask"))
 
 
-def _count_in_tiles(members: DataFrame, oversized: DataFrame, tile_products: int) -> DataFrame:
-    """The number of groups, as ``shared``, of each two products ``low`` < ``high`` that have one in common."""
+def _tiles(members: DataFrame, products: DataFrame, oversized: DataFrame, tile_products: int) -> DataFrame:
+    """Each group as tiles, with the products of one chunk as ``rows`` and of the same or a later one as ``columns``.
+
+    All but the oversized groups are a single chunk, and so a single tile.
+    """
     chunks = F.coalesce(F.ceil(F.col("size") / tile_products), F.lit(1))
-    chunk, other = F.col("chunk"), F.col("other")
-    tiles = (
-        lookup(members, oversized, "group")
+    product = F.struct("product_id", "support", "mask")
+    sides = [F.collect_list(F.when(F.col("chunk") == F.col(side), product)) for side in ("row", "column")]
+    return (
+        lookup(lookup(members, oversized, "group"), products, "product_id", hot=HotKeys(members, "product_id"))
         .withColumn("chunk", F.pmod(F.xxhash64("product_id"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"row": F.least(chunk, other), "column": F.greatest(chunk, other)})
-        .repartition(shuffle_partitions(members.sparkSession), "group", "row", "column")
+        .withColumns({"row": F.least("chunk", "other"), "column": F.greatest("chunk", "other")})
+        .repartition(partitions_for(members), "group", "row", "column")
         .groupBy("group", "row", "column")
-        .agg(*(F.collect_list(F.when(chunk == F.col(side), F.col("product_id"))).alias(f"{side}s") for side in ("row", "column")))
+        .agg(sides[0].alias("rows"), sides[1].alias("columns"))
     )
+
+
+def _partners_in_tiles(tiles: DataFrame, min_shared: int) -> DataFrame:
+    """The partners that share a tiled group, with all their ``shared`` groups. Each two are counted once, then mirrored."""
+    one, another = F.col("one"), F.col("another")
     cells = tiles.withColumn("one", F.explode("rows")).withColumn("another", F.explode("columns"))
-    once = cells.where((F.col("row") < F.col("column")) | (F.col("one") < F.col("another")))
-    pair = [F.least("one", "another").alias("low"), F.greatest("one", "another").alias("high")]
-    return once.groupBy(pair).agg(F.count("*").alias("shared"))
+    once = cells.where((F.col("row") < F.col("column")) | (one.product_id < another.product_id))
+    in_masked = F.bit_count(one.mask.bitwiseAND(another.mask))
+    met = once.select(one.product_id, one.support, another.product_id, another.support, in_masked)
+    counted = met.toDF(*PAIR, "in_masked").groupBy(*PAIR, "in_masked").count()
+    enough = counted.withColumn("shared", F.col("count") + F.col("in_masked")).where(F.col("shared") >= min_shared)
+    return enough.select(F.stack(F.lit(2), *PAIR, *PAIR[2:], *PAIR[:2]).alias(*PAIR), "shared")
 
 
 def _partners_by_mask(products: DataFrame, min_shared: int, count: int, tie_order: Sequence[str]) -> DataFrame:
@@ -59,13 +76,13 @@ def _partners_by_mask(products: DataFrame, min_shared: int, count: int, tie_orde
     Among partners with equally many masked groups in common, ``tie_order`` decides, and other groups can only lift a
     partner. So whoever is not among the first ``count`` + 1 here cannot make a list on masked groups alone.
     """
-    offered = products.select("mask", F.col("product_id").alias("partner_id"), F.col("support").alias("partner_support"))
-    leaders = top_rows(offered.where(F.bit_count("mask") >= min_shared), ["mask"], tie_order, count + 1).drop("rank")
+    offered = products.where(F.bit_count("mask") >= min_shared).toDF("partner_id", "partner_support", "mask")
+    leaders = top_rows(offered, ["mask"], tie_order, count + 1).drop("rank")
     per_bit = leaders.withColumn("bit", F.explode(F.lit([1 << place for place in range(MASK_BITS)])))
     per_bit = per_bit.where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+    masks = per_bit.select("mask", "bit").distinct().repartition(partitions_for(products), "mask")
     common = F.col("mask").bitwiseAND(F.col("partner_mask"))
-    masks = per_bit.select("mask", "bit").distinct().repartition(shuffle_partitions(products.sparkSession), "mask")
-    # The broadcast side has at most 2 ** MASK_BITS masks. Two masks are kept where they meet on their lowest common bit.
+    # The broadcast side has at most 2 ** MASK_BITS masks. Two masks count where they meet on their lowest common bit.
     overlaps = (
         masks.join(F.broadcast(per_bit.withColumnRenamed("mask", "partner_mask")), "bit")
         .where(common.bitwiseAND(-common) == F.col("bit"))
@@ -73,46 +90,28 @@ def _partners_by_mask(products: DataFrame, min_shared: int, count: int, tie_orde
     )
     best = top_rows(overlaps.where(F.col("shared") >= min_shared), ["mask", "shared"], tie_order, count + 1)
     paired = lookup(products, materialize(best.drop("rank"), "mask-partners"), "mask", "inner")
-    return paired.where(F.col("product_id") != F.col("partner_id"))
+    return paired.where(F.col("product_id") != F.col("partner_id")).select(*PAIR, "shared")
 
 
-def top_partners(
-    members: DataFrame, min_shared: int, count: int, by_jaccard: bool, tile_products: int = TILE_PRODUCTS
-) -> DataFrame:
+def top_partners(members: DataFrame, min_shared: int, count: int, *, by_jaccard: bool, tile_products: int) -> DataFrame:
     """Each product's first ``count`` partners among those with at least ``min_shared`` groups in common.
 
     ``members`` holds distinct (group, product_id) rows. Partners rank by shared groups, or by the Jaccard index of
-    their groups, and then by id. Returns product_id, partner_id, support, partner_support, shared and rank.
+    their groups, and then by id. Returns product_id, support, partner_id, partner_support, shared and rank.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > tile_products), "oversized-groups")
     masked = [row.group for row in oversized.orderBy(F.desc("size"), "group").take(MASK_BITS)]
-    products = _product_masks(members, masked)
-    partners = products.toDF("partner_id", "partner_support", "partner_mask")
-
-    counted = _count_in_tiles(members.where(~F.col("group").isin(masked)), oversized, tile_products)
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "partner_id")
-    in_reach = counted.where(F.col("shared") + len(masked) >= min_shared).select(both_ways, "shared")
-    in_masked = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
-    pair = ["product_id", "partner_id", "support", "partner_support"]
-    candidates = (
-        lookup(lookup(materialize(in_reach, "pair-counts"), products, "product_id"), partners, "partner_id")
-        .select(*pair, (F.col("shared") + in_masked).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    products = materialize_if_large(_product_masks(members, masked), "product-masks")
+    tiles = _tiles(members.where(~F.col("group").isin(masked)), products, oversized, tile_products)
 
     order = [(_jaccard() if by_jaccard else F.col("shared")).desc(), "partner_id"]
-    ranked = top_rows(candidates, ["product_id"], order, count)
+    ranked = top_rows(_partners_in_tiles(tiles, min_shared), ["product_id"], order, count)
     if len(masked) < min_shared:
         return ranked
     tie_order = ["partner_support", "partner_id"] if by_jaccard else ["partner_id"]
-    further = _partners_by_mask(products, min_shared, count, tie_order).select(*pair, "shared")
-    merged = ranked.drop("rank").unionByName(further).groupBy(pair).agg(F.max("shared").alias("shared"))
-    return top_rows(merged, ["product_id"], order, count)
-
-
-def _jaccard() -> Column:
-    return F.col("shared") / (F.col("support") + F.col("partner_support") - F.col("shared"))
+    merged = ranked.drop("rank").unionByName(_partners_by_mask(products, min_shared, count, tie_order))
+    return top_rows(merged.groupBy(PAIR).agg(F.max("shared").alias("shared")), ["product_id"], order, count)
 
 
 def bought_together(
@@ -122,7 +121,7 @@ def bought_together(
     members = _memberships(lines, "invoice_id")
     confidence = F.col("shared") / F.col("support")
     partner_share = F.col("partner_support") / members.agg(F.count_distinct("group")).scalar()
-    return top_partners(members, min_baskets, count, False, tile_products).select(
+    return top_partners(members, min_baskets, count, by_jaccard=False, tile_products=tile_products).select(
         "product_id",
         "rank",
         "partner_id",
@@ -136,7 +135,8 @@ def similar_products(
     lines: DataFrame, min_buyers: int = 3, count: int = 10, tile_products: int = TILE_PRODUCTS
 ) -> DataFrame:
     """Each product's nearest neighbors by the Jaccard index of their sets of buyers."""
-    return top_partners(_memberships(lines, "customer_id"), min_buyers, count, True, tile_products).select(
+    members = _memberships(lines, "customer_id")
+    return top_partners(members, min_buyers, count, by_jaccard=True, tile_products=tile_products).select(
         "product_id",
         "rank",
         F.col("partner_id").alias("neighbor_id"),

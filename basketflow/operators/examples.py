@@ -29,8 +29,9 @@ def _described(lines: DataFrame, products: DataFrame, languages: Sequence[str] =
         for lang in languages
     ]
     descriptions = sorted({f"description_{lang}" for lang in ("en", *languages)})
-    detailed = with_product(materialize_if_large(lines, "printed-lines"), products, *KIND, "color", "sizes", *descriptions)
-    return detailed.select("*", F.inline(F.array(*translations)))
+    printed = materialize_if_large(lines, "printed-lines")
+    detailed = with_product(printed, products, *KIND, "color", "sizes", *descriptions)
+    return detailed.repartition("customer_id").select("*", F.inline(F.array(*translations)))
 
 
 def _printed_lines(split: DataFrame, products: DataFrame, languages: Sequence[str] = ("en",)) -> DataFrame:

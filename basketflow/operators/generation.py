@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketflow.functions import prompts
 from basketflow.functions.answers import extract_response
 from basketflow.operators.tokens import GENERATION_LENGTH
-from basketflow.session import shuffle_partitions
+from basketflow.session import partitions_for
 from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.scratch import scratch_path
 from basketflow.sources.sinks import write_table
@@ -102,7 +102,7 @@ def generate(rows: DataFrame, key: str, generator: Generator) -> DataFrame:
 
     seed = F.shiftrightunsigned(F.xxhash64(F.lit(generator.sampling.seed), key), 1)
     # The model dwarfs the shuffle, and an explicit count keeps Spark from merging small partitions into few tasks.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, partitions_for(rows))
     completed = rows.repartition(tasks, key).withColumn("result", complete("prompt", seed))
     prediction = extract_response(F.col("result.decoded")).alias("prediction")
     return completed.select(*rows.columns, "result.prompt_tokens", "result.new_tokens", prediction)

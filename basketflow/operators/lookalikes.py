@@ -15,7 +15,7 @@ from basketflow.operators.dimensions import customer_lines, kind_ids
 from basketflow.operators.ordering import number_all_rows, top_rows
 from basketflow.operators.sequences import LIST_LENGTH
 from basketflow.operators.skew import lookup
-from basketflow.session import shuffle_partitions
+from basketflow.session import partitions_for
 from basketflow.sources.scratch import materialize
 
 KINDS_AT_ONCE = 1024
@@ -32,8 +32,8 @@ def taste_vectors(lines: DataFrame, products: DataFrame, min_lines: int) -> Data
 
 
 def _nearest_in_block(block: pa.Table) -> pa.Table:
-    customers = block["customer_id"].to_numpy()
-    tastes = block["taste"].combine_chunks()
+    members = block.sort_by("customer_id")
+    customers, tastes = members["customer_id"].to_numpy(), members["taste"].combine_chunks()
     rows, entries = tastes.value_parent_indices().to_numpy(), tastes.flatten()
     kinds, columns = np.unique(entries.field("kind").to_numpy(), return_inverse=True)
     counts = entries.field("lines").to_numpy()
@@ -69,15 +69,12 @@ def similar_customers(
     keyed = tastes.withColumn("pass", F.explode(F.lit(list(range(passes)))))
     keyed = keyed.withColumn("ranking", F.sort_array(F.transform("taste", weighed)).kind)
     placed = number_all_rows(keyed, ["ranking", "customer_id"], ["pass"])
-    blocks = F.ceil(F.col("group_size") / block_size)
+    block = F.ceil(F.col("position") / F.col("group_size") * F.ceil(F.col("group_size") / block_size))
     found = (
-        placed.select("customer_id", "taste", "pass", F.ceil(F.col("position") / F.col("group_size") * blocks).alias("block"))
-        .repartition(shuffle_partitions(lines.sparkSession), "pass", "block")
+        placed.select("customer_id", "taste", "pass", block.alias("block"))
+        .repartition(partitions_for(tastes), "pass", "block")
         .groupBy("pass", "block")
-        .applyInArrow(
-            lambda block: _nearest_in_block(block.sort_by("customer_id")),
-            "customer_id bigint, neighbor_id bigint, similarity double",
-        )
+        .applyInArrow(_nearest_in_block, "customer_id bigint, neighbor_id bigint, similarity double")
     )
     pairs = found.repartition("customer_id").groupBy("customer_id", "neighbor_id")
     distinct = pairs.agg(F.max("similarity").alias("similarity"))

@@ -17,34 +17,37 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.text import distinct_words
 from basketflow.operators.skew import HotKeys, lookup, spread, tiled_join
-from basketflow.sources.scratch import materialize
+from basketflow.sources.scratch import materialize, materialize_together
 
 MIN_SIMILARITY = 0.6
 SHORT_WORDS = 12
 ROUNDING_SLACK = 1e-9
 
 
-def _least_overlap(size: Column, similarity: Column | float) -> Column:
-    """The fewest words that a text must share with another to be that similar."""
-    return F.ceil(size * similarity - ROUNDING_SLACK)
+def _least_overlap(size: Column) -> Column:
+    """The fewest words that a text of this size must share with another for their similarity to reach ``bar``."""
+    return F.ceil(size * F.col("bar") - ROUNDING_SLACK)
 
 
-def _subsets(texts: DataFrame, key: str, min_similarity: float) -> DataFrame:
+def _subsets(texts: DataFrame, key: str) -> DataFrame:
     """Rows of (key, size, subset, shared): the XOR of a subset's word hashes, and its number of words."""
-    size = F.col("size")
-    smallest = F.when(size <= SHORT_WORDS, _least_overlap(size, min_similarity)).otherwise(size - 1)
-    hashed = spread(texts, key).withColumns({"hashes": F.transform("words", lambda word: F.xxhash64(word))})
-    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda subset, word: subset.bitwiseXOR(word))
 
     def entry(subset: Column, shared: Column) -> Column:
         return F.struct(subset.alias("subset"), shared.alias("shared"))
 
     def also_without(found: Column, word: Column) -> Column:
         reducible = F.filter(found, lambda kept: kept.shared > F.col("smallest"))
-        return F.concat(found, F.transform(reducible, lambda kept: entry(kept.subset.bitwiseXOR(word), kept.shared - 1)))
+        reduced = F.transform(reducible, lambda kept: entry(kept.subset.bitwiseXOR(word), kept.shared - 1))
+        return F.concat(found, reduced)
 
+    size = F.col("size")
+    prepared = {
+        "smallest": F.when(size <= SHORT_WORDS, _least_overlap(size)).otherwise(size - 1),
+        "hashes": F.transform("words", lambda word: F.xxhash64(word)),
+    }
+    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda subset, word: subset.bitwiseXOR(word))
     subsets = F.aggregate("hashes", F.array(entry(whole, size)), also_without)
-    return hashed.withColumn("smallest", smallest).select(key, "size", F.inline(subsets))
+    return spread(texts, key).withColumns(prepared).select(key, "size", F.inline(subsets))
 
 
 def _best(scored: DataFrame) -> DataFrame:
@@ -53,64 +56,66 @@ def _best(scored: DataFrame) -> DataFrame:
     return scored.groupBy("text_id").agg(first.product_id.alias("product_id"), (-first.distance).alias("similarity"))
 
 
-def _subset_matches(wanted: DataFrame, offered: DataFrame, min_similarity: float) -> DataFrame:
+def _subset_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     shortest = F.min(F.struct("size", "product_id")).alias("product")
-    owners = _subsets(offered, "product_id", min_similarity).groupBy("subset").agg(shortest)
-    subsets_of = partial(_subsets, key="text_id", min_similarity=min_similarity)
-    hot = HotKeys(wanted, "subset", expand=subsets_of)
-    met = lookup(subsets_of(wanted), materialize(owners, "subset-owners"), "subset", "inner", hot)
+    owners = materialize(_subsets(offered, "product_id").groupBy("subset").agg(shortest), "subset-owners")
+    hot = HotKeys(wanted, "subset", expand=partial(_subsets, key="text_id"))
+    # Spark's size estimate misses the many subsets per text; the hint keeps it from broadcasting them.
+    met = lookup(_subsets(wanted, "text_id").hint("merge"), owners, "subset", "inner", hot)
     similarity = F.col("shared") / (F.col("size") + F.col("product.size") - F.col("shared"))
     return _best(met.select("text_id", "product.product_id", similarity.alias("similarity")))
 
 
 def _rare_words(texts: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
-    """The words of each text of which a partner must share one to reach the text's ``bar``."""
-    words = lookup(texts.select(key, "size", "bar", F.explode("words").alias("word")), rarity, "word")
+    """For the texts that could match a long one: the words of which a partner must share one to reach the ``bar``."""
+    long_enough = texts.where(F.col("size") >= _least_overlap(F.lit(SHORT_WORDS + 1)))
+    words = lookup(long_enough.select(key, "size", "bar", F.explode("words").alias("word")), rarity, "word")
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_first("products"), "word"))
     remaining = words.withColumn("remaining", F.col("size") - place + 1).drop("products")
-    return remaining.where(F.col("remaining") >= _least_overlap(F.col("size"), F.col("bar")))
+    return remaining.where(F.col("remaining") >= _least_overlap(F.col("size")))
 
 
 def _long_text_candidates(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """The (text_id, product_id) pairs with a long side that may reach the text's ``bar``."""
     is_long = F.col("size") > SHORT_WORDS
-    suits_long = F.col("size") >= _least_overlap(F.lit(SHORT_WORDS + 1), F.col("bar"))
-    rarity = offered.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("products"))
-    rarity = materialize(rarity, "word-rarity")
+    counts = offered.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("products"))
+    rarity = materialize(counts, "word-rarity")
+    probes = _rare_words(wanted, "text_id", rarity).withColumn("long_text", is_long)
     # Short products meet only long texts; long products meet both kinds.
-    probes = _rare_words(wanted.where(suits_long), "text_id", rarity).withColumn("long_text", is_long)
-    postings = _rare_words(offered.where(suits_long), "product_id", rarity).select(
+    postings = _rare_words(offered, "product_id", rarity).select(
         "word",
         F.explode(F.when(is_long, F.lit([True, False])).otherwise(F.lit([True]))).alias("long_text"),
         F.struct("product_id", "size", "remaining").alias("product"),
     )
-    met = tiled_join(materialize(probes, "probes"), materialize(postings, "postings"), ["word", "long_text"])
+    met = tiled_join(*materialize_together(probes=probes, postings=postings), ["word", "long_text"])
     overlap = F.least("remaining", "product.remaining")
     at_best = overlap / (F.col("size") + F.col("product.size") - overlap)
     return met.where(at_best >= F.col("bar")).select("text_id", "product.product_id").distinct()
 
 
+def _true_similarities(candidates: DataFrame, wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    pairs = lookup(candidates, offered.select("product_id", F.col("words").alias("product_words")), "product_id")
+    pairs = lookup(pairs, wanted.select("text_id", "words"), "text_id", hot=HotKeys(candidates, "text_id"))
+    both, either = F.array_intersect("words", "product_words"), F.array_union("words", "product_words")
+    return pairs.withColumn("similarity", F.array_size(both) / F.array_size(either))
+
+
 def nearest_products(descriptions: DataFrame, products: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """For each distinct ``description`` that no product has verbatim, the most similar product and its similarity.
 
     Both are null where no product reaches ``min_similarity``.
     """
     known = products.select("product_id", F.col("description_en").alias("description")).dropna()
-    unknown = descriptions.select("description").distinct().join(known.select("description").distinct(), "description", "left_anti")
-    words = distinct_words(F.col("description"))
-    sized = {"size": F.array_size("words")}
-    wanted = unknown.withColumns({"text_id": F.monotonically_increasing_id(), "words": words}).withColumns(sized)
-    offered = known.groupBy(words.alias("words")).agg(F.min("product_id").alias("product_id")).withColumns(sized)
-    wanted, offered = materialize(wanted, "wanted"), materialize(offered, "offered").where(F.col("size") > 0)
-
-    first = materialize(_subset_matches(wanted, offered, min_similarity), "subset-matches")
-    raised = wanted.join(first, "text_id", "left").withColumn("bar", F.greatest("similarity", F.lit(min_similarity)))
-    further = _long_text_candidates(raised, offered.withColumn("bar", F.lit(min_similarity)))
-    candidates = materialize(further.unionByName(first.drop("similarity")), "candidates")
-
-    pairs = lookup(candidates, offered.select("product_id", F.col("words").alias("product_words")), "product_id")
-    pairs = lookup(pairs, wanted.select("text_id", "words"), "text_id")
-    both, either = F.array_intersect("words", "product_words"), F.array_union("words", "product_words")
-    best = _best(pairs.withColumn("similarity", F.array_size(both) / F.array_size(either)))
-    close = best.where(F.col("similarity") >= min_similarity)
+    named, listed = (side.select("description").distinct() for side in (descriptions, known))
+    unknown, words = named.join(listed, "description", "left_anti"), distinct_words(F.col("description"))
+    measures = {"size": F.array_size("words"), "bar": F.lit(min_similarity)}
+    word_sets = known.groupBy(words.alias("words")).agg(F.min("product_id").alias("product_id"))
+    wanted, offered = materialize_together(
+        wanted=unknown.withColumns({"text_id": F.monotonically_increasing_id(), "words": words}).withColumns(measures),
+        offered=word_sets.withColumns(measures).where(F.col("size") > 0),
+    )
+    first = materialize(_subset_matches(wanted, offered), "subset-matches")
+    raised = wanted.join(first, "text_id", "left").withColumn("bar", F.greatest("similarity", "bar"))
+    candidates = materialize(_long_text_candidates(raised, offered).unionByName(first.drop("similarity")), "candidates")
+    close = _best(_true_similarities(candidates, wanted, offered)).where(F.col("similarity") >= min_similarity)
     return wanted.join(close, "text_id", "left").select("description", "product_id", "similarity")

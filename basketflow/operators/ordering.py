@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.skew import HotKeys
-from basketflow.session import shuffle_partitions
+from basketflow.session import partitions_for
 from basketflow.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -35,7 +35,7 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     The cut points come from the data, so even rows that share one time are split. The result is written because a
     second evaluation could choose other cut points. There are at most as many slices as partitions plus groups.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(partitions_for(rows), *keys, *order)
     placed = ranged.sortWithinPartitions(*keys, *order).withColumns(
         {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )

@@ -8,15 +8,16 @@ from basketflow.operators.ordering import number_rows, top_rows
 from basketflow.operators.popularity import most_lines_first
 from basketflow.operators.sequences import LIST_LENGTH
 from basketflow.operators.skew import HotKeys, aggregate_per_key, lookup
-from basketflow.sources.scratch import materialize
+from basketflow.sources.scratch import materialize, materialize_if_large
 
+LINK = ["product_id", "neighbor_id", "common_buyers"]
 NICHE = ["category", "price_tier"]
 
 
 def _votes(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Each product that a customer owns, with the array of its ``neighbors``, which is no longer than their list."""
     listed = F.collect_list(F.struct(*neighbors.drop("product_id").columns)).alias("neighbors")
-    lists = materialize(neighbors.groupBy("product_id").agg(listed), "neighbors")
+    lists = materialize_if_large(neighbors.groupBy("product_id").agg(listed), "neighbor-lists")
     owned = lines.select("customer_id", "product_id").dropna().distinct()
     return lookup(owned, lists, "product_id", hot=HotKeys(lines, "product_id"))
 
@@ -28,7 +29,7 @@ def _candidates(votes: DataFrame, detail: Column) -> DataFrame:
     """
     cast = votes.select("customer_id", "product_id", F.inline_outer(F.array_append("neighbors", F.lit(None))))
     return (
-        cast.withColumns({"source": F.col("product_id"), "product_id": F.coalesce("neighbor_id", "product_id")})
+        cast.withColumn("product_id", F.coalesce("neighbor_id", "product_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.sum("common_buyers").alias("score"), detail, F.bool_or(F.isnull("neighbor_id")).alias("owned"))
         .where(~F.col("owned"))
@@ -40,21 +41,27 @@ def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
 
 
 def explained_recommendations(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Five unowned products per buyer, scored by the buyers they share with owned products, and the main reason."""
-    because = F.min(F.struct(-F.col("common_buyers"), "source")).source.alias("because_product_id")
+    """Five unowned products per buyer, scored by the buyers they share with owned products, and the main reason.
+
+    Links get ids that rise from the strongest to the weakest. The main reason is then just the lowest id, which Spark
+    can aggregate by hashing, where a maximum over two columns would make it sort every vote.
+    """
+    by_strength = materialize(neighbors.select(LINK), "neighbors").orderBy(F.desc("common_buyers"), "product_id")
+    links = materialize(by_strength.withColumn("link_id", F.monotonically_increasing_id()), "links")
 
     def choose(votes: DataFrame) -> DataFrame:
-        return _best(_candidates(votes, because), ["customer_id"], LIST_LENGTH)
+        return _best(_candidates(votes, F.min("link_id").alias("link_id")), ["customer_id"], LIST_LENGTH)
 
-    votes = _votes(lines, neighbors.select("product_id", "neighbor_id", "common_buyers"))
-    best = aggregate_per_key(votes, HotKeys(lines, "customer_id"), choose)
-    return best.select("customer_id", "rank", "product_id", "score", "because_product_id")
+    best = aggregate_per_key(_votes(lines, links), HotKeys(lines, "customer_id"), choose)
+    reasons = links.select("link_id", F.col("product_id").alias("because_product_id"))
+    explained = lookup(materialize(best, "best-candidates"), reasons, "link_id")
+    return explained.select("customer_id", "rank", "product_id", "score", "because_product_id")
 
 
 def diverse_recommendations(lines: DataFrame, products: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Like ``explained_recommendations``, but with only the best candidate of each kind."""
     kinds = kind_ids(products).withColumnRenamed("product_id", "neighbor_id")
-    neighbors = materialize(neighbors.select("product_id", "neighbor_id", "common_buyers"), "neighbors")
+    neighbors = materialize(neighbors.select(LINK), "neighbors")
 
     def choose(votes: DataFrame) -> DataFrame:
         per_kind = _best(_candidates(votes, F.max("kind").alias("kind")), ["customer_id", "kind"], 1)

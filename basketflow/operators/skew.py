@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.session import estimated_bytes, fits_broadcast, shuffle_partitions
+from basketflow.session import estimated_bytes, fits_broadcast, partitions_for
 from basketflow.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.basketflow.hotKeyRows"
@@ -30,7 +30,11 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, *columns: str, expand: Step = lambda rows: rows):
         self.rows, self.columns, self.expand = rows, columns, expand
-        self.partitions = shuffle_partitions(rows.sparkSession)
+
+    @cached_property
+    def partitions(self) -> int:
+        """How many ways the table is shuffled."""
+        return partitions_for(self.rows)
 
     @cached_property
     def hashes(self) -> list[int]:
@@ -102,7 +106,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
 
     grid = materialize(stripes(left, "_row").join(stripes(right, "_column"), list(keys)), "tiles")
-    tile = [*keys, "_row", "_column"]
+    tile, partitions = [*keys, "_row", "_column"], max(partitions_for(left), partitions_for(right))
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -110,7 +114,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .drop("_rows", "_columns")
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
+            .repartition(partitions, *tile)
         )
 
     return placed(left, "_row", "_column").join(placed(right, "_column", "_row"), tile).drop("_row", "_column")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.sequences import product_steps
 from basketflow.operators.skew import SALT, HotKeys, lookup
-from basketflow.session import fits_broadcast, shuffle_partitions
+from basketflow.session import fits_broadcast, partitions_for
 from basketflow.sources.scratch import materialize
 
 STEPS_PER_CHECK = 8
@@ -53,7 +53,7 @@ def product_walk_rank(
     # The links are partitioned once and stay put. Only the far smaller table of visits moves in each step.
     placement = ["target"] if small else ["source", SALT]
     links = hot.scatter(_links(nodes, steps, damping, hot))
-    links = links.repartition(shuffle_partitions(lines.sparkSession), *placement).persist()
+    links = links.repartition(partitions_for(steps), *placement).persist()
 
     def step(state: DataFrame) -> DataFrame:
         senders = hot.replicate(state.select(F.col("product_id").alias("source"), "visits"))

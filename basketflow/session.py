@@ -50,6 +50,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many tasks to give work that is heavy for the size of ``rows``: one per MiB, and at least one per core.
+
+    Left to itself, Spark would merge such partitions by their size alone. The count never exceeds the session's.
+    """
+    spark = rows.sparkSession
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // 2**20))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, so that one fills the cores the other leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

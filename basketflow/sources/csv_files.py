@@ -83,7 +83,7 @@ def _read_parts(spark: SparkSession, path: str, parts: Parts, layout: Sequence[C
         text = F.lit(None).cast("string") if place is None else null_if_missing(F.col(f"c{place}"))
         values.append(parse_cell(text, column.data_type, fractional_seconds=True).alias(column.name))
         complaints.append(_bad_cell(column.header, text, text.isNotNull() & F.isnull(column.name)))
-    bad_cells = F.when(F.coalesce(*complaints).isNotNull(), F.array_compact(F.array(*complaints)))
+    bad_cells = F.when(F.coalesce(*complaints).isNotNull(), F.array(*complaints))
     known = {name for column in layout for name in (column.header, column.name)}
     others = [part for name in sorted(set(header) - known) for part in (F.lit(name), F.col(f"c{header.index(name)}"))]
     return _raw_cells(spark, parts).select("*", *values).select(

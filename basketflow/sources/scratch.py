@@ -1,11 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.session import fits_broadcast
+from basketflow.session import fits_broadcast, run_together
 from basketflow.sources.filesystem import new_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,6 +50,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(**tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
+
+
 def materialize_if_large(rows: DataFrame, name: str) -> DataFrame:
     """``materialize``, unless ``rows`` is known to be so small that computing it again costs less than writing it."""
     return rows if fits_broadcast(rows) else materialize(rows, name)

@@ -8,7 +8,7 @@ import pytest
 
 from basketflow.models import next_token
 from basketflow.models.next_token import NextTokenModel, count_transitions
-from basketflow.models.tuning import Tuning, mean_loss
+from basketflow.models.tuning import Tuning, mean_losses
 from basketflow.plans import serving, tuning
 from basketflow.sources.batch_table import BatchTable
 from tests.support import rows_of, sample_dir, stop_at
@@ -39,7 +39,7 @@ def test_the_loss_is_the_mean_over_all_predicted_tokens(examples, model_and_adap
     chances = np.exp(model.logits(adapter))
     chances /= chances.sum(axis=1, keepdims=True)
     losses = [-np.log(chances[pair]) for ids in SEQUENCES for pair in pairwise(model.classes(np.array(ids)))]
-    assert mean_loss(examples, model, adapter).first() == (3, 9, pytest.approx(np.mean(losses)))
+    assert mean_losses(examples, model, {7: adapter}).first() == (7, 3, 9, pytest.approx(np.mean(losses)))
 
 
 def test_the_gradient_matches_finite_differences(model_and_adapter, monkeypatch):
