@@ -1,8 +1,8 @@
-"""Learning how likely a shown product is to be clicked, from its place in the list, its record and the customer's taste."""
+"""Learning how likely a shown product is to be clicked, from its slot, its record and the customer's taste."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.models.logistic import coarse, fit_logistic, log_odds, probability
@@ -20,7 +20,7 @@ SLOTS = {f"slot_{slot}": slot for slot in range(1, LIST_LENGTH + 1)}
 FEATURES = [*SLOTS, "appeal", "category_share", "is_favorite"]
 
 
-def _fold():
+def _fold() -> Column:
     return F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS)).cast("int")
 
 
@@ -32,7 +32,7 @@ def _product_appeal(training: DataFrame) -> DataFrame:
     """
     overall = training.agg(F.avg(F.col("clicked").cast("int"))).first()[0] or 0.0
 
-    def without(fold: int):
+    def without(fold: int) -> Column:
         counted = F.col("fold") != fold
         clicks = F.count_if(counted & F.col("clicked")) + PRIOR_IMPRESSIONS * overall
         return log_odds(clicks / (F.count_if(counted) + PRIOR_IMPRESSIONS)) - log_odds(F.lit(overall))
@@ -65,7 +65,9 @@ def _with_features(impressions: DataFrame, products: DataFrame, appeal: DataFram
     )
 
 
-def predict_clicks(events: DataFrame, lines: DataFrame, products: DataFrame, holdout: timedelta, path: str) -> DataFrame:
+def predict_clicks(
+    events: DataFrame, lines: DataFrame, products: DataFrame, holdout: timedelta, path: str
+) -> DataFrame:
     """Learn from all that happened up to ``holdout`` before the last impression, and score the impressions after that.
 
     Saves the model under ``path``: the ``regression`` and its two feature tables, ``product_appeal`` and
@@ -75,7 +77,7 @@ def predict_clicks(events: DataFrame, lines: DataFrame, products: DataFrame, hol
     cutoff = before_latest(attributable(events).where(F.col("kind") == "impression"), holdout)
     is_past = F.col("ts") <= cutoff
 
-    def impressions(period, fold) -> DataFrame:
+    def impressions(period: Column, fold: Column) -> DataFrame:
         outcome = [(F.col("click_count") > 0).alias("clicked"), fold.alias("fold")]
         credited = attribute(events.where(period)).select("event_id", "customer_id", "product_id", "slot", *outcome)
         return materialize(credited, "impressions")
@@ -87,6 +89,6 @@ def predict_clicks(events: DataFrame, lines: DataFrame, products: DataFrame, hol
         lambda: write_table(_category_affinity(lines.where(is_past), products), f"{path}/category_affinity"),
     )
     appeal = write_table(_product_appeal(training), f"{path}/product_appeal")
-    model = fit_logistic(_with_features(training, products, appeal, affinity), FEATURES, "clicked", f"{path}/regression")
-    scored = _with_features(recent, products, appeal, affinity)
-    return scored.select("event_id", "clicked", probability(model, FEATURES).alias("click_probability"))
+    to_learn, to_score = (_with_features(shown, products, appeal, affinity) for shown in (training, recent))
+    model = fit_logistic(to_learn, FEATURES, "clicked", f"{path}/regression")
+    return to_score.select("event_id", "clicked", probability(model, FEATURES).alias("click_probability"))

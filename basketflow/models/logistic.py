@@ -39,5 +39,5 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, path: str
 
 def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
     """The model's probability as plain arithmetic, which stays inside generated code."""
-    margin = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-margin))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -4,14 +4,14 @@ The model scores a few candidate categories per customer with one shared regress
 number of categories. It learns by guessing each customer's last history line from the lines before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.metrics import ratio
 from basketflow.models.logistic import coarse, fit_logistic, log_odds, probability
 from basketflow.operators.dimensions import with_product
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.sequences import split_history
+from basketflow.operators.sequences import SEQUENCE_COLUMNS, split_history
 from basketflow.operators.skew import HotKeys, lookup
 from basketflow.sources.scratch import materialize
 from basketflow.sources.sinks import write_table
@@ -20,41 +20,52 @@ FEATURES = ["blended_odds", "own_share", "is_latest"]
 PRIOR_LINES = 3
 PEER_CANDIDATES = 3
 
+# Which line each situation asks about, counted from a customer's last history line.
+SITUATIONS = {"to_learn": 0, "to_guess": 1}
 
-def _customer_records(lines: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
-    """One row per customer: their ``peers`` group and two situations, ``to_learn`` and ``to_guess``.
 
-    A situation holds the ``past``, one entry per category, and the category that really came ``next``.
-    """
-    described = with_product(lines.select("customer_id", "product_id", "ts", "line_id"), products, "category")
-    split = split_history(described, HotKeys(lines, "customer_id")).where(F.isnotnull("category"))
-    step = F.col("seq_no") - F.col("history_count")
-    situations = {"to_learn": 0, "to_guess": 1}
-    per_category = split.groupBy("customer_id", "category").agg(
-        *(
-            F.struct(
-                F.count_if(step < moment).alias("lines"),
-                F.max(F.when(step < moment, step)).alias("last_step"),
-                F.bool_or(step == moment).alias("is_next"),
-            ).alias(name)
-            for name, moment in situations.items()
-        )
-    )
+def _category_state(situation: str) -> Column:
+    """For one customer and category: its lines before the line in question, the last of them, and if it comes next."""
+    step, asked = F.col("seq_no") - F.col("history_count"), SITUATIONS[situation]
+    return F.struct(
+        F.count_if(step < asked).alias("lines"),
+        F.max(F.when(step < asked, step)).alias("last_step"),
+        F.bool_or(step == asked).alias("is_next"),
+    ).alias(situation)
+
 
-    def situation(name: str):
-        state, category = F.col(name), F.col("category")
-        past = F.map_from_entries(F.collect_list(F.when(state.lines > 0, F.struct(category, state.lines))))
-        latest, following = F.max_by(category, state.last_step), F.max(F.when(state.is_next, category))
-        return F.struct(past.alias("past"), F.sum(state.lines).alias("lines"), latest.alias("latest"), following.alias("next")).alias(name)
+def _customer_state(situation: str) -> Column:
+    """For one customer: their ``past`` lines per category, their ``latest`` category and the one that came ``next``."""
+    state, category = F.col(situation), F.col("category")
+    return F.struct(
+        F.map_from_entries(F.collect_list(F.when(state.lines > 0, F.struct(category, state.lines)))).alias("past"),
+        F.sum(state.lines).alias("lines"),
+        F.max_by(category, state.last_step).alias("latest"),
+        F.max(F.when(state.is_next, category)).alias("next"),
+    ).alias(situation)
 
-    records = per_category.groupBy("customer_id").agg(*map(situation, situations)).join(people, "customer_id", "left")
-    return records.select("customer_id", F.struct("gender", "age_group").alias("peers"), *situations)
+
+def _customer_records(lines: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per customer, with their group of ``peers`` and their state in each situation."""
+    described = with_product(lines.select(*SEQUENCE_COLUMNS, "product_id"), products, "category")
+    return (
+        split_history(described, HotKeys(lines, "customer_id"))
+        .where(F.isnotnull("category"))
+        .groupBy("customer_id", "category")
+        .agg(*map(_category_state, SITUATIONS))
+        .groupBy("customer_id")
+        .agg(*map(_customer_state, SITUATIONS))
+        .join(people, "customer_id", "left")
+        .select("customer_id", F.struct("gender", "age_group").alias("peers"), *SITUATIONS)
+    )
 
 
 def _peer_shares(records: DataFrame) -> DataFrame:
     """Per group of peers, the mean share of their leading categories in a member's history."""
-    pasts = records.select("peers", F.col("to_guess.lines").alias("all_lines"), F.explode("to_guess.past").alias("category", "lines"))
-    weights = pasts.groupBy("peers", "category").agg(F.sum(ratio("lines", "all_lines").cast("decimal(18,9)")).alias("weight"))
+    pasts = records.select("peers", "to_guess.lines", F.explode("to_guess.past").alias("category", "in_category"))
+    # Decimals add up the same in any order, which keeps a rerun's ranking the same.
+    share = ratio("in_category", "lines").cast("decimal(18,9)")
+    weights = pasts.groupBy("peers", "category").agg(F.sum(share).alias("weight"))
     members = weights.groupBy("peers").agg(F.sum("weight").alias("members"))
     leading = top_rows(weights, ["peers"], [F.desc("weight"), "category"], PEER_CANDIDATES).join(members, "peers")
     shares = F.map_from_entries(F.collect_list(F.struct("category", ratio("weight", "members"))))
@@ -66,15 +77,16 @@ def _candidates(records: DataFrame, situation: str, peer_shares: DataFrame, fall
     known = records.select("customer_id", "peers", f"{situation}.*").where(F.isnotnull("next"))
     sources = F.array(F.map_keys("past"), F.map_keys("peer_shares"), F.array(F.lit(fallback).cast("string")))
     category = F.col("category")
-    own, peer_share = F.coalesce(F.col("past")[category], F.lit(0)), F.coalesce(F.col("peer_shares")[category], F.lit(0.0))
-    blended = (own + PRIOR_LINES * peer_share) / (F.col("lines") + PRIOR_LINES)
+    own_lines = F.coalesce(F.col("past")[category], F.lit(0))
+    peer_share = F.coalesce(F.col("peer_shares")[category], F.lit(0.0))
+    blended = (own_lines + PRIOR_LINES * peer_share) / (F.col("lines") + PRIOR_LINES)
     return (
         lookup(known, peer_shares, "peers")
         .withColumn("category", F.explode(F.array_distinct(F.flatten(F.array_compact(sources)))))
         .withColumns(
             {
                 "blended_odds": coarse(log_odds(blended), 0.05, 5),
-                "own_share": coarse(own / F.greatest("lines", F.lit(1)), 0.05, 1),
+                "own_share": coarse(own_lines / F.greatest("lines", F.lit(1)), 0.05, 1),
                 "is_latest": category.eqNullSafe(F.col("latest")).cast("int"),
                 "is_next": category == F.col("next"),
             }
@@ -90,17 +102,22 @@ def predict_next_category(lines: DataFrame, products: DataFrame, people: DataFra
     records = materialize(_customer_records(lines, products, people), "category-records")
     peer_shares = write_table(_peer_shares(records), f"{path}/peer_shares")
     fallback = products.agg(F.mode("category", deterministic=True)).first()[0]
-    model = fit_logistic(_candidates(records, "to_learn", peer_shares, fallback), FEATURES, "is_next", f"{path}/regression")
-    scored = _candidates(records, "to_guess", peer_shares, fallback).withColumn("confidence", probability(model, FEATURES))
+    to_learn, to_guess = (_candidates(records, situation, peer_shares, fallback) for situation in SITUATIONS)
+    model = fit_logistic(to_learn, FEATURES, "is_next", f"{path}/regression")
+    scored = to_guess.withColumn("confidence", probability(model, FEATURES))
     return top_rows(scored, ["customer_id"], [F.desc("confidence"), F.desc("blended_odds"), "category"], 1).select(
-        "customer_id", F.col("next").alias("actual_category"), F.col("category").alias("predicted_category"), "confidence"
+        "customer_id",
+        F.col("next").alias("actual_category"),
+        F.col("category").alias("predicted_category"),
+        "confidence",
     )
 
 
 def accuracy_report(guesses: DataFrame) -> DataFrame:
     """The share of right guesses, beside that of always guessing the most frequent category."""
     right = F.count_if(F.col("predicted_category") == F.col("actual_category")).alias("right")
-    return guesses.groupBy("actual_category").agg(F.count("*").alias("cases"), right).agg(
+    per_category = guesses.groupBy("actual_category").agg(F.count("*").alias("cases"), right)
+    return per_category.agg(
         F.sum("cases").alias("customers"),
         ratio(F.sum("right"), F.sum("cases")).alias("accuracy"),
         ratio(F.max("cases"), F.sum("cases")).alias("majority_accuracy"),

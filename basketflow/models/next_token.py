@@ -17,6 +17,9 @@ from basketflow.sources.vocabulary import Tokenizer
 KNOWN_TOKENS = 1024
 OTHER_TOKEN = -1
 SMOOTHING = 10.0
+SIDES = ("earlier", "later")
+
+# The adapter's rank, its scale, and the share of its hidden values that each training step leaves out.
 RANK, ALPHA, DROPOUT = 16, 32, 0.05
 
 
@@ -29,10 +32,10 @@ def count_transitions(examples: DataFrame) -> DataFrame:
     tokens = examples.select(F.explode("token_ids").alias("token")).groupBy("token").count()
     known = [row.token for row in tokens.orderBy(F.desc("count"), "token").take(KNOWN_TOKENS - 1)]
     length = F.array_size("token_ids") - 1
-    sides = [F.slice("token_ids", 1, length).alias("earlier"), F.slice("token_ids", 2, length).alias("later")]
+    sides = [F.slice("token_ids", start, length).alias(side) for start, side in enumerate(SIDES, 1)]
     pairs = examples.select("prompt_tokens", F.posexplode(F.arrays_zip(*sides)).alias("place", "pair"))
     listed = ", ".join(map(str, [OTHER_TOKEN, *known]))
-    classes = [F.expr(f"if(pair.{side} IN ({listed}), pair.{side}, {OTHER_TOKEN})").alias(side) for side in ("earlier", "later")]
+    classes = [F.expr(f"if(pair.{side} IN ({listed}), pair.{side}, {OTHER_TOKEN}) AS {side}") for side in SIDES]
     return pairs.groupBy(classes).agg(F.count_if(F.col("place") + 1 < F.col("prompt_tokens")).alias("count"))
 
 

@@ -36,8 +36,10 @@ def _categories(products: DataFrame) -> list[str]:
 
 def _mixes(lines: DataFrame, products: DataFrame, categories: list[str]) -> DataFrame:
     bought = with_product(lines, products, "category").select("customer_id", "category").dropna()
-    customers = bought.groupBy("customer_id", "category").count().groupBy("customer_id").agg(
-        F.sum("count").alias("line_count"), F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines")
+    counts = bought.groupBy("customer_id", "category").count()
+    customers = counts.groupBy("customer_id").agg(
+        F.sum("count").alias("line_count"),
+        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines"),
     )
     names = F.lit(categories).cast("array<string>")
     mix = F.transform(names, lambda name: F.coalesce(F.col("lines")[name], F.lit(0)) / F.col("line_count"))
@@ -55,8 +57,8 @@ def _by_segment(centres: Centres) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = F.transform(F.map_entries(_by_segment(centres)), lambda entry: F.struct(_distance(entry.value), entry.key))
-    return F.array_min(options).key
+    entries = F.map_entries(_by_segment(centres))
+    return F.array_min(F.transform(entries, lambda entry: F.struct(_distance(entry.value), entry.key))).key
 
 
 def _settle(points: DataFrame, centres: Centres, count: int) -> tuple[Centres, Centres]:

@@ -28,7 +28,8 @@ class BuyAgainModel:
         self.tokenizer = tokenizer
 
     def generate(self, requests: Sequence[Request], sampling: Sampling) -> list[list[int]]:
-        return [[*self.tokenizer.encode(self._answer(request, sampling)), self.tokenizer.end_id] for request in requests]
+        answers = (self._answer(request, sampling) for request in requests)
+        return [[*self.tokenizer.encode(answer), self.tokenizer.end_id] for answer in answers]
 
     def _answer(self, request: Request, sampling: Sampling) -> str:
         random = np.random.default_rng(request.seed)

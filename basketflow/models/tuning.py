@@ -136,7 +136,7 @@ def mean_losses(examples: DataFrame, model: TunableModel, adapters: Mapping[int,
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sequences = batch["token_ids"].tolist()
-            yield pd.DataFrame([(key, len(batch), *model.loss(adapter, sequences)) for key, adapter in adapters.items()])
+            yield pd.DataFrame((key, len(batch), *model.loss(adapters[key], sequences)) for key in adapters)
 
     scored = examples.select("token_ids").mapInPandas(score, "checkpoint int, rows bigint, loss double, tokens bigint")
     return scored.groupBy("checkpoint").agg(

@@ -50,7 +50,7 @@ def attribute(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> Data
     hot = HotKeys(usable, *PAIR)
     impressions = hot.route(
         usable,
-        lambda ordinary: credit(ordinary.repartition(hot.partitions, *PAIR), look_back),
+        lambda ordinary: credit(hot.gather(ordinary), look_back),
         lambda large: credit(large, look_back_in_slices),
     )
     return impressions.select("event_id", "ts", *PAIR, "slot", "click_count", "purchase_count", "revenue")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.metrics import gain, ideal_gain, total
 from basketflow.operators.ordering import collect_in_order, top_rows
 from basketflow.operators.popularity import most_lines_first
-from basketflow.operators.sequences import LIST_LENGTH, history_side, next_targets, split_history
+from basketflow.operators.sequences import LIST_LENGTH, SEQUENCE_COLUMNS, history_side, next_targets, split_history
 from basketflow.operators.skew import HotKeys
 from basketflow.sources.scratch import materialize
 
@@ -15,7 +15,7 @@ PURCHASE = ["customer_id", "product_id"]
 
 def stored_split(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The history/target split of who bought what and when, written once for learning and for measuring."""
-    return materialize(split_history(lines.select(*PURCHASE, "ts", "line_id"), hot), "history-split")
+    return materialize(split_history(lines.select(*SEQUENCE_COLUMNS, "product_id"), hot), "history-split")
 
 
 def history_purchases(split: DataFrame) -> DataFrame:
@@ -55,5 +55,5 @@ def baseline_quality(split: DataFrame) -> DataFrame:
     popular = _quality(truth.withColumn("rank", F.nullifzero(F.array_position(best_sellers, F.col("product_id")))))
     own = history.groupBy(PURCHASE).agg(F.count("*").alias("line_count"))
     repeat = list_quality(top_rows(own, ["customer_id"], most_lines_first(), LIST_LENGTH), truth)
-    named = [result.select(F.lit(name).alias("baseline"), "*") for name, result in (("popular", popular), ("repeat", repeat))]
-    return named[0].unionByName(named[1])
+    both = popular.withColumn("baseline", F.lit("popular")).union(repeat.withColumn("baseline", F.lit("repeat")))
+    return both.select("baseline", *popular.columns)

@@ -59,13 +59,18 @@ def _tiles(members: DataFrame, products: DataFrame, oversized: DataFrame, tile_p
 
 
 def _partners_in_tiles(tiles: DataFrame, min_shared: int) -> DataFrame:
-    """The partners that share a tiled group, with all their ``shared`` groups. Each two are counted once, then mirrored."""
+    """The partners that share a tiled group, with all their ``shared`` groups; counted one way, then mirrored."""
     one, another = F.col("one"), F.col("another")
+    ascending = one.product_id < another.product_id
     cells = tiles.withColumn("one", F.explode("rows")).withColumn("another", F.explode("columns"))
-    once = cells.where((F.col("row") < F.col("column")) | (one.product_id < another.product_id))
-    in_masked = F.bit_count(one.mask.bitwiseAND(another.mask))
-    met = once.select(one.product_id, one.support, another.product_id, another.support, in_masked)
-    counted = met.toDF(*PAIR, "in_masked").groupBy(*PAIR, "in_masked").count()
+    once = cells.where(ascending | (F.col("row") < F.col("column")))
+    lower_id_first = [
+        F.when(ascending, first[field]).otherwise(second[field])
+        for first, second in ((one, another), (another, one))
+        for field in ("product_id", "support")
+    ]
+    met = once.select(*lower_id_first, F.bit_count(one.mask.bitwiseAND(another.mask))).toDF(*PAIR, "in_masked")
+    counted = met.groupBy(met.columns).count()
     enough = counted.withColumn("shared", F.col("count") + F.col("in_masked")).where(F.col("shared") >= min_shared)
     return enough.select(F.stack(F.lit(2), *PAIR, *PAIR[2:], *PAIR[:2]).alias(*PAIR), "shared")
 

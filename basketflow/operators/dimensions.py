@@ -65,7 +65,7 @@ def product_kinds(products: DataFrame) -> DataFrame:
 
 
 def kind_ids(products: DataFrame) -> DataFrame:
-    """The same products with their ``kind`` as one number, the lowest product id of that kind, which is cheap to carry."""
+    """The same products with their ``kind`` as one number that is cheap to carry: its lowest product id."""
     described = product_kinds(products)
     numbers = materialize_if_large(described.groupBy(KIND).agg(F.min("product_id").alias("kind")), "kinds")
     return materialize(lookup(described, numbers, KIND).select("product_id", "kind"), "product-kinds")

@@ -52,7 +52,7 @@ def _printed_lines(split: DataFrame, products: DataFrame, languages: Sequence[st
 
 def responses(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each customer's first held-out purchases, written as a model should recommend them."""
-    return _printed_lines(split_history(lines), products).select("customer_id", "response")
+    return _printed_lines(split_history(lines.select(LINE_COLUMNS)), products).select("customer_id", "response")
 
 
 def render_examples(

@@ -40,7 +40,8 @@ def _variant_rates(participants: DataFrame) -> DataFrame:
 
 def _with_control(variants: DataFrame, control: str) -> DataFrame:
     """Add the control's whole row as the struct ``control``, which is null if there is no such variant."""
-    return variants.withColumn("control", variants.where(F.col("variant_name") == control).select(F.struct("*")).scalar())
+    control_row = variants.where(F.col("variant_name") == control).select(F.struct("*"))
+    return variants.withColumn("control", control_row.scalar())
 
 
 def compare_variants(impressions: DataFrame, assignments: DataFrame, control: str = CONTROL) -> DataFrame:
@@ -73,7 +74,8 @@ def significance(impressions: DataFrame, assignments: DataFrame, control: str =
         )
 
     estimates = _with_control(rated.groupBy("variant_name").agg(*map(estimate, RATES)), control)
-    leads = estimates.where(F.col("variant_name") != control).select("variant_name", F.inline(F.array(*map(lead, RATES))))
+    rivals = estimates.where(F.col("variant_name") != control)
+    leads = rivals.select("variant_name", F.inline(F.array(*map(lead, RATES))))
     margin = Z_95 * F.col("std_error")
     bounded = leads.withColumns({"ci_low": F.col("difference") - margin, "ci_high": F.col("difference") + margin})
     return bounded.withColumn("significant", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
@@ -82,10 +84,14 @@ def significance(impressions: DataFrame, assignments: DataFrame, control: str =
 def satisfaction(events: DataFrame, assignments: DataFrame) -> DataFrame:
     """Star ratings per variant. Only a customer's latest valid rating of a product counts; 4 and 5 are satisfied."""
     valid = events.where((F.col("kind") == "rating") & F.col("rating").between(1, 5)).dropna(subset=["ts", *PAIR])
-    raters = top_rows(valid, PAIR, [F.desc("ts"), F.desc("event_id")], 1).groupBy("customer_id").agg(
-        F.count("*").alias("ratings"), F.sum("rating").alias("stars"), F.count_if(F.col("rating") >= 4).alias("satisfied")
+    latest = top_rows(valid, PAIR, [F.desc("ts"), F.desc("event_id")], 1)
+    raters = latest.groupBy("customer_id").agg(
+        F.count("*").alias("ratings"),
+        F.sum("rating").alias("stars"),
+        F.count_if(F.col("rating") >= 4).alias("satisfied"),
     )
-    return raters.join(customer_variants(assignments), "customer_id").groupBy("variant_name").agg(
+    assigned = raters.join(customer_variants(assignments), "customer_id")
+    return assigned.groupBy("variant_name").agg(
         F.sum("ratings").alias("ratings"),
         F.count("*").alias("raters"),
         ratio(F.sum("stars"), F.sum("ratings")).alias("mean_rating"),

@@ -20,7 +20,9 @@ from basketflow.sources.scratch import scratch_path
 from basketflow.sources.sinks import write_table
 from basketflow.sources.vocabulary import Tokenizer, Vocabulary
 
-PREDICTIONS = "example_id bigint, customer_id bigint, prompt string, prompt_tokens int, new_tokens int, prediction string"
+PREDICTIONS = (
+    "example_id bigint, customer_id bigint, prompt string, prompt_tokens int, new_tokens int, prediction string"
+)
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,7 @@ def _nearest_in_block(block: pa.Table) -> pa.Table:
 
 
 def similar_customers(
-    lines: DataFrame, products: DataFrame, min_lines: int = 5, passes: int = 4, block_size: int = 1500
+    lines: DataFrame, products: DataFrame, min_lines: int = 5, passes: int = 4, block_size: int = 512
 ) -> DataFrame:
     """Five near neighbors of each regular buyer, with the true cosine of their tastes."""
     tastes = materialize(taste_vectors(lines, products, min_lines), "tastes")

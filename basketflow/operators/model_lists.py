@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketflow.operators.answers import linked_rows
 from basketflow.operators.dimensions import SEGMENT
 from basketflow.operators.ordering import collect_in_order, top_rows
-from basketflow.operators.popularity import first_distinct, list_rows, pick, with_popular_picks
+from basketflow.operators.popularity import BestSellers, first_distinct, list_rows, pick, with_popular_picks
 from basketflow.operators.sequences import LIST_LENGTH
 
 
@@ -18,12 +18,12 @@ def model_picks(answers: DataFrame, products: DataFrame) -> DataFrame:
     return first.groupBy("customer_id").agg(collect_in_order(pick("model", F.lit(None)), "rank").alias("picks"))
 
 
-def complete_lists(recipients: DataFrame, answers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
+def complete_lists(recipients: DataFrame, answers: DataFrame, products: DataFrame, best: BestSellers) -> DataFrame:
     """The ``picks`` of every recipient: what the model named for them, filled up with their segment's best sellers.
 
     So nobody is left short when the model makes products up, runs out of tokens, or had no history to go on.
     """
-    popular = with_popular_picks(recipients.select("customer_id", *SEGMENT), sales)
+    popular = with_popular_picks(recipients.select("customer_id", *SEGMENT), best)
     joined = popular.join(model_picks(answers, products).withColumnRenamed("picks", "named"), "customer_id", "left")
     combined = joined.withColumn("picks", F.coalesce(F.concat("named", "picks"), "picks"))
     return combined.select("customer_id", first_distinct(F.col("picks")).alias("picks"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketflow.operators.skew import HotKeys
-from basketflow.session import partitions_for
+from basketflow.session import partitions_for, shuffle_partitions
 from basketflow.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -29,26 +29,26 @@ def collect_in_order(value: Column | str, *order: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("order"), item.alias("item"))))["item"]
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _slices(rows: DataFrame, keys: Sequence[str], order: Order, partitions: int) -> DataFrame:
     """Cut groups into consecutive slices of even size; ``_place`` counts up by one within a slice.
 
     The cut points come from the data, so even rows that share one time are split. The result is written because a
     second evaluation could choose other cut points. There are at most as many slices as partitions plus groups.
     """
-    ranged = rows.repartitionByRange(partitions_for(rows), *keys, *order)
+    ranged = rows.repartitionByRange(partitions, *keys, *order)
     placed = ranged.sortWithinPartitions(*keys, *order).withColumns(
         {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
     return materialize(placed, "slices").withColumn("_group", F.struct(*keys) if keys else F.lit(0))
 
 
-def _preceding(keys: Sequence[str], order: Order):
+def _preceding(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, partitions: int) -> DataFrame:
     """Number each slice by itself and shift it by the size of the group's earlier slices."""
-    sliced = _slices(rows, keys, order)
+    sliced = _slices(rows, keys, order, partitions)
     sizes = sliced.groupBy(SLICE_KEY).agg(F.count("*").alias("rows"), F.min("_place").alias("start"))
     before = F.coalesce(F.sum("rows").over(_preceding(["_group"], ["_slice"])), F.lit(0))
     shifts = sizes.select(
@@ -74,12 +74,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, hot: HotKeys
         )
 
     hot = hot or HotKeys(rows, *keys)
-    return hot.route(rows, in_one_window, lambda large: _number_in_slices(large, keys, order))
+    return hot.route(rows, in_one_window, lambda large: _number_in_slices(large, keys, order, hot.partitions))
 
 
 def number_all_rows(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Like ``number_rows`` for a whole table, or for a fixed handful of groups that are all large."""
-    return _number_in_slices(rows, keys, order)
+    return _number_in_slices(rows, keys, order, partitions_for(rows))
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
@@ -89,7 +89,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Order, value: Column)
 
 def look_back_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
     """``look_back`` for hot groups: each slice looks within itself and inherits what the slices before it ended on."""
-    sliced = _slices(rows, keys, order)
+    sliced = _slices(rows, keys, order, shuffle_partitions(rows.sparkSession))
     ends = sliced.groupBy(SLICE_KEY).agg(F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias("end"))
     starts = look_back(ends, ["_group"], ["_slice"], F.col("end")).select(*SLICE_KEY, F.col("earlier").alias("_start"))
     within = look_back(sliced, SLICE_KEY, ["_place"], value).join(F.broadcast(starts), SLICE_KEY)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from basketflow.operators.dimensions import KIND, SEGMENT, product_kinds
 from basketflow.operators.ordering import collect_in_order, top_rows
 from basketflow.operators.sequences import LIST_LENGTH, before_latest
 from basketflow.operators.skew import HotKeys, lookup
-from basketflow.sources.scratch import materialize, materialize_if_large
+from basketflow.sources.scratch import materialize, materialize_together
 
 
 def most_lines_first() -> list[Column]:
@@ -26,11 +27,6 @@ def lines_per_segment(lines: DataFrame, people: DataFrame, hot: HotKeys | None =
     return placed.groupBy(*SEGMENT, "product_id").agg(F.count("*").alias("line_count"))
 
 
-def catalog_sales(lines: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
-    """``lines_per_segment`` for the products in the catalog, written once for the several lists drawn from it."""
-    return materialize(lines_per_segment(lines, people).join(products, "product_id", "left_semi"), "segment-sales")
-
-
 def pick(level: str, line_count: Column) -> Column:
     """One entry of a recommendation list: the row's product, where it was taken from, and its sales there."""
     return F.struct("product_id", F.lit(level).alias("level"), line_count.cast("bigint").alias("line_count"))
@@ -48,25 +44,39 @@ def list_rows(lists: DataFrame) -> DataFrame:
     return entries.select("customer_id", (F.col("place") + 1).alias("rank"), "entry.*")
 
 
-def _best_sellers(sales: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
+class BestSellers(NamedTuple):
+    """The five best sellers at each level, as arrays: per segment, per country, and one row for everyone.
+
+    Five are enough to fill any list, because a level can lose no more entries to repeats than are already taken.
+    """
+
+    by_segment: DataFrame
+    by_country: DataFrame
+    overall: DataFrame
+
+
+def _top_five(sales: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
     counts = sales.groupBy(*keys, "product_id").agg(F.sum("line_count").alias("line_count"))
     order = most_lines_first()
     top = top_rows(counts, keys, order, LIST_LENGTH) if keys else counts.orderBy(*order).limit(LIST_LENGTH)
     entries = collect_in_order(pick(level, F.col("line_count")), -F.col("line_count"), "product_id")
-    return materialize_if_large(top.groupBy(*keys).agg(entries.alias(f"{level}_picks")), "best-sellers")
+    return top.groupBy(*keys).agg(entries.alias(f"{level}_picks"))
 
 
-def with_popular_picks(recipients: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add ``picks``: the best sellers of each recipient's segment, filled up from their country and ``global_picks``.
+def best_sellers(lines: DataFrame, products: DataFrame, people: DataFrame) -> BestSellers:
+    """Rank the catalog's products by their lines. The lines are counted once, and all three levels drawn from that."""
+    sales = materialize(lines_per_segment(lines, people).join(products, "product_id", "left_semi"), "segment-sales")
+    levels = {"segment": SEGMENT, "country": ["country"], "global": []}
+    lists = {level: _top_five(sales, keys, level) for level, keys in levels.items()}
+    return BestSellers(*materialize_together(**lists))
 
-    Five from each level are enough, because a level can lose no more entries to repeats than are already taken.
-    """
-    listed = lookup(recipients, _best_sellers(sales, SEGMENT, "segment"), SEGMENT)
-    listed = lookup(listed, _best_sellers(sales, ["country"], "country"), "country")
-    levels = F.flatten(F.array_compact(F.array("segment_picks", "country_picks", "global_picks")))
+
+def with_popular_picks(recipients: DataFrame, best: BestSellers) -> DataFrame:
+    """Add ``picks``: the best sellers of each recipient's segment, then of their country, then ``global_picks``."""
+    listed = lookup(lookup(recipients, best.by_segment, SEGMENT), best.by_country, "country")
     return (
-        listed.withColumn("global_picks", _best_sellers(sales, [], "global").scalar())
-        .withColumn("picks", levels)
+        listed.withColumn("global_picks", best.overall.scalar())
+        .withColumn("picks", F.flatten(F.array_compact(F.array("segment_picks", "country_picks", "global_picks"))))
         .withColumn("picks", first_distinct(F.col("picks")))
         .drop("segment_picks", "country_picks")
     )
@@ -75,31 +85,35 @@ def with_popular_picks(recipients: DataFrame, sales: DataFrame) -> DataFrame:
 def cold_start(lines: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
     """Five products for each customer who has bought nothing, from what people like them buy."""
     recipients = people.join(lines.select("customer_id").distinct(), "customer_id", "left_anti")
-    return list_rows(with_popular_picks(recipients, catalog_sales(lines, products, people)))
+    return list_rows(with_popular_picks(recipients, best_sellers(lines, products, people)))
 
 
 def backtest_cold_start(lines: DataFrame, products: DataFrame, people: DataFrame, span: timedelta) -> DataFrame:
     """Per country, how often the lists of ``span`` ago would have named a purchase of someone who came after."""
     cutoff = before_latest(lines, span)
+    earlier, later = lines.where(F.col("ts") <= cutoff), lines.where(F.col("ts") > cutoff)
     arrivals = lines.groupBy("customer_id").agg(F.min("ts").alias("since")).where(F.col("since") > cutoff)
-    sales = catalog_sales(lines.where(F.col("ts") <= cutoff), products, people)
-    newcomers = with_popular_picks(people.join(arrivals, "customer_id", "left_semi"), sales)
-    own, everyones = F.col("picks.product_id"), F.col("global_picks.product_id")
-    offers = newcomers.withColumn("product_id", F.explode_outer(F.array_union(own, everyones)))
-    bought = lines.where(F.col("ts") > cutoff).select("customer_id", "product_id", F.lit(True).alias("bought")).distinct()
+    newcomers = people.join(arrivals, "customer_id", "left_semi")
+    bought = later.select("customer_id", "product_id", F.lit(True).alias("bought")).distinct()
+    own_list, global_list = F.col("picks.product_id"), F.col("global_picks.product_id")
 
     def hit(listed: Column) -> Column:
         return F.bool_or(F.col("bought") & F.array_contains(listed, F.col("product_id")))
 
-    outcomes = (
-        offers.join(bought, ["customer_id", "product_id"], "left")
+    return (
+        with_popular_picks(newcomers, best_sellers(earlier, products, people))
+        .withColumn("product_id", F.explode_outer(F.array_union(own_list, global_list)))
+        .join(bought, ["customer_id", "product_id"], "left")
         .groupBy("customer_id", "country")
-        .agg(hit(own).alias("hit"), hit(everyones).alias("global_hit"))
-    )
-    counts = outcomes.groupBy("country").agg(
-        F.count("*").alias("newcomers"), F.count_if("hit").alias("hits"), F.count_if("global_hit").alias("global_hits")
+        .agg(hit(own_list).alias("hit"), hit(global_list).alias("global_hit"))
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("newcomers"),
+            F.count_if("hit").alias("hits"),
+            F.count_if("global_hit").alias("global_hits"),
+        )
+        .withColumns({"hit_rate": ratio("hits", "newcomers"), "global_hit_rate": ratio("global_hits", "newcomers")})
     )
-    return counts.withColumns({"hit_rate": ratio("hits", "newcomers"), "global_hit_rate": ratio("global_hits", "newcomers")})
 
 
 def seasonal_trends(lines: DataFrame, products: DataFrame) -> DataFrame:

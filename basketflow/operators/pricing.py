@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.metrics import ratio
 from basketflow.operators.dimensions import customer_lines, with_product
 from basketflow.operators.ordering import number_rows
+from basketflow.operators.sequences import SEQUENCE_COLUMNS
 from basketflow.operators.skew import HotKeys, lookup
 
 
@@ -31,9 +32,10 @@ def with_campaign_flag(lines: DataFrame, products: DataFrame, discounts: DataFra
 
 
 def price_sensitivity(lines: DataFrame, products: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Per buyer, over their real purchases: the exact median price, the share of list price paid, the campaign share."""
+    """Per buyer, leaving out returns: the exact median price, the share of list price paid, the campaign share."""
     is_sale = (F.col("quantity") > 0) & (F.col("unit_price") > 0) & F.isnotnull("line_total")
-    sales = customer_lines(lines).where(is_sale)
+    amounts = ["quantity", "unit_price", "line_total"]
+    sales = customer_lines(lines).where(is_sale).select(*SEQUENCE_COLUMNS, "product_id", *amounts)
     flagged = with_campaign_flag(sales, products, discounts)
     by_price = number_rows(flagged, ["customer_id"], ["unit_price", "line_id"], HotKeys(lines, "customer_id"))
     is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1

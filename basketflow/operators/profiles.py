@@ -6,7 +6,7 @@ which lets the live tables extend a profile without aggregating a customer's pas
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.metrics import money_total, ratio, total
@@ -43,7 +43,7 @@ PROFILE_COLUMNS = [
 
 
 def purchase_totals(lines: DataFrame) -> DataFrame:
-    """Each customer's orders, items, spending, first and last purchase and ``line_count``. Returns count as they are."""
+    """Each customer's orders, items, spending, first and last purchase and ``line_count``, returns included."""
     return lines.groupBy("customer_id").agg(
         F.count_distinct("invoice_id").alias("total_orders"),
         total("quantity").alias("total_items"),
@@ -94,7 +94,7 @@ def favorites(counts: DataFrame) -> DataFrame:
     longest = max(favorite.length for favorite in FAVORITES)
     leading = top_rows(counts, ["customer_id", "attribute"], [F.desc("lines"), "value"], longest)
 
-    def listed(favorite: Favorite):
+    def listed(favorite: Favorite) -> Column:
         places = [
             F.max(F.when((F.col("rank") == rank) & (F.col("attribute") == favorite.attribute), F.col("value")))
             for rank in range(1, favorite.length + 1)

@@ -95,8 +95,9 @@ def budget_recommendations(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     usual = niches.select("customer_id", F.struct(*NICHE).alias("niche"), "lines")
     in_the_way = (F.struct(*NICHE) == F.col("niche")) & (F.col("position") < F.col("lines") + LIST_LENGTH)
-    taken = lookup(owned, usual, "customer_id", "inner", hot).where(in_the_way).select("customer_id", *NICHE, "position")
-    anchors = taken.unionByName(niches.select("customer_id", *NICHE, F.lit(0).alias("position")))
+    taken = lookup(owned, usual, "customer_id", "inner", hot).where(in_the_way)
+    starts = niches.select("customer_id", *NICHE, F.lit(0).alias("position"))
+    anchors = taken.select(starts.columns).union(starts)
     free = (
         anchors.withColumn("step", F.explode(F.lit(list(range(LIST_LENGTH + 1)))))
         .groupBy("customer_id", *NICHE, (F.col("position") + F.col("step")).alias("position"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketflow.functions.answers import BLOCK, ITEM, blocks, items
@@ -18,7 +18,8 @@ SCORE_COLUMNS = [*CASE, "true_items", "recommended", "first_hit_rank", "ndcg", "
 
 def _ndcg(k: Column) -> Column:
     """A case's gain over the first ``k`` ranks, as a share of the best possible."""
-    gained = F.aggregate("hit_ranks", F.lit(0.0), lambda so_far, rank: so_far + F.when(rank <= k, gain(rank)).otherwise(0))
+    within = F.filter("hit_ranks", lambda rank: rank <= k)
+    gained = F.aggregate(within, F.lit(0.0), lambda so_far, rank: so_far + gain(rank))
     return gained / ideal_gain(F.least("true_items", k), LIST_LENGTH)
 
 
@@ -45,7 +46,7 @@ def score_cases(outputs: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def _per_model_and_depth(scores: DataFrame):
+def _per_model_and_depth(scores: DataFrame) -> GroupedData:
     return scores.withColumn("k", F.explode(F.lit(list(range(1, LIST_LENGTH + 1))))).groupBy("model_name", "k")
 
 

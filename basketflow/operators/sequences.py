@@ -11,6 +11,7 @@ from basketflow.operators.skew import HotKeys
 
 HISTORY_PERCENT = 80
 LIST_LENGTH = 5
+SEQUENCE_COLUMNS = ["customer_id", "ts", "line_id"]
 
 
 def purchase_order() -> list[Column]:
@@ -23,6 +24,8 @@ def split_history(lines: DataFrame, hot: HotKeys | None = None, history_percent:
 
     Adds ``seq_no``, ``line_count``, ``history_count`` and ``side``. The history's size is rounded down, and customers
     with too few lines to have one are left out. The cut may fall inside an invoice.
+
+    The lines of hot customers are written out on the way, so pass only the columns that are needed.
     """
     if not 0 < history_percent < 100:
         raise ValueError(f"history_percent must lie between 0 and 100, not {history_percent}.")
@@ -74,7 +77,7 @@ def product_steps(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 
     Lines without a customer or a product are passed over, and a step from a product to itself is not counted.
     """
-    known = lines.select("customer_id", "ts", "line_id", "product_id").dropna(subset=["customer_id", "product_id"])
+    known = lines.select(*SEQUENCE_COLUMNS, "product_id").dropna(subset=["customer_id", "product_id"])
     arguments = (["customer_id"], purchase_order(), F.col("product_id"))
     steps = (hot or HotKeys(known, "customer_id")).route(
         known, lambda ordinary: look_back(ordinary, *arguments), lambda large: look_back_in_slices(large, *arguments)

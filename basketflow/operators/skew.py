@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.session import estimated_bytes, fits_broadcast, partitions_for
+from basketflow.session import estimated_bytes, fits_broadcast, partitions_for, shuffle_partitions
 from basketflow.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.basketflow.hotKeyRows"
@@ -30,11 +30,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, *columns: str, expand: Step = lambda rows: rows):
         self.rows, self.columns, self.expand = rows, columns, expand
-
-    @cached_property
-    def partitions(self) -> int:
-        """How many ways the table is shuffled."""
-        return partitions_for(self.rows)
+        self.partitions = shuffle_partitions(rows.sparkSession)
 
     @cached_property
     def hashes(self) -> list[int]:
@@ -58,6 +54,10 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(rows.where(~self.matches)).unionByName(hot(rows.where(self.matches)))
 
+    def gather(self, ordinary: DataFrame) -> DataFrame:
+        """Bring the rows of each ordinary key together, in one shuffle that all later steps by that key can reuse."""
+        return ordinary.repartition(partitions_for(self.rows), *self.columns)
+
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Salt the many-rows side of a join. The salt follows the input partition, so a retried task repeats it."""
         return facts.withColumn(SALT, F.when(self.matches, F.spark_partition_id() % self.partitions).otherwise(0))
@@ -92,7 +92,7 @@ def aggregate_per_key(rows: DataFrame, hot: HotKeys, summarize: Step) -> DataFra
     Ordinary keys are shuffled once, and every step of the chain reuses that partitioning. Hot keys stay spread out
     and are combined on the map side at each step.
     """
-    return hot.route(rows, lambda ordinary: summarize(ordinary.repartition(hot.partitions, *hot.columns)), summarize)
+    return hot.route(rows, lambda ordinary: summarize(hot.gather(ordinary)), summarize)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Encoding examples and decoding ids. Only the tokenizer runs in Python; cutting, padding and masking stay in the JVM."""
+"""Encoding examples and decoding ids. Only the tokenizer runs in Python; padding and masking stay in the JVM."""
 
 from collections.abc import Callable, Iterator
 
@@ -48,7 +48,8 @@ def with_token_ids(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return (
         spread(examples, "example_id")
         .withColumn("training_text", text)
-        .withColumns({"token_ids": encode(F.col("training_text"), vocabulary), "prompt_tokens": F.array_size(prompt_ids)})
+        .withColumn("token_ids", encode(F.col("training_text"), vocabulary))
+        .withColumn("prompt_tokens", F.array_size(prompt_ids))
     )
 
 
@@ -98,4 +99,5 @@ def loss_labels(padded: DataFrame, pad_id: int) -> DataFrame:
 def decode_input(padded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The text that a model is really given. Pads are dropped before the ids cross over to Python."""
     kept = F.array_remove("input_ids", vocabulary.end_id)
-    return padded.select("example_id", decode(kept, vocabulary).alias("decoded"), F.array_size(kept).alias("kept_tokens"))
+    decoded = decode(kept, vocabulary).alias("decoded")
+    return padded.select("example_id", decoded, F.array_size(kept).alias("kept_tokens"))

@@ -31,7 +31,8 @@ SELECT text_id, row_number() OVER (PARTITION BY text_id ORDER BY place)::INT AS
        described[14:] AS description,
        regexp_extract(colored, '^Color: (.*?), Available Sizes: (.*)$', 1) AS color,
        regexp_extract(colored, '^Color: (.*?), Available Sizes: (.*)$', 2) AS sizes,
-       TRY_CAST(regexp_extract(replace(priced[9:], ',', ''), '^[0-9]{{1,16}}(\.[0-9]{{1,2}})?$') AS DECIMAL(18,2)) AS price,
+       TRY_CAST(regexp_extract(replace(priced[9:], ',', ''), '^[0-9]{{1,16}}(\.[0-9]{{1,2}})?$')
+                AS DECIMAL(18,2)) AS price,
        explained[6:] AS reason
 FROM runs
 WHERE regexp_matches(title, '^[0-9]+\. .* - ') AND described LIKE 'Description: %'

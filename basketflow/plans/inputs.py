@@ -1,22 +1,25 @@
 """What several jobs need before they can start."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.models.next_token import NextTokenModel, TunedSampler
 from basketflow.models.tuning import read_state
-from basketflow.operators.dimensions import current_demographics
+from basketflow.operators.dimensions import as_of_date, demographics
 from basketflow.operators.generation import Generator, ModelLoader, Sampling
 from basketflow.sources.example_files import read_examples
 from basketflow.sources.tables import read_retail, read_table
 from basketflow.sources.vocabulary import VocabularyFile
 
 
-def profile_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The purchase lines, the products, and the customers' demographics as of the latest purchase."""
+def profile_inputs(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The purchase lines, the products, and the customers' demographics; by default as of the latest purchase."""
     lines, products, customers = read_retail(spark, data_dir)
-    return lines, products, current_demographics(customers, lines)
+    return lines, products, demographics(customers, as_of or as_of_date(lines))
 
 
 def example_set(spark: SparkSession, data_dir: str, examples_path: str | None) -> DataFrame:

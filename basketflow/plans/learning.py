@@ -19,7 +19,8 @@ def click_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Saves ``click_model``.
     """
     tables = read_tables(spark, data_dir, "feedback_events", "transaction_lines", "products")
-    return clicks.predict_clicks(*tables, timedelta(days=holdout_days), f"{output_folder(spark, output_dir)}/click_model")
+    path = f"{output_folder(spark, output_dir)}/click_model"
+    return clicks.predict_clicks(*tables, timedelta(days=holdout_days), path)
 
 
 def collaborative_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

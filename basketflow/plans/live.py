@@ -5,52 +5,37 @@ without losing or doubling anything. ``feed`` says where rows come from; by defa
 ``as_of`` is the day on which ages are reckoned; by default that of the latest stored purchase.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketflow.models.stand_in import BuyAgainModel
-from basketflow.operators.dimensions import PRODUCT_DETAILS, as_of_date, demographics
+from basketflow.operators.dimensions import PRODUCT_DETAILS
 from basketflow.operators.experiments import customer_variants
 from basketflow.operators.generation import ModelLoader, Sampling
 from basketflow.operators.model_lists import recommendation_table
-from basketflow.operators.popularity import catalog_sales
+from basketflow.operators.popularity import best_sellers
 from basketflow.operators.profiles import PROFILE_COLUMNS
 from basketflow.operators.skew import HotKeys
-from basketflow.plans.inputs import build_generator
+from basketflow.plans.inputs import build_generator, profile_inputs
+from basketflow.sources.batch_table import claim_folder
 from basketflow.sources.scratch import materialize, output_folder
-from basketflow.sources.tables import read_retail, read_table
+from basketflow.sources.tables import read_table
 from basketflow.sources.vocabulary import VocabularyFile
 from basketflow.streaming.best_sellers import LiveBestSellers
 from basketflow.streaming.feedback import LiveAttribution, LiveExperiment
-from basketflow.streaming.feeds import Feed, consume
+from basketflow.streaming.feeds import Feed, consume, each_batch
+from basketflow.streaming.nightly import merge_recent_days, with_change_type
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, LiveRecommendations, PurchaseHistory
 
 
-def _people(spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
-    lines, _, customers = read_retail(spark, data_dir)
-    return demographics(customers, as_of or as_of_date(lines))
-
-
-def _history(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> PurchaseHistory:
-    return PurchaseHistory(f"{output_folder(spark, output_dir)}/{job}", read_table(spark, data_dir, "products"))
-
-
-def _follow_purchases(data_dir: str, feed: Feed, history: PurchaseHistory, merge: Callable[[DataFrame], None]) -> None:
-    def sink(lines: DataFrame):
-        return lines.writeStream.foreachBatch(lambda batch, _: merge(batch))
-
-    consume(history.spark, data_dir, "transaction_lines", feed, history.folder, sink)
-
-
 def streaming_purchase_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Add arriving purchases, with their product details, to the stored history exactly once."""
-    history = _history(spark, data_dir, output_dir, "streaming_purchase_history")
-    _follow_purchases(data_dir, feed, history, history.merge)
+    folder = f"{output_folder(spark, output_dir)}/streaming_purchase_history"
+    history = PurchaseHistory(folder, read_table(spark, data_dir, "products"))
+    consume(spark, data_dir, "transaction_lines", feed, folder, each_batch(history.merge))
     purchase = ["invoice_id", "product_id", "ts", "size", "quantity", "unit_price", "line_total"]
     return history.lines.read().select("line_id", "customer_id", *purchase, *PRODUCT_DETAILS)
 
@@ -59,41 +44,34 @@ def streaming_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), as_of: date | None = None
 ) -> DataFrame:
     """Keep every customer's profile current as purchases arrive, however late."""
-    live = LiveProfiles(_history(spark, data_dir, output_dir, "streaming_profiles"), _people(spark, data_dir, as_of))
-    _follow_purchases(data_dir, feed, live.history, live.merge)
+    folder = f"{output_folder(spark, output_dir)}/streaming_profiles"
+    _, products, people = profile_inputs(spark, data_dir, as_of)
+    live = LiveProfiles(PurchaseHistory(folder, products), people)
+    consume(spark, data_dir, "transaction_lines", feed, folder, each_batch(live.merge))
     return live.current().select(PROFILE_COLUMNS)
 
 
-def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
+def profile_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7, as_of: date | None = None
+) -> DataFrame:
     """Merge the lines of the last ``days`` load days into the stored history and profiles, one day at a time.
 
-    The first run builds both tables from all older lines, and a run after a long pause first makes up the days it
-    missed. ``change_type`` compares each profile with the state that the first run built.
+    The first run builds both tables from all older lines; ``change_type`` compares each profile with that state.
     """
-    lines = read_table(spark, data_dir, "transaction_lines")
-    live = LiveProfiles(_history(spark, data_dir, output_dir, "profile_upsert"), _people(spark, data_dir, None))
-    last_day = lines.agg(F.max("loaded_on")).first()[0] or date.max
-    recent_days = [last_day - timedelta(days=days_ago) for days_ago in reversed(range(days))]
-    stored_until = live.history.lines.read().agg(F.max("loaded_on")).first()[0]
-    older = lines.where(F.col("loaded_on") < recent_days[0])
-    if stored_until is None:
-        live.merge(older)
-    elif stored_until < recent_days[0]:
-        live.merge(older.where(F.col("loaded_on") >= stored_until))
-    for day in recent_days:
-        live.merge(lines.where(F.col("loaded_on") == day))
-    initial = live.versions.read_batch(0).select("customer_id", F.lit(True).alias("existed"))
-    change_type = F.when(F.col("batch") == 0, "unchanged").when(F.col("existed"), "updated").otherwise("inserted")
-    return live.current().join(initial, "customer_id", "left").select(*PROFILE_COLUMNS, change_type.alias("change_type"))
+    lines, products, people = profile_inputs(spark, data_dir, as_of)
+    live = LiveProfiles(PurchaseHistory(f"{output_folder(spark, output_dir)}/profile_upsert", products), people)
+    merge_recent_days(live, lines, days)
+    return with_change_type(live).select(*PROFILE_COLUMNS, "change_type")
 
 
 def streaming_prompts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), as_of: date | None = None
 ) -> DataFrame:
     """Refresh a customer's model prompt whenever they buy, and hand each batch's prompts on for generation."""
-    history = _history(spark, data_dir, output_dir, "streaming_prompts")
-    live = LivePrompts(LiveProfiles(history, _people(spark, data_dir, as_of)))
-    _follow_purchases(data_dir, feed, history, live.merge)
+    folder = f"{output_folder(spark, output_dir)}/streaming_prompts"
+    _, products, people = profile_inputs(spark, data_dir, as_of)
+    live = LivePrompts(LiveProfiles(PurchaseHistory(folder, products), people))
+    consume(spark, data_dir, "transaction_lines", feed, folder, each_batch(live.merge))
     return live.current().select("customer_id", "line_count", "prompt")
 
 
@@ -111,20 +89,26 @@ def streaming_recommendations(
 
     Short lists are filled with the best sellers of the stored lines, as they stood when the job started.
     """
-    history, people = _history(spark, data_dir, output_dir, "streaming_recommendations"), _people(spark, data_dir, as_of)
-    sales = catalog_sales(read_table(spark, data_dir, "transaction_lines"), history.products, people)
+    folder = f"{output_folder(spark, output_dir)}/streaming_recommendations"
+    lines, products, people = profile_inputs(spark, data_dir, as_of)
+    prompts = LivePrompts(LiveProfiles(PurchaseHistory(folder, products), people))
     generator = build_generator(spark, model, sampling, vocabulary)
-    live = LiveRecommendations(LivePrompts(LiveProfiles(history, people)), generator, sales)
-    _follow_purchases(data_dir, feed, history, live.merge)
+    live = LiveRecommendations(prompts, generator, best_sellers(lines, products, people))
+    consume(spark, data_dir, "transaction_lines", feed, folder, each_batch(live.merge))
     return recommendation_table(live.current())
 
 
 def streaming_popular_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), as_of: date | None = None
 ) -> DataFrame:
-    """Keep the five best sellers of each country and age group current as purchases arrive."""
-    folder, (lines, products, _) = f"{output_folder(spark, output_dir)}/streaming_popular_products", read_retail(spark, data_dir)
-    live = LiveBestSellers(folder, products, _people(spark, data_dir, as_of), HotKeys(lines, "customer_id"))
+    """Keep the five best sellers of each country and age group current as purchases arrive.
+
+    The counts belong to one stream, so this job cannot change its feed later; land the past purchases in the same one.
+    """
+    folder = f"{output_folder(spark, output_dir)}/streaming_popular_products"
+    claim_folder(spark, folder, {"landing_dir": feed.landing_dir})
+    lines, products, people = profile_inputs(spark, data_dir, as_of)
+    live = LiveBestSellers(folder, products, people, HotKeys(lines, "customer_id"))
     consume(spark, data_dir, "transaction_lines", feed, folder, live.sink)
     return live.current()
 
@@ -135,7 +119,7 @@ def streaming_attribution(
     """Credit clicks and purchases to impressions as repeated, out-of-order feedback arrives."""
     folder = f"{output_folder(spark, output_dir)}/streaming_attribution"
     live = LiveAttribution(spark, folder, timedelta(hours=lateness_hours))
-    consume(spark, data_dir, "feedback_events", feed, folder, lambda events: events.writeStream.foreachBatch(live.merge))
+    consume(spark, data_dir, "feedback_events", feed, folder, each_batch(live.merge))
     return live.impressions()
 
 
@@ -146,5 +130,5 @@ def streaming_ab_metrics(
     folder = f"{output_folder(spark, output_dir)}/streaming_ab_metrics"
     variants = materialize(customer_variants(read_table(spark, data_dir, "ab_assignments")), "variants")
     live = LiveExperiment(LiveAttribution(spark, folder, timedelta(hours=lateness_hours)), variants)
-    consume(spark, data_dir, "feedback_events", feed, folder, lambda events: events.writeStream.foreachBatch(live.merge))
+    consume(spark, data_dir, "feedback_events", feed, folder, each_batch(live.merge))
     return live.metrics()

@@ -43,7 +43,10 @@ def enriched_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe each buyer by their totals, purchase rhythm, favourites and demographics. Writes ``customer_profiles``."""
+    """Describe each buyer by their totals, purchase rhythm, favourites and demographics.
+
+    Writes ``customer_profiles``.
+    """
     built = profiles.customer_profiles(*profile_inputs(spark, data_dir))
     return write_table(built, f"{output_folder(spark, output_dir)}/customer_profiles")
 
@@ -57,7 +60,8 @@ def history_target_split(
     spark: SparkSession, data_dir: str, history_percent: int = sequences.HISTORY_PERCENT
 ) -> DataFrame:
     """Number each customer's lines in time and hold out the last fifth as the target."""
-    split = sequences.split_history(read_table(spark, data_dir, "transaction_lines"), history_percent=history_percent)
+    lines = read_table(spark, data_dir, "transaction_lines").select(sequences.SEQUENCE_COLUMNS)
+    split = sequences.split_history(lines, history_percent=history_percent)
     return split.select("line_id", "customer_id", "seq_no", "line_count", "side")
 
 

@@ -10,12 +10,12 @@ from basketflow.sources.tables import read_table, read_tables
 
 
 def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer without purchases five best sellers of their country and age group, or else of wider groups."""
+    """Give each customer without purchases five best sellers of their country and age group, or of wider groups."""
     return popularity.cold_start(*profile_inputs(spark, data_dir))
 
 
 def cold_start_backtest(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    """Check how often cold-start lists made ``days`` ago would have hit for later newcomers, against one global list."""
+    """Check how often cold-start lists made ``days`` ago would have hit for newcomers, against one global list."""
     return popularity.backtest_cold_start(*profile_inputs(spark, data_dir), timedelta(days=days))
 
 

@@ -16,7 +16,8 @@ UNION ALL SELECT customer_id, product_id, 3, 'global', line_count FROM recipient
 
 # Expects LEVEL_OFFERS under the name offers.
 LISTS_OF_OFFERS = """
-SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY step, line_count DESC, product_id)::INT AS rank,
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY step, line_count DESC, product_id)::INT AS rank,
        product_id, level, line_count
 FROM (FROM offers QUALIFY step = min(step) OVER (PARTITION BY customer_id, product_id)) QUALIFY rank <= 5
 """

@@ -12,7 +12,7 @@ from basketflow.models.stand_in import BuyAgainModel
 from basketflow.operators import baselines, examples, generation, model_lists
 from basketflow.operators.answers import beside_ground_truth
 from basketflow.operators.generation import ModelLoader, Sampling
-from basketflow.operators.popularity import catalog_sales
+from basketflow.operators.popularity import best_sellers
 from basketflow.operators.sequences import history_side, split_history
 from basketflow.plans.evaluation import EVALUATION_COLUMNS
 from basketflow.plans.inputs import build_generator, example_set, profile_inputs
@@ -51,7 +51,10 @@ def evaluate_first_examples(
     examples_path: str | None = None,
     count: int = 50,
 ) -> DataFrame:
-    """Try the model on the first ``count`` examples, for reading side by side. Exports ``evaluation_results`` as CSV."""
+    """Try the model on the first ``count`` examples, for reading side by side.
+
+    Exports ``evaluation_results`` as CSV.
+    """
     first = example_set(spark, data_dir, examples_path).orderBy("example_id").limit(count)
     answers = generation.predict_examples(first, build_generator(spark, model, sampling, vocabulary))
     joined = beside_ground_truth(answers.select("example_id", "prediction"), first, "left")
@@ -76,13 +79,13 @@ def recommend_for_customers(
     folder, generator = output_folder(spark, output_dir), build_generator(spark, model, sampling, vocabulary)
     lines, products, people = profile_inputs(spark, data_dir)
     generated = generation.generate(examples.serving_prompts(lines, products, people), "customer_id", generator)
-    answers, sales = run_together(
+    answers, best = run_together(
         spark,
         partial(write_table, generated, f"{folder}/model_answers"),
-        partial(catalog_sales, lines, products, people),
+        partial(best_sellers, lines, products, people),
     )
     everyone = people.join(answers.select("customer_id"), "customer_id", "full")
-    lists = model_lists.complete_lists(everyone, answers, products, sales)
+    lists = model_lists.complete_lists(everyone, answers, products, best)
     return write_table(model_lists.recommendation_table(lists), f"{folder}/recommendations")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.sources.filesystem import exists, read_text, write_text
 from basketflow.sources.tables import read_folders
@@ -14,6 +15,11 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 COMPACT_EVERY = 16
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The compaction of a table that only grows: fewer files, the same rows."""
+    return rows
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A folder of ``batch-<n>`` sub-folders, numbered from 0 without gaps. One job writes to it at a time.
@@ -63,6 +69,17 @@ class BatchTable:
         """The rows of one batch."""
         return self.read(batch, batch + 1)
 
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The distinct ``rows`` whose ``key`` is not stored yet.
+
+        Where keys are handed out in order of arrival, their range rules out nearly all stored files by their footers.
+        """
+        fresh = rows.distinct()
+        if self.next_batch() == 0:
+            return fresh
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        return fresh.join(self.read().where(F.col(key).between(low, high)), key, "left_anti")
+
     def append(self, rows: DataFrame) -> None:
         """Write the next batch."""
         end, count = self.next_batch() + 1, COMPACT_EVERY

@@ -40,22 +40,22 @@ class Parts(NamedTuple):
 
 
 def _inspect(spark: SparkSession, path: str) -> list[Parts]:
-    """Group the files by one parallel pass over their lines. Only a line with an odd number of quotes ends in a cell."""
+    """Group the files in one parallel pass. A cell spans lines only where a line has an odd number of quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col("_metadata.file_block_start") == 0, F.col("value")).alias("early_line"),
         (quotes % 2 == 1).alias("ends_in_cell"),
+        F.monotonically_increasing_id().alias("place"),
     )
     first_line = F.min_by("early_line", F.when(F.isnotnull("early_line"), F.col("place")))
-    files = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("file").agg(
-        first_line.alias("header_line"), F.bool_or("ends_in_cell").alias("spans_lines")
-    )
-    return sorted(Parts(*row) for row in files.groupBy("header_line", "spans_lines").agg(F.collect_list("file")).collect())
+    files = lines.groupBy("file").agg(first_line.alias("header_line"), F.bool_or("ends_in_cell").alias("spans_lines"))
+    alike = files.groupBy("header_line", "spans_lines").agg(F.collect_list("file"))
+    return sorted(Parts(*row) for row in alike.collect())
 
 
 def _raw_cells(spark: SparkSession, parts: Parts) -> DataFrame:
-    """One text column ``c<n>`` per header name, and as ``ragged`` the whole record if it has another number of fields."""
+    """One text column ``c<n>`` per header name, and as ``ragged`` any record of another length."""
     names = [f"c{place}" for place in range(len(parts.header))]
     schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
     reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="ragged")

@@ -22,6 +22,6 @@ def read_examples_jsonl(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_examples(spark: SparkSession, path: str) -> DataFrame:
-    """Read (example_id, customer_id, instruction, response) from Parquet files if ``path`` holds any, else JSON Lines."""
+    """Read (example_id, customer_id, instruction, response) as Parquet if ``path`` holds any, else as JSON Lines."""
     is_table = any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles())
     return spark.read.schema(SCHEMAS["tuning_examples"]).parquet(path) if is_table else read_examples_jsonl(spark, path)

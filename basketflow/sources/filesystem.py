@@ -45,10 +45,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder inside ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/basketflow-{uuid4().hex}"
-    storage, location = _locate(spark, path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. That folder alone is removed, at the latest when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/basketflow-{uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._storage.cancelDeleteOnExit(self._location)
+        self._storage.delete(self._location, True)

@@ -1,36 +1,58 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.session import fits_broadcast, run_together
-from basketflow.sources.filesystem import new_temporary_folder
+from basketflow.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCOPE_PROPERTY = "basketflow.scratchFolder"
+
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return f"file://{tempfile.gettempdir()}"
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-_application_folders: dict[tuple[str, str], str] = {}
+def _application_folder(spark: SparkSession) -> str:
+    root, application = _shared_root(spark), spark.sparkContext.applicationId
+    if (root, application) not in _application_folders:
+        _application_folders[root, application] = TemporaryFolder(spark, root)
+    return _application_folders[root, application].path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path on shared storage. It is cleared when the application ends."""
-    key = (_shared_root(spark), spark.sparkContext.applicationId)
-    if key not in _application_folders:
-        _application_folders[key] = new_temporary_folder(spark, key[0])
-    return f"{_application_folders[key]}/{name}-{uuid4().hex}"
+    """A fresh path on shared storage. It is cleared when the application, or the current ``scratch_scope``, ends."""
+    folder = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY) or _application_folder(spark)
+    return f"{folder}/{name}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the intermediate tables of a block when it ends, so that an endless stream does not pile them up."""
+    context, folder = spark.sparkContext, TemporaryFolder(spark, _application_folder(spark))
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    context.setLocalProperty(SCOPE_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCOPE_PROPERTY, outer)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from basketflow.operators.attribution import attributable, attribute
 from basketflow.operators.experiments import daily_metrics
 from basketflow.session import run_together
+from basketflow.sources.batch_table import BatchTable, keep_all
 from basketflow.sources.filesystem import list_names
-from basketflow.sources.sinks import replace_partitions, write_table
+from basketflow.sources.sinks import replace_partitions
 from basketflow.sources.tables import SCHEMAS, read_folders
 
 ALLOWED_LATENESS = timedelta(hours=72)
@@ -40,16 +41,17 @@ def _read_days(spark: SparkSession, path: str, schema: str, days: Collection[dat
 
 
 class LiveAttribution:
-    """Keeps ``impressions`` with their credits, from an ``event_log``. Events that came too late go to ``late_events``."""
+    """Keeps ``impressions`` with their credits, from an ``event_log``. What came too late goes to ``late_events``."""
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = ALLOWED_LATENESS):
         self.spark, self.folder, self.lateness = spark, folder, lateness
+        self.late_events = BatchTable(spark, f"{folder}/late_events", SCHEMAS["feedback_events"], keep_all)
 
     def impressions(self, days: Collection[date] | None = None) -> DataFrame:
         """The attributed impressions of the given days, or all of them."""
         return _read_days(self.spark, f"{self.folder}/impressions", IMPRESSIONS, days).drop("shown_on")
 
-    def merge(self, events: DataFrame, batch: int) -> set[date]:
+    def merge(self, events: DataFrame) -> set[date]:
         """Take in one batch of events and return the days whose impressions were attributed anew."""
         is_late = F.col("received_at") > F.col("ts") + F.lit(self.lateness)
         timely = attributable(events).where(~is_late).withColumn("happened_on", F.to_date("ts"))
@@ -59,7 +61,7 @@ class LiveAttribution:
             self.spark,
             timely.select("happened_on").distinct().collect,
             partial(log.parquet, f"{self.folder}/event_log"),
-            partial(write_table, events.where(is_late).distinct(), f"{self.folder}/late_events/batch={batch}"),
+            partial(self._set_aside, events.where(is_late)),
         )
         # An impression collects reactions for 24 hours, so it depends on its own day and the next.
         one_day = timedelta(days=1)
@@ -71,6 +73,9 @@ class LiveAttribution:
             replace_partitions(dated, f"{self.folder}/impressions", ["shown_on"])
         return affected
 
+    def _set_aside(self, late: DataFrame) -> None:
+        self.late_events.append(self.late_events.unseen(late, "event_id"))
+
 
 class LiveExperiment:
     """Keeps ``daily_metrics`` per variant on top of a ``LiveAttribution``. ``variants`` gives each customer's."""
@@ -83,7 +88,8 @@ class LiveExperiment:
         """The totals and rates of every variant and day so far."""
         return _read_days(self.attribution.spark, self.path, METRICS)
 
-    def merge(self, events: DataFrame, batch: int) -> None:
+    def merge(self, events: DataFrame) -> None:
         """Take in one batch of events and upsert the metrics of the days that it affects."""
-        if days := self.attribution.merge(events, batch):
-            replace_partitions(daily_metrics(self.attribution.impressions(days), self.variants), self.path, ["shown_on"])
+        if days := self.attribution.merge(events):
+            refreshed = daily_metrics(self.attribution.impressions(days), self.variants)
+            replace_partitions(refreshed, self.path, ["shown_on"])

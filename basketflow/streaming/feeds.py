@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketflow.sources.batch_table import BatchTable, claim_folder
+from basketflow.sources.scratch import scratch_scope
 from basketflow.sources.tables import SCHEMAS, read_table
 
 # The column that says when a table's rows arrived.
@@ -20,37 +21,58 @@ Sink = Callable[[DataFrame], DataStreamWriter]
 class Feed:
     """Where a streaming job gets its rows.
 
-    With ``landing_dir`` it reads the Parquet files that arrive there: all that are waiting, or, if ``interval`` is
-    given (such as ``"1 minute"``), on and on at that pace. Without it the stored table is replayed in ``deliveries``
-    batches in order of arrival, which is how new live tables are backfilled.
+    With ``landing_dir`` it reads the Parquet files that arrive there, about ``batch_bytes`` of them at a time. It stops
+    when none are waiting, unless an ``interval`` (such as ``"1 minute"``) tells it to look again.
+
+    Without ``landing_dir`` the stored table is replayed in ``deliveries`` batches in order of arrival, which is how new
+    live tables are backfilled.
     """
 
     landing_dir: str | None = None
     interval: str | None = None
+    batch_bytes: int = 64 * 2**30
     deliveries: int = 3
 
 
-def _drain(spark: SparkSession, path: str, table: str, sink: Sink, folder: str, interval: str | None = None) -> None:
-    writer = sink(spark.readStream.schema(SCHEMAS[table]).parquet(path))
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer.option("checkpointLocation", f"{folder}/stream_checkpoint").trigger(**trigger).start().awaitTermination()
+def each_batch(merge: Callable[[DataFrame], object]) -> Sink:
+    """A sink that hands every micro-batch to ``merge``, which must be safe to repeat after a stop."""
 
+    def merge_and_clear(rows: DataFrame, _number: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            merge(rows)
 
-def consume(spark: SparkSession, data_dir: str, table: str, feed: Feed, folder: str, sink: Sink) -> None:
-    """Stream a feed of ``table`` into ``sink``. Progress is kept under ``folder``, so a second call resumes."""
-    if feed.landing_dir:
-        _drain(spark, feed.landing_dir, table, sink, folder, feed.interval)
-        return
-    rows, arrival = read_table(spark, data_dir, table), F.col(ARRIVAL[table])
-    first, last, count = rows.agg(F.min(arrival).cast("date"), F.max(arrival).cast("date"), F.count("*")).first()
-    claim_folder(spark, folder, {"replayed": f"{count} rows from {first} to {last}", "deliveries": feed.deliveries})
+    return lambda stream: stream.writeStream.foreachBatch(merge_and_clear)
+
+
+def _stream(spark: SparkSession, table: str, feed: Feed, sink: Sink, checkpoint: str) -> None:
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", feed.batch_bytes)
+    arriving = reader.parquet(feed.landing_dir)
+    sink(arriving).option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+
+
+def _replay(rows: DataFrame, table: str, deliveries: int, sink: Sink, folder: str) -> None:
+    """Deliver ``rows`` in equal spans of arrival days, restarting the stream from its checkpoint for each."""
+    spark, day = rows.sparkSession, F.col(ARRIVAL[table]).cast("date")
+    first, last, count = rows.agg(F.min(day), F.max(day), F.count("*")).first()
     if count == 0:
         return
+    claim_folder(spark, folder, {"replayed": f"{count} rows from {first} to {last}", "deliveries": deliveries})
     landing, days = BatchTable(spark, f"{folder}/landing", SCHEMAS[table]), (last - first).days + 1
-    starts = [F.date_add(F.lit(first), days * number // feed.deliveries) for number in range(feed.deliveries + 1)]
-    day, missing = arrival.cast("date"), range(landing.next_batch(), feed.deliveries)
-    for number in missing:
-        landing.append(rows.where((day >= starts[number]) & (day < starts[number + 1])))
-        _drain(spark, f"{landing.path}/batch-*", table, sink, folder)
-    if not missing:
-        _drain(spark, f"{landing.path}/batch-*", table, sink, folder)
+    starts = [F.date_add(F.lit(first), days * number // deliveries) for number in range(deliveries + 1)]
+    # A run that stopped after its last delivery still has to finish streaming it.
+    for number in range(min(landing.next_batch(), deliveries - 1), deliveries):
+        if number == landing.next_batch():
+            landing.append(rows.where((day >= starts[number]) & (day < starts[number + 1])))
+        _stream(spark, table, Feed(f"{landing.path}/batch-*"), sink, f"{folder}/checkpoint")
+
+
+def consume(spark: SparkSession, data_dir: str, table: str, feed: Feed, folder: str, sink: Sink) -> None:
+    """Stream a feed of ``table`` into ``sink``. Progress is kept under ``folder``, so a second call resumes.
+
+    The replay and the live feed each keep their own progress, so a backfill can be followed by live data.
+    """
+    if feed.landing_dir:
+        _stream(spark, table, feed, sink, f"{folder}/checkpoint")
+    else:
+        _replay(read_table(spark, data_dir, table), table, feed.deliveries, sink, f"{folder}/replay")

@@ -9,7 +9,6 @@ in a few narrow columns.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,10 @@ from basketflow.operators.examples import purchase_bullets, with_prompt
 from basketflow.operators.generation import Generator, generate
 from basketflow.operators.model_lists import complete_lists
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import lookup
+from basketflow.operators.popularity import BestSellers
+from basketflow.operators.skew import HotKeys, lookup
 from basketflow.session import run_together
-from basketflow.sources.batch_table import BatchTable
+from basketflow.sources.batch_table import BatchTable, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
 
@@ -35,14 +35,13 @@ PROFILES = (
     "purchase_frequency_days double, favorite_category string, top_subcategories string, favorite_colors string, "
     "favorite_sizes string, gender string, age int, age_group string, city string, country string, line_count bigint"
 )
-PROMPTS = "customer_id bigint, line_count bigint, prompt string, recent array<struct<ts:timestamp_ntz,line_id:bigint,bullet:string>>"
+PROMPTS = (
+    "customer_id bigint, line_count bigint, prompt string, "
+    "recent array<struct<ts:timestamp_ntz,line_id:bigint,bullet:string>>"
+)
 LISTS = "customer_id bigint, picks array<struct<product_id:bigint,level:string,line_count:bigint>>"
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def _latest(versions: DataFrame) -> DataFrame:
     return top_rows(versions, ["customer_id"], [F.desc("batch")], 1).drop("rank")
 
@@ -61,22 +60,20 @@ class PurchaseHistory:
 
     def __init__(self, folder: str, products: DataFrame):
         self.spark, self.folder, self.products = products.sparkSession, folder, products
-        self.lines = BatchTable(self.spark, f"{folder}/history", HISTORY, _unchanged)
-        self.unassigned = BatchTable(self.spark, f"{folder}/unassigned_lines", LINES, _unchanged)
+        self.lines = BatchTable(self.spark, f"{folder}/history", HISTORY, keep_all)
+        self.unassigned = BatchTable(self.spark, f"{folder}/unassigned_lines", LINES, keep_all)
 
     def merge(self, lines: DataFrame) -> None:
-        """Add one batch, passing over copies within it and lines whose id is stored already.
+        """Add one batch, passing over copies within it and lines whose id is stored already."""
 
-        Ids are handed out at loading, so the id range of a batch rules out nearly all stored files by their footers.
-        """
-        low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        def add_to_history() -> None:
+            new = self.lines.unseen(customer_lines(lines), "line_id")
+            self.lines.append(with_product(new, self.products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id")))
 
-        def unseen(rows: DataFrame, table: BatchTable) -> DataFrame:
-            return rows.distinct().join(table.read().where(F.col("line_id").between(low, high)), "line_id", "left_anti")
+        def set_aside() -> None:
+            self.unassigned.append(self.unassigned.unseen(lines.where(F.isnull("customer_id")), "line_id"))
 
-        described = with_product(unseen(customer_lines(lines), self.lines), self.products, *PRODUCT_DETAILS)
-        anonymous = unseen(lines.where(F.isnull("customer_id")), self.unassigned)
-        run_together(self.spark, partial(self.lines.append, described), partial(self.unassigned.append, anonymous))
+        run_together(self.spark, add_to_history, set_aside)
 
 
 class CustomerTable:
@@ -148,11 +145,11 @@ class LivePrompts(CustomerTable):
 
 
 class LiveRecommendations(CustomerTable):
-    """Current ``recommendations``. ``sales`` holds the segment sales from which short lists are filled up."""
+    """Current ``recommendations``. Short lists are filled up from ``best``."""
 
-    def __init__(self, live_prompts: LivePrompts, generator: Generator, sales: DataFrame):
+    def __init__(self, live_prompts: LivePrompts, generator: Generator, best: BestSellers):
         super().__init__(live_prompts.history, "recommendations", LISTS)
-        self.prompts, self.generator, self.sales = live_prompts, generator, sales
+        self.prompts, self.generator, self.best = live_prompts, generator, best
 
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and ask the model anew for each of their customers."""
@@ -163,4 +160,4 @@ class LiveRecommendations(CustomerTable):
         prompts = self.prompts.versions.read_batch(batch).select("customer_id", "prompt")
         answers = materialize(generate(prompts, "customer_id", self.generator).drop("prompt"), "answers")
         customers = self.prompts.profiles.versions.read_batch(batch)
-        return complete_lists(customers, answers, self.history.products, self.sales)
+        return complete_lists(customers, answers, self.history.products, self.best)

@@ -2,16 +2,17 @@ from decimal import Decimal
 
 import pytest
 
-from basketflow.operators.skew import HOT_KEY_SETTING
 from basketflow.plans.preparation_sql import HISTORY_TARGET_SPLIT
 from basketflow.session import local_session
 from tests.made_up import awkward_tables, write_tables
-from tests.support import run_sql, settings
+from tests.support import AS_IF_HUGE, run_sql, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    # On tables this small the JVM's optimizing compiler costs more time than it saves.
+    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    session = local_session(4, quick_start | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -41,6 +42,5 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the routes of very large ones: nothing is broadcast, and 40 rows make a key hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 40}):
+    with settings(spark, AS_IF_HUGE):
         yield

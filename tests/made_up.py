@@ -62,7 +62,10 @@ def _lines(chance: random.Random) -> list[dict]:
     )
     resent = [line | {"line_id": 6000 + number} for number, line in enumerate(lines[:12] + lines[:1] * 50)]
     late = START + timedelta(days=320)
-    newcomers = [lines[number] | {"line_id": 7000 + number, "customer_id": 24 + number // 2, "ts": late} for number in range(11)]
+    newcomers = [
+        line | {"line_id": 7000 + number, "customer_id": 24 + number // 2, "ts": late}
+        for number, line in enumerate(lines[:11])
+    ]
     blank = [{"line_id": 8000 + number, "customer_id": 31, "loaded_on": date(2024, 12, 30)} for number in range(3)]
     half_cent = [
         {"line_id": 9000 + number, "customer_id": customer, "invoice_id": f"H{number}", "loaded_on": date(2024, 6, 1)}
@@ -130,7 +133,8 @@ def _feedback(chance: random.Random) -> list[dict]:
         amount=_money("20.00", "0.01", "-5.00", None),
         rating=[0, 1, 3, 4, 5, 6, None],
     )
-    delays = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 50, 72, 200, -30)] + [timedelta(hours=72, microseconds=1)]
+    delays = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 50, 72, 200, -30)]
+    delays.append(timedelta(hours=72, microseconds=1))
     received = [event | {"received_at": (event["ts"] or START) + chance.choice(delays)} for event in events]
     return received + received[:30] + received[:1] * 60
 
@@ -151,7 +155,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         sizes=["S | M", "S|M", "", None],
         production_cost=_money(*["5.00"] * 6, "20.00", "20.01", "100.00", "1000.00", "1000.01", "0", "-1.00", None),
     )
-    born = [date(1990, 5, 5)] * 6 + [date(1969, 6, 1)] * 3 + [date(1901, 1, 1), date(2024, 6, 1), date(2030, 1, 1), None]
+    born = [date(1990, 5, 5)] * 6 + [date(1969, 6, 1)] * 3
+    born += [date(1901, 1, 1), date(2024, 6, 1), date(2030, 1, 1), None]
     examples, outputs = _model_logs(chance, products)
     return {
         "products": products,

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB, and building small input tables."""
+"""Comparing Spark results with DuckDB, changing settings, and stopping jobs on purpose."""
 
 import csv
 import itertools
@@ -15,8 +15,12 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from basketflow.operators.skew import HOT_KEY_SETTING
 from basketflow.sources.tables import SCHEMAS
 
+# Small tables take the routes of very large ones when nothing is broadcast and 40 rows can make a key hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 40}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
@@ -69,7 +73,10 @@ def settings(spark: SparkSession, values: dict[str, object]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager

@@ -77,6 +77,17 @@ def test_feedback_in_any_order_with_a_replayed_batch(spark, awkward_dir, tmp_pat
                 live.streaming_ab_metrics(spark, awkward_dir, tmp_path, feed)
         metrics = live.streaming_ab_metrics(spark, awkward_dir, tmp_path, feed)
     assert_same_rows(metrics, run_sql(live_sql.STREAMING_AB_METRICS, awkward_dir))
-    late = spark.read.parquet(f"{tmp_path}/streaming_ab_metrics/late_events").select("event_id").distinct()
+    late = spark.read.parquet(f"{tmp_path}/streaming_ab_metrics/late_events/batch-*").select("event_id")
     too_late = "SELECT DISTINCT event_id FROM feedback_events WHERE received_at > ts + INTERVAL 72 HOURS"
     assert_same_rows(late, run_sql(too_late, awkward_dir))
+
+
+def test_a_backfill_can_be_followed_by_a_live_feed_in_limited_batches(spark, awkward_dir, tmp_path):
+    first, second, third = shuffled_thirds("transaction_lines")
+    stored_dir = write_tables(tmp_path / "stored", **awkward_tables() | {"transaction_lines": first})
+    live.streaming_purchase_history(spark, stored_dir, tmp_path, Feed(deliveries=1))
+    for number, rows in enumerate([second, third + first]):
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "transaction_lines", rows)
+    history = live.streaming_purchase_history(spark, stored_dir, tmp_path, Feed(f"{tmp_path}/landing", batch_bytes=1))
+    assert_same_rows(history, run_sql(live_sql.STREAMING_PURCHASE_HISTORY, awkward_dir))
+    assert len(list(tmp_path.glob("streaming_purchase_history/history/batch-*"))) == 3

@@ -1,36 +1,38 @@
-"""Every job whose result SQL can state is compared with DuckDB, row by row."""
+"""Every job whose result SQL can state is compared with DuckDB, row by row, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from basketflow.plans import evaluation_sql, feedback_sql, insights_sql, live_sql, preparation_sql, recommending_sql
 from basketflow.plans.catalog import JOBS
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, run_sql, sample_dir, settings
 
 STATEMENTS = {
     name.lower(): sql
-    for module in (preparation_sql, evaluation_sql, feedback_sql, recommending_sql, insights_sql, live_sql)
+    for module in (live_sql, preparation_sql, evaluation_sql, feedback_sql, recommending_sql, insights_sql)
     for name, sql in vars(module).items()
     if name.isupper() and name.lower() in JOBS
 }
+UNWANTED_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-def check(spark, job, data_dir):
-    result = JOBS[job](spark, data_dir)
-    assert_same_rows(result, run_sql(STATEMENTS[job], data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark, awkward_dir, empty_dir):
+    """The folder of the tables, and each job's run on them. Small jobs mostly wait, so several run at a time."""
+    data_dir = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_the_sample_tables(spark, job):
-    check(spark, job, sample_dir("sf0.001"))
+    def run(job):
+        result = JOBS[job](spark, data_dir)
+        return rows_of(result), result._jdf.queryExecution().executedPlan().toString()
 
-
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_awkward_tables_by_the_routes_for_huge_ones(spark, awkward_dir, as_if_huge, job):
-    check(spark, job, awkward_dir)
+    with settings(spark, AS_IF_HUGE if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+        return data_dir, {job: pool.submit(run, job) for job in STATEMENTS}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+def test_the_job_agrees_with_sql_and_needs_no_cross_join_or_python(runs, job):
+    data_dir, outcomes = runs
+    rows, plan = outcomes[job].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[job], data_dir))
+    assert [step for step in UNWANTED_STEPS if step in plan] == []

@@ -10,6 +10,7 @@ from basketflow.plans import evaluation, preparation
 from basketflow.sources import batch_table, scratch, sinks
 from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.example_files import read_examples
+from basketflow.sources.filesystem import exists
 from tests.support import assert_same_rows, exported_csv, rows_of, settings
 
 
@@ -46,6 +47,14 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get(scratch.CHECKPOINT_SETTING) in name for name in stored.inputFiles())
 
 
+def test_a_scope_clears_only_its_own_tables(spark):
+    kept = scratch.materialize(spark.range(3), "kept")
+    with scratch.scratch_scope(spark):
+        [passing] = scratch.materialize_together(passing=spark.range(3))
+    assert kept.count() == 3 and not any(exists(spark, name) for name in passing.inputFiles())
+    assert scratch.materialize(spark.range(2), "later").count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.basketflow.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
