@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.sources.filesystem import keep_earlier
+
 REGULARIZATION = 1e-3
 
 
@@ -33,7 +35,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, path: str
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     ordered = cells.union(prior).repartition(1).sortWithinPartitions(cells.columns).withColumn("features", vector)
     learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, family="binomial", tol=1e-5)
-    learner.fit(ordered).write().overwrite().save(path)
+    model = learner.fit(ordered)
+    keep_earlier(rows.sparkSession, path)
+    model.save(path)
     return LogisticRegressionModel.load(path)
 
 

@@ -15,6 +15,7 @@ PAIR = ["customer_id", "product_id"]
 
 # Each rate, and the total that it divides by the number of impressions.
 RATES = {"click_through_rate": "clicked", "conversion_rate": "converted", "revenue_per_recommendation": "revenue"}
+OUTCOMES = ["impressions", *RATES.values()]
 
 
 def attributable(events: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def attributable(events: DataFrame) -> DataFrame:
     return events.where(located & F.col("kind").isin("impression", "click", "purchase"))
 
 
-def attribute(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
+def attribute(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW, hot: HotKeys | None = None) -> DataFrame:
     """One row per impression, with the ``click_count``, ``purchase_count`` and ``revenue`` that belong to it.
 
     A reaction belongs to the latest impression of the same customer and product at most ``window`` before it, the
@@ -47,7 +48,7 @@ def attribute(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> Data
             money_total(F.when(bought, F.col("amount"))).alias("revenue"),
         )
 
-    hot = HotKeys(usable, *PAIR)
+    hot = hot or HotKeys(usable, *PAIR)
     impressions = hot.route(
         usable,
         lambda ordinary: credit(hot.gather(ordinary), look_back),

@@ -99,8 +99,7 @@ def satisfaction(events: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(impressions: DataFrame, variants: DataFrame) -> DataFrame:
-    """Totals and rates per variant and day of showing. ``variants`` is the result of ``customer_variants``."""
+def daily_totals(impressions: DataFrame, variants: DataFrame) -> DataFrame:
+    """Outcome totals per variant and day of showing. ``variants`` is the result of ``customer_variants``."""
     per_customer = impressions.groupBy("customer_id", F.to_date("ts").alias("shown_on")).agg(*outcome_totals())
-    days = per_customer.join(variants, "customer_id").groupBy("variant_name", "shown_on")
-    return with_rates(days.agg(*summed_outcomes()))
+    return per_customer.join(variants, "customer_id").groupBy("variant_name", "shown_on").agg(*summed_outcomes())

@@ -120,15 +120,18 @@ def streaming_attribution(
     folder = f"{output_folder(spark, output_dir)}/streaming_attribution"
     live = LiveAttribution(spark, folder, timedelta(hours=lateness_hours))
     consume(spark, data_dir, "feedback_events", feed, folder, each_batch(live.merge))
-    return live.impressions()
+    return live.current().drop("batch")
 
 
 def streaming_ab_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), lateness_hours: int = 72
 ) -> DataFrame:
-    """Track a running experiment: clicks, conversion and revenue per variant and day, from the feedback stream."""
+    """Track a running experiment: clicks, conversion and revenue per variant and day, from the feedback stream.
+
+    A customer's assignment must not change once they have been shown something.
+    """
     folder = f"{output_folder(spark, output_dir)}/streaming_ab_metrics"
     variants = materialize(customer_variants(read_table(spark, data_dir, "ab_assignments")), "variants")
     live = LiveExperiment(LiveAttribution(spark, folder, timedelta(hours=lateness_hours)), variants)
     consume(spark, data_dir, "feedback_events", feed, folder, each_batch(live.merge))
-    return live.metrics()
+    return live.current().drop("batch")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.sources.filesystem import exists, read_text, write_text
+from basketflow.sources.filesystem import exists, keep_earlier, read_text, write_text
 from basketflow.sources.tables import read_folders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -43,7 +43,8 @@ class BatchTable:
         return exists(self.spark, f"{self._folder(first, count)}/_SUCCESS")
 
     def _write(self, rows: DataFrame, first: int, count: int = 1) -> None:
-        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(self._folder(first, count))
+        keep_earlier(self.spark, self._folder(first, count))
+        rows.write.option(MARK_SUCCESS, True).parquet(self._folder(first, count))
 
     def _cover(self, first: int, end: int) -> Iterator[str]:
         while first < end:

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark itself can reach."""
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,15 +37,28 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file."""
+    """Write one small UTF-8 file, keeping any earlier one."""
+    keep_earlier(spark, path)
     storage, location = _locate(spark, path)
-    stream = storage.create(location)
+    stream = storage.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
 
+def keep_earlier(spark: SparkSession, path: str) -> None:
+    """Free ``path`` for a new version. What is there is kept in ``_replaced`` beside it, with the time added."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return
+    name = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    _, kept = _locate(spark, f"{location.getParent().toString()}/_replaced/{name}")
+    storage.mkdirs(kept.getParent())
+    if not storage.rename(location, kept):
+        raise OSError(f"Could not move the earlier {path} to {kept.toString()}.")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder inside ``parent``. That folder alone is removed, at the latest when Spark ends."""
 

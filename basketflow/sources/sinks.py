@@ -1,14 +1,13 @@
-"""Publishing tables as Parquet, JSON Lines and CSV.
+"""Publishing tables as Parquet, JSON Lines and CSV, each as a folder of parts that is written in parallel.
 
-Every sink writes a folder of parts in parallel and returns the written rows, so later steps do not compute them again.
-A sink replaces an earlier export at the same place, and refuses a place that holds anything else.
+A new export takes the place of an earlier one, which is kept in a ``_replaced`` folder beside it. Nothing is deleted.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from basketflow.sources.filesystem import list_names
+from basketflow.sources.filesystem import keep_earlier, list_names
 
 # RFC 4180. Left alone, Spark escapes quotes with a backslash and trims every cell.
 CSV_DIALECT = {
@@ -25,17 +24,18 @@ def _writer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     foreign = [name for name in list_names(rows.sparkSession, path, "[^._]*") if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]!r}. Choose another folder.")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    keep_earlier(rows.sparkSession, path)
+    return rows.write.partitionBy(*partition_by)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish a Parquet table."""
+    """Publish a Parquet table and return it, so that later steps do not compute it again."""
     _writer(rows, path, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_jsonl(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish one JSON object per line, in UTF-8 with non-ASCII letters unescaped and null fields kept."""
+    """Publish one JSON object per line, in UTF-8 with non-ASCII letters unescaped, and return the export, read back."""
     _writer(rows, path, partition_by).json(path, encoding="UTF-8", ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST").select(rows.columns)
 
@@ -43,9 +43,3 @@ def write_jsonl(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_csv(rows: DataFrame, path: str) -> None:
     """Publish headed CSV. A null is an empty cell and an empty text is a pair of quotes."""
     _writer(rows, path).options(**CSV_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Upsert by partition: replace the partitions of a Parquet table that ``rows`` falls into, and keep the rest."""
-    balanced = rows.hint("rebalance", *partition_by)
-    _writer(balanced, path, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -38,11 +38,11 @@ class Retail(NamedTuple):
     customers: DataFrame
 
 
-def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     """Read some Parquet folders as one table, which is empty if there are none."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).options(**options).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

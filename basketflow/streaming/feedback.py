@@ -1,31 +1,37 @@
 """Attributed impressions and daily experiment metrics, kept current from repeated, out-of-order feedback.
 
 A later event can move a credit from one impression to another, which a stream-to-stream join cannot take back. So
-events are logged by the day on which they happened, and each batch recomputes just the days that it can affect. The
-allowed lateness keeps those to a few, however long the stream has run. Every step can be repeated without harm.
+events are logged, and each batch attributes anew the customer and product pairs that it touches, within a day of its
+own times. The allowed lateness keeps that span short however long the stream has run, and files outside it are skipped
+by their footers.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from basketflow.operators.attribution import attributable, attribute
-from basketflow.operators.experiments import daily_metrics
+from basketflow.operators.attribution import (
+    ATTRIBUTION_WINDOW,
+    OUTCOMES,
+    PAIR,
+    attributable,
+    attribute,
+    summed_outcomes,
+    with_rates,
+)
+from basketflow.operators.experiments import daily_totals
+from basketflow.operators.skew import HotKeys
 from basketflow.session import run_together
 from basketflow.sources.batch_table import BatchTable, keep_all
-from basketflow.sources.filesystem import list_names
-from basketflow.sources.sinks import replace_partitions
-from basketflow.sources.tables import SCHEMAS, read_folders
+from basketflow.sources.tables import SCHEMAS
+from basketflow.streaming.upserts import UpsertTable, touched_by
 
 ALLOWED_LATENESS = timedelta(hours=72)
-EVENTS = f"{SCHEMAS['feedback_events']}, happened_on date"
 IMPRESSIONS = (
     "event_id bigint, ts timestamp_ntz, customer_id bigint, product_id bigint, slot int, click_count bigint, "
-    "purchase_count bigint, revenue decimal(28,2), shown_on date"
+    "purchase_count bigint, revenue decimal(28,2)"
 )
 METRICS = (
     "variant_name string, shown_on date, impressions bigint, clicked bigint, converted bigint, revenue decimal(28,2), "
@@ -33,63 +39,61 @@ METRICS = (
 )
 
 
-def _read_days(spark: SparkSession, path: str, schema: str, days: Collection[date] | None = None) -> DataFrame:
-    """The given days of a table that is partitioned by day, or all of it. Other days' files are not even listed."""
-    stored = {date.fromisoformat(name.partition("=")[2]): f"{path}/{name}" for name in list_names(spark, path, "*=*")}
-    folders = [folder for day, folder in stored.items() if days is None or day in days]
-    return read_folders(spark, schema, folders, basePath=path).select(StructType.fromDDL(schema).names)
+def _time_span(rows: DataFrame) -> list[Column]:
+    """The first and last ``ts``, as constants that a scan can filter on."""
+    ends = rows.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+    return [F.lit(end).cast("timestamp_ntz") for end in ends]
 
 
-class LiveAttribution:
+class LiveAttribution(UpsertTable):
     """Keeps ``impressions`` with their credits, from an ``event_log``. What came too late goes to ``late_events``."""
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = ALLOWED_LATENESS):
+        super().__init__(spark, f"{folder}/impressions", IMPRESSIONS, ["event_id"])
         self.spark, self.folder, self.lateness = spark, folder, lateness
-        self.late_events = BatchTable(spark, f"{folder}/late_events", SCHEMAS["feedback_events"], keep_all)
+        self.log = BatchTable(spark, f"{folder}/event_log", SCHEMAS["feedback_events"], keep_all)
+        self.late = BatchTable(spark, f"{folder}/late_events", SCHEMAS["feedback_events"], keep_all)
+
+    def merge(self, events: DataFrame) -> None:
+        """Log one batch of events and upsert the impressions that it can affect."""
 
-    def impressions(self, days: Collection[date] | None = None) -> DataFrame:
-        """The attributed impressions of the given days, or all of them."""
-        return _read_days(self.spark, f"{self.folder}/impressions", IMPRESSIONS, days).drop("shown_on")
+        def add(table: BatchTable, rows: DataFrame) -> None:
+            table.append(table.unseen(rows, "event_id"))
 
-    def merge(self, events: DataFrame) -> set[date]:
-        """Take in one batch of events and return the days whose impressions were attributed anew."""
         is_late = F.col("received_at") > F.col("ts") + F.lit(self.lateness)
-        timely = attributable(events).where(~is_late).withColumn("happened_on", F.to_date("ts"))
-        # A replayed batch is logged twice. That is harmless, because attribution counts repeated events once.
-        log = timely.hint("rebalance", "happened_on").write.mode("append").partitionBy("happened_on")
-        touched, *_ = run_together(
-            self.spark,
-            timely.select("happened_on").distinct().collect,
-            partial(log.parquet, f"{self.folder}/event_log"),
-            partial(self._set_aside, events.where(is_late)),
-        )
-        # An impression collects reactions for 24 hours, so it depends on its own day and the next.
-        one_day = timedelta(days=1)
-        affected = {day for (happened,) in touched for day in (happened - one_day, happened)}
-        if affected:
-            needed = affected | {day + one_day for day in affected}
-            credited = attribute(_read_days(self.spark, f"{self.folder}/event_log", EVENTS, needed))
-            dated = credited.withColumn("shown_on", F.to_date("ts")).where(F.col("shown_on").isin(affected))
-            replace_partitions(dated, f"{self.folder}/impressions", ["shown_on"])
-        return affected
-
-    def _set_aside(self, late: DataFrame) -> None:
-        self.late_events.append(self.late_events.unseen(late, "event_id"))
-
-
-class LiveExperiment:
+        timely, late = attributable(events).where(~is_late), events.where(is_late)
+        run_together(self.spark, partial(add, self.log, timely), partial(add, self.late, late))
+        self.follow(self.log, self._refreshed)
+
+    def _refreshed(self, batch: int) -> DataFrame:
+        new = self.log.read_batch(batch)
+        (first, last), window = _time_span(new), F.lit(ATTRIBUTION_WINDOW)
+        nearby = self.log.read(before=batch + 1).where(F.col("ts").between(first - window, last + window))
+        # Impressions after the batch's last event cannot have changed, and not all their reactions are at hand.
+        return attribute(touched_by(nearby, new, PAIR), hot=HotKeys(nearby, *PAIR)).where(F.col("ts") <= last)
+
+
+class LiveExperiment(UpsertTable):
     """Keeps ``daily_metrics`` per variant on top of a ``LiveAttribution``. ``variants`` gives each customer's."""
 
     def __init__(self, attribution: LiveAttribution, variants: DataFrame):
+        path = f"{attribution.folder}/daily_metrics"
+        super().__init__(attribution.spark, path, METRICS, ["variant_name", "shown_on"])
         self.attribution, self.variants = attribution, variants
-        self.path = f"{attribution.folder}/daily_metrics"
-
-    def metrics(self) -> DataFrame:
-        """The totals and rates of every variant and day so far."""
-        return _read_days(self.attribution.spark, self.path, METRICS)
 
     def merge(self, events: DataFrame) -> None:
         """Take in one batch of events and upsert the metrics of the days that it affects."""
-        if days := self.attribution.merge(events):
-            refreshed = daily_metrics(self.attribution.impressions(days), self.variants)
-            replace_partitions(refreshed, self.path, ["shown_on"])
+        self.attribution.merge(events)
+        self.follow(self.attribution.versions, self._refreshed)
+
+    def _refreshed(self, batch: int) -> DataFrame:
+        """The stored totals, plus the refreshed impressions, less the versions of them that were counted before."""
+        impressions = self.attribution.versions
+        refreshed = impressions.read_batch(batch)
+        nearby = impressions.read(before=batch).where(F.col("ts").between(*_time_span(refreshed)))
+        outdated = self.attribution.newest(touched_by(nearby, refreshed, ["event_id"]))
+        added, removed = daily_totals(refreshed, self.variants), daily_totals(outdated, self.variants)
+        taken_back = removed.withColumns({outcome: -F.col(outcome) for outcome in OUTCOMES})
+        days = refreshed.select(F.to_date("ts").alias("shown_on"))
+        stored = self.newest(touched_by(self.versions.read(before=batch), days, ["shown_on"])).select(added.columns)
+        return with_rates(stored.union(added).union(taken_back).groupBy(*self.keys).agg(*summed_outcomes()))

@@ -1,15 +1,9 @@
 """The live purchase history, and the profiles, prompts and recommendations that follow it.
 
-Each table is a ``BatchTable`` whose batch n holds what changed with batch n of the history. A table that lags behind,
-because a run stopped between two writes, catches up from the stored batches before it takes a new one. So the same
-code serves a stream and a nightly merge, and both can be repeated safely.
-
-A batch shuffles only its own lines and the stored summaries of the customers on them. Older data is merely scanned,
-in a few narrow columns.
+The same tables serve a stream and a nightly merge. A batch aggregates only its own lines, and adds them to the stored
+summaries of the customers on them; nobody's past is aggregated again.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +12,16 @@ from basketflow.operators.dimensions import PRODUCT_DETAILS, customer_lines, wit
 from basketflow.operators.examples import purchase_bullets, with_prompt
 from basketflow.operators.generation import Generator, generate
 from basketflow.operators.model_lists import complete_lists
-from basketflow.operators.ordering import top_rows
 from basketflow.operators.popularity import BestSellers
-from basketflow.operators.skew import HotKeys, lookup
+from basketflow.operators.skew import HotKeys
 from basketflow.session import run_together
 from basketflow.sources.batch_table import BatchTable, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
+from basketflow.streaming.upserts import UpsertTable, catch_up, touched_by
+
+CUSTOMER = ["customer_id"]
+INVOICE = ["customer_id", "invoice_id"]
 
 LINES = SCHEMAS["transaction_lines"]
 HISTORY = ", ".join([LINES, *(f"{detail} string" for detail in PRODUCT_DETAILS)])
@@ -42,19 +39,6 @@ PROMPTS = (
 LISTS = "customer_id bigint, picks array<struct<product_id:bigint,level:string,line_count:bigint>>"
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    return top_rows(versions, ["customer_id"], [F.desc("batch")], 1).drop("rank")
-
-
-def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup(rows, customers.select("customer_id").distinct(), "customer_id", "left_semi")
-
-
-def _catch_up(table: BatchTable, source: BatchTable, derive: Callable[[int], DataFrame]) -> None:
-    for batch in range(table.next_batch(), source.next_batch()):
-        table.append(derive(batch))
-
-
 class PurchaseHistory:
     """Every purchase line exactly once: in ``history`` with its product's details, or in ``unassigned_lines``."""
 
@@ -76,22 +60,12 @@ class PurchaseHistory:
         run_together(self.spark, add_to_history, set_aside)
 
 
-class CustomerTable:
-    """A table with one current row per customer, upserted by appending the rows that changed."""
+class CustomerTable(UpsertTable):
+    """A table with one row per customer, kept beside the history that it comes from."""
 
     def __init__(self, history: PurchaseHistory, name: str, schema: str):
+        super().__init__(history.spark, f"{history.folder}/{name}", schema, CUSTOMER)
         self.history = history
-        self.versions = BatchTable(history.spark, f"{history.folder}/{name}", f"{schema}, batch int", _latest)
-
-    def current(self) -> DataFrame:
-        """Each customer's newest row; ``batch`` says when it was written."""
-        return _latest(self.versions.read())
-
-    def _before(self, batch: int, customers: DataFrame) -> DataFrame:
-        return _latest(_of_customers(self.versions.read(before=batch), customers))
-
-    def _follow(self, source: BatchTable, changed_rows: Callable[[int], DataFrame]) -> None:
-        _catch_up(self.versions, source, lambda batch: changed_rows(batch).withColumn("batch", F.lit(batch)))
 
 
 class LiveProfiles(CustomerTable):
@@ -106,22 +80,24 @@ class LiveProfiles(CustomerTable):
         """Add lines to the history and refresh the profiles of their customers."""
         self.history.merge(lines)
         stored = self.history.lines
-        _catch_up(self.tastes, stored, lambda batch: profiles.taste_counts(stored.read_batch(batch)))
-        self._follow(stored, self._refreshed)
+        catch_up(self.tastes, stored, lambda batch: profiles.taste_counts(stored.read_batch(batch)))
+        self.follow(stored, self._refreshed)
 
-    def _refreshed(self, batch: int) -> DataFrame:
-        lines, invoice = self.history.lines.read_batch(batch), ["customer_id", "invoice_id"]
-        # An invoice that began in an earlier batch is counted there and again here, so one order is taken back.
-        earlier = self.history.lines.read(before=batch).select(invoice)
-        continued = lookup(earlier, lines.select(invoice).distinct(), invoice, "left_semi").distinct()
+    def _totals(self, batch: int, lines: DataFrame) -> DataFrame:
         added = profiles.purchase_totals(lines)
-        parts = added.unionByName(self._before(batch, lines).select(added.columns)).unionByName(
-            continued.select("customer_id", F.lit(-1).alias("total_orders")), allowMissingColumns=True
-        )
+        stored = self.before(batch, lines).select(added.columns)
+        # An invoice that began in an earlier batch is counted there and again here, so one order is taken back.
+        continued = touched_by(self.history.lines.read(before=batch).select(INVOICE), lines, INVOICE).distinct()
+        taken_back = continued.select("customer_id", F.lit(-1).alias("total_orders"))
+        return profiles.add_totals(stored.union(added).unionByName(taken_back, allowMissingColumns=True))
+
+    def _refreshed(self, batch: int) -> DataFrame:
+        lines = self.history.lines.read_batch(batch)
         # Stored counts are already summed per batch, so even the busiest customer has few rows.
-        tastes = _of_customers(self.tastes.read(before=batch + 1), lines).repartition("customer_id")
+        tastes = touched_by(self.tastes.read(before=batch + 1), lines, CUSTOMER).repartition("customer_id")
         favorites = profiles.favorites(profiles.add_taste_counts(tastes))
-        return profiles.assemble_profiles(profiles.add_totals(parts), favorites, _of_customers(self.people, lines))
+        people = touched_by(self.people, lines, CUSTOMER)
+        return profiles.assemble_profiles(self._totals(batch, lines), favorites, people)
 
 
 class LivePrompts(CustomerTable):
@@ -134,12 +110,12 @@ class LivePrompts(CustomerTable):
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and refresh the profiles and prompts of their customers."""
         self.profiles.merge(lines)
-        self._follow(self.profiles.versions, self._refreshed)
+        self.follow(self.profiles.versions, self._refreshed)
 
     def _refreshed(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
         # A customer's last five lines are among their last five so far and the new ones, however late those are.
-        bullets = self._before(batch, lines).select("customer_id", F.inline("recent")).union(purchase_bullets(lines))
+        bullets = self.before(batch, lines).select("customer_id", F.inline("recent")).union(purchase_bullets(lines))
         prompted = with_prompt(self.profiles.versions.read_batch(batch), bullets)
         return prompted.select("customer_id", "line_count", "prompt", "recent")
 
@@ -154,7 +130,7 @@ class LiveRecommendations(CustomerTable):
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and ask the model anew for each of their customers."""
         self.prompts.merge(lines)
-        self._follow(self.prompts.versions, self._refreshed)
+        self.follow(self.prompts.versions, self._refreshed)
 
     def _refreshed(self, batch: int) -> DataFrame:
         prompts = self.prompts.versions.read_batch(batch).select("customer_id", "prompt")

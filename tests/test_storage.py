@@ -14,12 +14,13 @@ from basketflow.sources.filesystem import exists
 from tests.support import assert_same_rows, exported_csv, rows_of, settings
 
 
-def test_a_sink_replaces_its_own_export_and_nothing_else(spark, tmp_path):
+def test_a_sink_replaces_only_an_earlier_export_and_keeps_it(spark, tmp_path):
     sinks.write_table(spark.range(5), str(tmp_path / "numbers"))
     assert sinks.write_table(spark.range(3), str(tmp_path / "numbers")).count() == 3
     with pytest.raises(FileExistsError, match="not an earlier export"):
         sinks.write_table(spark.range(3), str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert [spark.read.parquet(str(kept)).count() for kept in tmp_path.glob("_replaced/numbers-*")] == [5]
 
 
 def test_the_evaluation_export_is_standard_csv(spark, awkward_dir, tmp_path):
