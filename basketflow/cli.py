@@ -9,6 +9,7 @@ from pkgutil import resolve_name
 
 from basketflow.plans.catalog import JOBS
 from basketflow.session import build_session, local_session
+from basketflow.sources.csv_files import InputError
 from basketflow.sources.sinks import write_table
 
 IMPORT_PREFIX = "import:"
@@ -71,7 +72,10 @@ def main(command_line: Sequence[str] | None = None) -> None:
     parsed = build_parser().parse_args(command_line)
     spark = local_session(parsed.local) if parsed.local else build_session(f"basketflow {parsed.job}")
     arguments = job_arguments(parsed)
-    result = JOBS[parsed.job](spark, parsed.data_dir, **arguments)
+    try:
+        result = JOBS[parsed.job](spark, parsed.data_dir, **arguments)
+    except (InputError, FileExistsError) as error:
+        raise SystemExit(f"basketflow: {error}") from error
     if parsed.output_dir and "output_dir" not in arguments:
         result = write_table(result, f"{parsed.output_dir}/{parsed.job}")
     result.show()

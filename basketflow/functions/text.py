@@ -33,7 +33,8 @@ def fill(template: str, **values: Column) -> Column:
     pieces = []
     for literal, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(literal))
-        if name:
-            value = values[name] if name in values else F.col(name)
-            pieces.append(F.coalesce(value.cast("string"), F.lit(MISSING_TEXT)))
+        if name in values:
+            pieces.append(F.coalesce(values[name].cast("string"), F.lit(MISSING_TEXT)))
+        elif name:
+            pieces.append(F.expr(f"coalesce(string({name}), '{MISSING_TEXT}')"))
     return F.concat(*pieces)

@@ -5,7 +5,7 @@ So groups are treated by size:
 
 * The largest groups are never expanded. Each gets one bit in a mask per product, and their part of any count is the
   number of bits that two masks have in common. Partners that owe their whole count to these groups are found between
-  masks, of which there are few, rather than between products.
+  distinct masks rather than between products.
 * Other groups are cut into tiles of a bounded size, which are counted in parallel and combined on the map side.
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import HotKeys, lookup
+from basketflow.operators.skew import HotKeys, lookup, tiled_join
 from basketflow.session import partitions_for
 from basketflow.sources.scratch import materialize, materialize_if_large
 
 TILE_PRODUCTS = 256
-MASK_BITS = 12
+MASK_BITS = 63
 PAIR = ["product_id", "support", "partner_id", "partner_support"]
 
 
@@ -35,7 +35,7 @@ def _jaccard() -> Column:
 def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
     """Each product's ``support``, its number of groups, and the ``mask`` of the masked groups among them."""
     bits = [F.when(F.col("group") == group, 1 << place) for place, group in enumerate(masked)]
-    mask = F.bit_or(F.coalesce(*bits, F.lit(0)))
+    mask = F.bit_or(F.when(F.col("group").isin(masked), F.coalesce(*bits, F.lit(0))).otherwise(0).cast("bigint"))
     return members.groupBy("product_id").agg(F.count("*").alias("support"), mask.alias("mask"))
 
 
@@ -83,14 +83,15 @@ def _partners_by_mask(products: DataFrame, min_shared: int, count: int, tie_orde
     """
     offered = products.where(F.bit_count("mask") >= min_shared).toDF("partner_id", "partner_support", "mask")
     leaders = top_rows(offered, ["mask"], tie_order, count + 1).drop("rank")
-    per_bit = leaders.withColumn("bit", F.explode(F.lit([1 << place for place in range(MASK_BITS)])))
-    per_bit = per_bit.where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-    masks = per_bit.select("mask", "bit").distinct().repartition(partitions_for(products), "mask")
+    every_bit = F.explode(F.lit([1 << place for place in range(MASK_BITS)]))
+    with_bit = leaders.withColumn("bit", every_bit).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+    with_bit = materialize(with_bit, "mask-leaders")
+    masks, partners = with_bit.select("mask", "bit").distinct(), with_bit.withColumnRenamed("mask", "partner_mask")
     common = F.col("mask").bitwiseAND(F.col("partner_mask"))
-    # The broadcast side has at most 2 ** MASK_BITS masks. Two masks count where they meet on their lowest common bit.
+    on_lowest_common_bit = common.bitwiseAND(-common) == F.col("bit")
     overlaps = (
-        masks.join(F.broadcast(per_bit.withColumnRenamed("mask", "partner_mask")), "bit")
-        .where(common.bitwiseAND(-common) == F.col("bit"))
+        tiled_join(masks, partners, ["bit"])
+        .where(on_lowest_common_bit)
         .select("mask", "partner_id", "partner_support", F.bit_count(common).cast("bigint").alias("shared"))
     )
     best = top_rows(overlaps.where(F.col("shared") >= min_shared), ["mask", "shared"], tie_order, count + 1)

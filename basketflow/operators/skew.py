@@ -117,7 +117,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
             .repartition(partitions, *tile)
         )
 
-    return placed(left, "_row", "_column").join(placed(right, "_column", "_row"), tile).drop("_row", "_column")
+    joined = placed(left, "_row", "_column").join(placed(right, "_column", "_row").hint("merge"), tile)
+    return joined.drop("_row", "_column")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

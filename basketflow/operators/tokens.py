@@ -45,12 +45,8 @@ def with_token_ids(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add each example's ``training_text``, its ``token_ids``, neither cut nor padded, and its ``prompt_tokens``."""
     text = prompts.training_text(F.col("instruction"), F.col("response"), vocabulary.end_token)
     prompt_ids = encode(prompts.prompt(F.col("instruction")), vocabulary)
-    return (
-        spread(examples, "example_id")
-        .withColumn("training_text", text)
-        .withColumn("token_ids", encode(F.col("training_text"), vocabulary))
-        .withColumn("prompt_tokens", F.array_size(prompt_ids))
-    )
+    encoded = {"token_ids": encode(F.col("training_text"), vocabulary), "prompt_tokens": F.array_size(prompt_ids)}
+    return spread(examples, "example_id").withColumn("training_text", text).withColumns(encoded)
 
 
 def measure_examples(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:

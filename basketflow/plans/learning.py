@@ -16,11 +16,12 @@ from basketflow.sources.tables import read_table, read_tables
 def click_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_days: int = 14) -> DataFrame:
     """Learn from past clicks how likely a shown product is to be clicked, and score the last days' impressions.
 
-    Saves ``click_model``.
+    Saves ``click_model`` and the ``click_probabilities``.
     """
     tables = read_tables(spark, data_dir, "feedback_events", "transaction_lines", "products")
-    path = f"{output_folder(spark, output_dir)}/click_model"
-    return clicks.predict_clicks(*tables, timedelta(days=holdout_days), path)
+    folder = output_folder(spark, output_dir)
+    scored = clicks.predict_clicks(*tables, timedelta(days=holdout_days), f"{folder}/click_model")
+    return write_table(scored, f"{folder}/click_probabilities")
 
 
 def collaborative_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +63,11 @@ def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 8) -> DataFrame:
-    """Group buyers into taste segments by their mix of categories. Writes ``segment_centres``."""
+    """Group buyers into taste segments by their mix of categories.
+
+    Writes ``customer_segments`` and ``segment_centres``.
+    """
+    folder = output_folder(spark, output_dir)
     found = segments.segment_customers(*read_tables(spark, data_dir, "transaction_lines", "products"), count)
-    write_table(found.centres, f"{output_folder(spark, output_dir)}/segment_centres")
-    return found.members
+    write_table(found.centres, f"{folder}/segment_centres")
+    return write_table(found.members, f"{folder}/customer_segments")

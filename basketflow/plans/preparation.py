@@ -18,12 +18,12 @@ from basketflow.sources.tables import read_retail, read_table, read_tables
 def retail_data_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that would break or distort profiles and examples, before a preparation run.
 
-    Writes the id and check name of each failure to ``failed_checks``.
+    Writes the id and check name of each failure to ``failed_checks``, and the counts to ``check_report``.
     """
-    retail = read_retail(spark, data_dir)
+    folder, retail = output_folder(spark, output_dir), read_retail(spark, data_dir)
     findings = data_checks.inspect_retail(retail, *read_tables(spark, data_dir, "stores", "employees"))
-    failures = write_table(data_checks.failing_rows(findings), f"{output_folder(spark, output_dir)}/failed_checks")
-    return data_checks.check_report(retail, findings, failures)
+    failures = write_table(data_checks.failing_rows(findings), f"{folder}/failed_checks")
+    return write_table(data_checks.check_report(retail, findings, failures), f"{folder}/check_report")
 
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

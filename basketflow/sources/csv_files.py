@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketflow.functions.csv_cells import null_if_missing, parse_cell, split_record
 from basketflow.sources.filesystem import exists
@@ -57,10 +58,13 @@ def _inspect(spark: SparkSession, path: str) -> list[Parts]:
 def _raw_cells(spark: SparkSession, parts: Parts) -> DataFrame:
     """One text column ``c<n>`` per header name, and as ``ragged`` any record of another length."""
     names = [f"c{place}" for place in range(len(parts.header))]
-    schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
+    # Spark warns about every file whose header differs from the schema, but a schema cannot repeat a name.
+    declared = parts.header if len({"ragged", *map(str.lower, parts.header)}) > len(names) else names
+    schema = StructType([StructField(name, StringType()) for name in [*declared, "ragged"]])
     reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="ragged")
     # A fixed separator keeps Spark from rewriting the line breaks inside cells, but leaves the CR of a CRLF ending.
     cells = reader.csv(sorted(map(unquote, parts.files)), multiLine=parts.spans_lines, lineSep="\n")
+    cells = cells.toDF(*names, "ragged")
     if not parts.header_line.endswith("\r"):
         return cells
     last = names[-1]

@@ -10,9 +10,13 @@ from tests.support import AS_IF_HUGE, run_sql, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # On tables this small the JVM's optimizing compiler costs more time than it saves.
-    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
-    session = local_session(4, quick_start | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    for_tests = {
+        "spark.master": "local[4,2]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # On tables this small the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(4, for_tests)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -32,3 +32,8 @@ def test_a_result_is_published_under_the_name_of_its_job(spark, awkward_dir, tmp
     cli.main(["customer_demographics", awkward_dir, "--output-dir", str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/customer_demographics")
     assert_same_rows(stored, run_sql(preparation_sql.CUSTOMER_DEMOGRAPHICS, awkward_dir))
+
+
+def test_bad_input_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="customers.csv does not exist"):
+        cli.main(["import_csv_folder", str(tmp_path)])

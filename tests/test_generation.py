@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from basketflow.models.stand_in import BuyAgainModel
 from basketflow.operators.generation import Sampling
 from basketflow.plans import preparation_sql, recommending, serving
 from basketflow.sources.batch_table import BatchTable
@@ -76,6 +78,21 @@ def test_a_stopped_run_resumes_and_gives_the_same_rows(spark, tmp_path):
         serving.batch_generate(spark, data_dir, tmp_path, sampling=Sampling(seed=1))
 
 
+def test_retried_tasks_give_the_same_rows(spark):
+    class FailsMidway(BuyAgainModel):
+        calls = 0
+
+        def generate(self, requests, sampling):
+            self.calls += 1
+            if self.calls == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("lost on purpose")
+            return super().generate(requests, sampling)
+
+    data_dir = sample_dir("sf0.01")
+    retried = serving.batch_generate(spark, data_dir, model=FailsMidway)
+    assert_same_rows(retried, serving.batch_generate(spark, data_dir))
+
+
 def test_the_first_examples_get_the_predictions_of_a_full_run(spark, awkward_dir, tmp_path):
     predictions = {row.example_id: row.prediction for row in serving.batch_generate(spark, awkward_dir).collect()}
     first = run_sql("SELECT * RENAME (response AS ground_truth) FROM tuning_examples ORDER BY 1 LIMIT 50", awkward_dir)

@@ -1,6 +1,8 @@
 """Live tables end up the same whatever the batches, their order, repeats and stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -90,3 +92,18 @@ def test_a_backfill_can_be_followed_by_a_live_feed_in_limited_batches(spark, awk
     history = live.streaming_purchase_history(spark, stored_dir, tmp_path, Feed(f"{tmp_path}/landing", batch_bytes=1))
     assert_same_rows(history, run_sql(live_sql.STREAMING_PURCHASE_HISTORY, awkward_dir))
     assert len(list(tmp_path.glob("streaming_purchase_history/history/batch-*"))) == 3
+
+
+def test_with_an_interval_the_stream_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    write_rows(tmp_path / "landing" / "all.parquet", "feedback_events", awkward_tables()["feedback_events"])
+    feed = Feed(f"{tmp_path}/landing", interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(live.streaming_attribution, spark, awkward_dir, tmp_path, feed)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        stream.processAllAvailable()
+        kept_running = not running.done()
+        stream.stop()
+    assert kept_running
+    assert_same_rows(running.result(), run_sql(live_sql.STREAMING_ATTRIBUTION, awkward_dir))

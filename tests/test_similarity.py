@@ -24,7 +24,7 @@ def bulk_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("bulk"), transaction_lines=lines)
 
 
-@pytest.mark.parametrize("tile_products, mask_bits", [(55, 12), (10, 12), (4, 3)])
+@pytest.mark.parametrize("tile_products, mask_bits", [(55, 12), (10, 12), (4, 3), (1, 63)])
 def test_masks_and_tiles_count_exactly(spark, bulk_dir, monkeypatch, tile_products, mask_bits):
     monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
     lines = read_table(spark, bulk_dir, "transaction_lines")
