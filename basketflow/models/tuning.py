@@ -113,7 +113,7 @@ def tune(training: DataFrame, model: TunableModel, checkpoints: BatchTable, tuni
     """Train on rows of (example_id, token_ids), adding the checkpoints that ``checkpoints`` does not have yet."""
     count = training.count()
     if count == 0:
-        raise ValueError("There are no training examples: tuning needs at least two with an instruction and a response.")
+        raise ValueError("There are no training examples: tuning needs at least two that have both texts.")
     schedule = Schedule.plan(count, tuning)
     remaining = range(checkpoints.next_batch(), tuning.epochs * schedule.stages_per_epoch)
     parts = training.withColumn("part", F.pmod(F.xxhash64("example_id"), F.lit(schedule.stages_per_epoch)))

@@ -1,6 +1,7 @@
 """From logged model outputs to recommended products."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,30 +42,22 @@ def recommendation_rows(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return found.select(*keys, (F.col("place") + 1).alias("rank"), *fields)
 
 
-def _catalog_items(products: DataFrame) -> DataFrame:
-    """One row per (category, sub_category, description): its products' number, lowest id, and lowest id per colour."""
-    colors = products.withColumnRenamed("description_en", "description").groupBy(*ITEM, "color")
-    entry = F.when(F.isnotnull("color"), F.struct("color", "lowest_id"))
-    return colors.agg(F.min("product_id").alias("lowest_id"), F.count("*").alias("products")).groupBy(ITEM).agg(
-        F.sum("products").alias("products"),
-        F.min("lowest_id").alias("lowest_id"),
-        F.map_from_entries(F.collect_list(entry)).alias("lowest_id_by_color"),
-    )
-
-
 def linked_rows(answers: DataFrame, keys: Sequence[str], products: DataFrame) -> DataFrame:
     """``recommendation_rows`` with the ``product_id`` named, the number of ``candidates`` and ``color_matches``.
 
     Candidates agree verbatim in category, sub-category and description. The lowest id in the block's colour wins,
-    failing that the lowest of all. The catalog is reduced to one row per item first, so shared descriptions never
+    failing that the lowest of all. The catalog is reduced to one row per key first, so shared descriptions never
     multiply rows.
     """
-    rows = recommendation_rows(answers, keys)
-    hot = HotKeys(answers, *ITEM, expand=lambda probed: recommendation_rows(probed, keys))
-    in_color = F.col("lowest_id_by_color")[F.col("color")]
-    return lookup(rows, _catalog_items(products), ITEM, hot=hot).select(
+    parse, in_color = partial(recommendation_rows, keys=keys), [*ITEM, "color"]
+    rows, catalog = parse(answers), products.withColumnRenamed("description_en", "description")
+    items = catalog.groupBy(ITEM).agg(F.min("product_id").alias("lowest_id"), F.count("*").alias("products"))
+    colors = catalog.groupBy(in_color).agg(F.min("product_id").alias("lowest_in_color"))
+    linked = lookup(rows, items, ITEM, hot=HotKeys(answers, *ITEM, expand=parse))
+    linked = lookup(linked, colors, in_color, hot=HotKeys(answers, *in_color, expand=parse))
+    return linked.select(
         *rows.columns,
-        F.coalesce(in_color, "lowest_id").alias("product_id"),
+        F.coalesce("lowest_in_color", "lowest_id").alias("product_id"),
         F.coalesce("products", F.lit(0)).alias("candidates"),
-        in_color.isNotNull().alias("color_matches"),
+        F.isnotnull("lowest_in_color").alias("color_matches"),
     )

@@ -1,7 +1,7 @@
 """Each product's closest partners by the groups, baskets or buyers, that they share. Results are exact.
 
 Counting shared groups is quadratic in the size of a group, and the walk-in account has bought most of the catalog.
-So groups are treated by size:
+So products in too few groups to have a partner are left out, and groups are treated by size:
 
 * The largest groups are never expanded. Each gets one bit in a mask per product, and their part of any count is the
   number of bits that two masks have in common. Partners that owe their whole count to these groups are found between
@@ -48,7 +48,7 @@ def _tiles(members: DataFrame, products: DataFrame, oversized: DataFrame, tile_p
     product = F.struct("product_id", "support", "mask")
     sides = [F.collect_list(F.when(F.col("chunk") == F.col(side), product)) for side in ("row", "column")]
     return (
-        lookup(lookup(members, oversized, "group"), products, "product_id", hot=HotKeys(members, "product_id"))
+        lookup(lookup(members, oversized, "group"), products, "product_id", "inner", HotKeys(members, "product_id"))
         .withColumn("chunk", F.pmod(F.xxhash64("product_id"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumns({"row": F.least("chunk", "other"), "column": F.greatest("chunk", "other")})
@@ -108,7 +108,8 @@ def top_partners(members: DataFrame, min_shared: int, count: int, *, by_jaccard:
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > tile_products), "oversized-groups")
     masked = [row.group for row in oversized.orderBy(F.desc("size"), "group").take(MASK_BITS)]
-    products = materialize_if_large(_product_masks(members, masked), "product-masks")
+    frequent = _product_masks(members, masked).where(F.col("support") >= min_shared)
+    products = materialize_if_large(frequent, "product-masks")
     tiles = _tiles(members.where(~F.col("group").isin(masked)), products, oversized, tile_products)
 
     order = [(_jaccard() if by_jaccard else F.col("shared")).desc(), "partner_id"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import audience, bundles, popularity, pricing
-from basketflow.plans.inputs import profile_inputs
+from basketflow.operators.dimensions import current_demographics
 from basketflow.sources.tables import read_tables
 
 
@@ -29,5 +29,5 @@ def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spending_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of customer spending per country and age group, which huge accounts cannot distort."""
-    lines, _, people = profile_inputs(spark, data_dir)
-    return audience.spending_quantiles(lines, people)
+    lines, customers = read_tables(spark, data_dir, "transaction_lines", "customers")
+    return audience.spending_quantiles(lines, current_demographics(customers, lines))

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import data_checks, dimensions, examples, profiles, sequences, summary
-from basketflow.operators.dimensions import KIND, current_demographics, with_product
+from basketflow.operators.dimensions import KIND, LINE_COLUMNS, PRODUCT_DETAILS, current_demographics, with_product
+from basketflow.operators.skew import HotKeys
 from basketflow.plans.inputs import profile_inputs
 from basketflow.plans.loading import import_csv_folder
 from basketflow.session import run_together
@@ -67,18 +68,18 @@ def history_target_split(
 
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each customer's last five history lines: the purchases that their training prompt shows."""
-    lines, products, _ = read_retail(spark, data_dir)
-    details = [*KIND, "description_en", "color"]
-    recent = with_product(sequences.recent_history(sequences.split_history(lines)), products, *details)
+    lines, products = read_tables(spark, data_dir, "transaction_lines", "products")
+    split, details = sequences.split_history(lines.select(LINE_COLUMNS)), [*KIND, "description_en", "color"]
+    recent = with_product(sequences.recent_history(split), products, *details, hot=HotKeys(lines, "product_id"))
     return recent.select("customer_id", "rank", "line_id", "product_id", *details, "size", "unit_price")
 
 
 def next_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each customer's first five held-out lines: what a recommender should have named."""
-    lines, products, _ = read_retail(spark, data_dir)
-    details = dimensions.PRODUCT_DETAILS
-    targets = with_product(sequences.next_targets(sequences.split_history(lines)), products, *details)
-    return targets.select("customer_id", "rank", "line_id", "product_id", *details, "unit_price")
+    lines, products = read_tables(spark, data_dir, "transaction_lines", "products")
+    split = sequences.split_history(lines.select(LINE_COLUMNS))
+    targets = with_product(sequences.next_targets(split), products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id"))
+    return targets.select("customer_id", "rank", "line_id", "product_id", *PRODUCT_DETAILS, "unit_price")
 
 
 def instruction_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def prepare_training_data(
     def export_examples() -> DataFrame:
         lines, products, _ = read_retail(spark, tables)
         stored_profiles = customer_profiles(spark, tables, folder)
-        made = examples.render_examples(sequences.split_history(lines), products, stored_profiles)
+        made = examples.render_examples(sequences.split_history(lines.select(LINE_COLUMNS)), products, stored_profiles)
         return write_jsonl(made.select(examples.EXAMPLE_COLUMNS), f"{folder}/training_data")
 
     exported, *_ = run_together(

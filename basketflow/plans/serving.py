@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.models.stand_in import BuyAgainModel
 from basketflow.operators import baselines, examples, generation, model_lists
 from basketflow.operators.answers import beside_ground_truth
+from basketflow.operators.dimensions import LINE_COLUMNS
 from basketflow.operators.generation import ModelLoader, Sampling
 from basketflow.operators.popularity import best_sellers
 from basketflow.operators.sequences import history_side, split_history
@@ -101,7 +102,7 @@ def model_backtest(
     The prompts are made from the history lines alone, and the lists are not filled up with best sellers.
     """
     lines, products, people = profile_inputs(spark, data_dir)
-    split = materialize(split_history(lines), "history-split")
+    split = materialize(split_history(lines.select(LINE_COLUMNS)), "history-split")
     prompts = examples.serving_prompts(history_side(split), products, people)
     generated = generation.generate(prompts, "customer_id", build_generator(spark, model, sampling, vocabulary))
     lists = model_lists.model_picks(materialize(generated.drop("prompt"), "answers"), products)

@@ -10,6 +10,7 @@ from basketflow.models.stand_in import BuyAgainModel
 from basketflow.operators.generation import Sampling
 from basketflow.plans import preparation_sql, recommending, serving
 from basketflow.sources.batch_table import BatchTable
+from tests.made_up import awkward_tables, write_tables
 from tests.support import (
     assert_same_rows,
     exported_csv,
@@ -117,9 +118,11 @@ def test_everyone_gets_five_catalog_products(spark, awkward_dir, as_if_huge):
     assert any(row["source"] == "model" for row in rows)
 
 
-def test_made_up_and_repeated_products_are_left_out(spark):
-    data_dir = sample_dir("sf0.001")
-    real = min(table_rows(data_dir, "products"), key=lambda product: product["product_id"])
+def test_made_up_and_repeated_products_are_left_out(spark, tmp_path):
+    tables = awkward_tables()
+    real = tables["products"][0]
+    real.update(category="Footwear", sub_category="Boots", description_en="one of a kind")
+    data_dir = write_tables(tmp_path, **tables)
     model = saying(block(real | {"description_en": "no such thing"}) + block(real) * 2)
     roomy = Sampling(max_length=100_000)
     named = serving.recommend_for_customers(spark, data_dir, model=model, sampling=roomy).where("source = 'model'")
