@@ -1,17 +1,23 @@
-"""Each product's closest partners by the groups, baskets or buyers, that they share. Results are exact.
+"""Each product's closest partners by the groups, baskets or buyers, that they share.
 
-Counting shared groups is quadratic in the size of a group, and the walk-in account has bought most of the catalog.
-So products in too few groups to have a partner are left out, and groups are treated by size:
+Results are exact, without listing every pair of products in a group:
 
-* The largest groups are never expanded. Each gets one bit in a mask per product, and their part of any count is the
-  number of bits that two masks have in common. Partners that owe their whole count to these groups are found between
-  distinct masks rather than between products.
-* Other groups are cut into tiles of a bounded size, which are counted in parallel and combined on the map side.
+* The largest groups, such as the walk-in account that has bought most of the catalog, become one bit each in a mask
+  per product. Their part of any count is the number of bits that two masks have in common, and partners that owe their
+  whole count to them are found between distinct masks.
+* The other groups make a sparse matrix product. Products are dealt into blocks of a bounded amount of work, each block
+  receives the groups of its products as arrays, counts their partners, and returns only the best.
+* A best seller is in too many groups for one block. Its groups are shared out, and its partial counts added up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
@@ -19,17 +25,45 @@ from basketflow.operators.skew import HotKeys, lookup, tiled_join
 from basketflow.session import partitions_for
 from basketflow.sources.scratch import materialize, materialize_if_large
 
-TILE_PRODUCTS = 256
 MASK_BITS = 63
+TILE_PRODUCTS = 256
+STEPS_PER_BLOCK = 4_000_000
+GROUPS_PER_SHARE = 16_000
 PAIR = ["product_id", "support", "partner_id", "partner_support"]
+COUNTS = [*PAIR, "in_masked", "in_others"]
+
+
+def jaccard(shared, support, partner_support):
+    """The groups with both products as a share of those with either. Works on columns and on arrays alike."""
+    return shared / (support + partner_support - shared)
+
+
+class Ranking(NamedTuple):
+    """The first ``count`` partners with at least ``min_shared`` groups in common, by highest score, then lowest id.
+
+    ``score(shared, support, partner_support)`` must rise with the shared groups and not rise with a partner's own.
+    """
+
+    min_shared: int
+    count: int
+    score: Callable
+
+    def best(self, partners: DataFrame) -> DataFrame:
+        """Rank rows of ``PAIR`` and ``shared``."""
+        score = self.score(F.col("shared"), F.col("support"), F.col("partner_support"))
+        enough = partners.where(F.col("shared") >= self.min_shared)
+        return top_rows(enough, ["product_id"], [score.desc(), "partner_id"], self.count)
 
 
 def _memberships(lines: DataFrame, group: str) -> DataFrame:
     return materialize(lines.select(F.col(group).alias("group"), "product_id").dropna().distinct(), "memberships")
 
 
-def _jaccard() -> Column:
-    return F.col("shared") / (F.col("support") + F.col("partner_support") - F.col("shared"))
+def _group_sizes(members: DataFrame, tile_products: int) -> DataFrame:
+    """The ``size`` and counting ``steps`` of each group larger than a tile. One row with no group sums up the rest."""
+    size = F.col("count")
+    pooled = members.groupBy("group").count().groupBy(F.when(size > tile_products, F.col("group")).alias("group"))
+    return pooled.agg(F.max(size).alias("size"), F.sum(size**2).alias("steps"))
 
 
 def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
@@ -39,50 +73,79 @@ def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
     return members.groupBy("product_id").agg(F.count("*").alias("support"), mask.alias("mask"))
 
 
-def _tiles(members: DataFrame, products: DataFrame, oversized: DataFrame, tile_products: int) -> DataFrame:
-    """Each group as tiles, with the products of one chunk as ``rows`` and of the same or a later one as ``columns``.
+def _blocks(members: DataFrame, tile_products: int, blocks: int, partitions: int) -> DataFrame:
+    """Rows of (block, own, others): some products of one group that belong to the block, and some of their companions.
 
-    All but the oversized groups are a single chunk, and so a single tile.
+    A large group is cut into chunks, and each two chunks make a tile. So no array is much longer than a chunk.
     """
     chunks = F.coalesce(F.ceil(F.col("size") / tile_products), F.lit(1))
-    product = F.struct("product_id", "support", "mask")
-    sides = [F.collect_list(F.when(F.col("chunk") == F.col(side), product)) for side in ("row", "column")]
+    share = F.pmod(F.xxhash64("group"), F.ceil(F.col("support") / GROUPS_PER_SHARE))
+    block = F.pmod(F.xxhash64("product_id", share), F.lit(blocks)).cast("int").alias("block")
+    member = F.struct("product_id", "support", "mask", block)
+    mirrored = F.when(F.col("first") < F.col("second"), F.col("seconds"))
     return (
-        lookup(lookup(members, oversized, "group"), products, "product_id", "inner", HotKeys(members, "product_id"))
-        .withColumn("chunk", F.pmod(F.xxhash64("product_id"), chunks))
+        members.withColumn("chunk", F.pmod(F.xxhash64("product_id"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"row": F.least("chunk", "other"), "column": F.greatest("chunk", "other")})
-        .repartition(partitions_for(members), "group", "row", "column")
-        .groupBy("group", "row", "column")
-        .agg(sides[0].alias("rows"), sides[1].alias("columns"))
+        .withColumns({"first": F.least("chunk", "other"), "second": F.greatest("chunk", "other")})
+        .repartition(partitions, "group", "first", "second")
+        .groupBy("group", "first", "second")
+        .agg(
+            F.collect_list(F.when(F.col("chunk") == F.col("first"), member)).alias("firsts"),
+            F.collect_list(F.when(F.col("chunk") == F.col("second"), member)).alias("seconds"),
+        )
+        .select(F.stack(F.lit(2), "firsts", "seconds", mirrored, "firsts").alias("own", "others"))
+        .withColumn("others", F.struct("others.product_id", "others.support", "others.mask"))
+        .withColumn("block", F.explode(F.array_distinct("own.block")))
+        .withColumn("own", F.filter("own", lambda product: product.block == F.col("block")))
+        .withColumn("own", F.struct("own.product_id", "own.support", "own.mask"))
     )
 
 
-def _partners_in_tiles(tiles: DataFrame, min_shared: int) -> DataFrame:
-    """The partners that share a tiled group, with all their ``shared`` groups; counted one way, then mirrored."""
-    one, another = F.col("one"), F.col("another")
-    ascending = one.product_id < another.product_id
-    cells = tiles.withColumn("one", F.explode("rows")).withColumn("another", F.explode("columns"))
-    once = cells.where(ascending | (F.col("row") < F.col("column")))
-    lower_id_first = [
-        F.when(ascending, first[field]).otherwise(second[field])
-        for first, second in ((one, another), (another, one))
-        for field in ("product_id", "support")
-    ]
-    met = once.select(*lower_id_first, F.bit_count(one.mask.bitwiseAND(another.mask))).toDF(*PAIR, "in_masked")
-    counted = met.groupBy(met.columns).count()
-    enough = counted.withColumn("shared", F.col("count") + F.col("in_masked")).where(F.col("shared") >= min_shared)
-    return enough.select(F.stack(F.lit(2), *PAIR, *PAIR[2:], *PAIR[:2]).alias(*PAIR), "shared")
-
-
-def _partners_by_mask(products: DataFrame, min_shared: int, count: int, tie_order: Sequence[str]) -> DataFrame:
+class _Lists:
+    """Lists of products as their ``lengths`` and a code per entry. ``ids``, ``supports`` and ``masks`` go by code."""
+
+    def __init__(self, lists: pa.ChunkedArray):
+        ids, supports, masks = lists.combine_chunks().flatten()
+        self.lengths = ids.value_lengths().to_numpy()
+        self.codes, self.ids = pd.factorize(ids.flatten().to_numpy())
+        entry_of_code = np.zeros(len(self.ids), np.int64)
+        entry_of_code[self.codes] = np.arange(len(self.codes))
+        self.supports, self.masks = (field.flatten().to_numpy()[entry_of_code] for field in (supports, masks))
+
+
+def _multiply(own: _Lists, others: _Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The non-zero cells of the sparse product: own code, other code, and the number of lists in which they meet."""
+    widths, ends = np.repeat(others.lengths, own.lengths), np.repeat(others.lengths.cumsum(), own.lengths)
+    met = others.codes[np.repeat(ends - widths.cumsum(), widths) + np.arange(widths.sum())]
+    cells, counts = np.unique(np.repeat(own.codes * len(others.ids), widths) + met, return_counts=True)
+    return *np.divmod(cells, len(others.ids)), counts
+
+
+def _count_block(block: pa.Table, ranking: Ranking) -> pa.Table:
+    """The best partners of the block's products, and all partial counts of those that it holds only a share of."""
+    own, others = _Lists(block["own"]), _Lists(block["others"])
+    rows, columns, in_others = _multiply(own, others)
+    in_masked = np.bitwise_count(own.masks[rows] & others.masks[columns])
+    in_play = (in_masked + in_others >= ranking.min_shared) | (own.supports > GROUPS_PER_SHARE)[rows]
+    rows, columns, in_masked, in_others = (values[in_play] for values in (rows, columns, in_masked, in_others))
+
+    found = [own.ids[rows], own.supports[rows], others.ids[columns], others.supports[columns], in_masked, in_others]
+    counts = pd.DataFrame(dict(zip(COUNTS, found)), dtype="int64").query("product_id != partner_id")
+    score = ranking.score(counts.in_masked + counts.in_others, counts.support, counts.partner_support)
+    ordered = counts.iloc[np.lexsort((counts.partner_id, -score))]
+    kept = (ordered.groupby("product_id").cumcount() < ranking.count) | (ordered.support > GROUPS_PER_SHARE)
+    return pa.Table.from_pandas(ordered[kept], preserve_index=False)
+
+
+def _partners_by_mask(products: DataFrame, ranking: Ranking) -> DataFrame:
     """The best partners of each product if only the masked groups counted.
 
-    Among partners with equally many masked groups in common, ``tie_order`` decides, and other groups can only lift a
-    partner. So whoever is not among the first ``count`` + 1 here cannot make a list on masked groups alone.
+    Partners with equally many masked groups in common rank in the same order for every product, and other groups can
+    only lift a partner. So whoever is not among the first ``count`` + 1 cannot make a list on masked groups alone.
     """
-    offered = products.where(F.bit_count("mask") >= min_shared).toDF("partner_id", "partner_support", "mask")
-    leaders = top_rows(offered, ["mask"], tie_order, count + 1).drop("rank")
+    order = [ranking.score(F.lit(1.0), F.lit(1.0), F.col("partner_support")).desc(), "partner_id"]
+    offered = products.where(F.bit_count("mask") >= ranking.min_shared).toDF("partner_id", "partner_support", "mask")
+    leaders = top_rows(offered, ["mask"], order, ranking.count + 1).drop("rank")
     every_bit = F.explode(F.lit([1 << place for place in range(MASK_BITS)]))
     with_bit = leaders.withColumn("bit", every_bit).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
     with_bit = materialize(with_bit, "mask-leaders")
@@ -91,34 +154,38 @@ def _partners_by_mask(products: DataFrame, min_shared: int, count: int, tie_orde
     on_lowest_common_bit = common.bitwiseAND(-common) == F.col("bit")
     overlaps = (
         tiled_join(masks, partners, ["bit"])
-        .where(on_lowest_common_bit)
+        .where(on_lowest_common_bit & (F.bit_count(common) >= ranking.min_shared))
         .select("mask", "partner_id", "partner_support", F.bit_count(common).cast("bigint").alias("shared"))
     )
-    best = top_rows(overlaps.where(F.col("shared") >= min_shared), ["mask", "shared"], tie_order, count + 1)
-    paired = lookup(products, materialize(best.drop("rank"), "mask-partners"), "mask", "inner")
+    best = top_rows(overlaps, ["mask", "shared"], order, ranking.count + 1).drop("rank")
+    paired = lookup(products, materialize(best, "mask-partners"), "mask", "inner")
     return paired.where(F.col("product_id") != F.col("partner_id")).select(*PAIR, "shared")
 
 
-def top_partners(members: DataFrame, min_shared: int, count: int, *, by_jaccard: bool, tile_products: int) -> DataFrame:
-    """Each product's first ``count`` partners among those with at least ``min_shared`` groups in common.
-
-    ``members`` holds distinct (group, product_id) rows. Partners rank by shared groups, or by the Jaccard index of
-    their groups, and then by id. Returns product_id, support, partner_id, partner_support, shared and rank.
-    """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > tile_products), "oversized-groups")
-    masked = [row.group for row in oversized.orderBy(F.desc("size"), "group").take(MASK_BITS)]
-    frequent = _product_masks(members, masked).where(F.col("support") >= min_shared)
+def top_partners(members: DataFrame, ranking: Ranking, tile_products: int = TILE_PRODUCTS) -> DataFrame:
+    """Rank each product's partners, given distinct (group, product_id) rows. Returns ``PAIR``, shared and rank."""
+    sizes = materialize(_group_sizes(members, tile_products), "group-sizes")
+    masked = [row.group for row in sizes.dropna().orderBy(F.desc("size"), "group").take(MASK_BITS)]
+    unmasked = F.isnull("group") | ~F.col("group").isin(masked)
+    steps = sizes.where(unmasked).agg(F.sum("steps")).first()[0] or 0
+    partitions = partitions_for(members)
+    blocks = partitions * max(1, ceil(steps / STEPS_PER_BLOCK / partitions))
+    frequent = _product_masks(members, masked).where(F.col("support") >= ranking.min_shared)
     products = materialize_if_large(frequent, "product-masks")
-    tiles = _tiles(members.where(~F.col("group").isin(masked)), products, oversized, tile_products)
 
-    order = [(_jaccard() if by_jaccard else F.col("shared")).desc(), "partner_id"]
-    ranked = top_rows(_partners_in_tiles(tiles, min_shared), ["product_id"], order, count)
-    if len(masked) < min_shared:
-        return ranked
-    tie_order = ["partner_support", "partner_id"] if by_jaccard else ["partner_id"]
-    merged = ranked.drop("rank").unionByName(_partners_by_mask(products, min_shared, count, tie_order))
-    return top_rows(merged.groupBy(PAIR).agg(F.max("shared").alias("shared")), ["product_id"], order, count)
+    sized = lookup(members.where(unmasked), sizes, "group")
+    described = lookup(sized, products, "product_id", "inner", HotKeys(members, "product_id"))
+    counted = (
+        _blocks(described, tile_products, blocks, partitions)
+        .repartitionById(partitions, "block")
+        .groupBy("block")
+        .applyInArrow(lambda block: _count_block(block, ranking), ", ".join(f"{name} bigint" for name in COUNTS))
+        .groupBy(PAIR)
+        .agg((F.max("in_masked") + F.sum("in_others")).alias("shared"))
+    )
+    if len(masked) >= ranking.min_shared:
+        counted = counted.union(_partners_by_mask(products, ranking)).groupBy(PAIR).agg(F.max("shared").alias("shared"))
+    return ranking.best(counted)
 
 
 def bought_together(
@@ -128,7 +195,7 @@ def bought_together(
     members = _memberships(lines, "invoice_id")
     confidence = F.col("shared") / F.col("support")
     partner_share = F.col("partner_support") / members.agg(F.count_distinct("group")).scalar()
-    return top_partners(members, min_baskets, count, by_jaccard=False, tile_products=tile_products).select(
+    return top_partners(members, Ranking(min_baskets, count, lambda shared, *_: shared), tile_products).select(
         "product_id",
         "rank",
         "partner_id",
@@ -142,11 +209,10 @@ def similar_products(
     lines: DataFrame, min_buyers: int = 3, count: int = 10, tile_products: int = TILE_PRODUCTS
 ) -> DataFrame:
     """Each product's nearest neighbors by the Jaccard index of their sets of buyers."""
-    members = _memberships(lines, "customer_id")
-    return top_partners(members, min_buyers, count, by_jaccard=True, tile_products=tile_products).select(
+    return top_partners(_memberships(lines, "customer_id"), Ranking(min_buyers, count, jaccard), tile_products).select(
         "product_id",
         "rank",
         F.col("partner_id").alias("neighbor_id"),
         F.col("shared").alias("common_buyers"),
-        _jaccard().alias("similarity"),
+        jaccard(F.col("shared"), F.col("support"), F.col("partner_support")).alias("similarity"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketflow.functions.answers import BLOCK, ITEM, blocks, items
-from basketflow.functions.metrics import gain, ideal_gain, ratio
+from basketflow.functions.metrics import gain, ideal_gain, ratio, total
 from basketflow.operators.answers import CASE, latest_per_case, linked_rows, predictions
 from basketflow.operators.dimensions import KIND
 from basketflow.operators.sequences import LIST_LENGTH
@@ -90,19 +90,22 @@ def quality_by(scores: DataFrame, people: DataFrame, traits: Sequence[str]) -> D
 def compare_models(scores: DataFrame) -> DataFrame:
     """Wins, ties and mean NDCG for each two models, over the examples that both answered.
 
-    An example has one row per model, so the work per example is no larger than the finished report.
+    A case can end in only a few dozen ways. So examples with the same results are counted together first, and models
+    are set against each other once per combination of results, not once per example.
     """
     rank = F.coalesce("first_hit_rank", F.lit(LIST_LENGTH + 1)).alias("rank")
     results = F.sort_array(F.collect_list(F.struct("model_name", rank, "ndcg"))).alias("results")
-    firsts = scores.groupBy("example_id").agg(results).select("results", F.posexplode("results").alias("place", "a"))
-    duels = firsts.select("a", F.explode(F.slice("results", F.col("place") + 2, F.array_size("results"))).alias("b"))
-    return duels.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
-        F.count("*").alias("cases"),
-        F.count_if(F.col("a.rank") < F.col("b.rank")).alias("wins_a"),
-        F.count_if(F.col("a.rank") > F.col("b.rank")).alias("wins_b"),
-        F.count_if(F.col("a.rank") == F.col("b.rank")).alias("ties"),
-        F.avg("a.ndcg").alias("ndcg_a"),
-        F.avg("b.ndcg").alias("ndcg_b"),
+    combinations = scores.groupBy("example_id").agg(results).groupBy("results").agg(F.count("*").alias("examples"))
+    later_model = F.explode(F.slice("results", F.col("place") + 2, F.array_size("results")))
+    duels = combinations.select("*", F.posexplode("results").alias("place", "a")).withColumn("b", later_model)
+    a, b, examples = F.col("a"), F.col("b"), F.col("examples")
+    return duels.groupBy(a.model_name.alias("model_a"), b.model_name.alias("model_b")).agg(
+        F.sum(examples).alias("cases"),
+        total(F.when(a.rank < b.rank, examples)).alias("wins_a"),
+        total(F.when(a.rank > b.rank, examples)).alias("wins_b"),
+        total(F.when(a.rank == b.rank, examples)).alias("ties"),
+        ratio(F.sum(a.ndcg * examples), F.sum(examples)).alias("ndcg_a"),
+        ratio(F.sum(b.ndcg * examples), F.sum(examples)).alias("ndcg_b"),
     )
 
 

@@ -6,14 +6,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIGIT_BITS = 16
+DIGIT_BITS = 8
 
 
 def _lowest_share_bound(draws: DataFrame, share: Fraction) -> int | None:
     """The 64-bit number at or below which exactly ``share`` of the draws lie, rounded up; None if that is no draw.
 
-    Each pass counts the draws by their next 16 bits and goes on inside the one bucket that the bound falls into. So
-    there are at most four passes, nothing is sorted, and no more than 65,536 counts are fetched at a time.
+    Each pass counts the draws by their next byte and goes on inside the one bucket that the bound falls into. So a
+    billion rows take about four passes, nothing is sorted, and no more than 256 counts are fetched at a time.
     """
     wanted = None
     for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):

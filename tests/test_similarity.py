@@ -34,6 +34,13 @@ def test_masks_and_tiles_count_exactly(spark, bulk_dir, monkeypatch, tile_produc
     assert_same_rows(similar, run_sql(recommending_sql.SIMILAR_PRODUCTS, bulk_dir))
 
 
+def test_best_sellers_are_counted_exactly_in_shares(spark, bulk_dir, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "GROUPS_PER_SHARE", 6)
+    monkeypatch.setattr(cooccurrence, "STEPS_PER_BLOCK", 200)
+    similar = cooccurrence.similar_products(read_table(spark, bulk_dir, "transaction_lines"), tile_products=55)
+    assert_same_rows(similar, run_sql(recommending_sql.SIMILAR_PRODUCTS, bulk_dir))
+
+
 def jaccard(one, other):
     left, right = set(one.lower().split()), set(other.lower().split())
     return len(left & right) / max(len(left | right), 1)

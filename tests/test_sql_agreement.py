@@ -31,7 +31,7 @@ def runs(request, spark, awkward_dir, empty_dir):
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_the_job_agrees_with_sql_and_needs_no_cross_join_or_python(runs, job):
+def test_the_job_agrees_with_sql_and_needs_no_cross_join_or_python_expression(runs, job):
     data_dir, outcomes = runs
     rows, plan = outcomes[job].result()
     assert_same_rows(rows, run_sql(STATEMENTS[job], data_dir))
