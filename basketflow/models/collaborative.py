@@ -64,9 +64,9 @@ def recommend(model: ItemModel, history: DataFrame, hot: HotKeys | None = None)
     entry = F.struct("product_id", "score")
 
     def elect(voters: DataFrame) -> DataFrame:
-        cast = voters.select("customer_id", "count", F.inline(F.coalesce(F.concat(own, "relatives"), own)))
+        ballots = voters.select("customer_id", "count", F.inline(F.coalesce(F.concat(own, "relatives"), own)))
         score = (F.sum(F.col("count") * F.col("votes")) / VOTES_PER_LINE).alias("score")
-        scored = cast.groupBy("customer_id", "product_id").agg(score)
+        scored = ballots.groupBy("customer_id", "product_id").agg(score)
         best = top_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], LIST_LENGTH)
         return best.groupBy("customer_id").agg(collect_in_order(entry, "rank").alias("picks"))
 

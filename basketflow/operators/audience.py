@@ -44,7 +44,8 @@ def spending_quantiles(lines: DataFrame, people: DataFrame, percentiles: Sequenc
     """Percentiles of the buyers' total spending per country and age group, within 0.1% of the true rank."""
     totals = customer_lines(lines).groupBy("customer_id").agg(money_total("line_total").alias("spending"))
     shares = [percentile / 100 for percentile in percentiles]
-    groups = totals.join(people, "customer_id", "left").groupBy(SEGMENT).agg(
+    buyers = totals.join(people, "customer_id", "left")
+    groups = buyers.groupBy(SEGMENT).agg(
         F.count("*").alias("customers"), F.percentile_approx("spending", shares, QUANTILE_ACCURACY).alias("spending")
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "spending")).alias("percentile", "spending")

@@ -28,7 +28,7 @@ def outfit_bundles(
     baskets = materialize(named.groupBy("invoice_id").agg(F.array(F.collect_set("kind")).alias("sequence")), "baskets")
     total = max(baskets.count(), 1)
     needed = max(min_baskets, ceil(Fraction(str(min_support)) * total))
-    # The miner rounds its share of the baskets up; half a basket less keeps float error from moving that count.
+    # The miner takes the ceiling of its share of the baskets; half a basket less keeps float error from moving that.
     share = min(1.0, (needed - 0.5) / total)
     miner = PrefixSpan(minSupport=share, maxPatternLength=max_kinds, maxLocalProjDBSize=MAX_ITEMS_PER_TASK)
     patterns = miner.findFrequentSequentialPatterns(spread(baskets, "invoice_id")).where(F.col("freq") >= needed)
@@ -38,7 +38,8 @@ def outfit_bundles(
     support, size = F.col("baskets") / total, F.array_size("members")
     singles = frequent.where(size == 1).select(F.col("members")[0].alias("kind"), support.alias("alone"))
     parts = lookup(frequent.where(size > 1).withColumn("kind", F.explode("members")), singles, "kind")
-    return parts.groupBy("members", "baskets").agg(F.product("alone").alias("by_chance")).select(
+    outfits = parts.groupBy("members", "baskets").agg(F.product("alone").alias("by_chance"))
+    return outfits.select(
         F.array_join("members", " + ").alias("outfit"),
         size.alias("kinds"),
         "baskets",

@@ -27,9 +27,9 @@ def _candidates(votes: DataFrame, detail: Column) -> DataFrame:
 
     Each owned product casts an empty vote for itself, which rules it out within the same aggregation.
     """
-    cast = votes.select("customer_id", "product_id", F.inline_outer(F.array_append("neighbors", F.lit(None))))
+    ballots = votes.select("customer_id", "product_id", F.inline_outer(F.array_append("neighbors", F.lit(None))))
     return (
-        cast.withColumn("product_id", F.coalesce("neighbor_id", "product_id"))
+        ballots.withColumn("product_id", F.coalesce("neighbor_id", "product_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.sum("common_buyers").alias("score"), detail, F.bool_or(F.isnull("neighbor_id")).alias("owned"))
         .where(~F.col("owned"))

@@ -79,7 +79,8 @@ def quality_by(scores: DataFrame, people: DataFrame, traits: Sequence[str]) -> D
     per_customer = scores.groupBy("model_name", "customer_id").agg(
         F.count("*").alias("cases"), F.count("first_hit_rank").alias("hits"), *sums
     )
-    return per_customer.join(people, "customer_id", "left").groupBy("model_name", *traits).agg(
+    described = per_customer.join(people, "customer_id", "left")
+    return described.groupBy("model_name", *traits).agg(
         F.sum("cases").alias("cases"),
         ratio(F.sum("hits"), F.sum("cases")).alias("hit_rate"),
         ratio(F.sum("ndcg"), F.sum("cases")).alias("ndcg"),

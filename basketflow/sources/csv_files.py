@@ -18,6 +18,9 @@ from basketflow.sources.sinks import CSV_DIALECT
 BAD_CELLS = "bad_cells"
 WHOLE_RECORD = "(whole record)"
 
+# Any quote but a lone one in the middle of a field, such as an inch mark.
+QUOTE_AT_EDGE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
+
 
 class InputError(ValueError):
     """An input file is absent, lacks a needed column or holds values that cannot be read."""
@@ -41,18 +44,27 @@ class Parts(NamedTuple):
 
 
 def _inspect(spark: SparkSession, path: str) -> list[Parts]:
-    """Group the files in one parallel pass. A cell spans lines only where a line has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    """Group the files in one parallel pass, and refuse any that ends inside a quoted cell.
+
+    A cell spans lines only where a line has an odd number of quotes at the edges of fields. Spark would read an
+    unclosed cell to the end of the file, swallowing all later records without a word.
+    """
+    is_odd = F.col("value").contains('"') & (F.regexp_count("value", F.lit(QUOTE_AT_EDGE)) % 2 == 1)
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col("_metadata.file_block_start") == 0, F.col("value")).alias("early_line"),
-        (quotes % 2 == 1).alias("ends_in_cell"),
+        is_odd.alias("is_odd"),
         F.monotonically_increasing_id().alias("place"),
     )
     first_line = F.min_by("early_line", F.when(F.isnotnull("early_line"), F.col("place")))
-    files = lines.groupBy("file").agg(first_line.alias("header_line"), F.bool_or("ends_in_cell").alias("spans_lines"))
-    alike = files.groupBy("header_line", "spans_lines").agg(F.collect_list("file"))
-    return sorted(Parts(*row) for row in alike.collect())
+    files = lines.groupBy("file").agg(first_line.alias("header_line"), F.count_if("is_odd").alias("odd_lines"))
+    alike = files.groupBy(F.col("odd_lines") % 2 == 1, "header_line", F.col("odd_lines") > 0)
+    found = []
+    for unclosed, *description in alike.agg(F.collect_list("file")).collect():
+        found.append(Parts(*description))
+        if unclosed:
+            raise InputError(f"{unquote(found[-1].files[0])} has a quote that is never closed.")
+    return sorted(found)
 
 
 def _raw_cells(spark: SparkSession, parts: Parts) -> DataFrame:
@@ -90,7 +102,8 @@ def _read_parts(spark: SparkSession, path: str, parts: Parts, layout: Sequence[C
     bad_cells = F.when(F.coalesce(*complaints).isNotNull(), F.array(*complaints))
     known = {name for column in layout for name in (column.header, column.name)}
     others = [part for name in sorted(set(header) - known) for part in (F.lit(name), F.col(f"c{header.index(name)}"))]
-    return _raw_cells(spark, parts).select("*", *values).select(
+    typed = _raw_cells(spark, parts).select("*", *values)
+    return typed.select(
         *(column.name for column in layout),
         F.create_map(*others).cast("map<string,string>").alias("extra_columns"),
         bad_cells.alias(BAD_CELLS),

@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from basketflow.plans import loading, preparation
-from basketflow.sources.csv_files import InputError
+from basketflow.sources.csv_files import InputError, read_csv_table
+from basketflow.sources.layouts import LAYOUTS
 from basketflow.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
 
@@ -132,6 +133,16 @@ def test_a_missing_file_or_column_stops_the_run(spark, shop, tmp_path):
         loading.import_csv_folder(spark, shop)
 
 
+def test_an_unclosed_quote_stops_the_run_but_an_inch_mark_does_not(spark, shop):
+    # These rows are damaged on purpose.
+    write_shop(shop, {"stores": 'Store Name,City\nThe 5" Heel,Lyon\nEast,Porto\n'})
+    names = read_csv_table(spark, f"{shop}/stores.csv", LAYOUTS["stores"]).select("store_name").collect()
+    assert names == [('The 5" Heel',), ("East",)]
+    write_shop(shop, {"stores": 'Store Name,City\nWest,"Lyon\nEast,Porto\n'})
+    with pytest.raises(InputError, match="stores.csv has a quote that is never closed"):
+        read_csv_table(spark, f"{shop}/stores.csv", LAYOUTS["stores"])
+
+
 def test_unreadable_cells_are_reported(spark, shop):
     # These rows are damaged on purpose.
     write_shop(shop, {"customers": FILES["customers"] + "6,F,1990-02-30,a,b\n7,F,,a,b,extra\n8,F\n"})
