@@ -96,7 +96,7 @@ def favorites(counts: DataFrame) -> DataFrame:
 
     def listed(favorite: Favorite) -> Column:
         places = [
-            F.max(F.when((F.col("rank") == rank) & (F.col("attribute") == favorite.attribute), F.col("value")))
+            F.expr(f"max(value) FILTER (WHERE rank = {rank} AND attribute = '{favorite.attribute}')")
             for rank in range(1, favorite.length + 1)
         ]
         return F.when(places[0].isNotNull(), F.concat_ws(", ", *places)).alias(favorite.column)
