@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and root, as libraries other than Hadoop need it."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The names of the entries of a folder that match a glob; none if there is no such folder."""
     storage, location = _locate(spark, path)
