@@ -30,20 +30,24 @@ def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame write its result to the shared folder and return the written table.
+def store(spark: SparkSession, name: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step, write its result to the shared folder and return the written table.
 
     The step's own shuffle files and intermediate tables are then released. Later steps start from the table, so a lost
     executor costs at most a part of the step that is running.
     """
+    path = scratch_path(spark, name)
+    with scratch_scope(spark), _shuffle_cleanup(spark):
+        result = step()
+        result.write.options(**LARGE_CELLS).parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function whose first argument is a DataFrame ``store`` its result."""
 
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        spark = rows.sparkSession
-        path = scratch_path(spark, step.__name__.strip("_"))
-        with scratch_scope(spark), _shuffle_cleanup(spark):
-            result = step(rows, *arguments, **options)
-            result.write.options(**LARGE_CELLS).parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+        return store(rows.sparkSession, step.__name__.strip("_"), lambda: step(rows, *arguments, **options))
 
     return run
