@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.decontamination import ContainmentSearch, find_contamination
+from basketflow.llm.jaccard_join import JaccardJoin, duplicate_groups
+from basketflow.llm.license_scan import scan_licenses
 from basketflow.llm.mixing import MixingGoal, copies, fit_domain_classifier, fit_mixture
 from basketflow.llm.quality_model import QualityTraining, fit_quality_model
 from basketflow.llm.quality_rules import QualityRules, assess, learn_references
+from basketflow.llm.repeated_passages import RepeatSearch, remove_repeats
 from basketflow.llm.tables import read_corpus_table, read_documents
 from basketflow.llm.token_files import TokenLayout, read_token_documents, write_token_files
 from basketflow.llm.toxicity import ToxicityTraining, class_prior, fit_toxicity_model
@@ -74,6 +77,13 @@ def archive_pages(
     return read_warc(spark, path).drop("payload")
 
 
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, join: JaccardJoin = JaccardJoin(shingle_words=4, threshold=0.85)
+) -> DataFrame:
+    """Group the documents that similar word shingles link, directly or through others, under their smallest id."""
+    return duplicate_groups(read_documents(spark, data_dir), join)
+
+
 def quality_scores(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, training: QualityTraining = QualityTraining()
 ) -> DataFrame:
@@ -115,3 +125,21 @@ def export_tokens(
     The list is read back from the files. The default tokenizer is ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
     return export_documents(read_corpus_table(spark, data_dir, "documents"), output_dir, tokenizer_file, layout)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """Cut every passage that occurs earlier in the corpus; report per document how much went and a digest of the rest."""
+    cleaned = remove_repeats(read_documents(spark, data_dir), search)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses and terms of use that each document states, and where."""
+    return scan_licenses(read_documents(spark, data_dir))
