@@ -4,7 +4,7 @@ A Spark row per record would cost more than the record itself. So a task packs i
 binary cell, first bytes first, then second bytes and so on, which lets the shuffle compress away unused high bytes.
 """
 
-import math
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -30,7 +30,7 @@ def pack(matrix: np.ndarray) -> bytes:
     return np.ascontiguousarray(matrix.T).tobytes()
 
 
-def unpack(cells: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def unpack(cells: Iterable[pa.Scalar], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of all cells, and how many each cell has."""
     parts = [np.frombuffer(cell.as_buffer(), np.uint8).reshape(width, -1).T for cell in cells]
     sizes = np.array([len(part) for part in parts], np.int64)
@@ -51,16 +51,6 @@ def pack_by_bucket(matrix: np.ndarray, buckets: np.ndarray) -> tuple[list[int],
     return buckets[order[starts]].tolist(), cells
 
 
-def bucket_count(rows: DataFrame, records: int, records_per_bucket: int) -> int:
-    """Enough buckets for each to fit in a task's memory and for every core to have one."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(records / records_per_bucket))
-
-
-def deal_by_number(rows: DataFrame, column: str, count: int) -> DataFrame:
-    """Deal rows evenly over the partitions by a column that holds the numbers below about ``count``."""
-    return rows.repartitionById(max(1, min(count, shuffle_partitions(rows.sparkSession))), column)
-
-
 def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
-    """The groups of ``deal_by_number``."""
-    return deal_by_number(rows, column, count).groupBy(column)
+    """Group by a column that holds the numbers below about ``count``, dealing the groups evenly over the partitions."""
+    return rows.repartitionById(max(1, min(count, shuffle_partitions(rows.sparkSession))), column).groupBy(column)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import ODD_MULTIPLIER, flat_lists, offsets_of, owners_of, ranges, run_sizes, run_starts
 from basketflow.llm.identity import one_row_per_id, with_ids, with_original, without_ids
-from basketflow.llm.packing import as_bytes, deal_by_number
+from basketflow.llm.packing import as_bytes
 from basketflow.llm.shared_hashes import shared_places
 from basketflow.llm.steps import stored
-from basketflow.llm.suffix_sort import Block, Blocks, each_block, first_occurrences, full_positions, sample_period
+from basketflow.llm.suffix_sort import Block, Blocks, each_block, full_positions, sample_period, with_first_occurrences
 from basketflow.llm.texts import LOW_BYTES, HashLists, Texts, text_slices
 from basketflow.session import shuffle_partitions
 from basketflow.sources.scratch import materialize
@@ -183,20 +183,23 @@ def _repeat_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + run_sizes(opening) - 1 + min_bytes})
 
 
+@stored
+def _distinct_stretches(stretches: DataFrame) -> DataFrame:
+    equal = stretches.groupBy("anchor", "anchor_offset", "content")
+    return equal.agg(F.min(F.struct("doc_id", "start")).alias("at")).select("at.*", "content", "anchor", "anchor_offset")
+
+
 def _repeats_in(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
     """Spans of repeated text, which may overlap. Of equal stretches the first is sorted and the others are spans."""
-    spark = stretches.sparkSession
-    earliest = stretches.groupBy("anchor", "anchor_offset", "content").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    distinct = materialize(earliest.select("at.*", "content", "anchor", "anchor_offset"), "distinct-stretches")
+    spark, distinct = stretches.sparkSession, _distinct_stretches(stretches)
     spans = stretches.select("doc_id", "start", (F.col("start") + F.length("content")).alias("end"))
     copied = spans.join(distinct, ["doc_id", "start"], "left_anti")
 
     length = distinct.agg(F.sum(F.length("content"))).first()[0] or 0
-    count = max(spark.sparkContext.defaultParallelism, length // search.block_bytes)
+    count = length // search.block_bytes + 1
     rows = _text_blocks(distinct, min(count, shuffle_partitions(spark)), search)
     blocks = Blocks(rows, count, length, bucket_symbols=search.bucket_symbols)
-    marks = first_occurrences(blocks, search.min_bytes, _origins, ORIGIN.itemsize).toDF("block", "first")
-    marked = deal_by_number(rows, "block", count).join(deal_by_number(marks, "block", count).hint("merge"), "block")
+    marked = with_first_occurrences(blocks, search.min_bytes, _origins, ORIGIN.itemsize)
     return marked.mapInArrow(partial(_repeat_runs, search.min_bytes), SPANS).unionByName(copied)
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from basketflow.llm.arrays import is_repeated, mix, ranges, run_starts
-from basketflow.llm.packing import as_bytes, as_values, bucket_count, by_number, pack_by_bucket, unpack
+from basketflow.llm.packing import as_bytes, as_values, by_number, pack_by_bucket, unpack
 from basketflow.llm.texts import HashLists, Texts, text_slices
 
 ENTRIES_IN_MEMORY = 500_000
@@ -38,7 +38,7 @@ def shared_places(docs: DataFrame, hashes_of: Callable[[Texts], HashLists], expe
     A task sends only one of its occurrences of a hash to that hash's bucket. The others are settled already and are
     spread over all buckets, so even a hash that a third of the documents have makes no bucket large.
     """
-    buckets = bucket_count(docs, expected_hashes, ENTRIES_IN_MEMORY)
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, expected_hashes // ENTRIES_IN_MEMORY)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in _entries(batches, hashes_of):

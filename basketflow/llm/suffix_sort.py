@@ -13,6 +13,7 @@ sort is a sample sort over all blocks: a block sends each of its distinct keys o
 one answer back for it. So a key that fills a third of the corpus costs one record per block.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,26 +23,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketflow.llm.arrays import offsets_of, ranges, run_sizes, run_starts
-from basketflow.llm.packing import (
-    as_bytes,
-    as_values,
-    bucket_count,
-    bucket_order,
-    by_number,
-    deal_by_number,
-    pack,
-    pack_by_bucket,
-    unpack,
-)
+from basketflow.llm.packing import as_bytes, as_values, bucket_order, by_number, pack, pack_by_bucket, unpack
 from basketflow.llm.steps import store
 
 # Up to this depth a whole prefix is hardly longer than the record of a merge, so it is sorted as it is.
 DIRECT_DEPTH = 10
 LOCAL_RANK_BYTES = 4
 SAMPLES_PER_BUCKET = 64
-BLOCKS = "block int, symbols binary"
 
 # A block's records go to the bucket ``route``. Its two notes to itself travel along as negative parts.
 MESSAGES = "block int, part int, route int, cell binary"
@@ -57,12 +48,16 @@ Origins = Callable[[Block, np.ndarray], np.ndarray]
 Answer = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
+def _stored_symbols(block: Block, width: int, column: str = "symbols") -> np.ndarray:
+    return np.frombuffer(block[column].as_buffer(), np.uint8).reshape(-1, width)
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """A table of (block, symbols) with blocks numbered below ``count``, and about ``length`` symbols in all.
+    """A table of (block, symbols) with blocks numbered below about ``count``, and about ``length`` symbols in all.
 
-    A symbol takes ``width`` bytes, of which the last is zero only in the terminator. A sort makes one bucket for every
-    ``bucket_symbols`` symbols.
+    A symbol takes ``width`` bytes, of which the last is zero only in the terminator. ``read`` gives a block's symbols
+    as rows of that width. A sort makes one bucket for every ``bucket_symbols`` symbols.
     """
 
     rows: DataFrame
@@ -70,10 +65,17 @@ class Blocks:
     length: int
     width: int = 1
     bucket_symbols: int = 600_000
+    read: Callable[[Block, int], np.ndarray] = _stored_symbols
 
+    @property
+    def buckets(self) -> int:
+        """Into how many ranges a sort cuts the order."""
+        return max(1, math.ceil(self.length / self.bucket_symbols))
 
-def _matrix(cell: pa.Scalar, width: int) -> np.ndarray:
-    return np.frombuffer(cell.as_buffer(), np.uint8).reshape(-1, width)
+    @property
+    def rank_width(self) -> int:
+        """The bytes of a rank: the number of its bucket, then the rank within that."""
+        return math.ceil((self.buckets - 1).bit_length() / 8) + LOCAL_RANK_BYTES
 
 
 def _strings(matrix: np.ndarray) -> np.ndarray:
@@ -134,9 +136,9 @@ class TupleOrder:
         positions = positions[positions % 3 > 0]
         return positions, sample_places(positions, len(symbols)), 2 * (len(symbols) // 3 + 1)
 
-    def records(self, block: Block, positions: np.ndarray) -> np.ndarray:
+    def records(self, block: Block, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """All that is needed to compare the suffixes at some positions with any other, as rows of bytes."""
-        return as_bytes(_windows(_matrix(block["symbols"], self.width), self.depth)[positions])
+        return as_bytes(_windows(symbols, self.depth)[positions])
 
     def comparisons(self, records: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Sets of records that one key orders: their numbers, how many of them lead, and their keys.
@@ -182,9 +184,8 @@ class MergeOrder(TupleOrder):
     def record_bytes(self) -> int:
         return 1 + (2 + self.tail) * self.width + 2 * self.rank_width
 
-    def records(self, block: Block, positions: np.ndarray) -> np.ndarray:
-        symbols, ranks = _matrix(block["symbols"], self.width), _windows(_matrix(block["ranks"], self.rank_width), 1)
-        residues = positions % 3
+    def records(self, block: Block, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        ranks, residues = _windows(_stored_symbols(block, self.rank_width, "ranks"), 1), positions % 3
         sampled = [ranks[sample_places(positions + shifts[residues], len(symbols))] for shifts in SHIFTS.T]
         head, tail = _windows(symbols, 2)[positions], _windows(symbols, self.tail)[positions + self.depth - self.tail]
         return _side_by_side(residues.astype(np.uint8), *sampled, head, tail)
@@ -216,10 +217,6 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (dict(zip(batch.schema.names, cells)) for batch in batches for cells in zip(*batch.columns))
 
 
-def _block_row(number: int, symbols: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([number], pa.int32()), "symbols": [symbols.tobytes()]})
-
-
 def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct record first occurs, and for every record the number of its distinct one."""
     values = pa.Array.from_buffers(pa.binary(records.shape[1]), len(records), [None, pa.py_buffer(records)])
@@ -227,19 +224,20 @@ def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(run_starts(np.maximum.accumulate(numbers))), numbers
 
 
-def _splitters(blocks: Blocks, order: TupleOrder, buckets: int) -> np.ndarray:
-    """Fewer than ``buckets`` records that cut the order into ranges of about equal size."""
+def _splitters(blocks: Blocks, order: TupleOrder) -> np.ndarray:
+    """Records that cut the order into ranges of about equal size, at most one for each bucket."""
+    buckets, read = blocks.buckets, blocks.read
     rate = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, blocks.length))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
-            positions = order.positions(_matrix(block["symbols"], order.width))[0]
-            random = np.random.default_rng(block["block"].as_py())
+            symbols, random = read(block, order.width), np.random.default_rng(block["block"].as_py())
+            positions = order.positions(symbols)[0]
             drawn = random.choice(positions, random.binomial(len(positions), rate))
-            yield pa.record_batch({"cell": [pack(order.records(block, drawn))]})
+            yield pa.record_batch({"cell": [pack(order.records(block, symbols, drawn))]})
 
-    cells = blocks.rows.mapInArrow(sample, "cell binary").where(F.length("cell") > 0).toArrow()["cell"]
-    records = unpack(cells, order.record_bytes)[0]
+    cells = blocks.rows.mapInArrow(sample, "cell binary").where(F.length("cell") > 0)
+    records = unpack(cells.toArrow()["cell"] if buckets > 1 else [], order.record_bytes)[0]
     return records[np.argsort(order.ranks(records))[np.arange(1, buckets)[: len(records)] * len(records) // buckets]]
 
 
@@ -251,6 +249,7 @@ class SampleSort:
     ``origins``, only the first of a block's equal records is answered.
     """
 
+    read: Callable[[Block, int], np.ndarray]
     order: TupleOrder
     splitters: np.ndarray
     answer: Answer
@@ -261,8 +260,9 @@ class SampleSort:
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each block's distinct records to their buckets."""
         for block in each_block(batches):
-            positions, places, length = self.order.positions(_matrix(block["symbols"], self.order.width))
-            records = self.order.records(block, positions)
+            symbols = self.read(block, self.order.width)
+            positions, places, length = self.order.positions(symbols)
+            records = self.order.records(block, symbols, positions)
             firsts, numbers = _distinct(records)
             records, slots = records.take(firsts, 0), np.zeros(length, np.int32)
             buckets = self.order.buckets(records, self.splitters)
@@ -292,26 +292,30 @@ class SampleSort:
         cells = pa.array([pack(part) for part in np.split(answers, offsets_of(sizes)[1:-1])])
         return pa.concat_tables([notes, asked.drop_columns("cell").append_column("cell", cells)])
 
-    def assemble(self, messages: pa.Table) -> pa.Table:
-        """Make one block's string of answers, with zeros where nothing was asked."""
+    def assemble(self, messages: pa.Table) -> bytes:
+        """One block's string of answers, with zeros where nothing was asked."""
         cells = messages.sort_by("part")["cell"]
         steps, buckets = (as_values(unpack(cells[note : note + 1], 4)[0], np.int32) for note in (0, 1))
         answers = np.zeros(len(buckets) + 1, f"V{self.answer_bytes}")
         answers[1:][bucket_order(buckets)] = as_values(unpack(cells[2:], self.answer_bytes)[0], answers.dtype)
-        return pa.Table.from_batches([_block_row(messages["block"][0].as_py(), answers.take(np.cumsum(steps)))])
+        return answers.take(np.cumsum(steps)).tobytes()
+
+    def run(self, blocks: Blocks, beside: DataFrame, column: str) -> DataFrame:
+        """Sort ``blocks``, and add each one's answers as ``column`` to its row in the table ``beside``."""
 
-    def run(self, blocks: Blocks) -> DataFrame:
-        """(block, symbols) with the answers as symbols."""
-        questions = blocks.rows.mapInArrow(self.ask, MESSAGES)
-        buckets = by_number(questions, "route", len(self.splitters) + 1)
+        def attach(messages: pa.Table, row: pa.Table) -> pa.Table:
+            return row.append_column(column, pa.array([self.assemble(messages)]))
+
+        buckets = by_number(blocks.rows.mapInArrow(self.ask, MESSAGES), "route", len(self.splitters) + 1)
         answers = buckets.applyInArrow(lambda messages: self.reply(messages), MESSAGES)
-        return by_number(answers, "block", blocks.count).applyInArrow(lambda own: self.assemble(own), BLOCKS)
+        paired = by_number(answers, "block", blocks.count).cogroup(by_number(beside, "block", blocks.count))
+        return paired.applyInArrow(attach, StructType(list(beside.schema)).add(column, "binary"))
 
 
-def _rank_symbols(bucket_bytes: int, bucket: int, ranks: np.ndarray, _origins: np.ndarray) -> np.ndarray:
+def _rank_symbols(width: int, bucket: int, ranks: np.ndarray, _origins: np.ndarray) -> np.ndarray:
     """The bucket followed by the rank within it, which orders like a global rank. It is odd, unlike the terminator."""
     numbers = (bucket << 8 * LOCAL_RANK_BYTES) + 2 * ranks + 1
-    return as_bytes(numbers.astype(">u8"))[:, 8 - LOCAL_RANK_BYTES - bucket_bytes :]
+    return as_bytes(numbers.astype(">u8"))[:, -width:]
 
 
 def _is_earliest(_bucket: int, ranks: np.ndarray, origins: np.ndarray) -> np.ndarray:
@@ -323,61 +327,62 @@ def _is_earliest(_bucket: int, ranks: np.ndarray, origins: np.ndarray) -> np.nda
     return earliest[:, None]
 
 
-def _buckets(blocks: Blocks) -> int:
-    return bucket_count(blocks.rows, blocks.length, blocks.bucket_symbols)
-
+def _ranking(blocks: Blocks, order: TupleOrder) -> SampleSort:
+    answer = partial(_rank_symbols, blocks.rank_width)
+    return SampleSort(blocks.read, order, _splitters(blocks, order), answer, blocks.rank_width)
 
-def _rank_width(blocks: Blocks) -> int:
-    return LOCAL_RANK_BYTES + -(-(_buckets(blocks) - 1).bit_length() // 8)
 
+def _name_triples(sample: Blocks) -> Blocks:
+    """The strings of the sampled triples' names. Triples that are no longer than a rank serve as their own names."""
+    order, read = TupleOrder(sample.width, 3, sampled=True), sample.read
 
-def _ranked(blocks: Blocks, order: TupleOrder) -> DataFrame:
-    width = _rank_width(blocks)
-    answer = partial(_rank_symbols, width - LOCAL_RANK_BYTES)
-    return SampleSort(order, _splitters(blocks, order, _buckets(blocks)), answer, width).run(blocks)
+    def spell(block: Block, width: int) -> np.ndarray:
+        symbols = read(block, order.width)
+        positions, places, length = order.positions(symbols)
+        names = np.zeros(length, f"V{width}")
+        names[places] = _windows(symbols, 3)[positions]
+        return as_bytes(names)
 
-
-def _name_triples(blocks: Blocks) -> Blocks:
-    """The strings of the sampled triples' names. Triples that are shorter than a rank serve as their own names."""
-    order, sample = TupleOrder(blocks.width, 3, sampled=True), replace(blocks, length=blocks.length * 2 // 3)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_block(batches):
-            positions, places, length = order.positions(_matrix(block["symbols"], order.width))
-            names = np.zeros(length, f"V{order.record_bytes}")
-            names[places] = as_values(order.records(block, positions), names.dtype)
-            yield _block_row(block["block"].as_py(), names)
+    def sort() -> DataFrame:
+        return _ranking(sample, order).run(sample, sample.rows.select("block"), "symbols")
 
     if order.record_bytes <= LOCAL_RANK_BYTES:
-        return replace(sample, rows=blocks.rows.mapInArrow(spell, BLOCKS), width=order.record_bytes)
-    names = store(blocks.rows.sparkSession, "names", lambda: _ranked(sample, order))
-    return replace(sample, rows=names, width=_rank_width(sample))
+        return replace(sample, width=order.record_bytes, read=spell)
+    names = store(sample.rows.sparkSession, "names", sort)
+    return replace(sample, rows=names, width=sample.rank_width, read=_stored_symbols)
 
 
 def _suffix_order(blocks: Blocks, depth: int) -> tuple[Blocks, TupleOrder]:
-    """How to compare all suffixes, and the blocks with what that takes."""
+    """How to compare all suffixes, and the blocks with the sampled ``ranks`` that this takes."""
     if depth <= DIRECT_DEPTH:
         return blocks, TupleOrder(blocks.width, depth)
-    sample = suffix_ranks(_name_triples(blocks), sample_depth(depth))
-    sides = [deal_by_number(rows, "block", blocks.count) for rows in (blocks.rows, sample.rows.toDF("block", "ranks"))]
-    both = sides[0].join(sides[1].hint("merge"), "block")
-    return replace(blocks, rows=both), MergeOrder(blocks.width, depth, rank_width=sample.width)
+    sample = replace(blocks, length=blocks.length * 2 // 3)
+
+    def sort_sample() -> DataFrame:
+        return with_suffix_ranks(_name_triples(sample), sample_depth(depth), blocks.rows)
+
+    ranked = store(blocks.rows.sparkSession, "ranks", sort_sample)
+    return replace(blocks, rows=ranked), MergeOrder(blocks.width, depth, rank_width=sample.rank_width)
 
 
-def suffix_ranks(blocks: Blocks, depth: int) -> Blocks:
-    """Replace each symbol by one that orders like the ``depth`` symbols from there; by zeros if the text has fewer.
+def with_suffix_ranks(blocks: Blocks, depth: int, beside: DataFrame) -> DataFrame:
+    """Add the blocks' ``ranks`` to a table with a row for each: the inverse suffix array, except that ranks have gaps.
 
-    This is the inverse of the suffix array, except that ranks have gaps.
+    Every position gets ``rank_width`` bytes that order like the ``depth`` symbols from there; zeros if there are fewer.
     """
-    ranks = store(blocks.rows.sparkSession, "ranks", lambda: _ranked(*_suffix_order(blocks, depth)))
-    return replace(blocks, rows=ranks, width=_rank_width(blocks))
+    prepared, order = _suffix_order(blocks, depth)
+    return _ranking(prepared, order).run(prepared, beside, "ranks")
 
 
-def first_occurrences(blocks: Blocks, depth: int, origins: Origins, origin_bytes: int) -> DataFrame:
-    """(block, symbols) with a byte per position: 1 where ``depth`` symbols follow that no earlier position has.
+def with_first_occurrences(blocks: Blocks, depth: int, origins: Origins, origin_bytes: int) -> DataFrame:
+    """The blocks with a byte per position in ``first``: 1 where ``depth`` symbols follow that no earlier position has.
 
     ``origins`` gives rows of bytes that say how early some positions of a block are. They must ascend within a block.
     """
-    prepared, order = _suffix_order(blocks, depth)
-    splitters = _splitters(prepared, order, _buckets(blocks))
-    return SampleSort(order, splitters, _is_earliest, 1, origins, origin_bytes).run(prepared)
+
+    def compare() -> DataFrame:
+        prepared, order = _suffix_order(blocks, depth)
+        sort = SampleSort(blocks.read, order, _splitters(prepared, order), _is_earliest, 1, origins, origin_bytes)
+        return sort.run(prepared, blocks.rows, "first")
+
+    return store(blocks.rows.sparkSession, "first-occurrences", compare)
