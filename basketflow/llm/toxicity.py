@@ -20,7 +20,8 @@ from basketflow.llm.training import Adam, agreed_labels, draw, sigmoid, with_tex
 from basketflow.sources.scratch import materialize
 
 STEM_BYTES = (3, 4, 5, 6, 7)
-LENGTH_OFFSET = 50
+LENGTH_OFFSET, LENGTH_POWER = 50, 0.75
+FULL_EVIDENCE = 6
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,18 @@ class ToxicityTraining:
 
     It learns from at most ``sample_positives`` confirmed and ``sample_unlabelled`` arbitrary documents. Its terms are
     the at most ``max_terms`` words, word beginnings and word pairs that the confirmed documents use at least
-    ``min_lift`` times as often as the arbitrary ones, by a margin of ``min_evidence`` standard deviations.
+    ``min_lift`` times as often as the arbitrary ones, by a margin of ``min_evidence`` standard deviations. Their
+    weights are never negative, and each unit of weight costs ``penalty``.
     """
 
     sample_positives: int = 4_000
     sample_unlabelled: int = 16_000
     max_terms: int = 2_000
     min_lift: float = 2.0
-    min_evidence: float = 2.0
-    penalty: float = 2e-4
-    steps: int = 400
-    learning_rate: float = 0.1
+    min_evidence: float = 1.5
+    penalty: float = 4e-5
+    steps: int = 250
+    learning_rate: float = 0.2
     seed: int = 0
 
 
@@ -62,7 +64,7 @@ class TermMatrix(NamedTuple):
 
     @classmethod
     def of(cls, texts: Texts, vocabulary: np.ndarray) -> "TermMatrix":
-        """Term counts, scaled down by the root of the text's length so that a stray match in a long text is weak."""
+        """Term counts, scaled down by a power of the text's length so that a stray match in a long text is weak."""
         words, index, width = texts.lower().split(NOT_ALPHANUMERIC), HashIndex(vocabulary), max(1, len(vocabulary))
         found = []
         for kind in _terms(words):
@@ -70,7 +72,7 @@ class TermMatrix(NamedTuple):
             found.append(np.searchsorted(np.cumsum(kind.sizes), places, "right") * width + terms)
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
         rows, terms = np.divmod(cells, width)
-        values = counts * np.sqrt(LENGTH_OFFSET / (LENGTH_OFFSET + words.counts[rows]))
+        values = counts * (LENGTH_OFFSET / (LENGTH_OFFSET + words.counts[rows])) ** LENGTH_POWER
         return cls(np.bincount(rows, minlength=len(texts)), terms.astype(np.int32), values.astype(np.float32))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -109,18 +111,23 @@ def risk_gradient(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np
 
 
 def fit_weights(
-    matrix: TermMatrix, confirmed: np.ndarray, terms: int, prior: float, training: ToxicityTraining
+    matrix: TermMatrix, confirmed: np.ndarray, evidence: np.ndarray, prior: float, training: ToxicityTraining
 ) -> tuple[np.ndarray, float]:
-    """Minimize the risk over documents that are in memory, starting from the model that answers the prior."""
-    start = np.clip(prior, 1e-6, 1 - 1e-6)
-    model = {"weights": np.zeros(terms), "bias": np.array([np.log(start / (1 - start))])}
-    optimizer = Adam(model, training.learning_rate)
+    """Minimize the risk over documents that are in memory. A text without any term never scores above the prior.
+
+    Terms with little evidence are scaled down, so they gain weight only where the others leave something unexplained.
+    """
+    prior_logit, trust = np.log((prior + 1e-9) / (1 - prior + 1e-9)), np.minimum(1, evidence / FULL_EVIDENCE) ** 2
+    weights, bias = np.zeros(len(trust)), np.array([prior_logit])
+    optimizer = Adam({"weights": weights, "bias": bias}, training.learning_rate)
     for step in range(training.steps if 0 < confirmed.sum() < len(confirmed) else 0):
-        slopes = risk_gradient(matrix.times(model["weights"]) + model["bias"], confirmed, prior)
-        by_term = np.bincount(matrix.terms, matrix.values * np.repeat(slopes, matrix.sizes), terms)
+        slopes = risk_gradient(matrix.times(trust * weights) + bias, confirmed, prior)
+        by_term = np.bincount(matrix.terms, matrix.values * np.repeat(slopes, matrix.sizes), len(trust))
         optimizer.rate = training.learning_rate * (1 - step / training.steps)
-        optimizer.step({"weights": by_term + training.penalty * model["weights"], "bias": slopes.sum(keepdims=True)})
-    return model["weights"], float(model["bias"][0])
+        optimizer.step({"weights": trust * by_term + training.penalty, "bias": slopes.sum(keepdims=True)})
+        weights.clip(min=0, out=weights)
+        bias.clip(max=prior_logit, out=bias)
+    return trust * weights, float(bias[0])
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,19 +138,28 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"term": terms.view(np.int64), "documents": documents})
 
 
-def _choose_terms(positives: DataFrame, unlabelled: DataFrame, training: ToxicityTraining) -> np.ndarray:
+def _choose_terms(positives: DataFrame, unlabelled: DataFrame, training: ToxicityTraining) -> dict[int, float]:
+    """The model's terms with their evidence."""
+
     def frequencies(docs: DataFrame, confirmed: int) -> DataFrame:
         counted = docs.mapInArrow(_document_frequencies, "term bigint, documents bigint")
         return counted.withColumn("confirmed", F.col("documents") * confirmed)
 
     lifted, others = training.min_lift * positives.count(), unlabelled.count()
     if not lifted or not others:
-        return np.empty(0, np.uint64)
+        return {}
     share, total = lifted / (lifted + others), F.sum("documents")
     evidence = ((F.sum("confirmed") - share * total) / F.sqrt(total * share * (1 - share))).alias("evidence")
     tested = frequencies(positives, 1).union(frequencies(unlabelled, 0)).groupBy("term").agg(evidence)
     best = tested.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "term")
-    return np.array([row.term for row in best.take(training.max_terms)], np.int64).view(np.uint64)
+    return dict(best.take(training.max_terms))
+
+
+def _family(texts: Texts) -> pa.Array:
+    """One MinHash value per text, which its near copies mostly share."""
+    shingles, least = texts.lower().split().shingles(3), np.zeros(len(texts), np.int64)
+    np.minimum.at(least, owners_of(shingles.sizes), ~(shingles.hashes >> 1).view(np.int64))
+    return pa.array(least)
 
 
 def class_prior(labels: DataFrame, label_column: str = "toxic") -> float:
@@ -157,16 +173,19 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, given that a share ``prior`` of ``docs`` is toxic.
 
-    Repeated ids count once; null and unknown ones do not count. With nothing to learn from, every score is the prior.
+    Repeated ids count once; null and unknown ones do not count. Near copies within a sample count once too, or the
+    harmless words of one much-copied toxic text would look toxic. With nothing to learn from, every score is the prior.
     """
 
     def sample(ids: DataFrame, count: int, name: str) -> DataFrame:
         drawn = with_texts(draw(ids.select("doc_id").dropna().distinct(), count, training.seed), docs)
-        return materialize(drawn.select("text"), name)
+        families = drawn.withColumn("family", text_function(_family, "bigint")("text")).groupBy("family")
+        return materialize(families.agg(F.min_by("text", "doc_id").alias("text")).select("text"), name)
 
     positives = sample(confirmed, training.sample_positives, "positives")
     unlabelled = sample(docs, training.sample_unlabelled, "unlabelled")
-    vocabulary = _choose_terms(positives, unlabelled, training)
+    chosen = _choose_terms(positives, unlabelled, training)
+    vocabulary, evidence = np.array(list(chosen), np.int64).view(np.uint64), np.array(list(chosen.values()))
 
     def cells(texts: Texts) -> pa.Array:
         sizes, terms, values = TermMatrix.of(texts, vocabulary)
@@ -178,4 +197,4 @@ def fit_toxicity_model(
     rows = rows.flatten().sort_by([("confirmed", "ascending"), ("place", "ascending")])
     (terms, sizes), (values, _) = flat_lists(rows["cells.terms"]), flat_lists(rows["cells.values"])
     matrix, is_confirmed = TermMatrix(sizes, terms, values), rows["confirmed"].to_numpy()
-    return ToxicityModel(vocabulary, *fit_weights(matrix, is_confirmed, len(vocabulary), prior, training))
+    return ToxicityModel(vocabulary, *fit_weights(matrix, is_confirmed, evidence, prior, training))
