@@ -43,15 +43,17 @@ class QualityRules:
 
     A text fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them
     in repeated five-word windows. A distance counts only from ``guard_characters`` characters or ``guard_words`` words,
-    as shorter histograms are mostly chance. References have ``common_words`` words, and are made for the
-    ``max_languages`` largest languages that have at least ``reference_words`` words.
+    as shorter histograms are mostly chance, and ``stray_characters``, such as one address or number, are forgiven.
+    References have ``common_words`` words, and are made for the ``max_languages`` largest languages that have at least
+    ``reference_words`` words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_character_distance: float = 0.3
-    max_word_distance: float = 0.23
-    guard_characters: int = 300
+    max_character_distance: float = 0.14
+    max_word_distance: float = 0.21
+    stray_characters: int = 50
+    guard_characters: int = 150
     guard_words: int = 40
     common_words: int = 24
     reference_words: int = 1_000
@@ -102,12 +104,16 @@ def _fails_base(n_words: np.ndarray, n_repeated: np.ndarray, rules: QualityRules
 
 
 def _count_language(column: pa.Array, rules: QualityRules) -> Iterator[tuple[str, Sequence[str], Sequence[int]]]:
-    """The counts of character classes, of each word and of all words in the texts that pass the base rules."""
+    """Sums over the texts that pass the base rules: the roots of their class shares, each word, and all words.
+
+    Averaging roots lets a minority of junk move the reference very little. They are summed in millionths, exactly.
+    """
     characters, words = np.zeros(CONTINUATION, np.int64), []
     for texts in text_slices(column):
         spaced, bare = texts.split(), texts.lower().split(NOT_ALPHANUMERIC)
         sound = ~_fails_base(spaced.counts, _repeated_words(spaced), rules)
-        characters += _character_counts(texts)[sound].sum(0)
+        classes = _character_counts(texts)[sound]
+        characters += (np.sqrt(classes / np.maximum(1, classes.sum(1, keepdims=True))) * 1e6).astype(np.int64).sum(0)
         spelled = Texts(bare.texts.content.translate(None, NOT_ALPHANUMERIC), offsets_of(bare.ends - bare.starts))
         words.append(spelled.to_arrow().filter(sound[bare.owners]))
     names, counts = pc.value_counts(pa.chunked_array(words)).flatten()
@@ -139,7 +145,7 @@ def learn_references(
 
     histograms = defaultdict(lambda: defaultdict(dict))
     for language, kind, name, number, _ in sorted(top.join(F.broadcast(chosen), "language").collect()):
-        histograms[language][kind][name] = number
+        histograms[language][kind][name] = number**2 if kind == "character" else number
     return [
         LanguageReference(
             language,
@@ -150,10 +156,9 @@ def learn_references(
     ]
 
 
-def _excess(distances: np.ndarray, limit: float, observations: np.ndarray, guard: int, bins: int) -> np.ndarray:
-    """By how much a squared distance exceeds its limit plus what chance alone adds to so small a histogram."""
-    chance = (bins - 1) / (8 * np.log(2) * np.maximum(1, observations))
-    return np.where(observations >= guard, distances**2 - limit**2 - chance, -np.inf)
+def _too_far(distances: np.ndarray, limit: float, observations: np.ndarray, guard: int, allowance: float) -> np.ndarray:
+    """Whether a squared distance exceeds its limit's by more than an allowance that fades with the text's length."""
+    return (observations >= guard) & (distances**2 > limit**2 + allowance / np.maximum(1, observations))
 
 
 def _compare(texts: Texts, characters: np.ndarray, references: Sequence[LanguageReference], rules: QualityRules):
@@ -166,11 +171,11 @@ def _compare(texts: Texts, characters: np.ndarray, references: Sequence[Language
         shares = [*reference.words.values(), max(0.0, 1 - sum(reference.words.values()))]
         by_word = jensen_shannon(np.column_stack([own, words.counts - own.sum(1)]), np.array(shares))
         by_class = jensen_shannon(characters, np.array([reference.characters.get(name, 0.0) for name in CLASS_NAMES]))
-        excess = np.maximum(
-            _excess(by_class, rules.max_character_distance, characters.sum(1), rules.guard_characters, CONTINUATION),
-            _excess(by_word, rules.max_word_distance, words.counts, rules.guard_words, len(shares)),
-        )
-        yield excess > 0, by_class, by_word
+        # Each stray character adds half its share to a squared distance, and chance adds this much for each bin.
+        strays, chance = rules.stray_characters / 2, len(reference.words) / (8 * np.log(2))
+        odd_classes = _too_far(by_class, rules.max_character_distance, characters.sum(1), rules.guard_characters, strays)
+        odd_words = _too_far(by_word, rules.max_word_distance, words.counts, rules.guard_words, chance)
+        yield odd_classes | odd_words, by_class, by_word
 
 
 def assess_texts(texts: Texts, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
