@@ -36,6 +36,8 @@ from basketflow.session import shuffle_partitions
 from basketflow.sources.scratch import materialize
 
 SIZE_CLASSES_PER_DOUBLING = 4
+# Costs, in list entries: of sending a set to one more neighbourhood, and of comparing two sets within a tile.
+VISIT_COST, COMPARISON_COST = 3, 0.005
 OF_SET = ("doc_id", "size", "centrality")
 
 
@@ -157,7 +159,7 @@ def cheapest_boundary(classes: Sequence[tuple[int, float, float]]) -> int:
 
 
 def _boundary_by_cost(prefixes: DataFrame, join: JaccardJoin) -> int:
-    """Count rows: a light set costs one per subset, a heavy one its list entries and the partners that they bring."""
+    """A light set costs an entry per subset. A heavy one has fewer, but each may lead to a meeting by mere chance."""
     per_set = prefixes.groupBy("doc_id", "size").agg(
         F.count("*").alias("length"),
         F.count_if("opens").alias("lists"),
@@ -167,7 +169,8 @@ def _boundary_by_cost(prefixes: DataFrame, join: JaccardJoin) -> int:
     for chosen in range(join.subset_size):
         subsets = subsets * F.greatest(F.col("length") - chosen, F.lit(0)) / (chosen + 1)
     classes = per_set.where(F.col("lists") > 0).groupBy(F.ceil(F.log2("size") * SIZE_CLASSES_PER_DOUBLING))
-    costs = classes.agg(F.max("size"), F.sum(subsets), F.sum(F.col("lists") + F.col("partners")))
+    scanning = F.col("lists") * (1 + VISIT_COST) + F.col("partners") * COMPARISON_COST
+    costs = classes.agg(F.max("size"), F.sum(subsets), F.sum(scanning))
     return cheapest_boundary([tuple(row[1:]) for row in costs.collect()])
 
 
