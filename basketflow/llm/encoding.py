@@ -1,81 +1,100 @@
 """Encoding texts with a ``tokenizer.json``, asking the tokenizer about each distinct word only once."""
 
 import json
+import string
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from basketflow.llm.arrays import offsets_of, ranges
-from basketflow.llm.texts import Texts
+from basketflow.llm.texts import NOT_ALPHANUMERIC, Texts
 
-CACHED_PIECES = 1_000_000
-CACHED_BYTES = 32 * 2**20
-PIECES_PER_CALL = 2_000
+CACHE_SLOTS = 2**21
+CACHED_IDS = 2**23
+PIECES_PER_CALL = 500
 
-# The first bytes of the white-space characters beyond ASCII.
-WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+LETTERS = list(string.ascii_letters.encode())
+# The bytes in which no white-space character ends. The last such character is U+3000.
+VISIBLE_ENDINGS = sorted(set(range(0xC0)) - {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 
 
-def piece_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text can be cut before a space that this byte follows without changing its ids.
+def safe_cuts(definition: dict) -> np.ndarray:
+    """For each two bytes, whether a text can be cut between them without changing its ids.
 
-    The byte-level pre-tokenizer starts anew at every space before a visible character. For other tokenizers nothing is
-    assumed, and texts stay whole.
+    The byte-level pre-tokenizer starts anew at a space after a visible character, and wherever a letter is followed by
+    punctuation or white space. For other tokenizers nothing is assumed, and texts stay whole.
     """
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    cuttable = (
+    splitter, added, cuts = definition["pre_tokenizer"] or {}, definition["added_tokens"], np.zeros((256, 256), bool)
+    if (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] or token["lstrip"] for token in added)
-    )
-    unsafe = {*range(0x21), *WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)}
-    return np.array([cuttable and code not in unsafe for code in range(256)])
+        and not any(token["rstrip"] or token["lstrip"] or token["single_word"] for token in added)
+    ):
+        cuts[np.ix_(LETTERS, list(NOT_ALPHANUMERIC))] = True
+        cuts[VISIBLE_ENDINGS, ord(" ")] = True
+    for token in added:
+        codes = list(token["content"].encode())
+        cuts[codes[:-1], codes[1:]] = False
+    return cuts
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, from a bounded cache of pieces."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+    Texts are cut into pieces, whose ids are kept in an open-addressing table under the pieces' 64-bit hashes. The table
+    starts afresh when it is half full.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
-        self._openers = piece_openers(json.loads(definition))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._offsets, self._bytes = np.empty(0, np.uint32), np.zeros(1, np.int64), 0
-
-    def _look_up(self, pieces: list[str]) -> np.ndarray:
-        """The cache entries of some distinct pieces, which are made where they are missing."""
-        if len(self._numbers) > CACHED_PIECES or self._bytes > CACHED_BYTES:
-            self._forget()
-        numbers, known = self._numbers, len(self._numbers)
-        entries = np.array([numbers.setdefault(piece, len(numbers)) for piece in pieces], np.int64)
-        new, ids, sizes = [pieces[place] for place in np.flatnonzero(entries >= known)], [self._ids], []
-        for start in range(0, len(new), PIECES_PER_CALL):
-            part = new[start : start + PIECES_PER_CALL]
-            encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)).tolist()
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(np.array(sizes, np.int64))])
-        self._ids, self._bytes = np.concatenate(ids), self._bytes + sum(map(len, new))
-        return entries
+        self._cuts = safe_cuts(json.loads(definition)).ravel()
+        self._forget(CACHE_SLOTS)
+
+    def _forget(self, slots: int) -> None:
+        self._hashes, self._entries = np.zeros(slots, np.uint64), np.zeros((slots, 2), np.int32)
+        self._ids, self._pieces, self._used = np.empty(CACHED_IDS, np.uint32), 0, 0
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash. One that is not in the table takes the next free slot."""
+        slots = ((hashes >> 32) * len(self._hashes) >> 32).astype(np.intp)
+        waiting = np.flatnonzero(self._hashes.take(slots) != hashes)
+        while len(waiting):
+            free = waiting[self._hashes[slots[waiting]] == 0]
+            self._hashes[slots[free]] = hashes[free]
+            waiting = waiting[self._hashes[slots[waiting]] != hashes[waiting]]
+            slots[waiting] = (slots[waiting] + 1) % len(self._hashes)
+        return slots
+
+    def _learn(self, slots: np.ndarray, pieces: list[str]) -> None:
+        """Enter where the pieces' ids start and how many they are. A start of 0 marks a slot without an entry."""
+        encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        bounds = self._used + 1 + offsets_of(sizes)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * bounds[-1])
+        self._ids[bounds[0] : bounds[-1]], self._entries[slots] = encoding.ids, np.column_stack([bounds[:-1], sizes])
+        self._pieces, self._used = self._pieces + len(pieces), bounds[-1]
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        codes, cut = texts.codes(), np.zeros(len(texts.content) + 1, bool)
-        spaces = np.flatnonzero(codes[:-1] == ord(" "))
-        cut[spaces[self._openers[codes[spaces + 1]]]] = cut[texts.offsets] = True
+        cut = np.ones(len(texts.content) + 1, bool)
+        cut[1:-1] = self._cuts.take(np.ndarray(len(cut[1:-1]), ">u2", texts.content, strides=(1,)))
+        cut[texts.offsets] = True
         bounds = np.flatnonzero(cut)
-        pieces = pc.dictionary_encode(Texts(texts.content, bounds).to_arrow())
-        entries, which = self._look_up(pieces.dictionary.to_pylist()), pieces.indices.to_numpy()
-        starts = self._offsets[entries]
-        sizes = (self._offsets[entries + 1] - starts)[which]
-        per_text = np.diff(offsets_of(sizes)[np.searchsorted(bounds, texts.offsets)])
-        return self._ids[ranges(starts[which], sizes)], per_text
+        if 2 * (self._pieces + len(bounds)) > len(self._hashes) or self._used > CACHED_IDS:
+            self._forget(max(CACHE_SLOTS, 2 * len(bounds)))
+
+        slots = self._slots(texts.hash_spans(bounds[:-1], np.diff(bounds)) | 1)
+        unknown = np.flatnonzero(self._entries.take(slots, 0)[:, 0] == 0)
+        new = unknown[np.unique(slots[unknown], return_index=True)[1]]
+        for start in range(0, len(new), PIECES_PER_CALL):
+            part = new[start : start + PIECES_PER_CALL]
+            spans = zip(bounds[part].tolist(), bounds[part + 1].tolist())
+            self._learn(slots[part], [texts.content[first:end].decode() for first, end in spans])
+        starts, sizes = self._entries.take(slots, 0).T
+        return self._ids.take(ranges(starts, sizes)), np.diff(offsets_of(sizes)[np.searchsorted(bounds, texts.offsets)])

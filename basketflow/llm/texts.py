@@ -165,10 +165,10 @@ class Words:
         return HashLists(mix(rolled[ranges(self.offsets[:-1], sizes)]), sizes)
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+def text_slices(column: pa.Array) -> Iterator[Texts]:
     """Cut a column into runs of whole texts, small enough for their working arrays to stay in the processor's cache."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy()
-    parts = offsets_of(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS))[:-1] // slice_bytes
+    parts = offsets_of(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS))[:-1] // SLICE_BYTES
     for start, end in pairwise([*np.flatnonzero(run_starts(parts)), len(column)]):
         yield Texts.of(column.slice(start, end - start))
 
