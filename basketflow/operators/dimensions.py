@@ -1,6 +1,7 @@
 """Customer demographics, the product catalog, and attaching both to purchase lines."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,24 @@ def as_of_date(lines: DataFrame) -> date | None:
     return lines.agg(F.max("ts").cast("date")).first()[0]
 
 
+class LineKeys(NamedTuple):
+    """The hot customers and products of some purchase lines."""
+
+    customers: HotKeys
+    products: HotKeys
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "LineKeys":
+        """Keys that are probed for when they are first needed."""
+        return cls(HotKeys(customer_lines(lines), "customer_id"), HotKeys(lines, "product_id"))
+
+
+def probe_lines(lines: DataFrame) -> tuple[date | None, LineKeys]:
+    """The ``as_of_date`` and the hot keys, from one pass over the lines."""
+    as_of, found = HotKeys.with_maximum(lines, F.to_date("ts"), "customer_id", "product_id")
+    return as_of, LineKeys(*found)
+
+
 def with_age(customers: DataFrame, as_of: date | None) -> DataFrame:
     """Add each customer's ``age`` and ``age_group`` on the day ``as_of``."""
     aged = customers.withColumn("age", age_on(F.lit(as_of).cast("date"), F.col("date_of_birth")))

@@ -5,16 +5,16 @@ ten lines per customer.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import prompts
-from basketflow.operators.dimensions import KIND, LINE_COLUMNS, PRODUCT_DETAILS, customer_lines, with_product
+from basketflow.operators.dimensions import KIND, LINE_COLUMNS, PRODUCT_DETAILS, LineKeys, customer_lines, with_product
 from basketflow.operators.ordering import collect_in_order
 from basketflow.operators.profiles import customer_profiles
 from basketflow.operators.sequences import around_cut, history_side, latest_lines, split_history
-from basketflow.operators.skew import HotKeys
 from basketflow.sources.scratch import materialize_if_large
 
 LANGUAGES = ("en", "de", "es", "zh")
@@ -67,6 +67,7 @@ def translated_examples(
     lines: DataFrame,
     products: DataFrame,
     people: DataFrame,
+    hot: LineKeys | None = None,
     languages: Sequence[str] = LANGUAGES,
     leak_free: bool = False,
 ) -> DataFrame:
@@ -75,17 +76,21 @@ def translated_examples(
     The printed profile covers all of a customer's lines, and so gives away something about the response. With
     ``leak_free`` it covers their history alone, as an honest evaluation needs.
     """
-    hot = HotKeys(customer_lines(lines), "customer_id")
-    split = split_history(lines.select(LINE_COLUMNS), hot)
-    if leak_free:
-        split = materialize_if_large(split, "history-split")
-    profiles = customer_profiles(history_side(split) if leak_free else lines, products, people, hot)
-    return render_examples(split, products, profiles, languages)
-
-
-def training_examples(lines: DataFrame, products: DataFrame, people: DataFrame, leak_free: bool = False) -> DataFrame:
+    hot, splits, profiles = hot or LineKeys.of(lines), [], []
+    for part, customers in hot.customers.separate(customer_lines(lines).select(LINE_COLUMNS)):
+        split = split_history(part, customers)
+        splits.append(materialize_if_large(split, "history-split") if leak_free else split)
+        profiled = history_side(splits[-1]) if leak_free else part
+        profiles.append(customer_profiles(profiled, products, people, LineKeys(customers, hot.products)))
+    split, profile = (reduce(DataFrame.unionByName, parts) for parts in (splits, profiles))
+    return render_examples(split, products, profile, languages)
+
+
+def training_examples(
+    lines: DataFrame, products: DataFrame, people: DataFrame, hot: LineKeys | None = None, leak_free: bool = False
+) -> DataFrame:
     """One English example for each customer with at least two lines."""
-    return translated_examples(lines, products, people, ["en"], leak_free).select(EXAMPLE_COLUMNS)
+    return translated_examples(lines, products, people, hot, ["en"], leak_free).select(EXAMPLE_COLUMNS)
 
 
 def purchase_bullets(described_lines: DataFrame) -> DataFrame:
@@ -104,6 +109,7 @@ def with_prompt(profiles: DataFrame, bullets: DataFrame) -> DataFrame:
 
 def serving_prompts(lines: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
     """The current prompt of every buyer, from their whole purchase history."""
-    described = with_product(latest_lines(lines), products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id"))
-    profiles = customer_profiles(lines, products, people)
+    hot = LineKeys.of(lines)
+    described = with_product(latest_lines(lines), products, *PRODUCT_DETAILS, hot=hot.products)
+    profiles = customer_profiles(lines, products, people, hot)
     return with_prompt(profiles, purchase_bullets(described)).select("customer_id", "prompt")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.metrics import money_total, ratio, total
 from basketflow.functions.text import MISSING_TEXT
-from basketflow.operators.dimensions import DEMOGRAPHICS, KIND, customer_lines, with_product
+from basketflow.operators.dimensions import DEMOGRAPHICS, KIND, LINE_COLUMNS, LineKeys, customer_lines, with_product
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import HotKeys, aggregate_per_key
+from basketflow.operators.skew import aggregate_per_key
 
 
 class Favorite(NamedTuple):
@@ -42,27 +42,34 @@ PROFILE_COLUMNS = [
 ]
 
 
-def purchase_totals(lines: DataFrame) -> DataFrame:
-    """Each customer's orders, items, spending, first and last purchase and ``line_count``, returns included."""
-    return lines.groupBy("customer_id").agg(
-        F.count_distinct("invoice_id").alias("total_orders"),
+def _line_totals() -> list[Column]:
+    return [
         total("quantity").alias("total_items"),
         money_total("line_total").alias("total_spending"),
         F.min("ts").alias("first_purchase"),
         F.max("ts").alias("last_purchase"),
         F.count("product_id").alias("line_items"),
-        F.count("*").alias("line_count"),
-    )
+    ]
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
-    """Combine several totals rows per customer. No invoice may be counted in two of them."""
-    return totals.groupBy("customer_id").agg(
-        *(F.sum(count).alias(count) for count in ("total_orders", "total_items", "line_items", "line_count")),
+def _added_totals() -> list[Column]:
+    return [
+        *(F.sum(count).alias(count) for count in ("total_orders", "total_items", "line_items")),
         money_total("total_spending").alias("total_spending"),
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
-    )
+    ]
+
+
+def purchase_totals(lines: DataFrame) -> DataFrame:
+    """Each customer's orders, items, spending, first and last purchase and ``line_count``, returns included."""
+    orders = F.count_distinct("invoice_id").alias("total_orders")
+    return lines.groupBy("customer_id").agg(orders, *_line_totals(), F.count("*").alias("line_count"))
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Combine several totals rows per customer. No invoice may be counted in two of them."""
+    return totals.groupBy("customer_id").agg(*_added_totals(), F.sum("line_count").alias("line_count"))
 
 
 def with_order_rates(totals: DataFrame) -> DataFrame:
@@ -89,8 +96,11 @@ def add_taste_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("customer_id", "attribute", "value").agg(F.sum("lines").alias("lines"))
 
 
-def favorites(counts: DataFrame) -> DataFrame:
-    """Each customer's favourite lists: most lines first, ties by code points; null for an attribute never seen."""
+def favorites(counts: DataFrame, *further: Column) -> DataFrame:
+    """Each customer's favourite lists: most lines first, ties by code points; null for an attribute never seen.
+
+    Any ``further`` aggregates are taken over the leading values of all attributes.
+    """
     longest = max(favorite.length for favorite in FAVORITES)
     leading = top_rows(counts, ["customer_id", "attribute"], [F.desc("lines"), "value"], longest)
 
@@ -101,24 +111,35 @@ def favorites(counts: DataFrame) -> DataFrame:
         ]
         return F.when(places[0].isNotNull(), F.concat_ws(", ", *places)).alias(favorite.column)
 
-    return leading.groupBy("customer_id").agg(*map(listed, FAVORITES))
+    return leading.groupBy("customer_id").agg(*map(listed, FAVORITES), *further)
+
+
+def _summaries(described_lines: DataFrame) -> DataFrame:
+    """Totals and favourites from one chain of aggregations: the invoice is one more attribute, and has the amounts."""
+    amounts, no_amounts = F.struct("quantity", "line_total", "ts", "product_id"), F.lit(None)
+    tastes = [part for each in FAVORITES for part in (F.lit(each.attribute), F.col(each.attribute), no_amounts)]
+    stacked = F.stack(F.lit(len(FAVORITES) + 1), F.lit("invoice"), "invoice_id", amounts, *tastes)
+    entries = described_lines.select("customer_id", stacked.alias("attribute", "value", "amounts"))
+    keys, is_invoice = ["customer_id", "attribute", "value"], F.col("attribute") == "invoice"
+    known = entries.where(is_invoice | F.isnotnull("value")).select(*keys, "amounts.*")
+    per_value = known.groupBy(keys).agg(F.count("*").alias("lines"), *_line_totals())
+    orders = (is_invoice & F.isnotnull("value")).cast("int")
+    pooled = per_value.withColumns({"total_orders": orders, "value": F.when(~is_invoice, F.col("value"))})
+    return favorites(pooled.groupBy(keys).agg(F.sum("lines").alias("lines"), *_added_totals()), *_added_totals())
 
 
-def assemble_profiles(totals: DataFrame, favorite_lists: DataFrame, people: DataFrame) -> DataFrame:
-    """Join totals, favourites and demographics, each of which has at most one row per customer."""
-    joined = with_order_rates(totals).join(favorite_lists, "customer_id", "left").join(people, "customer_id", "left")
+def assemble_profiles(summaries: DataFrame, people: DataFrame) -> DataFrame:
+    """Complete one row of totals and favourites per customer with order rates and demographics."""
+    joined = with_order_rates(summaries).join(people, "customer_id", "left")
     return joined.withColumns(
         {favorite.column: F.coalesce(favorite.column, F.lit(favorite.when_unknown)) for favorite in FAVORITES}
     )
 
 
 def customer_profiles(
-    lines: DataFrame, products: DataFrame, people: DataFrame, hot: HotKeys | None = None
+    lines: DataFrame, products: DataFrame, people: DataFrame, hot: LineKeys | None = None
 ) -> DataFrame:
     """One profile per customer on ``lines``. ``people`` holds their demographics."""
-    lines = customer_lines(lines)
-    hot = hot or HotKeys(lines, "customer_id")
-    described = with_product(lines.select("customer_id", "product_id", "size"), products, *KIND, "color")
-    totals = aggregate_per_key(lines, hot, purchase_totals)
-    favorite_lists = aggregate_per_key(described, hot, lambda part: favorites(taste_counts(part)))
-    return assemble_profiles(totals, favorite_lists, people).select(PROFILE_COLUMNS)
+    hot = hot or LineKeys.of(lines)
+    described = with_product(customer_lines(lines).select(LINE_COLUMNS), products, *KIND, "color", hot=hot.products)
+    return assemble_profiles(aggregate_per_key(described, hot.customers, _summaries), people).select(PROFILE_COLUMNS)

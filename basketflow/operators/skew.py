@@ -18,6 +18,12 @@ SALT = "_salt"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _probe_settings(rows: DataFrame) -> tuple[int, float]:
+    """The least rows of a hot key, and the share of a table that must be looked at to find such keys."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return limit, min(1.0, PROBES_PER_HOT_KEY / limit)
+
+
 class HotKeys:
     """The keys of a table that would unbalance a shuffle.
 
@@ -35,14 +41,28 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         """The hashes of the hot keys."""
-        limit = int(self.rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        rate = min(1.0, PROBES_PER_HOT_KEY / limit)
+        limit, rate = _probe_settings(self.rows)
         probe = self.expand(self.rows.sample(rate, seed=0)).select(F.xxhash64(*self.columns).alias("key"))
         large = probe.rollup("key").count().where(F.col("count") > limit * rate)
         counts = dict(large.orderBy(F.desc("count")).take(2 * self.partitions))
         half_partition = counts.pop(None, 0) / self.partitions / 2
         return [key for key, count in counts.items() if count > half_partition]
 
+    @classmethod
+    def with_maximum(cls, rows: DataFrame, value: Column, *columns: str) -> tuple[object, list["HotKeys"]]:
+        """The greatest ``value`` of a table and the hot keys of each of some columns, all from one pass."""
+        (limit, rate), found = _probe_settings(rows), [cls(rows, column) for column in columns]
+        keys = F.array(F.lit(None), *(F.xxhash64(column) for column in columns))
+        drawn = rows.select(value.alias("value"), F.when(F.rand(0) < rate, keys).alias("keys"))
+        cells = drawn.select("value", F.posexplode_outer("keys").alias("place", "key")).fillna({"place": 0})
+        counted = cells.groupBy("place", "key").agg(F.count("*").alias("rows"), F.max("value").alias("greatest"))
+        large = counted.where((F.col("place") == 0) | (F.col("rows") > limit * rate))
+        leading = large.orderBy(F.desc("rows"), "place").take(1 + 2 * sum(hot.partitions for hot in found))
+        for place, hot in enumerate(found, start=1):
+            own = (row for row in leading if row.place == place)
+            hot.hashes = [row.key for row in own if row.rows > leading[0].rows * rate / hot.partitions / 2]
+        return leading[0].greatest if leading else None, found
+
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key; never null."""
@@ -54,13 +74,28 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(rows.where(~self.matches)).unionByName(hot(rows.where(self.matches)))
 
+    def separate(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:
+        """The rows of ordinary keys and, stored, those of hot keys, each with keys that route all of them one way.
+
+        For plans that ``route`` the same rows several times, each of which would otherwise scan the table twice.
+        """
+        if not self.hashes:
+            return [(rows, self)]
+        ordinary, large = rows.where(~self.matches), materialize(rows.where(self.matches), "hot-rows")
+        return [(ordinary, OneRoute(self, is_hot=False)), (large, OneRoute(self, is_hot=True))]
+
     def gather(self, ordinary: DataFrame) -> DataFrame:
         """Bring the rows of each ordinary key together, in one shuffle that all later steps by that key can reuse."""
         return ordinary.repartition(partitions_for(self.rows), *self.columns)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Salt the many-rows side of a join. The salt follows the input partition, so a retried task repeats it."""
-        return facts.withColumn(SALT, F.when(self.matches, F.spark_partition_id() % self.partitions).otherwise(0))
+        """Salt the many-rows side of a join by its first other id column, such as the line id, and its partition.
+
+        So even a hot key that lies in one input partition is spread out, and a retried task salts its rows the same.
+        """
+        row_id = next((name for name in facts.columns if name.endswith("_id") and name not in self.columns), F.lit(0))
+        salt = F.pmod(F.xxhash64(row_id) % self.partitions + F.spark_partition_id(), self.partitions).cast("int")
+        return facts.withColumn(SALT, F.when(self.matches, salt).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Salt the one-row side of a join, copying only the rows of hot keys."""
@@ -68,6 +103,17 @@ class HotKeys:
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+class OneRoute(HotKeys):
+    """The keys of rows that are known to be all hot, or all ordinary."""
+
+    def __init__(self, whole: HotKeys, is_hot: bool):
+        super().__init__(whole.rows, *whole.columns)
+        self.hashes = whole.hashes if is_hot else []
+
+    def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        return hot(rows) if self.hashes else ordinary(rows)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:

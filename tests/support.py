@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from operator import itemgetter
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -24,6 +25,8 @@ AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_SETTING: 40}
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -93,6 +96,21 @@ def stop_at(owner: object, name: str, call: int):
         yield
 
 
+@contextmanager
+def stages_run(spark: SparkSession):
+    """Yields a list that is filled, when the block ends, with (rows read from files, tasks) for each of its stages."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    stages += [(attempt.inputRecords(), attempt.numCompleteTasks()) for attempt in attempts]
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     return run_sql(f"FROM {table}", data_dir)
 

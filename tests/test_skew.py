@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import ordering
 from basketflow.operators.skew import HotKeys, lookup, tiled_join
-from tests.support import assert_same_rows, settings
+from basketflow.plans import preparation
+from tests.support import assert_same_rows, settings, stages_run, table_rows
 
 ROWS = 3000
 ORDER = ["moment", "id"]
@@ -46,6 +47,22 @@ def test_lookup_spreads_a_hot_key(spark, rows):
     assert largest_partition(lookup(rows, dimension, "key")) < ROWS / 5
 
 
+def test_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, rows):
+    facts = rows.withColumnRenamed("id", "line_id").coalesce(1)
+    assert largest_partition(lookup(facts, spark.range(100).toDF("key"), "key")) < ROWS / 5
+
+
+def test_one_pass_finds_a_maximum_and_the_hot_keys_of_several_columns(rows):
+    greatest, (by_key, by_id) = HotKeys.with_maximum(rows, F.col("value"), "key", "id")
+    assert (greatest, sorted(by_key.hashes), by_id.hashes) == (2800, sorted(HotKeys(rows, "key").hashes), [])
+
+
+def test_the_examples_take_four_passes_over_the_lines(spark, awkward_dir, as_if_huge):
+    with stages_run(spark) as stages:
+        preparation.training_examples(spark, awkward_dir)
+    assert 0 < [read for read, _ in stages].count(len(table_rows(awkward_dir, "transaction_lines"))) <= 4
+
+
 def test_a_tiled_join_equals_a_plain_join_and_spreads_one_key(spark, rows):
     left = spark.range(90).select(F.lit("same").alias("word"), "id")
     right = spark.range(70).select(F.lit("same").alias("word"), F.col("id").alias("other"))
