@@ -4,7 +4,7 @@ Results are exact, without listing every pair of products in a group:
 
 * The largest groups, such as the walk-in account that has bought most of the catalog, become one bit each in a mask
   per product. Their part of any count is the number of bits that two masks have in common, and partners that owe their
-  whole count to them are found between distinct masks.
+  whole count to them are found between distinct masks, by ``mask_overlap``.
 * The other groups make a sparse matrix product. Products are dealt into blocks of a bounded amount of work, each block
   receives the groups of its products as arrays, counts their partners, and returns only the best.
 * A best seller is in too many groups for one block. Its groups are shared out, and its partial counts added up.
@@ -20,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.operators.mask_overlap import best_by_mask, mask_matrix
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import HotKeys, lookup, tiled_join
+from basketflow.operators.skew import HotKeys, lookup
 from basketflow.session import partitions_for
-from basketflow.sources.scratch import materialize, materialize_if_large
+from basketflow.sources.scratch import materialize, materialize_if_large, materialize_together
 
-MASK_BITS = 63
+MASK_BITS = 1024
+WORD_BITS = 64
+# Beyond a mask's first word, a group is worth a bit only if it has this share of the products.
+DENSE_SHARE = 1 / 32
 TILE_PRODUCTS = 256
 STEPS_PER_BLOCK = 4_000_000
 GROUPS_PER_SHARE = 16_000
@@ -66,11 +70,23 @@ def _group_sizes(members: DataFrame, tile_products: int) -> DataFrame:
     return pooled.agg(F.max(size).alias("size"), F.sum(size**2).alias("steps"))
 
 
+def _masked_groups(members: DataFrame, sizes: DataFrame) -> list:
+    largest = sizes.dropna().orderBy(F.desc("size"), "group").take(MASK_BITS)
+    dense = DENSE_SHARE * members.select("product_id").distinct().count() if len(largest) > WORD_BITS else 0
+    return [row.group for place, row in enumerate(largest) if place < WORD_BITS or row.size >= dense]
+
+
 def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
-    """Each product's ``support``, its number of groups, and the ``mask`` of the masked groups among them."""
-    bits = [F.when(F.col("group") == group, 1 << place) for place, group in enumerate(masked)]
-    mask = F.bit_or(F.when(F.col("group").isin(masked), F.coalesce(*bits, F.lit(0))).otherwise(0).cast("bigint"))
-    return members.groupBy("product_id").agg(F.count("*").alias("support"), mask.alias("mask"))
+    """Each product's ``support``, its number of groups, and the ``mask`` of the masked groups among them, as words."""
+    group = F.col("group")
+    place = F.when(group.isin(masked), F.array_position(F.lit(list(masked)), group).cast("int") - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") % WORD_BITS)
+    words = [
+        F.bit_or(F.when(F.col("place").between(first, first + WORD_BITS - 1), bit).otherwise(0))
+        for first in range(0, max(1, len(masked)), WORD_BITS)
+    ]
+    placed = members.withColumn("place", place).groupBy("product_id")
+    return placed.agg(F.count("*").alias("support"), F.array(*words).alias("mask"))
 
 
 def _blocks(members: DataFrame, tile_products: int, blocks: int, partitions: int) -> DataFrame:
@@ -110,7 +126,8 @@ class _Lists:
         self.codes, self.ids = pd.factorize(ids.flatten().to_numpy())
         entry_of_code = np.zeros(len(self.ids), np.int64)
         entry_of_code[self.codes] = np.arange(len(self.codes))
-        self.supports, self.masks = (field.flatten().to_numpy()[entry_of_code] for field in (supports, masks))
+        self.supports = supports.flatten().to_numpy()[entry_of_code]
+        self.masks = mask_matrix(masks.flatten().take(entry_of_code))
 
 
 def _multiply(own: _Lists, others: _Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +142,9 @@ def _count_block(block: pa.Table, ranking: Ranking) -> pa.Table:
     """The best partners of the block's products, and all partial counts of those that it holds only a share of."""
     own, others = _Lists(block["own"]), _Lists(block["others"])
     rows, columns, in_others = _multiply(own, others)
-    in_masked = np.bitwise_count(own.masks[rows] & others.masks[columns])
+    in_masked = np.zeros_like(in_others)
+    for own_word, word in zip(own.masks.T, others.masks.T):
+        in_masked += np.bitwise_count(own_word[rows] & word[columns])
     in_play = (in_masked + in_others >= ranking.min_shared) | (own.supports > GROUPS_PER_SHARE)[rows]
     rows, columns, in_masked, in_others = (values[in_play] for values in (rows, columns, in_masked, in_others))
 
@@ -140,32 +159,30 @@ def _count_block(block: pa.Table, ranking: Ranking) -> pa.Table:
 def _partners_by_mask(products: DataFrame, ranking: Ranking) -> DataFrame:
     """The best partners of each product if only the masked groups counted.
 
-    Partners with equally many masked groups in common rank in the same order for every product, and other groups can
-    only lift a partner. So whoever is not among the first ``count`` + 1 cannot make a list on masked groups alone.
+    Other groups can only lift a partner, so whoever is not among a product's first ``count`` + 1 here cannot make its
+    list on masked groups alone. Partners with equal masks rank in the same order for everyone, so only the leading ones
+    are offered, and products that agree in mask and support search as one.
     """
-    order = [ranking.score(F.lit(1.0), F.lit(1.0), F.col("partner_support")).desc(), "partner_id"]
-    offered = products.where(F.bit_count("mask") >= ranking.min_shared).toDF("partner_id", "partner_support", "mask")
-    leaders = top_rows(offered, ["mask"], order, ranking.count + 1).drop("rank")
-    every_bit = F.explode(F.lit([1 << place for place in range(MASK_BITS)]))
-    with_bit = leaders.withColumn("bit", every_bit).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-    with_bit = materialize(with_bit, "mask-leaders")
-    masks, partners = with_bit.select("mask", "bit").distinct(), with_bit.withColumnRenamed("mask", "partner_mask")
-    common = F.col("mask").bitwiseAND(F.col("partner_mask"))
-    on_lowest_common_bit = common.bitwiseAND(-common) == F.col("bit")
-    overlaps = (
-        tiled_join(masks, partners, ["bit"])
-        .where(on_lowest_common_bit & (F.bit_count(common) >= ranking.min_shared))
-        .select("mask", "partner_id", "partner_support", F.bit_count(common).cast("bigint").alias("shared"))
+    score, count = ranking.score, ranking.count + 1
+    bits = F.aggregate("mask", F.lit(0), lambda so_far, word: so_far + F.bit_count(word))
+    eligible = products.where(bits >= ranking.min_shared)
+    offered = eligible.toDF("id", "support", "mask")
+    order = [score(F.lit(1.0), F.lit(1.0), F.col("support")).desc(), "id"]
+    leaders, seekers = materialize_together(
+        leaders=top_rows(offered, ["mask"], order, count).drop("rank"),
+        seekers=offered.groupBy("support", "mask").agg(F.min("id").alias("id")),
     )
-    best = top_rows(overlaps, ["mask", "shared"], order, ranking.count + 1).drop("rank")
-    paired = lookup(products, materialize(best, "mask-partners"), "mask", "inner")
+    found = best_by_mask(seekers, leaders, score, ranking.min_shared, count).join(seekers, "id")
+    order = [score(F.col("shared"), F.col("support"), F.col("partner_support")).desc(), "partner_id"]
+    best = materialize(top_rows(found, ["id"], order, count), "mask-partners")
+    paired = lookup(eligible, best, ["support", "mask"], "inner")
     return paired.where(F.col("product_id") != F.col("partner_id")).select(*PAIR, "shared")
 
 
 def top_partners(members: DataFrame, ranking: Ranking, tile_products: int = TILE_PRODUCTS) -> DataFrame:
     """Rank each product's partners, given distinct (group, product_id) rows. Returns ``PAIR``, shared and rank."""
     sizes = materialize(_group_sizes(members, tile_products), "group-sizes")
-    masked = [row.group for row in sizes.dropna().orderBy(F.desc("size"), "group").take(MASK_BITS)]
+    masked = _masked_groups(members, sizes)
     unmasked = F.isnull("group") | ~F.col("group").isin(masked)
     steps = sizes.where(unmasked).agg(F.sum("steps")).first()[0] or 0
     partitions = partitions_for(members)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketflow.operators import cooccurrence, lookalikes
+from basketflow.operators import cooccurrence, lookalikes, mask_overlap
 from basketflow.operators.nearest_product import nearest_products
 from basketflow.plans import evaluation, evaluation_sql, recommending, recommending_sql
 from basketflow.sources.tables import read_table, read_tables
@@ -34,6 +34,25 @@ def test_masks_and_tiles_count_exactly(spark, bulk_dir, monkeypatch, tile_produc
     assert_same_rows(similar, run_sql(recommending_sql.SIMILAR_PRODUCTS, bulk_dir))
 
 
+@pytest.mark.parametrize("bulk_buyers", [63, 200])
+def test_many_overlapping_bulk_buyers_count_exactly(spark, tmp_path, monkeypatch, bulk_buyers):
+    for name, size in {"TILE_SEEKERS": 40, "TILE_PARTNERS": 70, "PARTNERS_AT_ONCE": 16}.items():
+        monkeypatch.setattr(mask_overlap, name, size)
+    chance, appeal = random.Random(bulk_buyers), [1 + product % 7 for product in range(150)]
+    baskets = [chance.choices(range(150), appeal, k=size) for size in [110] * bulk_buyers + [5] * 100]
+    lines = [
+        {"invoice_id": str(buyer), "customer_id": buyer, "product_id": product}
+        for buyer, basket in enumerate(baskets)
+        for product in basket
+    ]
+    data_dir = write_tables(tmp_path, transaction_lines=lines)
+    stored = read_table(spark, data_dir, "transaction_lines")
+    similar = cooccurrence.similar_products(stored, tile_products=20)
+    together = cooccurrence.bought_together(stored, tile_products=20)
+    assert_same_rows(similar, run_sql(recommending_sql.SIMILAR_PRODUCTS, data_dir))
+    assert_same_rows(together, run_sql(recommending_sql.BOUGHT_TOGETHER, data_dir))
+
+
 def test_best_sellers_are_counted_exactly_in_shares(spark, bulk_dir, monkeypatch):
     monkeypatch.setattr(cooccurrence, "GROUPS_PER_SHARE", 6)
     monkeypatch.setattr(cooccurrence, "STEPS_PER_BLOCK", 200)
