@@ -62,12 +62,6 @@ def measure_examples(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def cut_sequences(examples: DataFrame, vocabulary: Vocabulary, length: int = TRAINING_LENGTH) -> DataFrame:
-    """The examples with their texts replaced by the first ``length`` ``token_ids``, unpadded."""
-    encoded = with_token_ids(examples, vocabulary).drop("instruction", "response", "training_text")
-    return encoded.withColumn("token_ids", F.slice("token_ids", 1, length))
-
-
 def trainer_input(examples: DataFrame, vocabulary: Vocabulary, length: int = TRAINING_LENGTH) -> DataFrame:
     """The examples that have both texts, with ``input_ids``, ``attention_mask`` and ``labels`` of a fixed length.
 

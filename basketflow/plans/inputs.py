@@ -1,14 +1,12 @@
 """What several jobs need before they can start."""
 
 from datetime import date
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.models.next_token import NextTokenModel, TunedSampler
-from basketflow.models.tuning import read_state
-from basketflow.operators.dimensions import as_of_date, demographics
-from basketflow.operators.generation import Generator, ModelLoader, Sampling
+from basketflow.operators.dimensions import LineKeys, as_of_date, demographics, probe_lines
+from basketflow.operators.generation import Generator, ModelLoader, Sampling, loader_name
 from basketflow.sources.example_files import read_examples
 from basketflow.sources.tables import read_retail, read_table
 from basketflow.sources.vocabulary import VocabularyFile
@@ -22,18 +20,21 @@ def profile_inputs(
     return lines, products, demographics(customers, as_of or as_of_date(lines))
 
 
+def probed_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, LineKeys]:
+    """``profile_inputs`` followed by the hot keys of the lines, which the same pass over them finds."""
+    lines, products, customers = read_retail(spark, data_dir)
+    as_of, hot = probe_lines(lines)
+    return lines, products, demographics(customers, as_of), hot
+
+
 def example_set(spark: SparkSession, data_dir: str, examples_path: str | None) -> DataFrame:
     """The examples at ``examples_path``, a Parquet table or JSON Lines, or else those stored with the input tables."""
     return read_examples(spark, examples_path) if examples_path else read_table(spark, data_dir, "tuning_examples")
 
 
 def build_generator(
-    spark: SparkSession, model: ModelLoader | str, sampling: Sampling, vocabulary: VocabularyFile
+    spark: SparkSession, model: ModelLoader, sampling: Sampling, vocabulary: VocabularyFile, name: str | None = None
 ) -> Generator:
-    """Put a model, given as a loader or as the path of a tuned one, together with its vocabulary and settings."""
-    if isinstance(model, str):
-        base = NextTokenModel.from_transitions(spark.read.parquet(f"{model}/base"))
-        name, loader = model, partial(TunedSampler, base, read_state(spark.read.parquet(f"{model}/adapter"))[0])
-    else:
-        name, loader = getattr(model, "__qualname__", type(model).__qualname__), model
-    return Generator(name, loader, vocabulary.load(spark), sampling)
+    """Put a model together with its vocabulary and settings. One that has no name is never taken for an earlier one."""
+    known_as = " = ".join(filter(None, [name, loader_name(model)])) or f"a model without a name, run {uuid4().hex}"
+    return Generator(known_as, model, vocabulary.load(spark), sampling)

@@ -1,24 +1,22 @@
-"""Jobs that turn examples into trainer input, tune an adapter on them and choose its best checkpoint.
+"""Jobs that turn examples into trainer input, and choose the best of a trainer's checkpoints.
 
 ``examples_path`` may name a Parquet table or a JSON Lines export; it defaults to the ``tuning_examples`` table.
 """
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.models.next_token import NextTokenModel, count_transitions
-from basketflow.models.tuning import CHECKPOINT, TunableModel, Tuning, score_checkpoints, tune
-from basketflow.operators import tokens
+from basketflow.operators import losses, tokens
+from basketflow.operators.losses import CheckpointLoader
 from basketflow.operators.splits import holdout_split
 from basketflow.plans.inputs import example_set
 from basketflow.session import run_together
-from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_table
-from basketflow.sources.vocabulary import Vocabulary, VocabularyFile
+from basketflow.sources.tables import read_table, read_tables
+from basketflow.sources.vocabulary import VocabularyFile
 
 
 def tokenize_corpus(
@@ -78,60 +76,30 @@ def decode_tokens(
     return tokens.decode_input(tokens.trainer_input(example_set(spark, data_dir, examples_path), loaded), loaded)
 
 
-def _tuning_run(
-    examples: DataFrame, vocabulary: Vocabulary, run: str, tuning: Tuning, model: TunableModel | None
-) -> tuple[BatchTable, DataFrame]:
-    """Train and score whatever checkpoints the folder ``run`` lacks. Returns all checkpoints and their losses."""
-    spark = examples.sparkSession
-    split = holdout_split(examples.where(tokens.has_both_texts()), "example_id", seed=tuning.seed)
-    encoded = materialize(tokens.cut_sequences(split, vocabulary), "encoded-examples")
-    fingerprint = encoded.agg(F.bit_xor(F.xxhash64("example_id", "token_ids"))).first()[0]
-    claim_folder(spark, run, {"examples": fingerprint, "model": model and type(model).__name__, **asdict(tuning)})
-    training, validation = (encoded.where(F.col("split") == side) for side in ("train", "validation"))
-    model = model or NextTokenModel.from_transitions(write_table(count_transitions(training), f"{run}/base"))
-    checkpoints = BatchTable(spark, f"{run}/checkpoints", CHECKPOINT)
-    schedule = tune(training, model, checkpoints, tuning)
-    return checkpoints, score_checkpoints(validation, model, checkpoints, schedule, f"{run}/losses")
-
-
 def validation_loss(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     examples_path: str | None = None,
     vocabulary: VocabularyFile = VocabularyFile(),
-    tuning: Tuning = Tuning(),
-    model: TunableModel | None = None,
+    model: CheckpointLoader | None = None,
+    context_length: int = 0,
 ) -> DataFrame:
-    """Score the held-out tenth of the examples with each checkpoint, and mark the one with the lowest mean token loss.
+    """Score the ``held_out_examples`` with each saved checkpoint, and mark the one with the lowest mean token loss.
 
-    Reads the checkpoints in ``tuning_run``, after training any that ``fine_tune_recommender`` has not left there.
+    Every token of a training text but the first counts, the end token included; a positive ``context_length`` cuts the
+    texts as a trainer would. The checkpoints are those of ``model_checkpoints``, with the weights in
+    ``checkpoint_weights``, unless ``model`` loads a network by checkpoint id. Writes ``validation_loss``.
     """
-    examples, run = example_set(spark, data_dir, examples_path), f"{output_folder(spark, output_dir)}/tuning_run"
-    _, losses = _tuning_run(examples, vocabulary.load(spark), run, tuning, model)
-    return losses
-
-
-def fine_tune_recommender(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    examples_path: str | None = None,
-    vocabulary: VocabularyFile = VocabularyFile(),
-    tuning: Tuning = Tuning(),
-    model: TunableModel | None = None,
-) -> DataFrame:
-    """Tune a low-rank adapter on the examples, holding a tenth out, and return the loss of the best checkpoint.
-
-    Keeps its checkpoints in ``tuning_run``, from which a stopped run goes on, and saves the best with its vocabulary as
-    ``best_model``. With no ``model``, the base is a small next-token model counted from the examples' prompts.
-    """
-    folder, loaded = output_folder(spark, output_dir), vocabulary.load(spark)
-    run, saved = f"{folder}/tuning_run", f"{folder}/best_model"
-    checkpoints, losses = _tuning_run(example_set(spark, data_dir, examples_path), loaded, run, tuning, model)
-    best = losses.where("is_best").drop("is_best")
-    write_table(checkpoints.read_batch(best.first().checkpoint), f"{saved}/adapter")
-    if model is None:
-        write_table(spark.read.parquet(f"{run}/base"), f"{saved}/base")
-    loaded.save(spark, saved)
-    return best
+    held_out, checkpoints = read_tables(spark, data_dir, "held_out_examples", "model_checkpoints")
+    examples, loaded = example_set(spark, data_dir, examples_path), vocabulary.load(spark)
+    listed = examples.where(tokens.has_both_texts()).join(held_out.select("example_id").distinct(), "example_id")
+    ids = F.slice("token_ids", 1, context_length) if context_length else F.col("token_ids")
+    sequences = materialize(tokens.with_token_ids(listed, loaded).select("example_id", ids.alias("token_ids")), "ids")
+    if model:
+        scored = losses.network_losses(sequences, checkpoints, model)
+    else:
+        weights = read_table(spark, data_dir, "checkpoint_weights")
+        scored = losses.weight_table_losses(sequences, checkpoints, weights, loaded.tokenizer().size)
+    report = losses.loss_report(sequences, checkpoints, scored)
+    return write_table(report, f"{output_folder(spark, output_dir)}/validation_loss")

@@ -27,9 +27,18 @@ SCHEMAS = {
         "amount decimal(18,2), rating int, received_at timestamp_ntz"
     ),
     "ab_assignments": "customer_id bigint, variant_name string",
+    "model_checkpoints": "checkpoint_id bigint, epoch double",
+    "checkpoint_weights": (
+        "weight_id bigint, checkpoint_id bigint, previous_token bigint, token bigint, weight decimal(4,2)"
+    ),
+    "held_out_examples": "entry_id bigint, example_id bigint",
 }
 
 
+class InputError(ValueError):
+    """An input is absent, lacks a needed column or holds values that cannot be used."""
+
+
 class Retail(NamedTuple):
     """The three tables that most jobs start from."""
 

@@ -1,80 +1,84 @@
-"""Adapter tuning: the model's arithmetic, progress on held-out examples, resuming, and using the result."""
+"""The validation loss of saved checkpoints, worked by hand and against whole softmaxes."""
 
-from collections import Counter
+from collections import defaultdict
+from decimal import Decimal
 from itertools import pairwise
+from math import exp, log
 
 import numpy as np
 import pytest
 
-from basketflow.models import next_token
-from basketflow.models.next_token import NextTokenModel, count_transitions
-from basketflow.models.tuning import Tuning, mean_losses
-from basketflow.plans import serving, tuning
-from basketflow.sources.batch_table import BatchTable
-from tests.support import rows_of, sample_dir, stop_at
-
-SEQUENCES = [[5, 6, 7, 5, 6, 9], [6, 6, 8, 5], [7, 5]]
-
-
-@pytest.fixture
-def examples(spark):
-    return spark.createDataFrame([(ids, 4) for ids in SEQUENCES], "token_ids array<int>, prompt_tokens int")
-
-
-@pytest.fixture
-def model_and_adapter(examples):
-    model, random = NextTokenModel.from_transitions(count_transitions(examples)), np.random.default_rng(0)
-    return model, random.normal(scale=0.2, size=model.new_adapter(random).shape)
-
-
-def test_the_base_counts_prompts_only_and_pools_rare_tokens(examples, monkeypatch):
-    monkeypatch.setattr(next_token, "KNOWN_TOKENS", 4)
-    pooled = [[token if token in (5, 6, 7) else -1 for token in ids[:4]] for ids in SEQUENCES]
-    counted = Counter({(row.earlier, row.later): row["count"] for row in count_transitions(examples).collect()})
-    assert counted == Counter(pair for ids in pooled for pair in pairwise(ids))
-
-
-def test_the_loss_is_the_mean_over_all_predicted_tokens(examples, model_and_adapter):
-    model, adapter = model_and_adapter
-    chances = np.exp(model.logits(adapter))
-    chances /= chances.sum(axis=1, keepdims=True)
-    losses = [-np.log(chances[pair]) for ids in SEQUENCES for pair in pairwise(model.classes(np.array(ids)))]
-    assert mean_losses(examples, model, {7: adapter}).first() == (7, 3, 9, pytest.approx(np.mean(losses)))
-
-
-def test_the_gradient_matches_finite_differences(model_and_adapter, monkeypatch):
-    monkeypatch.setattr(next_token, "DROPOUT", 0)
-    (model, adapter), batch = model_and_adapter, [np.array(ids) for ids in SEQUENCES]
-
-    def loss(weights):
-        return np.divide(*model.loss(weights, batch))
-
-    measured = [(loss(adapter + nudge) - loss(adapter - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(len(adapter))]
-    assert model.gradient(adapter, batch, np.random.default_rng(0)).tolist() == pytest.approx(measured, abs=1e-6)
-
-
-def test_tuning_lowers_the_held_out_loss_and_survives_a_stop(spark, tmp_path):
-    data_dir, plan = sample_dir("sf0.001"), Tuning(epochs=2, workers=2, steps_per_checkpoint=4)
-    unbroken = rows_of(tuning.validation_loss(spark, data_dir, tuning=plan).orderBy("checkpoint"))
-    losses = [row["mean_loss"] for row in unbroken]
-    assert [(row["epoch"], row["is_best"]) for row in unbroken] == [(1, False), (1, False), (2, False), (2, True)]
-    assert losses == sorted(losses, reverse=True) and {row["examples"] for row in unbroken} == {6}
-
-    with stop_at(BatchTable, "append", call=3):
-        tuning.fine_tune_recommender(spark, data_dir, tmp_path, tuning=plan)
-    kept = set(tmp_path.glob("tuning_run/checkpoints/batch-*/part-*"))
-    best = tuning.fine_tune_recommender(spark, data_dir, tmp_path, tuning=plan).first()
-    assert kept and all(path.exists() for path in kept)
-    assert (best.checkpoint, best.mean_loss) == (3, pytest.approx(losses[-1]))
-
-
-def test_the_best_model_of_odd_examples_can_generate(spark, awkward_dir, tmp_path):
-    tuning.fine_tune_recommender(spark, awkward_dir, tmp_path, tuning=Tuning(epochs=1))
-    generated = serving.batch_generate(spark, awkward_dir, model=f"{tmp_path}/best_model")
-    rows = generated.where("prompt_tokens < 500").collect()
-    assert rows and all(1 <= row.new_tokens <= 500 - row.prompt_tokens for row in rows)
-
-
-def test_tuning_needs_examples(spark, empty_dir):
-    with pytest.raises(ValueError, match="no training examples"):
-        tuning.fine_tune_recommender(spark, empty_dir)
+from basketflow.plans import tuning
+from tests.made_up import write_tables
+from tests.support import grouped, sample_dir, table_rows
+from tests.test_tokens import END_ID, encoded
+
+VOCABULARY = END_ID + 1
+EXAMPLE = {"example_id": 1, "instruction": "a", "response": "b"}
+IDS = encoded(EXAMPLE)["token_ids"]
+
+
+@pytest.fixture(scope="module")
+def run_dir(spark, tmp_path_factory):
+    """Checkpoint 1 has no weights. 2 and 3 favour the end token, above all after the last token of the response."""
+    weights = [(None, END_ID, "1.5"), (None, END_ID, "0.5"), (IDS[-2], END_ID, "7"), (IDS[-2], 5, None), (7, 5, "9")]
+    return write_tables(
+        tmp_path_factory.mktemp("run"),
+        tuning_examples=[EXAMPLE, {"example_id": 2, "instruction": "no response"}, EXAMPLE | {"example_id": 3}],
+        held_out_examples=[{"example_id": example_id} for example_id in (1, 1, 2, 99, None)],
+        model_checkpoints=[{"checkpoint_id": 1}, *({"checkpoint_id": number, "epoch": number / 2} for number in (2, 3))],
+        checkpoint_weights=[
+            {"checkpoint_id": checkpoint, "previous_token": before, "token": token, "weight": weight and Decimal(weight)}
+            for checkpoint in (2, 3, 44)
+            for before, token, weight in weights
+        ],
+    )
+
+
+def test_the_loss_has_its_worked_value(spark, run_dir):
+    tokens = len(IDS) - 1
+    tuned = ((tokens - 1) * log(VOCABULARY - 1 + exp(2)) + log(VOCABULARY - 1 + exp(9)) - 9) / tokens
+    assert sorted(tuning.validation_loss(spark, run_dir).collect()) == [
+        (1, None, 1, tokens, pytest.approx(log(VOCABULARY)), pytest.approx(VOCABULARY), False),
+        (2, 1.0, 1, tokens, pytest.approx(tuned), pytest.approx(exp(tuned)), True),
+        (3, 1.5, 1, tokens, pytest.approx(tuned), pytest.approx(exp(tuned)), False),
+    ]
+
+
+def test_a_callers_network_is_loaded_for_each_checkpoint(spark, run_dir):
+    class Network:
+        def __init__(self, checkpoint_id):
+            self.per_token = 6 / checkpoint_id
+
+        def loss(self, sequences):
+            return sum(len(ids) - 1 for ids in sequences) * self.per_token
+
+    report = tuning.validation_loss(spark, run_dir, model=Network, context_length=5)
+    assert sorted(report.select("checkpoint_id", "tokens", "mean_loss", "is_best").collect()) == [
+        (1, 4, 6.0, False),
+        (2, 4, 3.0, False),
+        (3, 4, 2.0, True),
+    ]
+
+
+def test_without_examples_no_checkpoint_is_best(spark, tmp_path):
+    data_dir = write_tables(tmp_path, model_checkpoints=[{"checkpoint_id": 1}])
+    assert tuning.validation_loss(spark, data_dir).collect() == [(1, None, 0, 0, None, None, False)]
+
+
+def test_the_best_sample_checkpoint_matches_a_softmax_over_the_whole_vocabulary(spark):
+    data_dir = sample_dir("sf0.001")
+    [best] = tuning.validation_loss(spark, data_dir).where("is_best").collect()
+    weights = defaultdict(list)
+    for row in grouped(table_rows(data_dir, "checkpoint_weights"), "checkpoint_id")[best.checkpoint_id]:
+        weights[row["previous_token"]].append((row["token"], float(row["weight"] or 0)))
+
+    def loss(previous, token):
+        tokens, values = zip(*weights[None], *weights[previous])
+        logits = np.bincount(tokens, values, VOCABULARY)
+        return log(np.exp(logits).sum()) - logits[token]
+
+    held_out = grouped(table_rows(data_dir, "held_out_examples"), "example_id")
+    examples = (encoded(row) for row in table_rows(data_dir, "tuning_examples") if row["example_id"] in held_out)
+    losses = [loss(*step) for example in examples for step in pairwise(example["token_ids"] or ())]
+    assert (best.tokens, best.mean_loss) == (len(losses), pytest.approx(np.mean(losses)))
