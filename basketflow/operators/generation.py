@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from inspect import ismethod
 from itertools import batched
 from math import ceil
 from typing import NamedTuple, Protocol
@@ -20,19 +22,30 @@ from basketflow.sources.scratch import scratch_path
 from basketflow.sources.sinks import write_table
 from basketflow.sources.vocabulary import Tokenizer, Vocabulary
 
-PREDICTIONS = (
-    "example_id bigint, customer_id bigint, prompt string, prompt_tokens int, new_tokens int, prediction string"
+PREDICTION_COLUMNS = ["example_id", "customer_id", "prompt", "prompt_tokens", "new_tokens", "prediction"]
+STORED_PREDICTIONS = (
+    "example_id bigint, customer_id bigint, prompt string, prompt_hash bigint, prompt_tokens int, new_tokens int, "
+    "finished boolean, prediction string"
 )
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """How continuations are drawn. ``max_length`` counts the prompt's tokens too."""
+    """How continuations are drawn.
+
+    ``max_length`` counts the prompt's tokens too. A positive ``answer_tokens`` takes its place, and gives every answer
+    that many tokens however long its prompt is.
+    """
 
     temperature: float = 0.7
     top_p: float = 0.9
     max_length: int = GENERATION_LENGTH
     seed: int = 42
+    answer_tokens: int = 0
+
+    def room(self, prompt_tokens: int) -> int:
+        """How many tokens may follow a prompt."""
+        return self.answer_tokens or self.max_length - prompt_tokens
 
     def draw(self, logits: np.ndarray, random: np.random.Generator) -> int:
         """Nucleus sampling (Holtzman et al., 2020): an index out of the likeliest ones that make up ``top_p``."""
@@ -42,6 +55,10 @@ class Sampling:
         return int(order[np.searchsorted(mass, random.random() * nucleus)])
 
 
+# Room for five blocks even if each has a description of hundreds of words. It only stops a model that never ends.
+WHOLE_ANSWERS = Sampling(answer_tokens=8192)
+
+
 class Request(NamedTuple):
     """One prompt to continue. A model must take all its randomness from ``seed``."""
 
@@ -71,43 +88,62 @@ class Generator:
     sampling: Sampling = Sampling()
     batch_size: int = 32
 
+    @property
+    def settings(self) -> dict[str, object]:
+        """All that the answers depend on, besides the prompts and their keys."""
+        return {"model": self.name, "vocabulary": self.vocabulary.digest, **asdict(self.sampling)}
+
+
+def loader_name(loader: ModelLoader) -> str | None:
+    """A name that no different loader has, or None if it has no such name.
+
+    That is the import path of a class or function, followed by any literal arguments that ``partial`` has bound.
+    """
+    if not isinstance(loader, partial):
+        path = getattr(loader, "__qualname__", "<unnamed>")
+        return None if "<" in path or ismethod(loader) else f"{loader.__module__}:{path}"
+    name, arguments = loader_name(loader.func), (loader.args, sorted(loader.keywords.items()))
+    literal = all(isinstance(value, str | int | float | None) for value in (*loader.args, *loader.keywords.values()))
+    return f"{name}{arguments}" if name and literal else None
+
 
 def _complete(model: LanguageModel, tokenizer: Tokenizer, sampling: Sampling, seeded_prompts) -> Iterator[tuple]:
-    """(prompt_tokens, new_tokens, decoded) for one model batch. A prompt that leaves no room is not sent."""
+    """(prompt_tokens, new_tokens, finished, decoded) for one model batch. A prompt that leaves no room is not sent."""
     requests = []
     for prompt, seed in seeded_prompts:
         ids = tokenizer.encode(prompt)
-        requests.append(Request(prompt, ids, sampling.max_length - len(ids), seed))
+        requests.append(Request(prompt, ids, sampling.room(len(ids)), seed))
     sent = [request for request in requests if request.max_new_tokens > 0]
     continuations = iter(model.generate(sent, sampling) if sent else ())
     for request in requests:
         new_ids = list(next(continuations))[: request.max_new_tokens] if request.max_new_tokens > 0 else []
-        if tokenizer.end_id in new_ids:
+        if finished := tokenizer.end_id in new_ids:
             new_ids = new_ids[: new_ids.index(tokenizer.end_id) + 1]
-        yield len(request.prompt_ids), len(new_ids), tokenizer.decode(request.prompt_ids + new_ids)
+        yield len(request.prompt_ids), len(new_ids), finished, tokenizer.decode(request.prompt_ids + new_ids)
 
 
 def generate(rows: DataFrame, key: str, generator: Generator) -> DataFrame:
     """Continue each row's ``prompt``, adding ``prompt_tokens``, ``new_tokens`` and the answer as ``prediction``.
 
-    A row's seed comes from the sampling seed and its ``key``, so partitioning and retries do not change its answer.
+    ``finished`` is false for an answer that ends without the end token. A row's seed comes from the sampling seed and
+    its ``key``, so partitioning and retries do not change its answer.
     """
 
-    @F.pandas_udf("prompt_tokens int, new_tokens int, decoded string")
+    @F.pandas_udf("prompt_tokens int, new_tokens int, finished boolean, decoded string")
     def complete(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         tokenizer = generator.vocabulary.tokenizer()
         model = generator.load_model(tokenizer)
         for texts, seeds in batches:
             groups = batched(zip(texts, seeds.tolist()), generator.batch_size)
             results = [row for group in groups for row in _complete(model, tokenizer, generator.sampling, group)]
-            yield pd.DataFrame(results, columns=["prompt_tokens", "new_tokens", "decoded"])
+            yield pd.DataFrame(results, columns=["prompt_tokens", "new_tokens", "finished", "decoded"])
 
     seed = F.shiftrightunsigned(F.xxhash64(F.lit(generator.sampling.seed), key), 1)
     # The model dwarfs the shuffle, and an explicit count keeps Spark from merging small partitions into few tasks.
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, partitions_for(rows))
     completed = rows.repartition(tasks, key).withColumn("result", complete("prompt", seed))
     prediction = extract_response(F.col("result.decoded")).alias("prediction")
-    return completed.select(*rows.columns, "result.prompt_tokens", "result.new_tokens", prediction)
+    return completed.select(*rows.columns, "result.prompt_tokens", "result.new_tokens", "result.finished", prediction)
 
 
 def _example_prompts(examples: DataFrame) -> DataFrame:
@@ -121,16 +157,21 @@ def predict_examples(examples: DataFrame, generator: Generator) -> DataFrame:
 
 
 def predict_resumably(examples: DataFrame, generator: Generator, path: str, rows_per_commit: int) -> DataFrame:
-    """Like ``predict_examples``, but committed to a table in parts. A repeated run does only what is still missing."""
-    spark = examples.sparkSession
-    names = {"model": generator.name, "vocabulary": generator.vocabulary.file_name}
-    claim_folder(spark, path, names | asdict(generator.sampling))
-    table = BatchTable(spark, path, PREDICTIONS)
-    pending = _example_prompts(examples).join(table.read(), "example_id", "left_anti")
+    """Like ``predict_examples``, but committed to a table in parts. A repeated run does only what is still missing.
+
+    A stored answer is used again only for the same id and prompt, and only the answers to ``examples`` are returned. A
+    table that another model or other settings began is refused.
+    """
+    spark, question = examples.sparkSession, ["example_id", "prompt_hash"]
+    claim_folder(spark, path, generator.settings)
+    table = BatchTable(spark, path, STORED_PREDICTIONS)
+    asked, resumed = _example_prompts(examples).withColumn("prompt_hash", F.xxhash64("prompt")), table.next_batch() > 0
+    pending = asked.join(table.read(), question, "left_anti")
     commits = ceil(pending.count() / rows_per_commit)
     pending = pending.withColumn("part", F.pmod(F.xxhash64("example_id"), F.lit(commits)))
     if commits > 1:
         pending = write_table(pending.hint("rebalance", "part"), scratch_path(spark, "pending-prompts"), ["part"])
     for part in range(commits):
         table.append(generate(pending.where(F.col("part") == part).drop("part"), "example_id", generator))
-    return table.read()
+    answers = asked.join(table.read().drop("customer_id", "prompt"), question) if resumed else table.read()
+    return answers.select(PREDICTION_COLUMNS)

@@ -1,10 +1,14 @@
 """Jobs that parse logged model answers and score them against what customers went on to buy."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import answers, nearest_product, scoring
 from basketflow.operators.dimensions import SEGMENT
+from basketflow.plans.inputs import example_set
 from basketflow.plans.preparation import customer_demographics
+from basketflow.sources.answer_log import read_answer_log
 from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_csv
 from basketflow.sources.tables import read_table, read_tables
@@ -12,8 +16,17 @@ from basketflow.sources.tables import read_table, read_tables
 EVALUATION_COLUMNS = ["customer_id", "instruction", "ground_truth", "prediction"]
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_cases(*read_tables(spark, data_dir, "model_outputs", "tuning_examples"))
+@dataclass(frozen=True)
+class Cases:
+    """What to score: a log that ``evaluate_model`` wrote and a set of examples, or else the stored tables of each."""
+
+    log_path: str | None = None
+    examples_path: str | None = None
+
+
+def _scores(spark: SparkSession, data_dir: str, cases: Cases) -> DataFrame:
+    log = read_answer_log(spark, cases.log_path) if cases.log_path else read_table(spark, data_dir, "model_outputs")
+    return scoring.score_cases(log, example_set(spark, data_dir, cases.examples_path))
 
 
 def extract_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,34 +63,34 @@ def nearest_catalog_product(
     return nearest_product.nearest_products(recommendation_rows(spark, data_dir), products, min_similarity)
 
 
-def prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_scores(spark: SparkSession, data_dir: str, cases: Cases = Cases()) -> DataFrame:
     """Score each model's latest answer to each example: first hit, NDCG and category matches."""
-    return _scores(spark, data_dir).select(scoring.SCORE_COLUMNS)
+    return _scores(spark, data_dir, cases).select(scoring.SCORE_COLUMNS)
 
 
-def hit_rate_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_rate_at_k(spark: SparkSession, data_dir: str, cases: Cases = Cases()) -> DataFrame:
     """Give each model's share of cases with a really bought product among its top k, for k from 1 to 5."""
-    return scoring.hit_rate_at_k(_scores(spark, data_dir))
+    return scoring.hit_rate_at_k(_scores(spark, data_dir, cases))
 
 
-def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndcg_at_k(spark: SparkSession, data_dir: str, cases: Cases = Cases()) -> DataFrame:
     """Give each model's mean NDCG for k from 1 to 5: how high it ranks the really bought products."""
-    return scoring.ndcg_at_k(_scores(spark, data_dir))
+    return scoring.ndcg_at_k(_scores(spark, data_dir, cases))
 
 
-def category_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_accuracy(spark: SparkSession, data_dir: str, cases: Cases = Cases()) -> DataFrame:
     """Give each model's share of recommendations in a category that the customer really bought from."""
-    return scoring.category_accuracy(_scores(spark, data_dir))
+    return scoring.category_accuracy(_scores(spark, data_dir, cases))
 
 
-def quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_by_segment(spark: SparkSession, data_dir: str, cases: Cases = Cases()) -> DataFrame:
     """Show for which countries and age groups each model recommends well or badly."""
-    return scoring.quality_by(_scores(spark, data_dir), customer_demographics(spark, data_dir), SEGMENT)
+    return scoring.quality_by(_scores(spark, data_dir, cases), customer_demographics(spark, data_dir), SEGMENT)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, cases: Cases = Cases()) -> DataFrame:
     """Compare each two models head to head on the examples that both answered."""
-    return scoring.compare_models(_scores(spark, data_dir))
+    return scoring.compare_models(_scores(spark, data_dir, cases))
 
 
 def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

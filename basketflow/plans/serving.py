@@ -1,23 +1,26 @@
 """Jobs that run a language model over examples or customers.
 
-``model`` is a function that takes the tokenizer and returns a ``LanguageModel``; each task calls it once. It may also
-be the path of a ``best_model`` folder from ``fine_tune_recommender``. The default is a stand-in that learns nothing.
+``model`` is a function that takes the tokenizer and returns a ``LanguageModel``; each task calls it once. The default
+is a stand-in that learns nothing.
 """
 
 from functools import partial
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.models.stand_in import BuyAgainModel
-from basketflow.operators import baselines, examples, generation, model_lists
+from basketflow.operators import baselines, examples, generation, model_lists, scoring
 from basketflow.operators.answers import beside_ground_truth
 from basketflow.operators.dimensions import LINE_COLUMNS
-from basketflow.operators.generation import ModelLoader, Sampling
+from basketflow.operators.generation import WHOLE_ANSWERS, ModelLoader, Sampling
 from basketflow.operators.popularity import best_sellers
 from basketflow.operators.sequences import history_side, split_history
 from basketflow.plans.evaluation import EVALUATION_COLUMNS
 from basketflow.plans.inputs import build_generator, example_set, profile_inputs
 from basketflow.session import run_together
+from basketflow.sources.answer_log import log_answers
 from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_csv, write_table
 from basketflow.sources.vocabulary import VocabularyFile
@@ -27,17 +30,20 @@ def batch_generate(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: ModelLoader | str = BuyAgainModel,
+    model: ModelLoader = BuyAgainModel,
     sampling: Sampling = Sampling(),
     vocabulary: VocabularyFile = VocabularyFile(),
     examples_path: str | None = None,
     rows_per_commit: int = 1_000_000,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Sample one recommendation text for every instruction.
 
     Writes ``predictions`` in commits of about ``rows_per_commit``. After a stop, only the missing rows are generated.
+    Another model is refused there. Models are told apart by their import path and by ``model_name``, so give a new name
+    to new weights, and a name to any model that has no import path.
     """
-    generator = build_generator(spark, model, sampling, vocabulary)
+    generator = build_generator(spark, model, sampling, vocabulary, model_name)
     path = f"{output_folder(spark, output_dir)}/predictions"
     return generation.predict_resumably(example_set(spark, data_dir, examples_path), generator, path, rows_per_commit)
 
@@ -46,7 +52,7 @@ def evaluate_first_examples(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: ModelLoader | str = BuyAgainModel,
+    model: ModelLoader = BuyAgainModel,
     sampling: Sampling = Sampling(),
     vocabulary: VocabularyFile = VocabularyFile(),
     examples_path: str | None = None,
@@ -65,17 +71,45 @@ def evaluate_first_examples(
     return results
 
 
-def recommend_for_customers(
+def evaluate_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: ModelLoader | str = BuyAgainModel,
+    model: ModelLoader = BuyAgainModel,
+    model_name: str = "candidate",
     sampling: Sampling = Sampling(),
     vocabulary: VocabularyFile = VocabularyFile(),
+    examples_path: str | None = None,
+    rows_per_commit: int = 1_000_000,
+) -> DataFrame:
+    """Let a model answer every example as ``batch_generate`` does, and score each answer against its response.
+
+    Logs the answers under ``model_name`` in ``model_outputs``, in place of that name's earlier ones and beside those of
+    other models. Writes ``hit_rate_at_k``, ``ndcg_at_k`` and ``category_accuracy`` for the whole log.
+    """
+    folder, generator = output_folder(spark, output_dir), build_generator(spark, model, sampling, vocabulary)
+    cases, run = example_set(spark, data_dir, examples_path), uuid5(NAMESPACE_URL, f"{model_name} {generator.settings}")
+    predictions = generation.predict_resumably(cases, generator, f"{folder}/model_runs/{run}", rows_per_commit)
+    log = log_answers(predictions, model_name, vocabulary.end_token, f"{folder}/model_outputs")
+    scores = materialize(scoring.score_cases(log, cases).select(*scoring.SCORE_COLUMNS, "hit_ranks"), "scores")
+    reports = (scoring.hit_rate_at_k, scoring.ndcg_at_k, scoring.category_accuracy)
+    run_together(spark, *(partial(write_table, report(scores), f"{folder}/{report.__name__}") for report in reports))
+    own = scores.where(F.col("model_name") == model_name).drop("model_name", "hit_ranks")
+    return predictions.select("example_id", "prediction").join(own, "example_id")
+
+
+def recommend_for_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: ModelLoader = BuyAgainModel,
+    sampling: Sampling = WHOLE_ANSWERS,
+    vocabulary: VocabularyFile = VocabularyFile(),
 ) -> DataFrame:
     """Give every customer five catalog products: buyers from the model's answer, everyone else a cold-start list.
 
-    Writes the raw ``model_answers`` and publishes ``recommendations``.
+    Writes the raw ``model_answers``, where ``finished`` is false for any that ran out of tokens, and publishes
+    ``recommendations``.
     """
     folder, generator = output_folder(spark, output_dir), build_generator(spark, model, sampling, vocabulary)
     lines, products, people = profile_inputs(spark, data_dir)
@@ -93,17 +127,20 @@ def recommend_for_customers(
 def model_backtest(
     spark: SparkSession,
     data_dir: str,
-    model: ModelLoader | str = BuyAgainModel,
-    sampling: Sampling = Sampling(),
+    model: ModelLoader = BuyAgainModel,
+    sampling: Sampling = WHOLE_ANSWERS,
     vocabulary: VocabularyFile = VocabularyFile(),
 ) -> DataFrame:
     """Measure a model's hit rate and NDCG on held-out purchases, on the same terms as ``baseline_quality``.
 
     The prompts are made from the history lines alone, and the lists are not filled up with best sellers.
+    ``unfinished_answers`` counts those that ran out of tokens.
     """
     lines, products, people = profile_inputs(spark, data_dir)
     split = materialize(split_history(lines.select(LINE_COLUMNS)), "history-split")
     prompts = examples.serving_prompts(history_side(split), products, people)
     generated = generation.generate(prompts, "customer_id", build_generator(spark, model, sampling, vocabulary))
-    lists = model_lists.model_picks(materialize(generated.drop("prompt"), "answers"), products)
-    return baselines.list_quality(model_lists.recommendation_table(lists), baselines.true_products(split))
+    answers = materialize(generated.drop("prompt"), "answers")
+    lists = model_lists.recommendation_table(model_lists.model_picks(answers, products))
+    quality = baselines.list_quality(lists, baselines.true_products(split))
+    return quality.withColumn("unfinished_answers", answers.agg(F.count_if(~F.col("finished"))).scalar())

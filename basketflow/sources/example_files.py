@@ -1,24 +1,55 @@
 """Reading a set of examples from a Parquet table or from JSON Lines."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators.ordering import number_all_rows
+from basketflow.functions import json_cells
+from basketflow.operators.skew import lookup
+from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
 
-JSONL_SCHEMA = "instruction string, response string, customer_id bigint"
+CONTENT = ["customer_id", "instruction", "response"]
+FIELD_READERS = {
+    "example_id": json_cells.as_whole_number,
+    "customer_id": json_cells.as_whole_number,
+    "instruction": json_cells.as_text,
+    "response": json_cells.as_text,
+}
+
+
+def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    line, record = F.col("value"), F.col("parsed.record")
+    lines = spark.read.text(path).where(line.rlike(r"\S"))
+    values = {name: read(record[name]) for name, read in FIELD_READERS.items()}
+    typed = reduce(and_, (json_cells.is_absent(record[name]) | value.isNotNull() for name, value in values.items()))
+    example = F.struct(*(value.alias(name) for name, value in values.items()))
+    complaint = F.raise_error(F.concat(F.lit(f"{path} has a line that is no example: "), F.left(line, F.lit(200))))
+    checked = F.when(json_cells.is_one_object(line, F.col("parsed")) & typed, example).otherwise(complaint)
+    return lines.withColumn("parsed", json_cells.parse_object(line, list(values))).select(F.inline(F.array(checked)))
+
+
+def _with_content_ids(examples: DataFrame) -> DataFrame:
+    """Give each example a hash of its content and of its number among equal ones. Only repeated texts are shuffled."""
+    repeated = materialize(examples.groupBy("content").count().where("count > 1").select("content"), "repeats")
+    single = lookup(examples, repeated, "content", "left_anti").withColumn("count", F.lit(1))
+    counted = single.unionByName(lookup(examples, repeated, "content", "left_semi").groupBy(examples.columns).count())
+    numbered = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    return numbered.select(F.shiftrightunsigned(F.xxhash64("content", "repeat"), 1).alias("example_id"), *CONTENT)
 
 
 def read_examples_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export of examples, numbering them from 1 in file order. A line that is not valid JSON stops the job."""
-    lines = spark.read.schema(JSONL_SCHEMA).json(path, mode="FAILFAST")
-    place = {
-        "file": F.col("_metadata.file_path"),
-        "block": F.col("_metadata.file_block_start"),
-        "line": F.monotonically_increasing_id(),
-    }
-    numbered = number_all_rows(lines.withColumns(place), list(place))
-    return numbered.select(F.col("position").alias("example_id"), "customer_id", "instruction", "response")
+    """Read JSON Lines examples. A line that is not one object with fields of the right types stops the job.
+
+    A given ``example_id`` is kept. Otherwise it follows from the content, so that splits and sampling seeds do not
+    depend on the order of the lines or on how they are cut into files.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*CONTENT)))
+    examples = materialize(_parsed_lines(spark, path).withColumn("content", content), "examples")
+    unnamed = examples.where(F.isnull("example_id")).drop("example_id")
+    return examples.where(F.isnotnull("example_id")).drop("content").unionByName(_with_content_ids(unnamed))
 
 
 def read_examples(spark: SparkSession, path: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Running a model over tables. The models here are made up for the tests."""
 
 from collections import Counter
+from datetime import date
+from functools import partial
+from math import log2
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
 from basketflow.models.stand_in import BuyAgainModel
-from basketflow.operators.generation import Sampling
-from basketflow.plans import preparation_sql, recommending, serving
+from basketflow.operators.generation import Sampling, loader_name
+from basketflow.plans import evaluation_sql, live, preparation_sql, recommending, serving
 from basketflow.sources.batch_table import BatchTable
+from basketflow.streaming.feeds import Feed
 from tests.made_up import awkward_tables, write_tables
 from tests.support import (
     assert_same_rows,
@@ -124,11 +128,74 @@ def test_made_up_and_repeated_products_are_left_out(spark, tmp_path):
     real.update(category="Footwear", sub_category="Boots", description_en="one of a kind")
     data_dir = write_tables(tmp_path, **tables)
     model = saying(block(real | {"description_en": "no such thing"}) + block(real) * 2)
-    roomy = Sampling(max_length=100_000)
-    named = serving.recommend_for_customers(spark, data_dir, model=model, sampling=roomy).where("source = 'model'")
+    named = serving.recommend_for_customers(spark, data_dir, model=model).where("source = 'model'")
     assert {(row.rank, row.product_id) for row in named.collect()} == {(1, real["product_id"])}
 
     hits = f"""SELECT count(*) AS customers, avg(hit::INT) AS hit_rate FROM (
         SELECT bool_or(product_id = {real["product_id"]}) AS hit FROM ({preparation_sql.NEXT_TARGETS})
         WHERE product_id IS NOT NULL GROUP BY customer_id)"""
-    assert_same_rows(serving.model_backtest(spark, data_dir, model, roomy).drop("ndcg"), run_sql(hits, data_dir))
+    measured = serving.model_backtest(spark, data_dir, model)
+    assert_same_rows(measured.select("customers", "hit_rate"), run_sql(hits, data_dir))
+
+
+def test_long_prompts_and_answers_fit_the_default_budget(spark, tmp_path):
+    kind = {"category": "Coats", "sub_category": "Long", "color": "Ink"}
+    products = [kind | {"product_id": number, "description_en": f"{number}" + " warm" * 300} for number in range(8)]
+    # The last fifth of each history is held out: the products 1 and 4, the product 0, and the product 7.
+    histories = {1: [6] * 8 + [1, 4], 2: [6] * 4 + [0], 3: [6, 7]}
+    bought = [(customer, product) for customer, history in histories.items() for product in history]
+    lines = [
+        {"line_id": number, "customer_id": customer, "product_id": product, "loaded_on": date(2024, 1, 1)}
+        for number, (customer, product) in enumerate(bought)
+    ]
+    data_dir = write_tables(tmp_path, products=products, transaction_lines=lines)
+    model = saying("".join(map(block, products[:5])))
+
+    expected = [(customer, product + 1, product, "model") for customer in histories for product in range(5)]
+    assert sorted(serving.recommend_for_customers(spark, data_dir, model=model).collect()) == expected
+    streamed = live.streaming_recommendations(spark, data_dir, feed=Feed(deliveries=1), model=model)
+    assert sorted(streamed.collect()) == expected
+
+    second_and_fifth = (1 / log2(3) + 1 / log2(6)) / (1 + 1 / log2(3))
+    measured = serving.model_backtest(spark, data_dir, model).first()
+    assert measured == pytest.approx((3, 2 / 3, (second_and_fifth + 1) / 3, 0))
+    assert serving.model_backtest(spark, data_dir, model, Sampling(answer_tokens=400)).first().unfinished_answers == 3
+
+
+def test_a_folder_answers_only_the_current_examples_and_only_for_its_own_model(spark, tmp_path):
+    def run(texts, **options):
+        rows = [{"example_id": key, "customer_id": len(text), "instruction": text} for key, text in texts.items()]
+        data_dir = write_tables(tmp_path / "".join(texts.values()), tuning_examples=rows)
+        answers = serving.batch_generate(spark, data_dir, tmp_path, **options)
+        return sorted(answers.select("example_id", "customer_id", "prediction").collect())
+
+    assert len(run({1: "a", 2: "b", 3: "c"}, model=saying("old"), model_name="mine")) == 3
+    again = run({1: "a", 2: "changed", 4: "d"}, model=saying("new"), model_name="mine")
+    assert again == [(1, 1, "old"), (2, 7, "new"), (4, 1, "new")]
+    for name in ("other", None):
+        with pytest.raises(ValueError, match="Choose another folder"):
+            run({1: "a"}, model=saying("new"), model_name=name)
+
+
+def test_only_loaders_that_can_be_told_apart_have_a_name():
+    assert loader_name(BuyAgainModel) == "basketflow.models.stand_in:BuyAgainModel"
+    assert len({loader_name(partial(BuyAgainModel, path=path)) for path in ("a", "a", "b")} - {None}) == 2
+    assert loader_name(saying("a")) is loader_name(lambda _: None) is loader_name(partial(print, object())) is None
+
+
+def test_an_evaluation_logs_its_answers_beside_those_of_other_models(spark, awkward_dir, tmp_path):
+    examples = table_rows(awkward_dir, "tuning_examples")
+    answer = max((example["response"] or "" for example in examples), key=len)
+    for name, model in [("a/b", saying("replaced")), ("stand-in", BuyAgainModel), ("a/b", saying(answer))]:
+        scored = serving.evaluate_model(spark, awkward_dir, tmp_path, model, name)
+    log = rows_of(spark.read.parquet(f"{tmp_path}/model_outputs/model-*"))
+    asked = sum(example["instruction"] is not None for example in examples)
+    assert Counter(row["model_name"] for row in log) == {"a/b": asked, "stand-in": asked}
+    assert len(grouped(log, "output_id")) == len(log)
+
+    logged_dir = write_tables(tmp_path / "logged", tuning_examples=examples, model_outputs=log)
+    own = f"SELECT * EXCLUDE (model_name) FROM ({evaluation_sql.PREDICTION_SCORES}) WHERE model_name = 'a/b'"
+    assert_same_rows(scored.drop("prediction"), run_sql(own, logged_dir))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/ndcg_at_k"), run_sql(evaluation_sql.NDCG_AT_K, logged_dir))
+    generated = serving.batch_generate(spark, awkward_dir, model=model).select("example_id", "prediction")
+    assert set() < set(scored.select(generated.columns).collect()) <= set(generated.collect())

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.plans import evaluation, preparation
+from basketflow.plans import evaluation, preparation, serving, tuning
 from basketflow.sources import batch_table, scratch, sinks
 from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.example_files import read_examples
@@ -34,13 +34,34 @@ def test_each_language_gets_its_own_export(spark, awkward_dir, tmp_path):
     assert sorted(folder.name for folder in tmp_path.glob("multilingual_examples/lang=*")) == ["lang=de", "lang=zh"]
 
 
-def test_json_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    for name, numbers in {"a.jsonl": range(40), "b.jsonl": range(40, 300)}.items():
-        lines = [json.dumps({"instruction": "ask", "response": "answer", "customer_id": number}) for number in numbers]
-        (tmp_path / name).write_text("\n".join(lines))
+def write_lines(path, examples):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join(map(json.dumps, examples)))
+
+
+def test_json_lines_give_the_same_split_and_predictions_in_any_order(spark, tmp_path):
+    bullets = "".join(f"- Kind > Part: item {number} (Ink, Size: M) - $1\n" for number in range(5))
+    examples = [{"instruction": bullets, "response": "answer", "customer_id": number % 140} for number in range(150)]
+    write_lines(tmp_path / "forward" / "all.jsonl", examples)
+    for part in range(3):
+        write_lines(tmp_path / "backward" / f"{part}.jsonl", examples[::-1][part::3])
+
+    def run(job, name):
+        return sorted(job(spark, "unused", examples_path=f"{tmp_path}/{name}").collect())
+
+    split = run(tuning.train_validation_split, "forward")
+    assert len({row.example_id for row in split}) == 150 and sum(row.split == "validation" for row in split) == 15
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        examples = read_examples(spark, str(tmp_path)).orderBy("example_id").collect()
-    assert [(row.example_id, row.customer_id) for row in examples] == [(number + 1, number) for number in range(300)]
+        assert run(tuning.train_validation_split, "backward") == split
+        assert run(serving.evaluate_first_examples, "backward") == run(serving.evaluate_first_examples, "forward")
+
+
+def test_json_lines_keep_given_ids_accept_whole_numbers_and_refuse_other_types(spark, tmp_path):
+    write_lines(tmp_path / "a.jsonl", [{"example_id": 5, "customer_id": 7.0, "instruction": "ask", "other": [1]}])
+    assert read_examples(spark, str(tmp_path)).collect() == [(5, 7, "ask", None)]
+    write_lines(tmp_path / "b.jsonl", [{"customer_id": "seven", "instruction": "ask", "response": "answer"}])
+    with pytest.raises(Exception, match="a line that is no example"):
+        read_examples(spark, str(tmp_path))
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
