@@ -2,22 +2,32 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from pkgutil import resolve_name
+from types import UnionType
+from typing import get_args, get_origin
 
 from basketflow.plans.catalog import JOBS
 from basketflow.session import build_session, local_session
-from basketflow.sources.csv_files import InputError
 from basketflow.sources.sinks import write_table
+from basketflow.sources.tables import InputError
 
 IMPORT_PREFIX = "import:"
 
 
 def _model(text: str):
-    """A path, or ``import:package.module:name`` for a Python object."""
-    return resolve_name(text.removeprefix(IMPORT_PREFIX)) if text.startswith(IMPORT_PREFIX) else text
+    """The Python object that ``import:package.module:name`` stands for."""
+    return resolve_name(text.removeprefix(IMPORT_PREFIX))
+
+
+def _reader(declared: object) -> Callable[[str], object]:
+    """How to read the value of a flag, by the declared type of its parameter."""
+    kind = get_args(declared)[0] if isinstance(declared, UnionType) else declared
+    readers = {int: int, float: float, date: date.fromisoformat, Mapping: json.loads, Callable: _model}
+    return readers.get(get_origin(kind) or kind, str)
 
 
 def _options(job) -> dict[str, object]:
@@ -26,33 +36,33 @@ def _options(job) -> dict[str, object]:
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
-def _add_flag(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_flag(parser: argparse.ArgumentParser, name: str, default: object, declared: object) -> None:
     if isinstance(default, bool):
         reading = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
         reading = {"nargs": "+"}
     else:
-        plain = type(default) if isinstance(default, int | float) else str
-        reading = {"type": {"as_of": date.fromisoformat, "model": _model}.get(name, plain), "metavar": "VALUE"}
+        reading = {"type": _reader(declared), "metavar": "VALUE"}
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser. A parameter that is a group of settings, such as ``sampling``, gives one flag per setting."""
     parser = argparse.ArgumentParser(prog="basketflow", description="Run one basketflow job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--output-dir", help="where to publish; without it the result is only shown")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         for option, default in _options(job).items():
             if is_dataclass(default):
                 for setting in fields(default):
-                    _add_flag(command, f"{option}_{setting.name}", getattr(default, setting.name))
+                    _add_flag(command, f"{option}_{setting.name}", getattr(default, setting.name), setting.type)
             elif option != "output_dir":
-                _add_flag(command, option, default)
+                _add_flag(command, option, default, job.__annotations__[option])
     return parser
 
 
@@ -64,16 +74,16 @@ def job_arguments(parsed: argparse.Namespace) -> dict[str, object]:
             return replace(default, **{each.name: getattr(parsed, f"{option}_{each.name}") for each in fields(default)})
         return getattr(parsed, option)
 
-    return {option: value(option, default) for option, default in _options(JOBS[parsed.job]).items()}
+    return {option: value(option, default) for option, default in _options(parsed.run).items()}
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
+def main(command_line: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run a job and show the start of its result. A job that publishes nothing itself is written under its name."""
-    parsed = build_parser().parse_args(command_line)
+    parsed = build_parser(jobs).parse_args(command_line)
     spark = local_session(parsed.local) if parsed.local else build_session(f"basketflow {parsed.job}")
     arguments = job_arguments(parsed)
     try:
-        result = JOBS[parsed.job](spark, parsed.data_dir, **arguments)
+        result = parsed.run(spark, parsed.data_dir, **arguments)
     except (InputError, FileExistsError) as error:
         raise SystemExit(f"basketflow: {error}") from error
     if parsed.output_dir and "output_dir" not in arguments:

@@ -4,6 +4,8 @@ Spark's ``from_csv`` binds by position and repairs broken quoting silently, so i
 damaged one. The patterns here never backtrack, which keeps them linear on cells of any length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,14 +48,25 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_SPELLINGS), cell)
 
 
-def parse_cell(cell: Column, data_type: str, fractional_seconds: bool = False) -> Column:
+def _parse_time(cell: Column, pattern: str) -> Column:
+    """A time without a zone. It is read as UTC, so that the session's zone and its clock changes play no part."""
+    instant = F.try_to_timestamp(F.concat(cell, F.lit(" Z")), F.lit(f"{pattern} X"))
+    local = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.when(F.year(local).between(1, 9999), local)
+
+
+def parse_cell(
+    cell: Column, data_type: str, fractional_seconds: bool = False, date_formats: Sequence[str] = ()
+) -> Column:
     """The cell's value; null if it breaks its type's form, does not fit the type or names no real date or time.
 
-    Nothing is trimmed. Decimals are rounded half away from zero.
+    Nothing is trimmed. Decimals are rounded half away from zero. Dates and times may also follow ``date_formats``.
     """
     if data_type == "string":
         return cell
     fractional = fractional_seconds and data_type == "timestamp_ntz"
     form = FRACTIONAL_TIME if fractional else FORMS[data_type.partition("(")[0]]
     digits = F.substring_index(cell, ".", 1) if data_type == "bigint" else cell
-    return F.when(cell.rlike(rf"\A{form}\z"), digits.try_cast(data_type))
+    patterns = date_formats if data_type in ("date", "timestamp_ntz") else ()
+    otherwise = (_parse_time(cell, pattern).cast(data_type) for pattern in patterns)
+    return F.coalesce(F.when(cell.rlike(rf"\A{form}\z"), digits.try_cast(data_type)), *otherwise)

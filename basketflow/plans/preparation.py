@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import data_checks, dimensions, examples, profiles, sequences, summary
+from basketflow.operators.deliveries import Delivery
 from basketflow.operators.dimensions import KIND, LINE_COLUMNS, PRODUCT_DETAILS, current_demographics, with_product
 from basketflow.operators.skew import HotKeys
-from basketflow.plans.inputs import profile_inputs
+from basketflow.plans.inputs import probed_inputs, profile_inputs
 from basketflow.plans.loading import import_csv_folder
 from basketflow.session import run_together
 from basketflow.sources.scratch import output_folder
@@ -48,7 +49,7 @@ def customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``customer_profiles``.
     """
-    built = profiles.customer_profiles(*profile_inputs(spark, data_dir))
+    built = profiles.customer_profiles(*probed_inputs(spark, data_dir))
     return write_table(built, f"{output_folder(spark, output_dir)}/customer_profiles")
 
 
@@ -84,7 +85,7 @@ def next_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instruction_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out each customer's profile and recent history as the instruction of their example."""
-    return examples.training_examples(*profile_inputs(spark, data_dir)).select("customer_id", "instruction")
+    return examples.training_examples(*probed_inputs(spark, data_dir)).select("customer_id", "instruction")
 
 
 def response_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def training_examples(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Exports them as JSON Lines to ``training_data`` and returns the export, read back.
     """
-    made = examples.training_examples(*profile_inputs(spark, data_dir))
+    made = examples.training_examples(*probed_inputs(spark, data_dir))
     return write_jsonl(made, f"{output_folder(spark, output_dir)}/training_data")
 
 
@@ -115,14 +116,14 @@ def first_profile_examples(
 
 def leak_free_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make examples for honest evaluation: the printed profile knows nothing of the held-out purchases."""
-    return examples.training_examples(*profile_inputs(spark, data_dir), leak_free=True)
+    return examples.training_examples(*probed_inputs(spark, data_dir), leak_free=True)
 
 
 def multilingual_examples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, languages: Sequence[str] = examples.LANGUAGES
 ) -> DataFrame:
     """Make the examples once per description language. Exports ``multilingual_examples/lang=<code>`` as JSON Lines."""
-    made = examples.translated_examples(*profile_inputs(spark, data_dir), languages)
+    made = examples.translated_examples(*probed_inputs(spark, data_dir), languages)
     return write_jsonl(made, f"{output_folder(spark, output_dir)}/multilingual_examples", ["lang"])
 
 
@@ -132,7 +133,11 @@ def serving_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_training_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_bad_cells: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    allow_bad_cells: bool = False,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Run the whole preparation on a folder with the six CSV files, and return the exported examples.
 
@@ -141,7 +146,7 @@ def prepare_training_data(
     """
     folder = output_folder(spark, output_dir)
     tables = f"{folder}/tables"
-    import_csv_folder(spark, data_dir, tables, allow_bad_cells)
+    import_csv_folder(spark, data_dir, tables, allow_bad_cells, delivery)
 
     def export_examples() -> DataFrame:
         lines, products, _ = read_retail(spark, tables)

@@ -6,14 +6,17 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from basketflow.functions.csv_cells import null_if_missing, parse_cell, split_record
+from basketflow.operators.ordering import collect_in_order
 from basketflow.sources.filesystem import exists
 from basketflow.sources.layouts import CsvColumn
+from basketflow.sources.scratch import materialize
 from basketflow.sources.sinks import CSV_DIALECT
+from basketflow.sources.tables import InputError
 
 BAD_CELLS = "bad_cells"
 WHOLE_RECORD = "(whole record)"
@@ -22,10 +25,6 @@ WHOLE_RECORD = "(whole record)"
 QUOTE_AT_EDGE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
 
 
-class InputError(ValueError):
-    """An input file is absent, lacks a needed column or holds values that cannot be read."""
-
-
 class Parts(NamedTuple):
     """Files that can be read alike: they share their first line, and whether some cell holds a line break."""
 
@@ -43,20 +42,28 @@ class Parts(NamedTuple):
         return next((place for place, name in enumerate(self.header) if name in (column.header, column.name)), None)
 
 
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines with their ``file``, their ``split`` and ``place`` in it, and whether they open or close a quoted cell."""
+    is_odd = F.col("value").contains('"') & (F.regexp_count("value", F.lit(QUOTE_AT_EDGE)) % 2 == 1)
+    return spark.read.text(paths, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        is_odd.alias("is_odd"),
+    )
+
+
 def _inspect(spark: SparkSession, path: str) -> list[Parts]:
     """Group the files in one parallel pass, and refuse any that ends inside a quoted cell.
 
     A cell spans lines only where a line has an odd number of quotes at the edges of fields. Spark would read an
     unclosed cell to the end of the file, swallowing all later records without a word.
     """
-    is_odd = F.col("value").contains('"') & (F.regexp_count("value", F.lit(QUOTE_AT_EDGE)) % 2 == 1)
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.col("value")).alias("early_line"),
-        is_odd.alias("is_odd"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    first_line = F.min_by("early_line", F.when(F.isnotnull("early_line"), F.col("place")))
+    if not exists(spark, path):
+        raise InputError(f"{path} does not exist.")
+    lines, is_early = _lines(spark, path), F.col("split") == 0
+    first_line = F.min_by(F.when(is_early, F.col("value")), F.when(is_early, F.col("place")))
     files = lines.groupBy("file").agg(first_line.alias("header_line"), F.count_if("is_odd").alias("odd_lines"))
     alike = files.groupBy(F.col("odd_lines") % 2 == 1, "header_line", F.col("odd_lines") > 0)
     found = []
@@ -64,18 +71,43 @@ def _inspect(spark: SparkSession, path: str) -> list[Parts]:
         found.append(Parts(*description))
         if unclosed:
             raise InputError(f"{unquote(found[-1].files[0])} has a quote that is never closed.")
+    if not found:
+        raise InputError(f"{path} is empty: it has no header.")
     return sorted(found)
 
 
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The records after the header, each put together from its lines, with every split of a file worked on in parallel.
+
+    A line lies inside a record if the odd lines of its file up to it are odd in number. Each split counts on from the
+    total of the splits before it, and only the lines of such records are grouped.
+    """
+    per_split = lines.groupBy("file", "split").agg(F.count_if("is_odd").alias("own"))
+    earlier = F.sum("own").over(Window.partitionBy("file").orderBy("split")) - F.col("own")
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    counted = lines.join(per_split.select("file", "split", earlier.alias("earlier")), ["file", "split"]).withColumns(
+        {"odd": F.col("earlier") + F.count_if("is_odd").over(in_split), "line": F.row_number().over(in_split)}
+    )
+    body = materialize(counted.where("split > 0 OR line > 1"), "csv-lines")
+    continues = F.col("is_odd") | (F.col("odd") % 2 == 1)
+    joined = F.array_join(collect_in_order("value", "split", "line"), "\n").alias("value")
+    long = body.where(continues).groupBy("file", F.ceil(F.col("odd") / 2)).agg(joined)
+    return body.where(~continues & F.col("value").rlike(r"\S")).select("value").union(long.select("value"))
+
+
 def _raw_cells(spark: SparkSession, parts: Parts) -> DataFrame:
     """One text column ``c<n>`` per header name, and as ``ragged`` any record of another length."""
     names = [f"c{place}" for place in range(len(parts.header))]
     # Spark warns about every file whose header differs from the schema, but a schema cannot repeat a name.
     declared = parts.header if len({"ragged", *map(str.lower, parts.header)}) > len(names) else names
     schema = StructType([StructField(name, StringType()) for name in [*declared, "ragged"]])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="ragged")
+    files, options = sorted(map(unquote, parts.files)), CSV_DIALECT | {"columnNameOfCorruptRecord": "ragged"}
     # A fixed separator keeps Spark from rewriting the line breaks inside cells, but leaves the CR of a CRLF ending.
-    cells = reader.csv(sorted(map(unquote, parts.files)), multiLine=parts.spans_lines, lineSep="\n")
+    if parts.spans_lines:
+        parsed = F.from_csv("value", ", ".join(f"{name} string" for name in [*names, "ragged"]), options)
+        cells = _whole_records(_lines(spark, files)).select(F.inline(F.array(parsed)))
+    else:
+        cells = spark.read.schema(schema).options(**options).csv(files, lineSep="\n")
     cells = cells.toDF(*names, "ragged")
     if not parts.header_line.endswith("\r"):
         return cells
@@ -87,7 +119,9 @@ def _bad_cell(header: str, text: Column, is_bad: Column) -> Column:
     return F.when(is_bad, F.struct(F.lit(header).alias("column_name"), text.alias("text")))
 
 
-def _read_parts(spark: SparkSession, path: str, parts: Parts, layout: Sequence[CsvColumn]) -> DataFrame:
+def _read_parts(
+    spark: SparkSession, path: str, parts: Parts, layout: Sequence[CsvColumn], date_formats: Sequence[str]
+) -> DataFrame:
     header = parts.header
     merely_short = F.array_size(split_record(F.btrim("ragged", F.lit("\r\n")))) < len(header)
     is_broken = F.isnotnull("ragged") & ~merely_short.eqNullSafe(True)
@@ -97,7 +131,7 @@ def _read_parts(spark: SparkSession, path: str, parts: Parts, layout: Sequence[C
         if column.needed and place is None:
             raise InputError(f"{path} lacks the column {column.header!r}; it has {header}.")
         text = F.lit(None).cast("string") if place is None else null_if_missing(F.col(f"c{place}"))
-        values.append(parse_cell(text, column.data_type, fractional_seconds=True).alias(column.name))
+        values.append(parse_cell(text, column.data_type, True, date_formats).alias(column.name))
         complaints.append(_bad_cell(column.header, text, text.isNotNull() & F.isnull(column.name)))
     bad_cells = F.when(F.coalesce(*complaints).isNotNull(), F.array(*complaints))
     known = {name for column in layout for name in (column.header, column.name)}
@@ -110,22 +144,25 @@ def _read_parts(spark: SparkSession, path: str, parts: Parts, layout: Sequence[C
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, layout: Sequence[CsvColumn]) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, layout: Sequence[CsvColumn], date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Read the layout's columns by header name, or by their stored name, in whatever order each file has them.
 
     Spellings of a missing value become null and all other text survives as it is. A date or number that cannot be
-    read becomes null too, and is listed with its text in the row's ``bad_cells``. Purchase lines that come without a
-    line id are given one in reading order.
-
-    A file is read in parallel splits unless one of its cells holds a line break; deliver such data in several parts.
+    read becomes null too, and is listed with its text in the row's ``bad_cells``. Every file is read in parallel
+    splits, also where its cells hold line breaks.
     """
-    if not exists(spark, path):
-        raise InputError(f"{path} does not exist.")
-    found = _inspect(spark, path)
-    if not found:
-        raise InputError(f"{path} is empty: it has no header.")
-    rows = reduce(DataFrame.unionByName, (_read_parts(spark, path, parts, layout) for parts in found))
-    key = layout[0]
-    if key.name == "line_id" and all(parts.place(key) is None for parts in found):
-        return rows.withColumn(key.name, F.monotonically_increasing_id())
-    return rows
+    tables = (_read_parts(spark, path, parts, layout, date_formats) for parts in _inspect(spark, path))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed records of headed CSV files: each ``record_text`` with the ``header_text`` of its file."""
+
+    def records(parts: Parts) -> DataFrame:
+        header = parts.header_line.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")
+        whole = _whole_records(_lines(spark, sorted(map(unquote, parts.files))))
+        return whole.select(F.lit(header), F.regexp_replace("value", r"\r\z", "")).toDF("header_text", "record_text")
+
+    return reduce(DataFrame.union, map(records, _inspect(spark, path)))

@@ -1,12 +1,13 @@
 """The command line."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from basketflow import cli
 from basketflow.models.stand_in import BuyAgainModel
-from basketflow.operators.generation import Sampling
+from basketflow.operators.generation import WHOLE_ANSWERS
 from basketflow.plans import preparation_sql
 from basketflow.plans.catalog import JOBS
 from basketflow.streaming.feeds import Feed
@@ -24,7 +25,7 @@ def test_flags_become_typed_arguments():
     command = """streaming_recommendations tables --sampling-top-p 0.5 --feed-landing-dir in --as-of 2024-05-06
                  --model import:basketflow.models.stand_in:BuyAgainModel"""
     arguments = cli.job_arguments(cli.build_parser().parse_args(command.split()))
-    assert (arguments["sampling"], arguments["feed"]) == (Sampling(top_p=0.5), Feed("in"))
+    assert (arguments["sampling"], arguments["feed"]) == (replace(WHOLE_ANSWERS, top_p=0.5), Feed("in"))
     assert (arguments["as_of"], arguments["model"]) == (date(2024, 5, 6), BuyAgainModel)
 
 

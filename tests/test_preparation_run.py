@@ -7,11 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from basketflow.plans import loading, preparation
-from basketflow.sources.csv_files import InputError, read_csv_table
+from basketflow.plans import evaluation, loading, preparation, serving
+from basketflow.sources.csv_files import read_csv_table
 from basketflow.sources.layouts import LAYOUTS
-from basketflow.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of
+from basketflow.sources.tables import InputError, read_table
+from tests.support import assert_same_rows, rows_of, settings, stages_run
 
 # This shop is made up for the test.
 FILES = {
@@ -125,6 +125,30 @@ def test_text_survives_the_import(spark, shop, tmp_path, ending, breaks):
     assert [(row.city, row.country) for row in stored] == list(zip(cities, cities))
 
 
+def test_one_file_with_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path):
+    names = ["plain", 'say "hi",\n"there"', "\n\n", "Store ID,Store Name\n" * 120, "a\r\nb", '""']
+    rows = [(number, names[number * number % 11 % 6]) for number in range(400)]
+    with (tmp_path / "stores.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("Store ID", "Store Name"), *rows])
+    small_splits = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.adaptive.enabled": False}
+    with settings(spark, small_splits), stages_run(spark) as stages:
+        found = read_csv_table(spark, f"{tmp_path}/stores.csv", LAYOUTS["stores"]).collect()
+    assert sorted((row.store_id, row.store_name, row.bad_cells) for row in found) == [(*row, None) for row in rows]
+    assert min(tasks for read, tasks in stages if read) > 1
+
+
+def test_generated_answers_can_be_scored_from_csv_files_on(spark, tmp_path):
+    # Customer 3 buys their sun hat again, which the stand-in model guesses. It misses for the other two customers.
+    files = FILES | {"transactions": FILES["transactions"] + "G,3,13,2024-07-01,,1,10.00,10.00\n"}
+    preparation.prepare_training_data(spark, write_shop(tmp_path / "in", files), tmp_path)
+    tables, cases = f"{tmp_path}/tables", evaluation.Cases(f"{tmp_path}/model_outputs", f"{tmp_path}/training_data")
+    scores = serving.evaluate_model(spark, tables, tmp_path, model_name="mine", examples_path=cases.examples_path)
+    assert sorted((row.recommended, row.ndcg) for row in scores.collect()) == [(1, 0.0), (1, 1.0), (4, 0.0)]
+    assert evaluation.hit_rate_at_k(spark, tables, cases).where("k = 1").collect() == [("mine", 1, 3, 1, 1 / 3)]
+    assert evaluation.ndcg_at_k(spark, tables, cases).where("k = 5").collect() == [("mine", 5, 3, 1 / 3)]
+    assert evaluation.category_accuracy(spark, tables, cases).collect() == [("mine", 6, 1, 1 / 6)]
+
+
 def test_a_missing_file_or_column_stops_the_run(spark, shop, tmp_path):
     with pytest.raises(InputError, match="customers.csv does not exist"):
         loading.import_csv_folder(spark, tmp_path)
