@@ -6,26 +6,28 @@ without losing or doubling anything. ``feed`` says where rows come from; by defa
 """
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.models.stand_in import BuyAgainModel
-from basketflow.operators.dimensions import PRODUCT_DETAILS
+from basketflow.operators.deliveries import Delivery, csv_deliveries, record_deliveries
+from basketflow.operators.dimensions import DEMOGRAPHICS, PRODUCT_DETAILS, as_of_date, demographics
 from basketflow.operators.experiments import customer_variants
-from basketflow.operators.generation import ModelLoader, Sampling
+from basketflow.operators.generation import WHOLE_ANSWERS, ModelLoader, Sampling
 from basketflow.operators.model_lists import recommendation_table
 from basketflow.operators.popularity import best_sellers
 from basketflow.operators.profiles import PROFILE_COLUMNS
 from basketflow.operators.skew import HotKeys
 from basketflow.plans.inputs import build_generator, profile_inputs
-from basketflow.sources.batch_table import claim_folder
+from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.scratch import materialize, output_folder
-from basketflow.sources.tables import read_table
+from basketflow.sources.tables import read_retail, read_table
 from basketflow.sources.vocabulary import VocabularyFile
 from basketflow.streaming.best_sellers import LiveBestSellers
 from basketflow.streaming.feedback import LiveAttribution, LiveExperiment
 from basketflow.streaming.feeds import Feed, consume, each_batch
-from basketflow.streaming.nightly import merge_recent_days, with_change_type
+from basketflow.streaming.nightly import merge_recent_days, since_first_batch
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, LiveRecommendations, PurchaseHistory
 
 
@@ -61,7 +63,42 @@ def profile_upsert(
     lines, products, people = profile_inputs(spark, data_dir, as_of)
     live = LiveProfiles(PurchaseHistory(f"{output_folder(spark, output_dir)}/profile_upsert", products), people)
     merge_recent_days(live, lines, days)
-    return with_change_type(live).select(*PROFILE_COLUMNS, "change_type")
+    return since_first_batch(live).select(*PROFILE_COLUMNS, "change_type")
+
+
+def import_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    delivery: Delivery = Delivery(date_formats=("dd.MM.yyyy", "yyyy-MM-dd HH:mm")),
+) -> DataFrame:
+    """Add delivered purchases, which need no line ids or load dates, to the stored history and profiles.
+
+    The delivery is the headed CSV file or folder at ``csv_path``; without one, the transaction records of
+    ``file_records`` make one delivery per header. Rejected records go to ``quarantine``. The first run builds the
+    tables from ``transaction_lines``, and ``new_lines`` counts what came after. Importing anything again changes
+    nothing. Ages are reckoned as of the latest purchase of all.
+    """
+    folder = f"{output_folder(spark, output_dir)}/import_deliveries"
+    stored, products, customers = read_retail(spark, data_dir)
+    if csv_path:
+        deliveries, rejected = csv_deliveries(spark, csv_path, delivery)
+    else:
+        deliveries, rejected = record_deliveries(read_table(spark, data_dir, "file_records"), delivery)
+    quarantine = BatchTable(spark, f"{folder}/quarantine", rejected.schema.toDDL())
+    quarantine.append(quarantine.unseen(rejected, "record_id"))
+
+    history = PurchaseHistory(folder, products)
+    batches = deliveries if history.has_begun() else [stored, *deliveries]
+    times = (lines.select("ts") for lines in [history.lines.read(), history.unassigned.read(), *batches])
+    people = demographics(customers, as_of_date(reduce(DataFrame.union, times)))
+    live = LiveProfiles(history, people)
+    for lines in batches:
+        live.merge(lines)
+    live.refresh()
+    aged = since_first_batch(live).drop(*DEMOGRAPHICS).join(people, "customer_id", "left")
+    return aged.select(*PROFILE_COLUMNS, "new_lines")
 
 
 def streaming_prompts(
@@ -81,8 +118,8 @@ def streaming_recommendations(
     output_dir: str | None = None,
     feed: Feed = Feed(),
     as_of: date | None = None,
-    model: ModelLoader | str = BuyAgainModel,
-    sampling: Sampling = Sampling(),
+    model: ModelLoader = BuyAgainModel,
+    sampling: Sampling = WHOLE_ANSWERS,
     vocabulary: VocabularyFile = VocabularyFile(),
 ) -> DataFrame:
     """Ask the model anew for each customer who buys, and upsert their five recommendations.

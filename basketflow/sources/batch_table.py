@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from basketflow.sources.tables import read_folders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 COMPACT_EVERY = 16
+CLUSTERED_PAGE_ROWS = 1000
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -29,12 +30,16 @@ class BatchTable:
 
     With ``compact``, every 16 batches are also written as one ``batches-<first>-<last>``, every 16 of those as one
     again, and so on. Readers take the largest folders, so a long-running stream leaves them few to open.
+
+    With ``cluster_by``, every folder is sorted by these columns and cut into small pages, so that a filter on the first
+    of them skips nearly all files and pages.
     """
 
     spark: SparkSession
     path: str
     schema: str
     compact: Callable[[DataFrame], DataFrame] | None = None
+    cluster_by: Sequence[str] = ()
 
     def _folder(self, first: int, count: int = 1) -> str:
         return f"{self.path}/batch-{first}" if count == 1 else f"{self.path}/batches-{first}-{first + count - 1}"
@@ -44,7 +49,11 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, first: int, count: int = 1) -> None:
         keep_earlier(self.spark, self._folder(first, count))
-        rows.write.option(MARK_SUCCESS, True).parquet(self._folder(first, count))
+        writer = rows.write
+        if self.cluster_by:
+            clustered = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+            writer = clustered.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS)
+        writer.option(MARK_SUCCESS, True).parquet(self._folder(first, count))
 
     def _cover(self, first: int, end: int) -> Iterator[str]:
         while first < end:

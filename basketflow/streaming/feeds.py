@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketflow.sources.batch_table import BatchTable, claim_folder
 from basketflow.sources.scratch import scratch_scope
-from basketflow.sources.tables import SCHEMAS, read_table
+from basketflow.sources.tables import SCHEMAS, InputError, read_table
 
-# The column that says when a table's rows arrived.
+# The columns that say which row of a table it is, and when it arrived.
+IDENTITY = {"transaction_lines": "line_id", "feedback_events": "event_id"}
 ARRIVAL = {"transaction_lines": "loaded_on", "feedback_events": "received_at"}
 
 Sink = Callable[[DataFrame], DataStreamWriter]
@@ -34,6 +36,16 @@ class Feed:
     deliveries: int = 3
 
 
+def arrival_span(rows: DataFrame, table: str) -> tuple[date | None, date | None, int]:
+    """The first and last day of arrival, and the number of rows. Rows without an id or an arrival are refused."""
+    row_id, day = IDENTITY[table], F.col(ARRIVAL[table]).cast("date")
+    lacking = day.isNull() | F.isnull(row_id)
+    *span, unusable = rows.agg(F.min(day), F.max(day), F.count("*"), F.count_if(lacking)).first()
+    if unusable:
+        raise InputError(f"{unusable} rows of {table} lack {row_id} or {ARRIVAL[table]}; live tables need both.")
+    return tuple(span)
+
+
 def each_batch(merge: Callable[[DataFrame], object]) -> Sink:
     """A sink that hands every micro-batch to ``merge``, which must be safe to repeat after a stop."""
 
@@ -54,7 +66,7 @@ def _stream(spark: SparkSession, table: str, feed: Feed, sink: Sink, checkpoint:
 def _replay(rows: DataFrame, table: str, deliveries: int, sink: Sink, folder: str) -> None:
     """Deliver ``rows`` in equal spans of arrival days, restarting the stream from its checkpoint for each."""
     spark, day = rows.sparkSession, F.col(ARRIVAL[table]).cast("date")
-    first, last, count = rows.agg(F.min(day), F.max(day), F.count("*")).first()
+    first, last, count = arrival_span(rows, table)
     if count == 0:
         return
     claim_folder(spark, folder, {"replayed": f"{count} rows from {first} to {last}", "deliveries": deliveries})

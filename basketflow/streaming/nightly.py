@@ -5,34 +5,43 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.sources.batch_table import BatchTable
+from basketflow.sources.scratch import scratch_path
+from basketflow.sources.sinks import write_table
+from basketflow.streaming.feeds import arrival_span
 from basketflow.streaming.purchases import LiveProfiles
 
 
-def _last_load_day(lines: DataFrame) -> date | None:
-    return lines.agg(F.max("loaded_on")).first()[0]
+def _stored_until(history: BatchTable) -> date | None:
+    """The last load day of the last batch that has any lines."""
+    batches = (history.read_batch(batch) for batch in reversed(range(history.next_batch())))
+    return next(filter(None, (lines.agg(F.max("loaded_on")).first()[0] for lines in batches)), None)
 
 
 def merge_recent_days(live: LiveProfiles, lines: DataFrame, days: int) -> None:
-    """Merge the last ``days`` load days one by one. Lines that are stored already change nothing.
+    """Merge the last ``days`` load days one by one. They are read once, and days with nothing new are skipped.
 
     Older lines that the history lacks, on the first run or after a long pause, go in before them as one batch.
     """
-    last_day, loaded_on = _last_load_day(lines), F.col("loaded_on")
-    if last_day is None:
+    (_, last_day, count), loaded_on = arrival_span(lines, "transaction_lines"), F.col("loaded_on")
+    if not count:
         return
-    first_day = last_day - timedelta(days=days - 1)
-    stored_until = _last_load_day(live.history.lines.read())
+    first_day, stored_until = last_day - timedelta(days=days - 1), _stored_until(live.history.lines)
     if stored_until is None:
         live.merge(lines.where(loaded_on < first_day))
     elif stored_until < first_day:
         live.merge(lines.where((loaded_on >= stored_until) & (loaded_on < first_day)))
-    for offset in range(days):
-        live.merge(lines.where(loaded_on == first_day + timedelta(days=offset)))
+    new = live.history.unseen(lines.where(loaded_on >= first_day))
+    new = write_table(new, scratch_path(lines.sparkSession, "new-lines"), ["loaded_on"])
+    for (day,) in sorted(new.select("loaded_on").distinct().collect()):
+        live.merge(new.where(loaded_on == day))
+    live.refresh()
 
 
-def with_change_type(live: LiveProfiles) -> DataFrame:
-    """The current profiles, each marked as inserted, updated or unchanged since the first batch."""
+def since_first_batch(live: LiveProfiles) -> DataFrame:
+    """The current profiles with their ``new_lines`` and ``change_type``: inserted, updated or unchanged."""
     first_batch = live.versions.read(before=min(live.versions.next_batch(), 1))
-    initial = first_batch.select("customer_id", F.lit(True).alias("existed"))
-    change_type = F.when(F.col("batch") == 0, "unchanged").when(F.col("existed"), "updated").otherwise("inserted")
-    return live.current().join(initial, "customer_id", "left").withColumn("change_type", change_type).drop("existed")
+    initial, old_lines = first_batch.select("customer_id", F.col("line_count").alias("old_lines")), F.col("old_lines")
+    change_type = F.when(F.col("batch") == 0, "unchanged").when(old_lines.isNull(), "inserted").otherwise("updated")
+    changes = {"change_type": change_type, "new_lines": F.col("line_count") - F.coalesce(old_lines, F.lit(0))}
+    return live.current().join(initial, "customer_id", "left").withColumns(changes).drop("old_lines")

@@ -1,9 +1,12 @@
 """The live purchase history, and the profiles, prompts and recommendations that follow it.
 
 The same tables serve a stream and a nightly merge. A batch aggregates only its own lines, and adds them to the stored
-summaries of the customers on them; nobody's past is aggregated again.
+summaries of the customers on them; nobody's past is aggregated again, and the history is never scanned. The summaries
+are clustered by customer, so a small batch reads only the pages that hold its own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +21,15 @@ from basketflow.session import run_together
 from basketflow.sources.batch_table import BatchTable, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
-from basketflow.streaming.upserts import UpsertTable, catch_up, touched_by
+from basketflow.streaming.feeds import arrival_span
+from basketflow.streaming.upserts import IdRanges, UpsertTable, catch_up, touched_by
 
 CUSTOMER = ["customer_id"]
 INVOICE = ["customer_id", "invoice_id"]
 
 LINES = SCHEMAS["transaction_lines"]
 HISTORY = ", ".join([LINES, *(f"{detail} string" for detail in PRODUCT_DETAILS)])
+INVOICES = "customer_id bigint, invoice_id string"
 TASTES = "customer_id bigint, attribute string, value string, lines bigint"
 PROFILES = (
     "customer_id bigint, total_orders bigint, total_items bigint, total_spending decimal(28,2), "
@@ -36,7 +41,7 @@ PROMPTS = (
     "customer_id bigint, line_count bigint, prompt string, "
     "recent array<struct<ts:timestamp_ntz,line_id:bigint,bullet:string>>"
 )
-LISTS = "customer_id bigint, picks array<struct<product_id:bigint,level:string,line_count:bigint>>"
+LISTS = "customer_id bigint, picks array<struct<product_id:bigint,level:string,line_count:bigint>>, finished boolean"
 
 
 class PurchaseHistory:
@@ -47,57 +52,81 @@ class PurchaseHistory:
         self.lines = BatchTable(self.spark, f"{folder}/history", HISTORY, keep_all)
         self.unassigned = BatchTable(self.spark, f"{folder}/unassigned_lines", LINES, keep_all)
 
-    def merge(self, lines: DataFrame) -> None:
-        """Add one batch, passing over copies within it and lines whose id is stored already."""
+    def has_begun(self) -> bool:
+        """Whether a first batch is stored in full."""
+        return self.lines.next_batch() > 0 and self.unassigned.next_batch() > 0
+
+    def _unseen_parts(self, lines: DataFrame) -> list[DataFrame]:
+        parts = {self.lines: customer_lines(lines), self.unassigned: lines.where(F.isnull("customer_id"))}
+        return run_together(self.spark, *(partial(table.unseen, rows, "line_id") for table, rows in parts.items()))
 
-        def add_to_history() -> None:
-            new = self.lines.unseen(customer_lines(lines), "line_id")
-            self.lines.append(with_product(new, self.products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id")))
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The distinct lines whose id is not stored yet."""
+        return DataFrame.unionByName(*self._unseen_parts(lines))
 
-        def set_aside() -> None:
-            self.unassigned.append(self.unassigned.unseen(lines.where(F.isnull("customer_id")), "line_id"))
+    def merge(self, lines: DataFrame) -> None:
+        """Add one batch, passing over copies within it and lines whose id is stored already.
 
-        run_together(self.spark, add_to_history, set_aside)
+        A batch in which a line lacks its id or load date is refused whole.
+        """
+        checks = partial(arrival_span, lines, "transaction_lines"), partial(self._unseen_parts, lines)
+        _, (assigned, unassigned) = run_together(self.spark, *checks)
+        described = with_product(assigned, self.products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id"))
+        run_together(self.spark, partial(self.lines.append, described), partial(self.unassigned.append, unassigned))
 
 
 class CustomerTable(UpsertTable):
     """A table with one row per customer, kept beside the history that it comes from."""
 
-    def __init__(self, history: PurchaseHistory, name: str, schema: str):
-        super().__init__(history.spark, f"{history.folder}/{name}", schema, CUSTOMER)
+    def __init__(self, history: PurchaseHistory, name: str, schema: str, clustered: bool = True):
+        super().__init__(history.spark, f"{history.folder}/{name}", schema, CUSTOMER, clustered)
         self.history = history
 
+    def before(self, batch: int, buyers: IdRanges) -> DataFrame:
+        """The rows that a batch's buyers had before it."""
+        return self.newest(touched_by(buyers.narrow(self.versions.read(before=batch)), buyers.batch, CUSTOMER))
+
 
 class LiveProfiles(CustomerTable):
     """Lifetime ``profiles``. ``people`` fixes the ages, so that one new purchase cannot change everybody's row."""
 
     def __init__(self, history: PurchaseHistory, people: DataFrame):
         super().__init__(history, "profiles", PROFILES)
-        self.people = people
-        self.tastes = BatchTable(history.spark, f"{history.folder}/taste_counts", TASTES, profiles.add_taste_counts)
+        spark, folder, self.people = history.spark, history.folder, people
+        self.tastes = BatchTable(spark, f"{folder}/taste_counts", TASTES, profiles.add_taste_counts, CUSTOMER)
+        self.invoices = BatchTable(spark, f"{folder}/invoices", INVOICES, DataFrame.distinct, INVOICE)
 
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and refresh the profiles of their customers."""
         self.history.merge(lines)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Bring the profiles up to the stored history, which is ahead of them after a stop."""
         stored = self.history.lines
-        catch_up(self.tastes, stored, lambda batch: profiles.taste_counts(stored.read_batch(batch)))
+        run_together(
+            self.history.spark,
+            partial(catch_up, self.tastes, stored, lambda batch: profiles.taste_counts(stored.read_batch(batch))),
+            partial(catch_up, self.invoices, stored, lambda batch: stored.read_batch(batch).select(INVOICE).distinct()),
+        )
         self.follow(stored, self._refreshed)
 
-    def _totals(self, batch: int, lines: DataFrame) -> DataFrame:
-        added = profiles.purchase_totals(lines)
-        stored = self.before(batch, lines).select(added.columns)
+    def _totals(self, batch: int, buyers: IdRanges) -> DataFrame:
+        added = profiles.purchase_totals(buyers.batch)
+        stored = self.before(batch, buyers).select(added.columns)
         # An invoice that began in an earlier batch is counted there and again here, so one order is taken back.
-        continued = touched_by(self.history.lines.read(before=batch).select(INVOICE), lines, INVOICE).distinct()
-        taken_back = continued.select("customer_id", F.lit(-1).alias("total_orders"))
+        continued = touched_by(buyers.narrow(self.invoices.read(before=batch), "invoice_id"), buyers.batch, INVOICE)
+        taken_back = continued.distinct().select("customer_id", F.lit(-1).alias("total_orders"))
         return profiles.add_totals(stored.union(added).unionByName(taken_back, allowMissingColumns=True))
 
     def _refreshed(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
+        buyers = IdRanges(lines, "customer_id")
         # Stored counts are already summed per batch, so even the busiest customer has few rows.
-        tastes = touched_by(self.tastes.read(before=batch + 1), lines, CUSTOMER).repartition("customer_id")
-        favorites = profiles.favorites(profiles.add_taste_counts(tastes))
-        people = touched_by(self.people, lines, CUSTOMER)
-        return profiles.assemble_profiles(self._totals(batch, lines), favorites, people)
+        tastes = touched_by(buyers.narrow(self.tastes.read(before=batch + 1)), lines, CUSTOMER)
+        favorites = profiles.favorites(profiles.add_taste_counts(tastes.repartition("customer_id")))
+        people = touched_by(buyers.narrow(self.people), lines, CUSTOMER)
+        return profiles.assemble_profiles(self._totals(batch, buyers).join(favorites, "customer_id", "left"), people)
 
 
 class LivePrompts(CustomerTable):
@@ -115,16 +144,17 @@ class LivePrompts(CustomerTable):
     def _refreshed(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
         # A customer's last five lines are among their last five so far and the new ones, however late those are.
-        bullets = self.before(batch, lines).select("customer_id", F.inline("recent")).union(purchase_bullets(lines))
+        earlier = self.before(batch, IdRanges(lines, "customer_id"))
+        bullets = earlier.select("customer_id", F.inline("recent")).union(purchase_bullets(lines))
         prompted = with_prompt(self.profiles.versions.read_batch(batch), bullets)
         return prompted.select("customer_id", "line_count", "prompt", "recent")
 
 
 class LiveRecommendations(CustomerTable):
-    """Current ``recommendations``. Short lists are filled up from ``best``."""
+    """Current ``recommendations``. Short lists are filled up from ``best``; ``finished`` is false for cut answers."""
 
     def __init__(self, live_prompts: LivePrompts, generator: Generator, best: BestSellers):
-        super().__init__(live_prompts.history, "recommendations", LISTS)
+        super().__init__(live_prompts.history, "recommendations", LISTS, clustered=False)
         self.prompts, self.generator, self.best = live_prompts, generator, best
 
     def merge(self, lines: DataFrame) -> None:
@@ -136,4 +166,5 @@ class LiveRecommendations(CustomerTable):
         prompts = self.prompts.versions.read_batch(batch).select("customer_id", "prompt")
         answers = materialize(generate(prompts, "customer_id", self.generator).drop("prompt"), "answers")
         customers = self.prompts.profiles.versions.read_batch(batch)
-        return complete_lists(customers, answers, self.history.products, self.best)
+        lists = complete_lists(customers, answers, self.history.products, self.best)
+        return lists.join(answers.select("customer_id", "finished"), "customer_id")

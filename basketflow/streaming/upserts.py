@@ -5,14 +5,21 @@ between two writes, catches up from the stored batches. So every update can be s
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
 from basketflow.operators.skew import lookup
+from basketflow.session import fits_broadcast
 from basketflow.sources.batch_table import BatchTable
 
+MOST_IDS = 100_000
+MOST_RANGES = 256
+
 
 def catch_up(follower: BatchTable, source: BatchTable, derive: Callable[[int], DataFrame]) -> None:
     """Append ``derive(n)`` for each batch n that ``source`` has and ``follower`` lacks."""
@@ -25,12 +32,39 @@ def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+class IdRanges:
+    """The ids of one batch as a few ranges, with which the scan of a table that is clustered by them can skip the rest.
+
+    A batch with more than ``MOST_IDS`` ids gets no ranges, and tables that are small anyway are not filtered.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        self.batch, self.column = batch, column
+
+    @cached_property
+    def _condition(self) -> str:
+        ids = sorted(row[0] for row in self.batch.select(self.column).dropna().distinct().take(MOST_IDS + 1))
+        if not 0 < len(ids) <= MOST_IDS:
+            return "true" if ids else "false"
+        widest_gaps = nlargest(MOST_RANGES - 1, range(1, len(ids)), key=lambda place: ids[place] - ids[place - 1])
+        spans = ((ids[start], ids[end - 1]) for start, end in pairwise([0, *sorted(widest_gaps), len(ids)]))
+        return " OR ".join(f"({self.column} >= {low} AND {self.column} <= {high})" for low, high in spans)
+
+    def narrow(self, stored: DataFrame, *further: str) -> DataFrame:
+        """At least the stored rows that have one of the batch's ids, and lie in its span of each ``further`` column."""
+        if fits_broadcast(stored):
+            return stored
+        for name in further:
+            stored = stored.where(F.col(name).between(*self.batch.agg(F.min(name), F.max(name)).first()))
+        return stored.where(self._condition)
+
+
 class UpsertTable:
     """One current row per key. An upsert appends the changed rows, and the row with the highest ``batch`` counts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], clustered: bool = False):
         self.keys = keys
-        self.versions = BatchTable(spark, path, f"{schema}, batch int", self.newest)
+        self.versions = BatchTable(spark, path, f"{schema}, batch int", self.newest, keys if clustered else ())
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The last of each key's versions."""
@@ -40,10 +74,6 @@ class UpsertTable:
         """The table as it stands."""
         return self.newest(self.versions.read())
 
-    def before(self, batch: int, changes: DataFrame) -> DataFrame:
-        """The rows that the keys in ``changes`` had before a batch."""
-        return self.newest(touched_by(self.versions.read(before=batch), changes, self.keys))
-
     def follow(self, source: BatchTable, changed_rows: Callable[[int], DataFrame]) -> None:
         """Upsert ``changed_rows(n)`` for each new batch n of ``source``."""
         catch_up(self.versions, source, lambda batch: changed_rows(batch).withColumn("batch", F.lit(batch)))

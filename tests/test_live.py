@@ -6,13 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketflow.operators.deliveries import Delivery, identify_lines
 from basketflow.plans import live, live_sql, preparation_sql, serving
+from basketflow.plans.inputs import profile_inputs
 from basketflow.sources import batch_table
 from basketflow.sources.batch_table import BatchTable
 from basketflow.streaming.feeds import Feed
+from basketflow.streaming.purchases import LiveProfiles, PurchaseHistory
 from tests.made_up import awkward_tables, write_rows, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, stop_at
+from tests.support import assert_same_rows, rows_of, run_sql, settings, stages_run, stop_at
 
 
 def shuffled_thirds(table):
@@ -52,6 +56,26 @@ def test_the_nightly_merge_survives_a_pause_a_stop_and_a_repeat(spark, awkward_d
     assert_same_rows(repeated.drop("change_type"), run_sql(preparation_sql.CUSTOMER_PROFILES, awkward_dir))
 
 
+def test_a_small_batch_reads_about_as_much_from_a_tenfold_history(spark, awkward_dir, tmp_path):
+    _, products, people = profile_inputs(spark, awkward_dir)
+
+    def purchases(first_id, count):
+        number = F.col("line_id") - first_id
+        columns = {"customer_id": F.floor(number / 2), "invoice_id": number.cast("string"), "size": F.lit("M")}
+        return identify_lines(spark.range(first_id, first_id + count).toDF("line_id").withColumns(columns), Delivery())
+
+    def rows_read(stored_lines):
+        profiles = LiveProfiles(PurchaseHistory(f"{tmp_path}/{stored_lines}", products), people)
+        profiles.merge(purchases(0, stored_lines))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}), stages_run(spark) as stages:
+            profiles.merge(purchases(10**7, 21))
+        updated = profiles.current().where("batch = 1").select("customer_id", "total_orders", "line_count")
+        assert sorted(updated.collect()) == [*((customer, 2, 4) for customer in range(10)), (10, 2, 3)]
+        return sum(read for read, _ in stages)
+
+    assert rows_read(300_000) <= 1.2 * rows_read(30_000) < 30_000
+
+
 def test_streamed_recommendations_equal_those_of_a_full_run(spark, awkward_dir, tmp_path):
     with stop_at(BatchTable, "append", call=7):
         live.streaming_recommendations(spark, awkward_dir, tmp_path, Feed(deliveries=2))
