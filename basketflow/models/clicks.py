@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +66,14 @@ def _with_features(impressions: DataFrame, products: DataFrame, appeal: DataFram
     )
 
 
+def with_click_probability(impressions: DataFrame, products: DataFrame, path: str) -> DataFrame:
+    """Score new (customer_id, product_id, slot) rows with the model saved at ``path``, each by itself."""
+    spark, model = impressions.sparkSession, LogisticRegressionModel.load(f"{path}/regression")
+    tables = (spark.read.parquet(f"{path}/{name}") for name in ("product_appeal", "category_affinity"))
+    described = _with_features(impressions.withColumn("fold", F.lit(FOLDS)), products, *tables)
+    return described.select(*impressions.columns, probability(model, FEATURES).alias("click_probability"))
+
+
 def predict_clicks(
     events: DataFrame, lines: DataFrame, products: DataFrame, holdout: timedelta, path: str
 ) -> DataFrame:
@@ -77,18 +86,17 @@ def predict_clicks(
     cutoff = before_latest(attributable(events).where(F.col("kind") == "impression"), holdout)
     is_past = F.col("ts") <= cutoff
 
-    def impressions(period: Column, fold: Column) -> DataFrame:
-        outcome = [(F.col("click_count") > 0).alias("clicked"), fold.alias("fold")]
+    def impressions(period: Column) -> DataFrame:
+        outcome = [(F.col("click_count") > 0).alias("clicked"), _fold().alias("fold")]
         credited = attribute(events.where(period)).select("event_id", "customer_id", "product_id", "slot", *outcome)
         return materialize(credited, "impressions")
 
     training, recent, affinity = run_together(
         spark,
-        lambda: impressions(is_past, _fold()),
-        lambda: impressions(~is_past, F.lit(FOLDS)),
+        lambda: impressions(is_past),
+        lambda: impressions(~is_past),
         lambda: write_table(_category_affinity(lines.where(is_past), products), f"{path}/category_affinity"),
     )
     appeal = write_table(_product_appeal(training), f"{path}/product_appeal")
-    to_learn, to_score = (_with_features(shown, products, appeal, affinity) for shown in (training, recent))
-    model = fit_logistic(to_learn, FEATURES, "clicked", f"{path}/regression")
-    return to_score.select("event_id", "clicked", probability(model, FEATURES).alias("click_probability"))
+    fit_logistic(_with_features(training, products, appeal, affinity), FEATURES, "clicked", f"{path}/regression")
+    return with_click_probability(recent, products, path).select("event_id", "clicked", "click_probability")

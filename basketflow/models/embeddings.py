@@ -1,47 +1,58 @@
 """Product vectors from catalog text, by latent semantic analysis (Deerwester et al., 1990).
 
-Each partition sums up which words occur together. Only that matrix, whose size is fixed by the vocabulary, is
-decomposed centrally, so fitting takes two passes over a catalog of any size and applying the model takes no shuffle.
+Every term counts: each is hashed, with a sign, onto a few of a fixed number of features (Weinberger et al., 2009). Each
+partition sums up which features occur together, and only that matrix is decomposed centrally. The vocabulary and its
+vectors stay a table, however large the catalog is.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import distinct_words
-from basketflow.operators.skew import spread
+from basketflow.operators.skew import HotKeys, lookup, spread
+from basketflow.session import partitions_for
+from basketflow.sources.scratch import materialize
 
 DIMENSIONS = 32
-VOCABULARY_SIZE = 1024
+FEATURES = 1024
+FEATURES_PER_TERM = 4
 ROWS_AT_ONCE = 512
+BANDS = 32
 
 # How much a word counts in each field. The kind of clothing says more about likeness than any adjective.
 FIELD_WEIGHTS = {"category": 1.0, "sub_category": 3.0, "description_en": 1.0, "color": 1.0}
 
 
-def _terms() -> Column:
-    """A product's words, each tagged with its field. Upper-casing first also makes ß and SS the same word."""
+def _terms(products: DataFrame) -> DataFrame:
+    """Each product's words, tagged with their field. Upper-casing first also makes ß and SS the same word."""
 
     def tagged(field: str) -> Column:
         words = distinct_words(F.upper(F.coalesce(field, F.lit(""))))
         return F.transform(words, lambda word: F.concat(F.lit(f"{field}:"), word))
 
-    return F.concat(*map(tagged, FIELD_WEIGHTS)).alias("terms")
+    return products.select("product_id", F.explode_outer(F.concat(*map(tagged, FIELD_WEIGHTS))).alias("term"))
 
 
-def _presence(terms: pa.Array, vocabulary: pa.Array) -> Iterator[np.ndarray]:
-    """Matrices of products by vocabulary terms, with 1 where the product has the term."""
-    for start in range(0, len(terms), ROWS_AT_ONCE):
-        part = terms.slice(start, ROWS_AT_ONCE)
-        columns = pc.index_in(part.flatten(), vocabulary).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(part)), pc.list_value_length(part).to_numpy())
-        matrix = np.zeros((len(part), len(vocabulary)))
-        matrix[rows[columns >= 0], columns[columns >= 0]] = 1
-        yield matrix
+def _gathered(products: DataFrame, per_term: DataFrame, value: Column | str) -> DataFrame:
+    """For each product, the list of the ``values`` that a table has for its terms."""
+    hot = HotKeys(products, "term", expand=_terms)
+    described = lookup(_terms(spread(products, "product_id")), per_term, "term", hot=hot)
+    together = described.repartition(partitions_for(products), "product_id").groupBy("product_id")
+    return together.agg(F.collect_list(value).alias("values"))
+
+
+def _features(hashes: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row per term with its features, and one with its signed weight on each."""
+    draws = hashes.to_numpy()[:, None] >> 16 * np.arange(FEATURES_PER_TERM)
+    return (draws >> 1) % FEATURES, (2 * (draws & 1) - 1) * weights.to_numpy()[:, None]
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -49,44 +60,58 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > 0)
 
 
-def fit_word_vectors(products: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The model: a table of the most widespread terms, each with its ``vector``."""
-    texts = spread(products, "product_id").select(_terms())
-    counts = texts.select(F.explode_outer("terms").alias("term")).dropna().groupBy("term").count()
-    frequent = counts.orderBy(F.desc("count"), "term").take(vocabulary_size)
-    vocabulary, total = pa.array([term for term, _ in frequent], pa.string()), products.count()
-    weights = np.array([FIELD_WEIGHTS[term.partition(":")[0]] * np.log1p(total / count) for term, count in frequent])
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((len(weights), len(weights)))
-        for batch in batches:
-            for present in _presence(batch["terms"], vocabulary):
-                weighted = _unit_rows(present * weights)
-                together += weighted.T @ weighted
-        rows, columns = np.nonzero(np.tril(together))
-        yield pa.record_batch({"row": rows, "column": columns, "value": together[rows, columns]})
-
-    partial_sums = texts.mapInArrow(sum_partition, "row bigint, column bigint, value double")
-    cells = partial_sums.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
-    together = np.zeros((len(weights), len(weights)))
-    together[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["value"].to_numpy()
-    directions = np.linalg.eigh(together).eigenvectors[:, ::-1][:, :DIMENSIONS]
-    vectors = np.pad(directions * weights[:, None], ((0, 0), (0, DIMENSIONS - directions.shape[1])))
-    # On a binary grid, sums are exact in any order. So equal texts get equal vectors wherever they are computed.
-    on_grid = np.round(vectors * 2**30) / 2**30
-    model = pa.table({"term": vocabulary, "vector": pa.array(list(on_grid), pa.list_(pa.float64()))})
-    return products.sparkSession.createDataFrame(model)
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def _sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    together = np.zeros((FEATURES, FEATURES))
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            terms = batch["values"].slice(start, ROWS_AT_ONCE)
+            (columns, values), matrix = _features(*terms.flatten().flatten()), np.zeros((len(terms), FEATURES))
+            np.add.at(matrix, (_owners(terms)[:, None], columns), values)
+            units = _unit_rows(matrix)
+            together += units.T @ units
+    yield pa.record_batch({"band": np.arange(BANDS), "cells": _as_lists(together.reshape(BANDS, -1))})
+
+
+def _sum_band(sums: pa.Table) -> pa.Table:
+    cells = sums["cells"].combine_chunks().flatten().to_numpy().reshape(len(sums), -1)
+    return pa.table({"band": sums["band"][:1], "cells": _as_lists(cells.sum(0, keepdims=True))})
+
+
+def fit_word_vectors(products: DataFrame) -> DataFrame:
+    """The model: a table of all terms of the catalog, each with its ``vector``."""
+    counts = _terms(spread(products, "product_id")).dropna().groupBy("term").count()
+    of_field = F.create_map(*(F.lit(part) for entry in FIELD_WEIGHTS.items() for part in entry))
+    weight = of_field[F.substring_index("term", ":", 1)] * F.log1p(products.count() / F.col("count"))
+    terms = materialize(counts.select("term", F.xxhash64("term").alias("hash"), weight.alias("weight")), "terms")
+
+    schema = "band bigint, cells array<double>"
+    partial_sums = _gathered(products, terms, F.struct("hash", "weight")).mapInArrow(_sum_partition, schema)
+    bands = partial_sums.groupBy("band").applyInArrow(_sum_band, schema).toArrow()
+    together = np.zeros((BANDS, FEATURES**2 // BANDS))
+    for band, cells in zip(*bands.columns):
+        together[band.as_py()] = cells.values
+    directions = np.linalg.eigh(together.reshape(FEATURES, FEATURES)).eigenvectors[:, ::-1][:, :DIMENSIONS]
+
+    @F.arrow_udf("array<double>")
+    def vector(hashes: pa.Array, weights: pa.Array) -> pa.Array:
+        columns, values = _features(hashes, weights)
+        # On a binary grid, sums are exact in any order. So equal texts get equal vectors wherever they are computed.
+        return _as_lists(np.round(np.einsum("tf,tfd->td", values, directions[columns]) * 2**30) / 2**30)
+
+    return terms.select("term", vector("hash", "weight").alias("vector"))
 
 
 def embed(products: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Each product's ``embedding``: the sum of its terms' vectors at length 1, or zeros if it has no known term."""
-    model = word_vectors.toArrow()
-    vocabulary = model["term"].combine_chunks()
-    vectors = np.array(model["vector"].to_pylist()).reshape(-1, DIMENSIONS)
 
     @F.arrow_udf("array<float>")
-    def embedding(terms: pa.Array) -> pa.Array:
-        units = [_unit_rows(present @ vectors).astype(np.float32) for present in _presence(terms, vocabulary)]
-        return pa.array([row for unit in units for row in unit], pa.list_(pa.float32()))
+    def embedding(vectors: pa.Array) -> pa.Array:
+        sums = np.zeros((len(vectors), DIMENSIONS))
+        np.add.at(sums, _owners(vectors), vectors.flatten().flatten().to_numpy().reshape(-1, DIMENSIONS))
+        return _as_lists(_unit_rows(sums).astype(np.float32))
 
-    return spread(products, "product_id").select("product_id", embedding(_terms()).alias("embedding"))
+    return _gathered(products, word_vectors, "vector").select("product_id", embedding("values").alias("embedding"))

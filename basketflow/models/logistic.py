@@ -22,8 +22,8 @@ def log_odds(share: Column) -> Column:
     return F.log((share + 1e-6) / (1 - share + 1e-6))
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, path: str) -> LogisticRegressionModel:
-    """Fit a boolean ``label``, save the model to ``path`` and return it as loaded from there.
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, path: str) -> None:
+    """Fit a boolean ``label`` and save the model to ``path``.
 
     Every feature must be a flag or ``coarse``. One pass then counts the rows per combination of values, and the
     optimizer iterates over those cells, whose number does not grow with the data. They are put in a fixed order so
@@ -38,7 +38,6 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, path: str
     model = learner.fit(ordered)
     keep_earlier(rows.sparkSession, path)
     model.save(path)
-    return LogisticRegressionModel.load(path)
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:

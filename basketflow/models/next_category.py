@@ -1,15 +1,16 @@
 """Learning the category of a customer's next purchase.
 
-The model scores a few candidate categories per customer with one shared regression, so its size does not depend on the
+The model scores each customer's candidate categories with one shared regression, so its size does not depend on the
 number of categories. It learns by guessing each customer's last history line from the lines before it.
 """
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.metrics import ratio
 from basketflow.models.logistic import coarse, fit_logistic, log_odds, probability
-from basketflow.operators.dimensions import with_product
+from basketflow.operators.dimensions import customer_lines, with_product
 from basketflow.operators.ordering import top_rows
 from basketflow.operators.sequences import SEQUENCE_COLUMNS, split_history
 from basketflow.operators.skew import HotKeys, lookup
@@ -18,12 +19,15 @@ from basketflow.sources.sinks import write_table
 
 FEATURES = ["blended_odds", "own_share", "is_latest"]
 PRIOR_LINES = 3
-PEER_CANDIDATES = 3
 
 # Which line each situation asks about, counted from a customer's last history line.
 SITUATIONS = {"to_learn": 0, "to_guess": 1}
 
 
+def _peers() -> Column:
+    return F.struct("gender", "age_group").alias("peers")
+
+
 def _category_state(situation: str) -> Column:
     """For one customer and category: its lines before the line in question, the last of them, and if it comes next."""
     step, asked = F.col("seq_no") - F.col("history_count"), SITUATIONS[situation]
@@ -56,44 +60,69 @@ def _customer_records(lines: DataFrame, products: DataFrame, people: DataFrame)
         .groupBy("customer_id")
         .agg(*map(_customer_state, SITUATIONS))
         .join(people, "customer_id", "left")
-        .select("customer_id", F.struct("gender", "age_group").alias("peers"), *SITUATIONS)
+        .select("customer_id", _peers(), *SITUATIONS)
     )
 
 
 def _peer_shares(records: DataFrame) -> DataFrame:
-    """Per group of peers, the mean share of their leading categories in a member's history."""
+    """Per group of peers, the mean share of every category in a member's history."""
     pasts = records.select("peers", "to_guess.lines", F.explode("to_guess.past").alias("category", "in_category"))
     # Decimals add up the same in any order, which keeps a rerun's ranking the same.
     share = ratio("in_category", "lines").cast("decimal(18,9)")
     weights = pasts.groupBy("peers", "category").agg(F.sum(share).alias("weight"))
     members = weights.groupBy("peers").agg(F.sum("weight").alias("members"))
-    leading = top_rows(weights, ["peers"], [F.desc("weight"), "category"], PEER_CANDIDATES).join(members, "peers")
-    shares = F.map_from_entries(F.collect_list(F.struct("category", ratio("weight", "members"))))
-    return leading.groupBy("peers").agg(shares.alias("peer_shares"))
+    return weights.join(members, "peers").select("peers", "category", ratio("weight", "members").alias("peer_share"))
+
 
+def _candidates(states: DataFrame, peer_shares: DataFrame, products: DataFrame) -> DataFrame:
+    """The customer's own categories and their peers' leading one, each with its features.
 
-def _candidates(records: DataFrame, situation: str, peer_shares: DataFrame, fallback: str | None) -> DataFrame:
-    """The customer's own categories, their peers' leading ones and the fallback, each with its features."""
-    known = records.select("customer_id", "peers", f"{situation}.*").where(F.isnotnull("next"))
-    sources = F.array(F.map_keys("past"), F.map_keys("peer_shares"), F.array(F.lit(fallback).cast("string")))
-    category = F.col("category")
+    Any other category has no purchases and a lower peer share, so it cannot be the best guess. Peers whom the model
+    does not know lead with the catalog's largest category.
+    """
+    on_sale = peer_shares.join(products.select("category").distinct(), "category", "left_semi")
+    leaders = top_rows(on_sale, ["peers"], [F.desc("peer_share"), "category"], 1)
+    leaders = materialize(leaders.select("peers", F.col("category").alias("leader")), "peer-leaders")
+    leader = F.coalesce("leader", F.lit(products.agg(F.mode("category", deterministic=True)).first()[0]))
+    categories = F.array_distinct(F.array_compact(F.array_append(F.coalesce(F.map_keys("past"), F.array()), leader)))
+    hot, category, lines = HotKeys(states, "peers"), F.col("category"), F.coalesce("lines", F.lit(0))
+    listed = lookup(states, leaders, "peers", hot=hot).withColumn("category", F.explode(categories))
     own_lines = F.coalesce(F.col("past")[category], F.lit(0))
-    peer_share = F.coalesce(F.col("peer_shares")[category], F.lit(0.0))
-    blended = (own_lines + PRIOR_LINES * peer_share) / (F.col("lines") + PRIOR_LINES)
-    return (
-        lookup(known, peer_shares, "peers")
-        .withColumn("category", F.explode(F.array_distinct(F.flatten(F.array_compact(sources)))))
-        .withColumns(
-            {
-                "blended_odds": coarse(log_odds(blended), 0.05, 5),
-                "own_share": coarse(own_lines / F.greatest("lines", F.lit(1)), 0.05, 1),
-                "is_latest": category.eqNullSafe(F.col("latest")).cast("int"),
-                "is_next": category == F.col("next"),
-            }
-        )
+    blended = (own_lines + PRIOR_LINES * F.coalesce("peer_share", F.lit(0.0))) / (lines + PRIOR_LINES)
+    return lookup(listed, peer_shares, ["peers", "category"], hot=hot).withColumns(
+        {
+            "blended_odds": coarse(log_odds(blended), 0.05, 5),
+            "own_share": coarse(own_lines / F.greatest(lines, F.lit(1)), 0.05, 1),
+            "is_latest": category.eqNullSafe(F.col("latest")).cast("int"),
+        }
     )
 
 
+def _best_guesses(states: DataFrame, products: DataFrame, path: str) -> DataFrame:
+    """Add the ``predicted_category`` and ``confidence`` of the model saved at ``path`` to each customer's state."""
+    model = LogisticRegressionModel.load(f"{path}/regression")
+    candidates = _candidates(states, states.sparkSession.read.parquet(f"{path}/peer_shares"), products)
+    scored = candidates.withColumn("confidence", probability(model, FEATURES))
+    best = top_rows(scored, ["customer_id"], [F.desc("confidence"), F.desc("blended_odds"), "category"], 1)
+    return best.withColumnRenamed("category", "predicted_category")
+
+
+def apply_next_category(lines: DataFrame, products: DataFrame, people: DataFrame, path: str) -> DataFrame:
+    """Guess the next category of every buyer and every known customer from all their lines, with a saved model."""
+    place, category = F.struct(F.isnull("ts"), "ts", "line_id"), F.col("category")
+    described = with_product(customer_lines(lines), products, "category").groupBy("customer_id", "category")
+    per_category = described.agg(F.count("*").alias("lines"), F.max(place).alias("last"))
+    buyers = per_category.groupBy("customer_id").agg(
+        F.sum("lines").alias("line_count"),
+        F.map_from_entries(F.collect_list(F.when(category.isNotNull(), F.struct(category, "lines")))).alias("past"),
+        F.sum(F.when(category.isNotNull(), F.col("lines"))).alias("lines"),
+        F.max_by(category, F.when(category.isNotNull(), F.col("last"))).alias("latest"),
+    )
+    everyone = buyers.join(people, "customer_id", "full").fillna({"line_count": 0})
+    states = materialize(everyone.select(*buyers.columns, _peers()), "category-states")
+    return _best_guesses(states, products, path).select("customer_id", "line_count", "predicted_category", "confidence")
+
+
 def predict_next_category(lines: DataFrame, products: DataFrame, people: DataFrame, path: str) -> DataFrame:
     """Guess the category of each customer's first held-out line, where that line has one.
 
@@ -101,16 +130,12 @@ def predict_next_category(lines: DataFrame, products: DataFrame, people: DataFra
     """
     records = materialize(_customer_records(lines, products, people), "category-records")
     peer_shares = write_table(_peer_shares(records), f"{path}/peer_shares")
-    fallback = products.agg(F.mode("category", deterministic=True)).first()[0]
-    to_learn, to_guess = (_candidates(records, situation, peer_shares, fallback) for situation in SITUATIONS)
-    model = fit_logistic(to_learn, FEATURES, "is_next", f"{path}/regression")
-    scored = to_guess.withColumn("confidence", probability(model, FEATURES))
-    return top_rows(scored, ["customer_id"], [F.desc("confidence"), F.desc("blended_odds"), "category"], 1).select(
-        "customer_id",
-        F.col("next").alias("actual_category"),
-        F.col("category").alias("predicted_category"),
-        "confidence",
-    )
+    states = (records.select("customer_id", "peers", f"{situation}.*") for situation in SITUATIONS)
+    to_learn, to_guess = (state.where(F.isnotnull("next")) for state in states)
+    cases = _candidates(to_learn, peer_shares, products).withColumn("is_next", F.col("category") == F.col("next"))
+    fit_logistic(cases, FEATURES, "is_next", f"{path}/regression")
+    guesses = _best_guesses(to_guess, products, path)
+    return guesses.select("customer_id", F.col("next").alias("actual_category"), "predicted_category", "confidence")
 
 
 def accuracy_report(guesses: DataFrame) -> DataFrame:

@@ -1,23 +1,26 @@
-"""Taste segments: k-means over each buyer's mix of categories."""
+"""Taste segments: k-means over each buyer's mix of categories.
+
+Mixes are sparse and the centres are a table, so there may be any number of categories. MLlib finds a first assignment
+on a sketch of fixed size, which loses nothing while the categories are few; joins then refine it on the true mixes.
+"""
 
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.metrics import ratio, total
+from basketflow.functions.metrics import total
 from basketflow.operators.dimensions import with_product
+from basketflow.operators.ordering import number_all_rows
+from basketflow.operators.skew import HotKeys, lookup
 from basketflow.sources.scratch import materialize
 
-MAX_CATEGORIES = 10_000
+SKETCH_SIZE = 32
 MAX_UNSETTLED_SHARE = 0.005
 MAX_REFINEMENTS = 100
-
-Centres = dict[int, list[float]]
+POINT = ["point", "weight"]
 
 
 class Segmentation(NamedTuple):
@@ -27,59 +30,81 @@ class Segmentation(NamedTuple):
     centres: DataFrame
 
 
-def _categories(products: DataFrame) -> list[str]:
-    found = products.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"The catalog has more than {MAX_CATEGORIES} categories, too many for a mix to mean anything.")
-    return sorted(row.category for row in found)
-
-
-def _mixes(lines: DataFrame, products: DataFrame, categories: list[str]) -> DataFrame:
+def _mixes(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each buyer's ``mix`` as a list of (category, share), and a digest of it as ``point``."""
     bought = with_product(lines, products, "category").select("customer_id", "category").dropna()
     counts = bought.groupBy("customer_id", "category").count()
-    customers = counts.groupBy("customer_id").agg(
-        F.sum("count").alias("line_count"),
-        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines"),
-    )
-    names = F.lit(categories).cast("array<string>")
-    mix = F.transform(names, lambda name: F.coalesce(F.col("lines")[name], F.lit(0)) / F.col("line_count"))
-    return customers.select("customer_id", "line_count", mix.alias("mix"))
+    listed, lines_in_all = F.sort_array(F.collect_list(F.struct("category", "count"))), F.sum("count")
+    mix = F.transform(listed, lambda own: F.struct(own["category"], (own["count"] / lines_in_all).alias("share")))
+    mixes = counts.groupBy("customer_id").agg(lines_in_all.alias("line_count"), mix.alias("mix"))
+    return mixes.withColumn("point", F.md5(F.to_json("mix")))
+
+
+def _entries(points: DataFrame) -> DataFrame:
+    return points.select("*", F.inline("mix").alias("category", "share")).drop("mix")
+
+
+def _first_segments(points: DataFrame, hot: HotKeys, count: int, seed: int) -> DataFrame:
+    if points.limit(count + 1).count() <= count:
+        return number_all_rows(points, ["mix"]).select("point", (F.col("position") - 1).cast("int").alias("segment"))
+    numbered = materialize(number_all_rows(_entries(points).select("category").distinct(), ["category"]), "categories")
+    cell = F.col("position") % SKETCH_SIZE
+    sketch = F.array(*(total(F.when(cell == number, F.col("share"))) for number in range(SKETCH_SIZE)))
+    sketched = lookup(_entries(points), numbered, "category", hot=hot).groupBy(POINT).agg(sketch.alias("sketch"))
+    sketched = materialize(sketched, "sketches").withColumn("features", array_to_vector("sketch"))
+    learner = KMeans(k=count, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3)
+    return learner.fit(sketched).transform(sketched).select("point", "segment")
+
 
+def _centres(assigned: DataFrame, sizes: dict[int, float]) -> DataFrame:
+    """Per category, its mean share in each of the segments that have members."""
+    means = [
+        total(F.when(F.col("segment") == segment, F.col("share") * (F.col("weight") / size))).alias(f"in_{segment}")
+        for segment, size in sizes.items()
+    ]
+    return _entries(assigned).groupBy("category").agg(*means)
 
-def _distance(centre: Column) -> Column:
-    gaps = F.zip_with("mix", centre, lambda share, usual: (share - usual) * (share - usual))
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap))
 
+def _measured(assigned: DataFrame, centres: DataFrame, segments: list[int], hot: HotKeys) -> DataFrame:
+    """Each point's ``distance`` from its own centre, and its ``nearest`` segment, which is its own on ties."""
 
-def _by_segment(centres: Centres) -> Column:
-    entries = (F.lit(part) for segment, centre in centres.items() for part in (segment, centre))
-    return F.create_map(*entries).cast("map<int,array<double>>")
+    def square(segment: int) -> Column:
+        # In integers, the squares of the categories that a point lacks are exactly all of them less its own.
+        return F.sum(F.round(F.col(f"in_{segment}") ** 2 * 2.0**60).cast("bigint"))
 
+    def gap(segment: int, all_squares: int) -> Column:
+        within = F.sum((F.col("share") - F.col(f"in_{segment}")) ** 2)
+        distance = F.sqrt(within + (all_squares - square(segment)) / 2.0**60).alias("distance")
+        return F.struct(distance, (F.col("segment") != segment).alias("foreign"), F.lit(segment).alias("segment"))
 
-def _nearest(centres: Centres) -> Column:
-    entries = F.map_entries(_by_segment(centres))
-    return F.array_min(F.transform(entries, lambda entry: F.struct(_distance(entry.value), entry.key))).key
+    gaps = F.array(*map(gap, segments, centres.agg(*map(square, segments)).first()))
+    described = lookup(_entries(assigned), centres, "category", hot=hot)
+    measured = described.groupBy(*POINT, "segment").agg(gaps.alias("gaps"))
+    own = F.filter("gaps", lambda each: ~each["foreign"])[0]["distance"]
+    return measured.select(*POINT, "segment", own.alias("distance"), F.array_min("gaps")["segment"].alias("nearest"))
 
 
-def _settle(points: DataFrame, centres: Centres, count: int) -> tuple[Centres, Centres]:
+def _settle(points: DataFrame, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Refine until every segment has members and nearly everyone is nearest to their own segment's mean.
 
     MLlib's k-means may return fewer centres than asked for. An unused segment starts anew from one of the mixes that
-    lie farthest from their own. Returns the centres that assign the segments, and the resulting means.
+    lie farthest from their own. Returns the measured points and the centres.
     """
+    hot = HotKeys(points, "category", expand=_entries)
+    assignment, wanted = _first_segments(points, hot, count, seed), points.limit(count).count()
     for _ in range(MAX_REFINEMENTS):
-        assigned = points.withColumn("segment", _nearest(centres))
-        mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
-        means = dict(assigned.groupBy("segment").agg(mean).collect())
-        unused = [segment for segment in range(count) if segment not in means]
-        if unused:
-            outliers = assigned.orderBy(_distance(_by_segment(means)[F.col("segment")]).desc(), "mix").take(len(unused))
-            centres = means | {segment: row.mix for segment, row in zip(unused, outliers)}
-            continue
-        would_move = total(F.when(_nearest(means) != F.col("segment"), F.col("weight")))
-        if assigned.agg(ratio(would_move, F.sum("weight"))).first()[0] <= MAX_UNSETTLED_SHARE:
-            return centres, means
-        centres = means
+        assigned = materialize(points.join(assignment, "point"), "assigned-mixes")
+        sizes = dict(assigned.groupBy("segment").sum("weight").collect())
+        centres = materialize(_centres(assigned, sizes), "centres")
+        measured = materialize(_measured(assigned, centres, list(sizes), hot), "distances")
+        unused, following = [segment for segment in range(wanted) if segment not in sizes], F.col("nearest")
+        moving = measured.where("nearest != segment").agg(total("weight")).first()[0]
+        if not unused and moving <= MAX_UNSETTLED_SHARE * sum(sizes.values()):
+            shares = F.create_map(*(part for segment in sizes for part in (F.lit(segment), f"in_{segment}")))
+            return measured, centres.select("category", F.explode(shares).alias("segment", "share"))
+        for segment, outlier in zip(unused, measured.orderBy(F.desc("distance"), "point").take(len(unused))):
+            following = F.when(F.col("point") == outlier.point, segment).otherwise(following)
+        assignment = measured.select("point", following.alias("segment"))
     raise RuntimeError(f"The segments did not settle within {MAX_REFINEMENTS} refinements.")
 
 
@@ -88,20 +113,11 @@ def segment_customers(lines: DataFrame, products: DataFrame, count: int = 8, see
 
     Equal mixes are clustered as one weighted point, which removes most of the rows from the iterations.
     """
-    categories = _categories(products)
-    mixes = materialize(_mixes(lines, products, categories), "mixes")
-    points = materialize(mixes.groupBy("mix").agg(F.count("*").cast("double").alias("weight")), "distinct-mixes")
-    points = points.withColumn("features", array_to_vector("mix"))
-    few = points.select("mix").take(count + 1)
-    if len(few) <= count:
-        assigning = means = dict(enumerate(sorted(row.mix for row in few)))
+    mixes = materialize(_mixes(lines, products), "mixes")
+    points = mixes.groupBy("point", "mix").agg(F.count("*").cast("double").alias("weight"))
+    if mixes.isEmpty():
+        measured = centres = _entries(points).withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     else:
-        fitted = KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(points)
-        assigning, means = _settle(points, dict(enumerate(np.array(fitted.clusterCenters()).tolist())), count)
-    members = mixes.withColumn("segment", _nearest(assigning))
-    distance = _distance(_by_segment(means)[F.col("segment")]).alias("distance")
-    centres = [(segment, *pair) for segment, centre in means.items() for pair in zip(categories, centre)]
-    return Segmentation(
-        members.select("customer_id", "line_count", "segment", distance),
-        lines.sparkSession.createDataFrame(centres, "segment int, category string, share double"),
-    )
+        measured, centres = _settle(materialize(points, "distinct-mixes"), count, seed)
+    members = lookup(mixes, measured, "point").select("customer_id", "line_count", "segment", "distance")
+    return Segmentation(members, centres.select("segment", "category", "share"))

@@ -1,14 +1,19 @@
 """Jobs that fit a conventional model, save it, and apply it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.models import clicks, collaborative, embeddings, next_category, segments
 from basketflow.operators import baselines
+from basketflow.operators.ordering import number_rows
 from basketflow.operators.skew import HotKeys
+from basketflow.plans import recommending
 from basketflow.plans.inputs import profile_inputs
-from basketflow.sources.scratch import output_folder
+from basketflow.session import run_together
+from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_table
 from basketflow.sources.tables import read_table, read_tables
 
@@ -24,17 +29,51 @@ def click_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(scored, f"{folder}/click_probabilities")
 
 
-def collaborative_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _listed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    jobs = (recommending.explained_recommendations, recommending.budget_recommendations, recommending.cold_start)
+    lists = run_together(spark, *(partial(job, spark, data_dir) for job in jobs))
+    return reduce(DataFrame.union, (listed.select(baselines.PURCHASE) for listed in lists))
+
+
+def rerank_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    candidates_path: str | None = None,
+    slot: int = 1,
+) -> DataFrame:
+    """Order each customer's candidate products by how likely a saved click model finds a click on them in ``slot``.
+
+    The candidates are the (customer_id, product_id) rows of the Parquet table at ``candidates_path``, or else those of
+    ``explained_recommendations``, ``budget_recommendations`` and ``cold_start`` together. ``model_path`` is a
+    ``click_model`` folder, which is only read; without one that job is run first. Writes ``reranked_recommendations``.
+    """
+    folder, products = output_folder(spark, output_dir), read_table(spark, data_dir, "products")
+    if model_path is None:
+        click_model(spark, data_dir, folder)
+    listed = spark.read.parquet(candidates_path) if candidates_path else _listed_products(spark, data_dir)
+    candidates = materialize(listed.select(baselines.PURCHASE).distinct(), "candidates").withColumn("slot", F.lit(slot))
+    scored = clicks.with_click_probability(candidates, products, model_path or f"{folder}/click_model")
+    order, hot = [F.desc("click_probability"), "product_id"], HotKeys(candidates, "customer_id")
+    ranked = number_rows(scored, ["customer_id"], order, hot).withColumn("rank", F.col("position").cast("int"))
+    lists = ranked.select(*baselines.PURCHASE, "rank", "click_probability")
+    return write_table(lists, f"{folder}/reranked_recommendations")
+
+
+def collaborative_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, neighborhood: int = 10
+) -> DataFrame:
     """Learn an item-to-item recommender from the history lines, as a rival to the language model.
 
     Saves ``collaborative_model``, five products per customer as ``collaborative_lists``, and their hit rate and NDCG on
-    the held-out lines as ``collaborative_report``.
+    the held-out lines as ``collaborative_report``. The model keeps the ``neighborhood`` closest relatives of a product.
     """
     folder, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "transaction_lines")
     hot = HotKeys(lines, "customer_id")
     split = baselines.stored_split(lines, hot)
     history = baselines.history_purchases(split)
-    model = collaborative.fit(history, hot).save(f"{folder}/collaborative_model")
+    model = collaborative.fit(history, hot, neighborhood).save(f"{folder}/collaborative_model")
     lists = write_table(collaborative.recommend(model, history, hot), f"{folder}/collaborative_lists")
     write_table(baselines.list_quality(lists, baselines.true_products(split)), f"{folder}/collaborative_report")
     return lists
@@ -52,6 +91,26 @@ def next_category_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return guesses
 
 
+def predict_next_categories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Guess what category every customer, new ones included, will buy next, from all their lines and a saved model.
+
+    ``model_path`` is a ``next_category_model`` folder, which is only read; without one that job is run first. Ages are
+    reckoned on ``as_of``, by default the day of the latest purchase. Writes ``next_categories``.
+    """
+    folder = output_folder(spark, output_dir)
+    if model_path is None:
+        next_category_model(spark, data_dir, folder)
+    inputs = profile_inputs(spark, data_dir, as_of)
+    guesses = next_category.apply_next_category(*inputs, model_path or f"{folder}/next_category_model")
+    return write_table(guesses, f"{folder}/next_categories")
+
+
 def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a vector per product from its text, so that even unsold products can be recommended by likeness.
 

@@ -10,7 +10,12 @@ import pytest
 from basketflow.models import collaborative, embeddings, segments
 from basketflow.plans import learning
 from basketflow.plans.preparation_sql import NEXT_TARGETS, SPLIT_LINES
-from basketflow.plans.recommending_sql import BASELINE_QUALITY
+from basketflow.plans.recommending_sql import (
+    BASELINE_QUALITY,
+    BUDGET_RECOMMENDATIONS,
+    COLD_START,
+    EXPLAINED_RECOMMENDATIONS,
+)
 from basketflow.sources.tables import read_table
 from tests.made_up import awkward_tables, write_tables
 from tests.support import assert_same_rows, grouped, rows_of, run_sql, sample_dir, table_rows
@@ -24,6 +29,7 @@ from tests.support import assert_same_rows, grouped, rows_of, run_sql, sample_di
         learning.next_category_model,
         learning.product_embeddings,
         learning.customer_segments,
+        learning.predict_next_categories,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
@@ -52,6 +58,25 @@ def test_later_clicks_change_no_probability(spark, awkward_dir, as_if_huge, tmp_
     assert not before.where("clicked").isEmpty() and after.where("clicked").isEmpty()
 
 
+def test_a_saved_click_model_reranks_the_pooled_candidates(spark, awkward_dir, tmp_path):
+    scored = dict(learning.click_model(spark, awkward_dir, tmp_path, holdout_days=2).drop("clicked").collect())
+    saved = {path: path.stat().st_mtime_ns for path in (tmp_path / "click_model").rglob("*")}
+    rows = rows_of(learning.rerank_recommendations(spark, awkward_dir, model_path=f"{tmp_path}/click_model"))
+    sources = EXPLAINED_RECOMMENDATIONS, BUDGET_RECOMMENDATIONS, COLD_START
+    pooled = {(row["customer_id"], row["product_id"]) for sql in sources for row in run_sql(sql, awkward_dir)}
+    assert sorted((row["customer_id"], row["product_id"]) for row in rows) == sorted(pooled)
+    for listed in grouped(rows, "customer_id").values():
+        listed.sort(key=lambda row: (-row["click_probability"], row["product_id"]))
+        assert [row["rank"] for row in listed] == list(range(1, len(listed) + 1))
+
+    events = f"{awkward_dir}/feedback_events.parquet"
+    shown = learning.rerank_recommendations(spark, awkward_dir, None, f"{tmp_path}/click_model", events).collect()
+    chances = {(row.customer_id, row.product_id): row.click_probability for row in shown}
+    on_top = [row for row in run_sql("FROM feedback_events WHERE slot = 1", awkward_dir) if row["event_id"] in scored]
+    assert on_top and all(chances[row["customer_id"], row["product_id"]] == scored[row["event_id"]] for row in on_top)
+    assert saved == {path: path.stat().st_mtime_ns for path in (tmp_path / "click_model").rglob("*")}
+
+
 def test_collaborative_lists_beat_both_baselines(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
     lists = learning.collaborative_recommendations(spark, data_dir, tmp_path)
@@ -92,6 +117,21 @@ def test_next_category_guesses_ignore_targets(spark, awkward_dir, other_targets_
     assert all(row.predicted_category is not None and 0 <= row.confidence <= 1 for row in after.collect())
 
 
+def test_a_saved_category_model_repeats_its_guesses_and_serves_new_customers(spark, awkward_dir, tmp_path):
+    tested = learning.next_category_model(spark, awkward_dir, tmp_path).drop("actual_category")
+    tables = awkward_tables()
+    as_of = max(line["ts"] for line in tables["transaction_lines"] if line.get("ts")).date()
+    tables["transaction_lines"] = run_sql(f"FROM ({SPLIT_LINES}) WHERE side = 'history'", awkward_dir)
+    history_dir = write_tables(tmp_path / "history", **tables)
+    guesses = learning.predict_next_categories(spark, history_dir, None, f"{tmp_path}/next_category_model", as_of)
+    assert set() < set(tested.collect()) < set(guesses.drop("line_count").collect())
+    counts = Counter(line["customer_id"] for line in tables["transaction_lines"])
+    expected = {customer["customer_id"]: 0 for customer in tables["customers"]} | dict(counts)
+    assert sorted(guesses.select("customer_id", "line_count").collect()) == sorted(expected.items())
+    categories = {product["category"] for product in tables["products"]} - {None}
+    assert {row.predicted_category for row in guesses.collect()} <= categories
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_nearest_vector_has_the_same_sub_category(spark, scale):
     rows = learning.product_embeddings(spark, sample_dir(scale)).collect()
@@ -104,6 +144,19 @@ def test_the_nearest_vector_has_the_same_sub_category(spark, scale):
     assert np.mean([own == kinds[other] for own, other in zip(kinds, cosines.argmax(axis=1)) if own]) >= 0.8
 
 
+def test_every_term_of_a_large_vocabulary_counts(spark, tmp_path):
+    products = [
+        {"product_id": n, "category": f"c{n // 500}", "sub_category": f"s{n // 2}", "description_en": f"soft a{n} b{n}"}
+        for n in range(6000)
+    ]
+    rows = sorted(learning.product_embeddings(spark, write_tables(tmp_path, products=products), tmp_path).collect())
+    vectors = np.array([row.embedding for row in rows], np.float32)
+    assert spark.read.parquet(f"{tmp_path}/word_vectors").count() == 15_013 and len(np.unique(vectors, axis=0)) == 6000
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -1)
+    assert np.mean(cosines.argmax(axis=1) // 2 == np.arange(6000) // 2) >= 0.8
+
+
 def test_saved_word_vectors_place_new_products(spark, awkward_dir, tmp_path):
     learning.product_embeddings(spark, awkward_dir, tmp_path)
     texts = [("Menswear", "linen shirt"), (" MENSWEAR\t", "Linen Shirt\n"), ("unheard", "of"), (None, None)]
@@ -142,6 +195,14 @@ def test_unused_segments_are_filled(spark, awkward_dir, monkeypatch):
     check_segments(rows_of(learning.customer_segments(spark, awkward_dir)), awkward_dir)
 
 
+def test_segments_settle_with_very_many_categories(spark, tmp_path):
+    products = [{"product_id": number, "category": f"c{number}"} for number in range(12_000)]
+    bought = [(number % 60, number) for number in range(12_000)] + [(buyer, buyer % 9) for buyer in range(60)] * 20
+    lines = [{"customer_id": buyer, "product_id": product} for buyer, product in bought]
+    data_dir = write_tables(tmp_path, products=products, transaction_lines=lines)
+    check_segments(rows_of(learning.customer_segments(spark, data_dir)), data_dir)
+
+
 def test_few_mixes_get_one_segment_each(spark, tmp_path):
     products = [{"product_id": number, "category": name} for number, name in enumerate("AB")]
     lines = [{"customer_id": place // 2, "product_id": product} for place, product in enumerate([0, 0, 0, 1, 1, 0, 1])]
