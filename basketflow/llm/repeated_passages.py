@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import ODD_MULTIPLIER, flat_lists, offsets_of, owners_of, ranges, run_sizes, run_starts
+from basketflow.llm.arrays import ODD_MULTIPLIER, flat_lists, mix, offsets_of, owners_of, ranges, run_sizes, run_starts
 from basketflow.llm.identity import one_row_per_id, with_ids, with_original, without_ids
 from basketflow.llm.packing import as_bytes
 from basketflow.llm.shared_hashes import shared_places
@@ -60,7 +60,10 @@ class RepeatSearch:
 
         That depends on the string alone, so an anchor within a repeated passage is repeated too.
         """
-        seeds = (((texts.eights() & LOW_BYTES[self.seed_bytes]) * ODD_MULTIPLIER) >> 32).astype(np.uint32)
+        eights = texts.eights()
+        scrambled = eights & LOW_BYTES[self.seed_bytes]
+        scrambled *= ODD_MULTIPLIER
+        seeds = scrambled.view(np.uint32)[1::2].copy()
         last, least, covered = self.anchor_bytes - self.seed_bytes, seeds, 1
         while covered <= last:
             step = min(covered, last + 1 - covered)
@@ -68,7 +71,9 @@ class RepeatSearch:
         positions = np.flatnonzero((least == seeds[: len(least)]) | (least == seeds[last:]))
         text_ends = texts.offsets[np.searchsorted(texts.offsets, positions, "right")]
         positions = positions[positions + self.anchor_bytes <= text_ends]
-        hashes = texts.hash_spans(positions, np.full(len(positions), self.anchor_bytes))
+        hashes = np.zeros(len(positions), np.uint64)
+        for skipped in range(0, self.anchor_bytes, 8):
+            hashes = mix(hashes + (eights[positions + skipped] & LOW_BYTES[min(8, self.anchor_bytes - skipped)]))
         return positions, HashLists(hashes, np.diff(np.searchsorted(positions, texts.offsets)))
 
 
@@ -185,8 +190,8 @@ def _repeat_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 @stored
 def _distinct_stretches(stretches: DataFrame) -> DataFrame:
-    equal = stretches.groupBy("anchor", "anchor_offset", "content")
-    return equal.agg(F.min(F.struct("doc_id", "start")).alias("at")).select("at.*", "content", "anchor", "anchor_offset")
+    alike = "anchor", "anchor_offset", "content"
+    return stretches.groupBy(*alike).agg(F.min(F.struct("doc_id", "start")).alias("at")).select("at.*", *alike)
 
 
 def _repeats_in(stretches: DataFrame, search: RepeatSearch) -> DataFrame:

@@ -9,14 +9,15 @@ Suffixes are compared to a given depth, and those that agree so far share a rank
 logarithm of the depth, however long the repeats are. Nothing is hashed.
 
 The input is a table of blocks, each a string of fixed-width symbols in which an all-zero symbol ends each text. Every
-sort is a sample sort over all blocks: a block sends each of its distinct keys once, to the bucket of its range, and gets
-one answer back for it. So a key that fills a third of the corpus costs one record per block.
+sort is a sample sort over all blocks: a block sends each of its distinct keys once, to the bucket of its range, and
+gets one answer back for it. So a key that fills a third of the corpus costs one record per block.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -109,10 +110,22 @@ def sample_places(positions: np.ndarray, length: int) -> np.ndarray:
 
 
 def sort_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of rows of bytes, and for each row in that order whether it differs from the one before."""
-    strings = _strings(keys)
-    order = np.argsort(strings)
-    return order, run_starts(strings[order])
+    """The order of rows of bytes, and for each row in that order whether it differs from the one before.
+
+    The first eight columns that vary are sorted as one number. Whole rows are compared only where that is not enough.
+    """
+    leading, strings = np.zeros(len(keys), np.uint64), _strings(keys)
+    for column in islice((column for column in map(np.ascontiguousarray, keys.T) if (column != column[:1]).any()), 8):
+        leading <<= 8
+        leading |= column
+    order = np.argsort(leading)
+    opens, differs = run_starts(leading[order]), run_starts(strings.take(order))
+    runs, unsettled = np.cumsum(opens), np.zeros(len(keys) + 1, bool)
+    unsettled[runs[differs & ~opens]] = True
+    tied = np.flatnonzero(unsettled[runs])
+    order[tied] = order[tied[np.argsort(strings.take(order[tied]), kind="stable")]]
+    differs[tied] = run_starts(strings.take(order[tied]))
+    return order, differs
 
 
 @dataclass(frozen=True)
@@ -133,7 +146,7 @@ class TupleOrder:
         positions = full_positions(symbols, self.depth)
         if not self.sampled:
             return positions, positions, len(symbols)
-        positions = positions[positions % 3 > 0]
+        positions = positions[np.flatnonzero(positions // 3 * 3 != positions)]
         return positions, sample_places(positions, len(symbols)), 2 * (len(symbols) // 3 + 1)
 
     def records(self, block: Block, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -338,10 +351,11 @@ def _name_triples(sample: Blocks) -> Blocks:
 
     def spell(block: Block, width: int) -> np.ndarray:
         symbols = read(block, order.width)
-        positions, places, length = order.positions(symbols)
-        names = np.zeros(length, f"V{width}")
-        names[places] = _windows(symbols, 3)[positions]
-        return as_bytes(names)
+        padded, length = np.pad(symbols, ((0, 5), (0, 0))), 3 * (len(symbols) // 3 + 1)
+        sampled = np.concatenate([padded[residue : residue + length] for residue in (1, 2)])
+        names = sampled.reshape(-1, width)
+        names[np.flatnonzero(sampled[:, -1] == 0) // 3] = 0
+        return names
 
     def sort() -> DataFrame:
         return _ranking(sample, order).run(sample, sample.rows.select("block"), "symbols")
