@@ -16,7 +16,7 @@ def _shortcut(links: DataFrame) -> DataFrame:
     own = F.when(F.col("parent") == F.col("smaller"), F.col("larger")).otherwise(F.col("parent"))
     other = F.coalesce("other_parent", "smaller")
     moved = (own != F.col("larger")) | (other != F.col("smaller"))
-    lifted = both.select(F.greatest(own, other).alias("larger"), F.least(own, other).alias("smaller"), moved.alias("moved"))
+    lifted = both.select(F.greatest(own, other), F.least(own, other), moved).toDF("larger", "smaller", "moved")
     return lifted.groupBy("larger", "smaller").agg(F.max("moved").alias("moved"))
 
 

@@ -1,11 +1,11 @@
 """An exact Jaccard self-join of documents' word shingles, by the size-aware method (Deng, Tao and Li, 2018).
 
 1. Documents with equal sets are joined as one. Sets with too many shingles that no other set has are set aside.
-2. Shingles are ordered by rarity. Two similar sets must share one among the first few of each, and ``c`` among ``c - 1``
-   more of each.
-3. Light (small) sets enumerate the ``c``-subsets of their prefix and meet on equal subsets. For heavy (large) sets these
-   would be too many, so they scan the inverted lists of single shingles. The boundary is the size at which the two
-   costs together are least.
+2. Shingles are ordered by rarity. Two similar sets must share one among the first few of each, and ``c`` among
+   ``c - 1`` more of each.
+3. Light (small) sets enumerate the ``c``-subsets of their prefix and meet on equal subsets. For heavy (large) sets
+   these would be too many, so they scan the inverted lists of single shingles. The boundary is the size at which the
+   two costs together are least.
 4. Lists are never expanded into pairs. Each is handed to its most central member, and the neighbourhood that a leader
    gathers in this way is verified in tiles of bounded size.
 
@@ -269,15 +269,15 @@ def similar_sets(docs: DataFrame, join: JaccardJoin = JaccardJoin(), every_link:
     """Join the documents with themselves.
 
     The links connect exactly the documents that all links would connect. With ``every_link`` they are all links, whose
-    number can be the square of a group of near copies. A text with fewer words than a shingle has one shingle of all its
-    words. A null text or one without words has an empty set and no link. Rows without an id are left out, and of rows
-    that share one the greatest text counts.
+    number can be the square of a group of near copies. A text with fewer words than a shingle has one shingle of all
+    its words. A null text or one without words has an empty set and no link. Rows without an id are left out, and of
+    rows that share one the greatest text counts.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     members = _members(texts, join)
     sets = _shingle_sets(with_ids(texts, _linkable_ids(texts, members, join)), join)
     neighbours = _neighbourhoods(_list_entries(_prefixes(sets, join), join), join)
-    settled = neighbours.select("leader", "doc_id").limit(0) if every_link else _links_to_leaders(neighbours, sets, join)
+    settled = neighbours.drop("size").limit(0) if every_link else _links_to_leaders(neighbours, sets, join)
     return SimilarSets(members.drop("witnesses"), _verified_links(neighbours, settled, sets, join, every_link))
 
 

@@ -1,8 +1,5 @@
 """Runnable corpus jobs. Each takes a session and the folder of the input tables, and returns its result."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from basketflow.llm.toxicity import ToxicityTraining, class_prior, fit_toxicity_
 from basketflow.llm.training import in_fold
 from basketflow.llm.warc import ArchiveLayout, read_warc, write_warc
 from basketflow.sources.scratch import output_folder
+from basketflow.sources.vocabulary import installed_vocabulary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -28,12 +26,6 @@ def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: fl
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _installed_tokenizer() -> str:
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}.")
-    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).absolute().as_uri()
-
-
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
@@ -108,7 +100,7 @@ def export_documents(
 ) -> DataFrame:
     """``export_tokens`` for any table of documents."""
     path = f"{output_folder(docs.sparkSession, output_dir)}/tokens"
-    write_token_files(docs, path, tokenizer_file or _installed_tokenizer(), layout)
+    write_token_files(docs, path, tokenizer_file or installed_vocabulary(DEFAULT_TOKENIZER), layout)
     stored = read_token_documents(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -128,7 +120,7 @@ def export_tokens(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Cut every passage that occurs earlier in the corpus; report per document how much went and a digest of the rest."""
+    """Cut every passage that occurs earlier in the corpus; report what each document loses and keeps."""
     cleaned = remove_repeats(read_documents(spark, data_dir), search)
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select(

@@ -14,7 +14,7 @@ MENTION, NAME, ADDRESS, WORDING, TAG = 40, 70, 80, 90, 100
 PLACEHOLDERS = {
     "<license>": "licen[cs]e",
     "<v>": "(?:version |v |v)?",
-    "<under>": "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?",
+    "<under>": "(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?",
     "<spdx>": "spdx licen[cs]e identifier",
     "<osi>": "opensource org licenses?",
     "<cc>": "creativecommons org licenses",

@@ -163,7 +163,7 @@ def _too_far(distances: np.ndarray, limit: float, observations: np.ndarray, guar
 
 def _compare(texts: Texts, characters: np.ndarray, references: Sequence[LanguageReference], rules: QualityRules):
     """Per reference and text: whether the text is too far from it, and the two distances."""
-    words = texts.lower().split(NOT_ALPHANUMERIC)
+    words, lengths = texts.lower().split(NOT_ALPHANUMERIC), characters.sum(1)
     common = Texts.of(pa.array([word for reference in references for word in reference.words], pa.string()))
     places, entries = HashIndex(common.hash_spans(common.offsets[:-1], common.sizes)).find(words.hashes)
     counts = cross_count(words.owners[places], entries, (len(texts), len(common)))
@@ -173,7 +173,7 @@ def _compare(texts: Texts, characters: np.ndarray, references: Sequence[Language
         by_class = jensen_shannon(characters, np.array([reference.characters.get(name, 0.0) for name in CLASS_NAMES]))
         # Each stray character adds half its share to a squared distance, and chance adds this much for each bin.
         strays, chance = rules.stray_characters / 2, len(reference.words) / (8 * np.log(2))
-        odd_classes = _too_far(by_class, rules.max_character_distance, characters.sum(1), rules.guard_characters, strays)
+        odd_classes = _too_far(by_class, rules.max_character_distance, lengths, rules.guard_characters, strays)
         odd_words = _too_far(by_word, rules.max_word_distance, words.counts, rules.guard_words, chance)
         yield odd_classes | odd_words, by_class, by_word
 

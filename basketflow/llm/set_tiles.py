@@ -38,7 +38,8 @@ def tile_links(
         first = probes if probes < len(sets) else probe + 1
         others = first + np.flatnonzero(groups[first:] != groups[probe])
         shared = np.bitwise_count(rows[others] & rows[probe]).sum(1, dtype=np.int64)
-        similar = others[shared * threshold.denominator >= (sizes[probe] + sizes[others] - shared) * threshold.numerator]
+        either = sizes[probe] + sizes[others] - shared
+        similar = others[shared * threshold.denominator >= either * threshold.numerator]
         if len(similar) and not every_link:
             joined, firsts = np.unique(groups[similar], return_index=True)
             similar, groups[np.isin(groups, joined)] = similar[firsts], groups[probe]

@@ -42,6 +42,7 @@ from basketflow.sources.filesystem import absolute_uri
 from basketflow.sources.scratch import materialize
 
 HEADER_BYTES = 500
+FILE_INFO = b"software: basketflow\r\nformat: WARC File Format 1.1\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILES = (
     "file_name string, file_bytes bigint, sha256 string, shard bigint, records bigint, "
@@ -111,7 +112,7 @@ def _info_record(file_name: str, layout: ArchiveLayout) -> bytes:
         "WARC-Filename": file_name,
         "Content-Type": "application/warc-fields",
     }
-    return compress_record(fields, b"software: basketflow\r\nformat: WARC File Format 1.1\r\n", layout.compression_level)
+    return compress_record(fields, FILE_INFO, layout.compression_level)
 
 
 def _shard_records(batches: Iterator[pa.RecordBatch], layout: ArchiveLayout) -> Iterator[tuple[int, bytes]]:
@@ -164,9 +165,9 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
     """Archive (page_id, url, html) in a new folder and return the manifest, with one row per file.
 
     The payload is the html in UTF-8; null is empty. Of equal payloads the page with the largest id gets the response
-    record and the others revisit it. Urls are percent-encoded where a header cannot hold them, and a missing one becomes
-    ``urn:page:<id>``. Rows without an id are left out, and of rows that share one the greatest html is kept. An empty
-    table gives an empty manifest. The html is shuffled once.
+    record and the others revisit it. Urls are percent-encoded where a header cannot hold them, and a missing one
+    becomes ``urn:page:<id>``. Rows without an id are left out, and of rows that share one the greatest html is kept. An
+    empty table gives an empty manifest. The html is shuffled once.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     rows = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html").select("page_id", "url", payload)

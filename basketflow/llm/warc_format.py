@@ -35,8 +35,8 @@ def split_header(message: bytes) -> tuple[dict[str, str], bytes]:
 
 def compress_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One record, with its length and block digest worked out. Equal records give equal bytes."""
-    header = header_block(VERSION, {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)})
-    return zlib.compress(header + block + BLANK_LINE, level, GZIP_CONTAINER)
+    complete = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
+    return zlib.compress(header_block(VERSION, complete) + block + BLANK_LINE, level, GZIP_CONTAINER)
 
 
 def read_records(file: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:

@@ -49,7 +49,8 @@ def test_scores_ignore_held_out_labels_other_columns_and_row_order(spark, tmp_pa
 
 def test_the_attention_gradient_matches_finite_differences():
     random, bag_sizes, good = np.random.default_rng(0), np.array([1, 4, 2]), np.array([1, 0, 1])
-    features, weights = random.normal(size=(7, quality_model.FEATURES)), quality_model.initial_weights(QualityTraining())
+    features = random.normal(size=(7, quality_model.FEATURES))
+    weights = quality_model.initial_weights(QualityTraining())
     weights["output"] = random.normal(size=weights["output"].shape)
 
     def loss(changed):
@@ -72,7 +73,9 @@ def test_a_texts_passages_do_not_depend_on_its_neighbours():
 def test_attention_finds_the_one_bad_passage_of_a_long_document(spark):
     def text(seed, bad_passage):
         passages = [prose((seed, number), 64) for number in range(12)]
-        return " ".join(own.upper().replace(" ", "$$ ") if at == bad_passage else own for at, own in enumerate(passages))
+        if bad_passage is not None:
+            passages[bad_passage] = passages[bad_passage].upper().replace(" ", "$$ ")
+        return " ".join(passages)
 
     docs = documents(spark, ((seed, text(seed, seed % 11 if seed % 2 else None)) for seed in range(120)))
     model = fit_quality_model(docs, labels_table(spark, ((seed, 1 - seed % 2) for seed in range(120))), "label")

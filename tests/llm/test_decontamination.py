@@ -19,8 +19,8 @@ def shingles(text):
 
 def brute_force(rows, items, threshold):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
-    pairs = ((doc_id, item_id, own, held) for doc_id, text in rows for held in [shingles(text)] for item_id, own in wanted)
-    found = [(doc_id, item_id, len(own & held), len(own)) for doc_id, item_id, own, held in pairs]
+    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+    found = [(doc_id, item_id, len(own & held), len(own)) for doc_id, held in sets for item_id, own in wanted]
     return sorted((*row, row[2] / row[3]) for row in found if row[2] / row[3] >= threshold)
 
 
@@ -58,3 +58,9 @@ def test_empty_tables_and_texts_match_nothing(spark):
 
 def test_more_votes_are_demanded_where_more_are_expected():
     assert [votes_needed(64, agreement, 1e-7) for agreement in (0.1, 0.3, 0.4)] == [1, 3, 7]
+
+
+def test_the_job_matches_brute_force(spark):
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows("sf0.01", "documents")]
+    expected = brute_force(rows, [(row["item_id"], row["text"]) for row in sample_rows("sf0.01", "benchmark")], 0.8)
+    assert expected == sorted(map(tuple, jobs.benchmark_contamination(spark, sample_dir("sf0.01")).collect())) != []

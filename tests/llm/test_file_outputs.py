@@ -183,4 +183,5 @@ def test_the_token_job_matches_the_tokenizer(spark):
 def test_empty_tables_give_empty_manifests(spark, tmp_path):
     assert write_warc(page_table(spark, []), f"{tmp_path}/warc").isEmpty()
     assert write_token_files(documents(spark, []), f"{tmp_path}/tokens", str(BYTE_PAIRS)).isEmpty()
-    assert read_warc(spark, f"{tmp_path}/warc").isEmpty() and read_token_documents(spark, f"{tmp_path}/tokens").isEmpty()
+    assert read_warc(spark, f"{tmp_path}/warc").isEmpty()
+    assert read_token_documents(spark, f"{tmp_path}/tokens").isEmpty()

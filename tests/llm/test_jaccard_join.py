@@ -77,7 +77,8 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, rows, join):
     assert {tuple(row) for row in members.collect()} == {
         (doc_id, len(own), first.get(own, doc_id)) for doc_id, own in sets.items()
     }
-    assert sorted(map(tuple, links.collect())) == sorted(true_links({i: own for own, i in first.items()}, join.threshold))
+    originals = {doc_id: own for own, doc_id in first.items()}
+    assert sorted(map(tuple, links.collect())) == sorted(true_links(originals, join.threshold))
 
 
 def test_one_row_of_each_group_stays_when_groups_exceed_a_tile(spark, as_if_huge, rows):

@@ -18,7 +18,7 @@ PURE = ["news"] * 600 + ["talk"] * 200 + ["code"] * 100
 @pytest.fixture(scope="module")
 def docs(spark):
     texts = [prose(seed, 20 + seed % 50, *STYLES[domain]) for seed, domain in enumerate(PURE)]
-    texts += [f"{prose(seed, 30, *STYLES['news'])} {prose(seed, 10 + seed % 40, *STYLES['code'])}" for seed in range(80)]
+    texts += [f"{prose(size, 30, *STYLES['news'])} {prose(size, size, *STYLES['code'])}" for size in range(10, 90)]
     return documents(spark, [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, texts[1])])
 
 
@@ -41,7 +41,8 @@ def test_expected_token_totals_meet_the_targets_with_soft_members(docs, classifi
     times = Counter(row.doc_id for row in drawn.collect())
     assert drawn.columns == docs.columns
     assert times == Counter(row.doc_id for row in resample(docs.repartition(3), mixture).collect())
-    assert sum(times[row.doc_id] * row.n_tokens * np.array(row.posteriors) for row in rows) == pytest.approx(expected, rel=0.15)
+    drawn_tokens = sum(times[row.doc_id] * row.n_tokens * np.array(row.posteriors) for row in rows)
+    assert drawn_tokens == pytest.approx(expected, rel=0.15)
 
 
 def test_rates_stay_within_bounds_and_the_scarcest_domain_sets_the_budget(docs, classifier):

@@ -12,6 +12,8 @@ from basketflow.llm.quality_rules import QualityRules, assess, assess_texts, jen
 from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, prose, sample_rows, texts_of
 from tests.support import sample_dir
 
+FRAGMENTS = ["a ", "a\n", "A ", "é|", "\r\n", "\xa0", "\t", "🙂"]
+
 
 def base_counts(text):
     words, lines = WORD.findall(text or ""), [line for line in (text or "").split("\n") if WORD.search(line)]
@@ -23,7 +25,7 @@ def base_counts(text):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "A ", "é|", "\r\n", "\xa0", "\t", "🙂"]), max_size=40), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40), min_size=1))
 def test_base_counts_match_plain_python(pieces):
     texts = [*map("".join, pieces), *ODD_TEXTS]
     found = assess_texts(texts_of(texts), [], QualityRules()).to_pylist()
@@ -40,7 +42,8 @@ def test_texts_far_from_every_language_go_unless_they_are_too_short_to_tell(spar
         return prose(seed, 200, "zu ä sch ein keit ber", "der die und")
 
     rows = [(prose(seed, 200), "en") for seed in range(20)] + [(other(seed), "de") for seed in range(20)]
-    rows += [("spam " * 9000, "en"), (prose(0, 50), "rare"), (prose(0, 5000), None), *((odd, "de") for odd in ODD_TEXTS)]
+    rows += [("spam " * 9000, "en"), (prose(0, 50), "rare"), (prose(0, 5000), None)]
+    rows += [(odd, "de") for odd in ODD_TEXTS]
     references = learn_references(spark.createDataFrame(rows, "text string, lang string"))
     assert [reference.language for reference in references] == ["de", "en"]
     assert references[1].words["the"] == pytest.approx(1 / 9, abs=0.02) and "spam" not in references[1].words
