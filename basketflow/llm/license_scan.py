@@ -7,7 +7,7 @@ Each rule that a keyword wakes yields word intervals, and a sweep over the inter
 import json
 import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,12 @@ DETECTIONS = "array<struct<start: int, end: int, priority: int, label: string>>"
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value worked out only once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _places(words: Column, wanted) -> Column:
+def _places(words: Column, wanted: Callable[[Column, Column], Column]) -> Column:
     """The positions of the words for which ``wanted(word, position)`` holds."""
     return F.array_compact(F.transform(words, lambda word, position: F.when(wanted(word, position), position)))
 
@@ -46,7 +46,7 @@ def _intervals(line: Column, regex: Column) -> Column:
         return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
 
     def read(marked: Column) -> Column:
-        return F.when(marked.contains("<"), _let(F.split(marked, " "), bracketed)).otherwise(F.array())
+        return F.when(marked.contains("<"), _let(F.split(F.trim(marked), " "), bracketed)).otherwise(F.array())
 
     return _let(F.regexp_replace(line, regex, F.lit(" <$1>")), read)
 
