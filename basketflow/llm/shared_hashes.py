@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketflow.llm.arrays import is_repeated, mix, ranges, run_starts
+from basketflow.llm.arrays import is_repeated, mix, ranges, run_sizes, run_starts
 from basketflow.llm.packing import as_bytes, as_values, by_number, pack_by_bucket, unpack
 from basketflow.llm.texts import HashLists, Texts, text_slices
 
@@ -35,8 +35,8 @@ def _entries(batches: Iterator[pa.RecordBatch], hashes_of: Callable[[Texts], Has
 def shared_places(docs: DataFrame, hashes_of: Callable[[Texts], HashLists], expected_hashes: int) -> DataFrame:
     """One row for every occurrence of a repeated hash: its ``doc_id``, and its ``place`` in that document's list.
 
-    A task sends only one of its occurrences of a hash to that hash's bucket. The others are settled already and are
-    spread over all buckets, so even a hash that a third of the documents have makes no bucket large.
+    A task sends only the first of its occurrences of a hash to that hash's bucket. The others are settled already and
+    are spread over all buckets, so even a hash that a third of the documents have makes no bucket large.
     """
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, expected_hashes // ENTRIES_IN_MEMORY)
 
@@ -44,9 +44,10 @@ def shared_places(docs: DataFrame, hashes_of: Callable[[Texts], HashLists], expe
         for entries in _entries(batches, hashes_of):
             hashes = entries["hash"].copy()
             order = np.argsort(hashes)
-            again = np.flatnonzero(~run_starts(hashes[order]))
-            later = order[again]
-            entries["settled"][later] = entries["settled"][order[again - 1]] = True
+            opens = run_starts(hashes[order])
+            times = run_sizes(opens)
+            later = order[order != np.repeat(np.minimum.reduceat(order, np.flatnonzero(opens)), times)]
+            entries["settled"][order] = np.repeat(times > 1, times)
             hashes[later] = mix(entries["doc_id"][later])
             entries["hash"][later] = 0
             numbers, cells = pack_by_bucket(as_bytes(entries), (hashes >> 16) % buckets)
@@ -57,5 +58,6 @@ def shared_places(docs: DataFrame, hashes_of: Callable[[Texts], HashLists], expe
         shared = entries["settled"] | is_repeated(entries["hash"].copy())
         return pa.table({"doc_id": entries["doc_id"][shared], "place": entries["place"][shared]})
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket int, entries binary")
+    # In a fixed order, so that a task that runs again sends every entry to the same bucket as before.
+    dealt = docs.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(deal, "bucket int, entries binary")
     return by_number(dealt, "bucket", buckets).applyInArrow(compare, "doc_id bigint, place int")
