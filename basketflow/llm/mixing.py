@@ -22,6 +22,8 @@ from basketflow.llm.training import Adam, agreed_labels, draw, minibatches, with
 from basketflow.sources.scratch import materialize
 
 WORD_BUCKETS = 1024
+# The training sample is collected at one byte per feature.
+PROFILE_STEPS = 127
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class MixingGoal:
     ``weights`` are the domains' shares of the tokens, in any unit; a domain without one gets none. By default they are
     the corpus's own shares raised to ``flattening``. The mixture is ``budget_share`` times as large as the corpus, or
     smaller if a domain could not fill its share with every document at ``max_rate``. Fitting ends when every total is
-    within ``tolerance`` of its target, as a share of the budget, or after ``max_iterations``.
+    within ``tolerance`` of its target, as a share of the budget, when the totals all but stand still, or after
+    ``max_iterations``.
     """
 
     weights: Mapping[str, float] | None = None
@@ -67,6 +70,10 @@ def _word_profiles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return profiles, words.counts
 
 
+def _coarse_profiles(texts: Texts) -> pa.Array:
+    return _rows_as_lists(np.rint(_word_profiles(texts)[0] * PROFILE_STEPS).astype(np.int8))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(1, keepdims=True))
     return raised / raised.sum(1, keepdims=True)
@@ -91,7 +98,7 @@ def fit_domain_classifier(
     """Learn from a table of ``doc_id`` and domain. Without a usable label all documents share the domain ``all``."""
     named = agreed_labels(labels, domain_column).withColumn("label", F.col("label").cast("string"))
     sample = with_texts(draw(named, training.sample_documents, training.seed), docs)
-    profile = text_function(lambda texts: _rows_as_lists(_word_profiles(texts)[0]), "array<float>")
+    profile = text_function(_coarse_profiles, "array<tinyint>")
     rows = sample.select("doc_id", "label", profile("text").alias("profile")).toArrow().sort_by("doc_id")
     if not len(rows):
         return DomainClassifier(["all"], np.zeros((WORD_BUCKETS + 1, 1)))
@@ -101,9 +108,10 @@ def fit_domain_classifier(
     weights = np.zeros((WORD_BUCKETS + 1, len(domains)))
     optimizer = Adam({"weights": weights}, training.learning_rate, training.weight_decay)
     for batch in minibatches(len(rows), training.batch_documents, training.steps, np.random.default_rng(training.seed)):
-        errors = _softmax(profiles[batch] @ weights)
+        features = profiles[batch] / PROFILE_STEPS
+        errors = _softmax(features @ weights)
         errors[np.arange(len(batch)), truth[batch]] -= 1
-        optimizer.step({"weights": profiles[batch].T @ errors / len(batch)})
+        optimizer.step({"weights": features.T @ errors / len(batch)})
     return DomainClassifier(domains.tolist(), weights)
 
 
@@ -191,12 +199,13 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, goal: MixingGoal
 
     # Dividing each residual by the domain's supply bounds the curvature by 1, which makes 1 a safe step.
     schedule = RateSchedule(targets.sum() / supply.sum() if supply.any() else min(1.0, goal.max_rate), goal.max_rate)
-    expected = ahead = schedule.start * supply
+    earlier, expected, ahead = np.inf, schedule.start * supply, schedule.start * supply
     for _ in range(goal.max_iterations):
-        if np.abs(expected - targets).max() <= goal.tolerance * targets.sum():
+        error, progress = np.abs(expected - targets).max(), np.abs(expected - earlier).max()
+        if min(error, 10 * progress) <= goal.tolerance * targets.sum():
             break
         schedule = replace(schedule, residuals=(*schedule.residuals, (ahead - targets) / np.maximum(supply, 1e-9)))
-        expected, ahead = _expected_tokens(memberships, schedule, domains)
+        earlier, (expected, ahead) = expected, _expected_tokens(memberships, schedule, domains)
     return Mixture(classifier, schedule, supply, targets, expected)
 
 
