@@ -26,10 +26,10 @@ def run_dir(spark, tmp_path_factory):
         tmp_path_factory.mktemp("run"),
         tuning_examples=[EXAMPLE, {"example_id": 2, "instruction": "no response"}, EXAMPLE | {"example_id": 3}],
         held_out_examples=[{"example_id": example_id} for example_id in (1, 1, 2, 99, None)],
-        model_checkpoints=[{"checkpoint_id": 1}, *({"checkpoint_id": number, "epoch": number / 2} for number in (2, 3))],
+        model_checkpoints=[{"checkpoint_id": key, "epoch": epoch} for key, epoch in {1: None, 2: 1, 3: 1.5}.items()],
         checkpoint_weights=[
-            {"checkpoint_id": checkpoint, "previous_token": before, "token": token, "weight": weight and Decimal(weight)}
-            for checkpoint in (2, 3, 44)
+            {"checkpoint_id": key, "previous_token": before, "token": token, "weight": weight and Decimal(weight)}
+            for key in (2, 3, 44)
             for before, token, weight in weights
         ],
     )
