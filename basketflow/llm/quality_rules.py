@@ -31,6 +31,7 @@ from basketflow.sources.scratch import materialize
 
 CLASS_NAMES = list(CHARACTER_CLASSES)
 REPEAT_WINDOW = 5
+CHANCE_DEVIATIONS = 2
 ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, nearest_language string, character_distance double, word_distance double"
@@ -50,7 +51,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_character_distance: float = 0.14
+    max_character_distance: float = 0.13
     max_word_distance: float = 0.21
     stray_characters: int = 50
     guard_characters: int = 150
@@ -156,9 +157,9 @@ def learn_references(
     ]
 
 
-def _too_far(distances: np.ndarray, limit: float, observations: np.ndarray, guard: int, allowance: float) -> np.ndarray:
-    """Whether a squared distance exceeds its limit's by more than an allowance that fades with the text's length."""
-    return (observations >= guard) & (distances**2 > limit**2 + allowance / np.maximum(1, observations))
+def _strain(distances: np.ndarray, limit: float, observations: np.ndarray, guard: int, allowance: float) -> np.ndarray:
+    """A squared distance as a share of its limit's, to which an allowance is added that fades with the length."""
+    return (observations >= guard) * distances**2 / (limit**2 + allowance / np.maximum(1, observations))
 
 
 def _compare(texts: Texts, characters: np.ndarray, references: Sequence[LanguageReference], rules: QualityRules):
@@ -171,11 +172,12 @@ def _compare(texts: Texts, characters: np.ndarray, references: Sequence[Language
         shares = [*reference.words.values(), max(0.0, 1 - sum(reference.words.values()))]
         by_word = jensen_shannon(np.column_stack([own, words.counts - own.sum(1)]), np.array(shares))
         by_class = jensen_shannon(characters, np.array([reference.characters.get(name, 0.0) for name in CLASS_NAMES]))
-        # Each stray character adds half its share to a squared distance, and chance adds this much for each bin.
-        strays, chance = rules.stray_characters / 2, len(reference.words) / (8 * np.log(2))
-        odd_classes = _too_far(by_class, rules.max_character_distance, lengths, rules.guard_characters, strays)
-        odd_words = _too_far(by_word, rules.max_word_distance, words.counts, rules.guard_words, chance)
-        yield odd_classes | odd_words, by_class, by_word
+        # Each stray character adds half its share to a squared distance. What chance adds follows a chi-squared law.
+        strays, freedom = rules.stray_characters / 2, len(reference.words)
+        chance = (freedom + CHANCE_DEVIATIONS * np.sqrt(2 * freedom)) / (8 * np.log(2))
+        of_classes = _strain(by_class, rules.max_character_distance, lengths, rules.guard_characters, strays)
+        of_words = _strain(by_word, rules.max_word_distance, words.counts, rules.guard_words, chance)
+        yield np.hypot(of_classes, of_words) > 1, by_class, by_word
 
 
 def assess_texts(texts: Texts, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
@@ -207,8 +209,8 @@ def assess(text: Column | str, references: Sequence[LanguageReference], rules: Q
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the characters
     ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
-    five-word windows that occur more than once. A text is kept if it passes the base rules and is within both limits of
-    some reference, so a missing or wrong language tag costs nothing. A null text is an empty one: it fails the base
-    rules and has null distances. Without references the base rules decide alone.
+    five-word windows that occur more than once. A text is kept if it passes the base rules and, for some reference,
+    neither exceeds one limit nor comes close to both. So a missing or wrong language tag costs nothing. A null text is
+    an empty one: it fails the base rules and has null distances. Without references the base rules decide alone.
     """
     return text_function(lambda texts: assess_texts(texts, references, rules), ASSESSMENT)(text)
