@@ -29,11 +29,13 @@ from pyspark.sql.types import StructType
 from basketflow.llm.arrays import offsets_of, ranges, run_sizes, run_starts
 from basketflow.llm.packing import as_bytes, as_values, bucket_order, by_number, pack, pack_by_bucket, unpack
 from basketflow.llm.steps import store
+from basketflow.session import shuffle_partitions
 
 # Up to this depth a whole prefix is hardly longer than the record of a merge, so it is sorted as it is.
 DIRECT_DEPTH = 10
 LOCAL_RANK_BYTES = 4
 SAMPLES_PER_BUCKET = 64
+BUCKETS_PER_PARTITION = 16
 
 # A block's records go to the bucket ``route``. Its two notes to itself travel along as negative parts.
 MESSAGES = "block int, part int, route int, cell binary"
@@ -70,8 +72,9 @@ class Blocks:
 
     @property
     def buckets(self) -> int:
-        """Into how many ranges a sort cuts the order."""
-        return max(1, math.ceil(self.length / self.bucket_symbols))
+        """Into how many ranges a sort cuts the order. The session's partitions bound this, and so the sample's size."""
+        most = BUCKETS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+        return max(1, min(most, math.ceil(self.length / self.bucket_symbols)))
 
     @property
     def rank_width(self) -> int:
