@@ -218,8 +218,8 @@ def _neighbourhoods(entries: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _stripes(join: JaccardJoin, among: Column) -> Column:
     """Into how many sides of tiles some of a neighbourhood's sets must be cut."""
-    shingles = F.sum(F.when(among, F.col("size")).otherwise(0))
-    return F.ceil(F.greatest(F.count_if(among) / join.tile_sets, shingles / join.tile_shingles)).cast("int")
+    sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("size")).otherwise(0))
+    return F.least(sets, F.ceil(F.greatest(sets / join.tile_sets, shingles / join.tile_shingles))).cast("int")
 
 
 @stored
