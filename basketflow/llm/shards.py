@@ -32,15 +32,16 @@ MARKS_PER_SHARD = 64
 def shard_bounds(sizes: DataFrame, shard_bytes: int | None = None) -> np.ndarray:
     """The first key of every shard but the first, for a stored table of ``key`` and ``bytes``.
 
-    Rows are marked by a hash of their key, in proportion to their size, and a shard begins at every so many marks.
+    Rows get marks in proportion to their size, rounded by a hash of their key, and every so many marks begin a shard.
     Unlike the bounds of Spark's range partitioning, these depend on the rows alone. By default a shard takes a 64th of
     the bytes, but from 1 MiB to 1 GiB.
     """
     if shard_bytes is None:
         total = sizes.agg(F.sum("bytes")).first()[0] or 0
         shard_bytes = int(np.clip(math.ceil(total / PREFERRED_SHARDS), *SHARD_BYTES_RANGE))
-    marked = sizes.where(F.pmod(F.xxhash64("key"), shard_bytes) < F.col("bytes").cast("bigint") * MARKS_PER_SHARD)
-    numbered = number_all_rows(marked.select("key").dropna(), ["key"])
+    marks = (F.col("bytes").cast("bigint") * MARKS_PER_SHARD + F.pmod(F.xxhash64("key"), shard_bytes)) / shard_bytes
+    marked = sizes.dropna().select(F.explode(F.array_repeat("key", marks.cast("int"))).alias("key"))
+    numbered = number_all_rows(marked, ["key"])
     bounds = numbered.where(F.col("position") % MARKS_PER_SHARD == 0).select("key")
     return np.unique(bounds.toArrow()["key"].to_numpy())
 
