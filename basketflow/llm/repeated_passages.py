@@ -146,8 +146,12 @@ def _text_block(number: int, stretches: list[tuple], period: int) -> pa.RecordBa
 
 
 @stored
-def _text_blocks(stretches: DataFrame, partitions: int, search: RepeatSearch) -> DataFrame:
-    """Fill blocks with stretches that share their least anchor, so that a block has few distinct keys to send."""
+def _text_blocks(stretches: DataFrame, count: int, search: RepeatSearch) -> DataFrame:
+    """Fill about ``count`` blocks with stretches that share their least anchor, so that each has few distinct keys.
+
+    A task numbers its blocks in steps of the most partitions that the session allows, so no two get the same number.
+    """
+    partitions = shuffle_partitions(stretches.sparkSession)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, waiting, size, period = TaskContext.get().partitionId(), [], 0, sample_period(search.min_bytes)
@@ -161,7 +165,7 @@ def _text_blocks(stretches: DataFrame, partitions: int, search: RepeatSearch) ->
             yield _text_block(number, waiting, period)
 
     order = "anchor", "doc_id", "start"
-    ranged = stretches.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ranged = stretches.repartitionByRange(min(count, partitions), *order).sortWithinPartitions(*order)
     return ranged.select("doc_id", "start", "content", "anchor_offset").mapInArrow(fill, TEXT_BLOCKS)
 
 
@@ -202,7 +206,7 @@ def _repeats_in(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
 
     length = distinct.agg(F.sum(F.length("content"))).first()[0] or 0
     count = length // search.block_bytes + 1
-    rows = _text_blocks(distinct, min(count, shuffle_partitions(spark)), search)
+    rows = _text_blocks(distinct, count, search)
     blocks = Blocks(rows, count, length, bucket_symbols=search.bucket_symbols)
     marked = with_first_occurrences(blocks, search.min_bytes, _origins, ORIGIN.itemsize)
     return marked.mapInArrow(partial(_repeat_runs, search.min_bytes), SPANS).unionByName(copied)
