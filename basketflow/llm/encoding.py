@@ -5,11 +5,12 @@ import string
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from basketflow.llm.arrays import offsets_of, ranges
 from basketflow.llm.texts import NOT_ALPHANUMERIC, Texts
 
-CACHE_SLOTS = 2**21
+CACHE_SLOTS = 3 * 2**20
 CACHED_IDS = 2**23
 PIECES_PER_CALL = 500
 
@@ -24,12 +25,16 @@ def safe_cuts(definition: dict) -> np.ndarray:
     The byte-level pre-tokenizer starts anew at a space after a visible character, and wherever a letter is followed by
     punctuation or white space. For other tokenizers nothing is assumed, and texts stay whole.
     """
-    splitter, added, cuts = definition["pre_tokenizer"] or {}, definition["added_tokens"], np.zeros((256, 256), bool)
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    cuts = np.zeros((256, 256), bool)
     if (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(token["rstrip"] or token["lstrip"] or token["single_word"] for token in added)
     ):
         cuts[np.ix_(LETTERS, list(NOT_ALPHANUMERIC))] = True
@@ -51,8 +56,13 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.largest_id = max(self.tokenizer.get_vocab().values())
-        self._cuts = safe_cuts(json.loads(definition)).ravel()
+        vocabulary = self.tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
+        self._cuts = safe_cuts(json.loads(self.tokenizer.to_str()))
         self._forget(CACHE_SLOTS)
 
     def _forget(self, slots: int) -> None:
@@ -70,15 +80,24 @@ class Encoder:
             slots[waiting] = (slots[waiting] + 1) % len(self._hashes)
         return slots
 
-    def _learn(self, slots: np.ndarray, pieces: list[str]) -> None:
-        """Enter where the pieces' ids start and how many they are. A start of 0 marks a slot without an entry."""
+    def _encode_apart(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], np.ndarray]:
+        pieces = [texts.content[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
         encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+
+    def _encode_chained(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """Twice as fast, for pieces that can be cut apart again: they are encoded as one text and split by size."""
+        chain = np.frombuffer(texts.content, np.uint8)[ranges(starts, ends - starts)].tobytes().decode()
+        ids = self.tokenizer.encode_batch_fast([chain], add_special_tokens=False)[0].ids
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(ends - starts)))
+
+    def _learn(self, slots: np.ndarray, ids: list[int], sizes: np.ndarray) -> None:
+        """Enter where some pieces' ids start and how many they are. A start of 0 marks a slot without an entry."""
         bounds = self._used + 1 + offsets_of(sizes)
         if bounds[-1] > len(self._ids):
             self._ids = np.resize(self._ids, 2 * bounds[-1])
-        self._ids[bounds[0] : bounds[-1]], self._entries[slots] = encoding.ids, np.column_stack([bounds[:-1], sizes])
-        self._pieces, self._used = self._pieces + len(pieces), bounds[-1]
+        self._ids[bounds[0] : bounds[-1]], self._entries[slots] = ids, np.column_stack([bounds[:-1], sizes])
+        self._pieces, self._used = self._pieces + len(slots), bounds[-1]
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -92,9 +111,11 @@ class Encoder:
         slots = self._slots(texts.hash_spans(bounds[:-1], np.diff(bounds)) | 1)
         unknown = np.flatnonzero(self._entries.take(slots, 0)[:, 0] == 0)
         new = unknown[np.unique(slots[unknown], return_index=True)[1]]
-        for start in range(0, len(new), PIECES_PER_CALL):
-            part = new[start : start + PIECES_PER_CALL]
-            spans = zip(bounds[part].tolist(), bounds[part + 1].tolist())
-            self._learn(slots[part], [texts.content[first:end].decode() for first, end in spans])
+        codes = np.frombuffer(texts.content, np.uint8)
+        chains = (codes[bounds[new]] == ord(" ")) & self._cuts[codes[bounds[new + 1] - 1], ord(" ")]
+        for pieces, encode in ((new[chains], self._encode_chained), (new[~chains], self._encode_apart)):
+            for start in range(0, len(pieces), PIECES_PER_CALL):
+                part = pieces[start : start + PIECES_PER_CALL]
+                self._learn(slots[part], *encode(texts, bounds[part], bounds[part + 1]))
         starts, sizes = self._entries.take(slots, 0).T
         return self._ids.take(ranges(starts, sizes)), np.diff(offsets_of(sizes)[np.searchsorted(bounds, texts.offsets)])
