@@ -1,5 +1,7 @@
 """Small numpy helpers for flat arrays that hold many variable-length lists."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -47,6 +49,13 @@ def run_sizes(starts: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(starts), append=len(starts))
 
 
+def bounded_parts(groups: np.ndarray, weights: np.ndarray, limit: int) -> list[slice]:
+    """Cut rows that are sorted by group into parts of whole groups. Without its last, a part weighs under ``limit``."""
+    firsts = np.flatnonzero(run_starts(groups))
+    cuts = firsts[run_starts(offsets_of(weights)[firsts] // limit)]
+    return [slice(start, end) for start, end in pairwise([*cuts, len(groups)])]
+
+
 def is_repeated(values: np.ndarray) -> np.ndarray:
     """True for every occurrence of a value that occurs more than once."""
     order = np.argsort(values)
@@ -89,9 +98,17 @@ class HashIndex:
         self._present = np.zeros(2**bits, bool)
         self._present[hashes >> self._shift] = True
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every match, as its place in ``hashes``, ascending, and its place in the list."""
+    def _search(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         likely = np.flatnonzero(self._present.take((hashes >> self._shift).astype(np.intp)))
         first = np.searchsorted(self._sorted, hashes[likely])
-        matches = np.searchsorted(self._sorted, hashes[likely], "right") - first
+        return likely, first, np.searchsorted(self._sorted, hashes[likely], "right") - first
+
+    def count(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the ``hashes`` that are in the list, and how often each is there."""
+        likely, _, matches = self._search(hashes)
+        return likely[matches > 0], matches[matches > 0]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every match, as its place in ``hashes``, ascending, and its place in the list."""
+        likely, first, matches = self._search(hashes)
         return np.repeat(likely, matches), self._order[ranges(first, matches)]

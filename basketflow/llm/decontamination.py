@@ -16,7 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import HashIndex, list_array, mix, offsets_of, owners_of, ranges, struct_array
+from basketflow.llm.arrays import (
+    HashIndex,
+    bounded_parts,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    struct_array,
+)
 from basketflow.llm.identity import without_ids
 from basketflow.llm.texts import NOT_ALPHANUMERIC, HashLists, Texts, text_function
 from basketflow.llm.workers import per_worker
@@ -24,6 +34,8 @@ from basketflow.sources.scratch import materialize
 
 SMALLEST_WINDOW = 16
 FEWEST_PERMUTATIONS = 64
+# Index hits, or shingles to verify, that are worked on at once. One document adds at most the size of the index.
+ENTRIES_AT_ONCE = 200_000
 MATCHES = "array<struct<item_id: bigint, shared_shingles: bigint, item_shingles: bigint, containment: double>>"
 
 
@@ -76,18 +88,26 @@ class SizePartition:
     bands: HashIndex
     votes: int
 
-    def candidates(self, signatures: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Likely (document, item) pairs as two rows, from the signatures of each document's ``counts`` windows."""
+    def candidates(self, signatures: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Likely pairs of a document and an item, from the signatures of each document's ``counts`` windows.
+
+        They come a few documents at a time, since a prompt that many items share makes all of them candidates.
+        """
         step = self.window // SMALLEST_WINDOW
         windows = -(-counts // step)
         firsts = np.repeat(offsets_of(counts)[:-1], windows) + ranges(0, windows) * step
         merged = np.minimum.reduceat(signatures, firsts, axis=1) if step > 1 else signatures
-        asked, found = self.bands.find(_band_keys(merged))
-        pairs = owners_of(windows)[asked % max(1, len(firsts))] * len(self.items) + found % len(self.items)
-        agreeing = np.unique(pairs * len(signatures) + found // len(self.items)) // len(signatures)
-        pairs, votes = np.unique(agreeing, return_counts=True)
-        documents, members = np.divmod(pairs[votes >= self.votes], len(self.items))
-        return np.stack([documents, self.items[members]])
+        keys = _band_keys(merged)
+        known, hits = self.bands.count(keys)
+        owners, keys = owners_of(windows)[known % max(1, len(firsts))], keys[known]
+        order = np.lexsort((keys, owners))
+        distinct = order[run_starts(owners[order], keys[order])]
+        for part in bounded_parts(owners[distinct], hits[distinct], ENTRIES_AT_ONCE):
+            asked, found = self.bands.find(keys[distinct[part]])
+            agreeing = owners[distinct[part]][asked] * len(self.items) + found % len(self.items)
+            pairs, votes = np.unique(agreeing, return_counts=True)
+            documents, members = np.divmod(pairs[votes >= self.votes], len(self.items))
+            yield documents, self.items[members]
 
 
 class BenchmarkIndex:
@@ -134,19 +154,26 @@ class BenchmarkIndex:
         sought = self.sets.hashes[ranges(offsets_of(self.sets.sizes)[items], self.sets.sizes[items])]
         return np.bincount(pairs[np.isin(sought + mix(documents)[pairs], present)], minlength=len(items))
 
+    def _contained(self, shingles: HashLists) -> Iterator[np.ndarray]:
+        """The candidates that pass the exact check, as three rows: document, item and shared shingles."""
+        signatures, counts = self._window_signatures(shingles)
+        for partition in self.partitions:
+            for documents, items in partition.candidates(signatures, counts):
+                sizes = self.sets.sizes[items]
+                for part in bounded_parts(documents, sizes, ENTRIES_AT_ONCE):
+                    shared = self._shared_shingles(shingles, documents[part], items[part])
+                    contained = shared / sizes[part] >= self.search.threshold
+                    yield np.stack([documents[part], items[part], shared])[:, contained]
+
     def matches(self, texts: Texts) -> pa.Array:
         """For each text, the list of the items that it contains."""
-        shingles = self.search.shingles(texts)
-        signatures, counts = self._window_signatures(shingles)
-        found = [partition.candidates(signatures, counts) for partition in self.partitions]
-        pairs = np.hstack([np.empty((2, 0), np.int64), *found])
-        documents, items = pairs[:, np.argsort(pairs[0], kind="stable")]
-        shared, sizes = self._shared_shingles(shingles, documents, items), self.sets.sizes[items]
-        contained = shared / sizes >= self.search.threshold
+        found = np.hstack([np.empty((3, 0), np.int64), *self._contained(self.search.shingles(texts))])
+        documents, items, shared = found[:, np.argsort(found[0], kind="stable")]
+        sizes = self.sets.sizes[items]
         verified = struct_array(
             item_id=self.item_ids.take(items), shared_shingles=shared, item_shingles=sizes, containment=shared / sizes
         )
-        return list_array(verified.filter(contained), np.bincount(documents[contained], minlength=len(texts)))
+        return list_array(verified, np.bincount(documents, minlength=len(texts)))
 
 
 def _blocks(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[tuple[list[int | None], list[str]]]:

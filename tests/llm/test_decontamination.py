@@ -1,12 +1,13 @@
 """The containment search against comparing every document with every item."""
 
 import re
+import tracemalloc
 
 import pytest
 
 from basketflow.llm import jobs
-from basketflow.llm.decontamination import ContainmentSearch, decontaminate, find_contamination, votes_needed
-from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_ascii, prose, sample_rows
+from basketflow.llm.decontamination import BenchmarkIndex, ContainmentSearch, decontaminate, find_contamination, votes_needed
+from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_ascii, prose, sample_rows, texts_of
 from tests.support import sample_dir
 
 ITEMS = [*enumerate(prose(("item", size), size) for size in (3, 5, 9, 21, 60, 300)), (None, None), (8, "")]
@@ -64,3 +65,16 @@ def test_the_job_matches_brute_force(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("sf0.01", "documents")]
     expected = brute_force(rows, [(row["item_id"], row["text"]) for row in sample_rows("sf0.01", "benchmark")], 0.8)
     assert expected == sorted(map(tuple, jobs.benchmark_contamination(spark, sample_dir("sf0.01")).collect())) != []
+
+
+def test_a_prompt_that_all_items_and_documents_share_needs_little_memory():
+    prompt = prose("prompt", 24)
+    items = [f"{prompt} {prose(('question', number), 12)}" for number in range(1000)]
+    texts = [f"{prose(number, 5)} {prompt}" for number in range(400)] + [f"{prompt} " * 400 + items[7], items[999]]
+    index = BenchmarkIndex(list(range(len(items))), items, ContainmentSearch())
+    tracemalloc.start()
+    found = index.matches(texts_of(texts)).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [[match["item_id"] for match in own] for own in found] == [[]] * 400 + [[7], [999]]
+    assert peak < 64 * 2**20
