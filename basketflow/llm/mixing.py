@@ -42,15 +42,20 @@ class DomainTraining:
 class MixingGoal:
     """The mixture to aim for.
 
-    ``weights`` are the domains' shares of the tokens, in any unit; a domain without one gets none. By default they are
-    the corpus's own shares raised to ``flattening``. The mixture is ``budget_share`` times as large as the corpus, or
-    smaller if a domain could not fill its share with every document at ``max_rate``. Fitting ends when every total is
-    within ``tolerance`` of its target, as a share of the budget, when the totals all but stand still, or after
-    ``max_iterations``.
+    ``weights`` are the domains' shares of the tokens, in any unit; a domain without one gets none. The mixture is
+    ``budget_share`` times as large as the corpus, or smaller if a domain could not fill its share with every document
+    at ``max_rate``.
+
+    Without weights, the corpus's own shares are raised to ``flattening``. A domain with less than ``minor_share`` of
+    the corpus then gives what it can and never shrinks the mixture, or one rare domain would cost most of all others.
+
+    Fitting ends when every total is within ``tolerance`` of its target, as a share of the budget, when the totals all
+    but stand still, or after ``max_iterations``.
     """
 
     weights: Mapping[str, float] | None = None
     flattening: float = 0.5
+    minor_share: float = 0.05
     budget_share: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 1e-4
@@ -146,15 +151,22 @@ def _expected_tokens(memberships: DataFrame, schedule: RateSchedule, domains: in
     return np.array([cells.get(cell, 0.0) for cell in range(2 * domains)]).reshape(2, domains)
 
 
+def _flattened_targets(supply: np.ndarray, goal: MixingGoal) -> np.ndarray:
+    """Water-filling: targets rise with their weights until the budget is spent or a major domain has no room."""
+    weights, room = np.maximum(supply, 1e-9) ** goal.flattening, goal.max_rate * supply
+    order = np.argsort(room / weights)
+    spent, rising = np.cumsum(room[order]) - room[order], np.cumsum(weights[order][::-1])[::-1]
+    affordable = ((goal.budget_share * supply.sum() - spent) / rising).max()
+    level = (room / weights)[supply >= goal.minor_share * supply.sum()].min(initial=affordable)
+    return np.minimum(room, level * weights)
+
+
 def _targets(domains: list[str], supply: np.ndarray, goal: MixingGoal) -> np.ndarray:
     if goal.weights is None:
-        weights = supply**goal.flattening
-    elif goal.weights.keys() <= set(domains) and min(goal.weights.values()) >= 0 and any(goal.weights.values()):
-        weights = np.array([goal.weights.get(domain, 0.0) for domain in domains], float)
-    else:
+        return _flattened_targets(supply, goal)
+    weights = np.array([goal.weights.get(domain, 0.0) for domain in domains], float)
+    if not goal.weights.keys() <= set(domains) or weights.min() < 0 or not weights.any():
         raise ValueError(f"Weights must be non-negative, not all zero, and for the known domains {domains}.")
-    if not supply.any():
-        return supply
     shares = weights / weights.sum()
     return shares * min(goal.budget_share * supply.sum(), *(goal.max_rate * supply[shares > 0] / shares[shares > 0]))
 

@@ -52,6 +52,14 @@ def test_rates_stay_within_bounds_and_the_scarcest_domain_sets_the_budget(docs,
     assert (rates[700], rates[850]) == (pytest.approx(0, abs=0.01), 1) and 0 < rates[100] < 0.5
 
 
+def test_what_minor_domains_cannot_fill_of_a_flattened_mix_goes_to_the_others(docs, classifier):
+    goal = MixingGoal(flattening=0, minor_share=0.25, budget_share=0.7, max_rate=1.0, max_iterations=8)
+    mixture = fit_mixture(docs, classifier, goal)
+    code, _, talk = mixture.supply
+    assert mixture.targets == pytest.approx([code, 0.7 * mixture.supply.sum() - code - talk, talk])
+    assert mixture.expected == pytest.approx(mixture.targets, rel=0.1)
+
+
 def test_weights_must_name_known_domains(docs, classifier):
     with pytest.raises(ValueError, match="known domains"):
         fit_mixture(docs, classifier, MixingGoal({"poetry": 1}))
