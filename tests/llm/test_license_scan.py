@@ -1,8 +1,11 @@
 """The license scan: worked notices, the base phrases against SQL, and the soundness of the rules."""
 
+import random
 import re
 
 import duckdb
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from basketflow.llm import jobs
 from basketflow.llm.jobs_sql import LICENSE_BASE_PHRASES
@@ -68,6 +71,44 @@ def test_every_rule_spells_out_its_keywords():
             assert spelled or re.fullmatch(rule.regex, keyword), rule
 
 
+def spellings(rule):
+    """Some of the texts that a rule's pattern matches."""
+    found = set()
+
+    @settings(max_examples=12, derandomize=True, deadline=None)
+    @given(st.from_regex(rule.regex, fullmatch=True))
+    def note(text):
+        found.add(text)
+
+    note()
+    return sorted(text for text in found if "  " not in text)
+
+
+def ungated_detections(text, patterns):
+    """Try every rule on a line of words, whatever its keywords, and settle the overlaps."""
+    line, found, kept = f" {text} ", [], []
+    for rule, pattern in patterns.items():
+        for match in pattern.finditer(line):
+            found.append((*(line.count(" ", 0, bound) for bound in match.span()), rule.priority, rule.label))
+    for start, end, priority, label in sorted(found, key=lambda each: (each[0], -each[1], -each[2])):
+        if not kept or start >= kept[-1][1]:
+            kept.append((start, end, priority, label))
+        elif end > kept[-1][1] and priority > kept[-1][2]:
+            kept[-1] = start, end, priority, label
+    return kept
+
+
+def test_every_rule_gives_its_label_and_the_keyword_filter_loses_no_match(spark):
+    notices, draw = [(rule.label, text) for rule in RULES for text in spellings(rule)], random.Random(0)
+    texts = [text for _, text in notices]
+    texts += [" ".join(draw.sample(texts, 6)) for _ in range(100)]
+    rows = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    assert [each for number, each in enumerate(notices) if each[0] not in rows[number].labels.split(",")] == []
+    patterns = {rule: re.compile(f" (?:{rule.regex})(?= )") for rule in RULES}
+    for number, text in enumerate(texts):
+        assert list(map(tuple, rows[number].detections)) == ungated_detections(text, patterns), text
+
+
 def test_the_base_columns_agree_with_sql(spark):
     stored = duckdb.read_parquet(f"{sample_dir('sf0.01')}/documents.parquet")
     expected = stored.query("documents", LICENSE_BASE_PHRASES)

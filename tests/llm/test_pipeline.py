@@ -1,13 +1,41 @@
 """The whole pipeline: each stage's decisions take effect on what the stage before it kept."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import sample_rows
+from basketflow.llm.tables import read_documents
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tests.llm.test_decontamination import brute_force
 from tests.llm.test_jaccard_join import true_groups
 from tests.support import rows_of, sample_dir
 
+ITEM = prose("item", 30)
+ODD = list(enumerate(ODD_TEXTS))
+PLAIN = [(100 + seed, prose(seed, 80)) for seed in range(20)] + [(200, prose("long", 20_000))]
+LEAK, COPY, UNNAMED = (201, f"{prose('host', 60)} {ITEM}"), (202, PLAIN[0][1]), (None, PLAIN[1][1])
+REPEATED = PLAIN[2]
+ROWS = [*ODD, *PLAIN, LEAK, COPY, UNNAMED, REPEATED]
+
+
+@pytest.fixture(scope="module")
+def side_tables(tmp_path_factory):
+    """Labels and a benchmark for ``ROWS``, with nulls and repeated rows of their own."""
+    folder = tmp_path_factory.mktemp("side-tables")
+    labels = [{"doc_id": row[0], "quality": int(row not in ODD)} for row in ROWS] + [{"doc_id": 100, "quality": None}]
+    pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
+    pq.write_table(pa.table({"item_id": [1, 1, None, 2], "text": [ITEM, ITEM, "", None]}), folder / "benchmark.parquet")
+    return str(folder)
+
+
+def untagged(spark, rows):
+    return documents(spark, rows).withColumns(dict.fromkeys(["lang", "source"], F.lit(None).cast("string")))
+
 
 def test_each_stage_keeps_what_its_operator_says(spark, tmp_path):
     listed = corpus_pipeline.run(spark, sample_dir("sf0.01"), str(tmp_path)).orderBy("start").collect()
@@ -24,3 +52,38 @@ def test_each_stage_keeps_what_its_operator_says(spark, tmp_path):
     english = [np.mean([stored[doc_id]["lang"] == "en" for doc_id in kept]) for kept in (clean, mixed)]
     assert english[1] < english[0] - 0.1
     assert [row.doc_id for row in listed] == sorted(mixed) and any(tmp_path.glob("tokens/*.arrows"))
+
+
+def test_one_stray_language_tag_does_not_shrink_the_mix(spark):
+    folder = sample_dir("sf0.01")
+    docs = read_documents(spark, folder)
+    shortest = docs.agg(F.min_by("doc_id", F.struct("n_chars", "doc_id"))).first()[0]
+    mistagged = docs.withColumn("lang", F.when(F.col("doc_id") == shortest, "xx").otherwise(F.col("lang")))
+    usual, stray = (corpus_pipeline.mix_languages(spark, each, folder).count() for each in (docs, mistagged))
+    assert stray == pytest.approx(usual, rel=0.02)
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("quality", ODD),
+        ("near_duplicates", [ODD[ODD_TEXTS.index("two words")], COPY, UNNAMED, REPEATED]),
+        ("decontamination", [LEAK, UNNAMED]),
+        ("mixing", []),
+    ],
+)
+def test_odd_rows_have_their_stated_fate_in_each_selecting_stage(spark, side_tables, stage, dropped):
+    docs = untagged(spark, ROWS)
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, side_tables)
+    assert kept.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(ROWS) - Counter(dropped)
+
+
+def test_odd_rows_are_all_written_as_tokens(spark, side_tables):
+    listed = corpus_pipeline.write_tokens(spark, untagged(spark, ROWS), side_tables).orderBy("start").collect()
+    assert [row.doc_id for row in listed] == [None, *sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)]
+    assert [row.n_tokens for row in listed[1:3]] == [1, 1]
+
+
+def test_an_empty_table_passes_every_stage(spark, side_tables):
+    assert [stage(spark, untagged(spark, []), side_tables).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
