@@ -1,7 +1,8 @@
 """From raw documents to token files: filter by quality, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return rows of their input unchanged.
+the last return rows of their input unchanged, with any further columns. Every stage reads texts whole, however long,
+takes a null text as an empty one, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,45 @@ LANGUAGE_MIX = MixingGoal(flattening=0.5, max_rate=1.0)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a quality classifier, fitted to the stored labels, accepts."""
+    """Keep the documents that a quality classifier, fitted to the stored labels, accepts.
+
+    Each row is judged by its text alone, so null and repeated ids make no difference. Without labels all rows stay.
+    """
     model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= LEAST_QUALITY)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Texts without words are copies of nothing and stay. Rows without an id go, and of rows that share one the greatest
+    text stays.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the stored benchmark."""
+    """Keep the documents that contain no item of the stored benchmark.
+
+    Rows that share an id stay or go together, and rows without an id go.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents at the rates that bring the languages' expected token totals to their targets."""
+    """Draw documents at the rates that bring the languages' expected token totals to their targets.
+
+    A row's rate follows from its text, so its own ``lang`` may be null. Equal rows stay or go together. With fewer
+    than two languages all rows stay.
+    """
     return resample(docs, fit_mixture(docs, fit_domain_classifier(docs, docs, "lang"), LANGUAGE_MIX))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and list each document's place, length and checksum as read back from them."""
+    """Write the token files, and list each document's place, length and checksum as read back from them.
+
+    Every row is written: null ids first, and rows that share an id by their text. An empty text is its end id alone.
+    """
     return export_documents(docs, output_dir)
 
 
