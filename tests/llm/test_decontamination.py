@@ -6,7 +6,13 @@ import tracemalloc
 import pytest
 
 from basketflow.llm import jobs
-from basketflow.llm.decontamination import BenchmarkIndex, ContainmentSearch, decontaminate, find_contamination, votes_needed
+from basketflow.llm.decontamination import (
+    BenchmarkIndex,
+    ContainmentSearch,
+    decontaminate,
+    find_contamination,
+    votes_needed,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_ascii, prose, sample_rows, texts_of
 from tests.support import sample_dir
 
