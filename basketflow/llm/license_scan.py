@@ -16,6 +16,8 @@ from basketflow.llm.license_rules import NAME, RULES, Rule
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DETECTIONS = "array<struct<start: int, end: int, priority: int, label: string>>"
+# Detections are swept in runs of these lengths, one inside the other. No result depends on them.
+SWEEP_RUNS = (4096, 64)
 
 # Phrases that are reported wherever they stand, whatever the rules make of them.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -82,19 +84,38 @@ def _all_detections(line: Column, keywords: Column, rules: Sequence[Rule]) -> Co
     return F.sort_array(F.flatten(F.transform(woken, matches)))["found"].cast(DETECTIONS)
 
 
+def _admit(kept: Column, found: Column) -> Column:
+    """Drop a detection that lies within the last one. Of two that merely overlap, the later must be stronger to win."""
+    last = F.try_element_at(kept, F.lit(-1))
+    stronger = (found["end"] > last["end"]) & (found["priority"] > last["priority"])
+    return (
+        F.when(last.isNull() | (found["start"] >= last["end"]), F.concat(kept, F.array(found)))
+        .when(stronger, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(found)))
+        .otherwise(kept)
+    )
+
+
+def _sweep(kept: Column, detections: Column, run_lengths: Sequence[int]) -> Column:
+    """``_admit`` the detections one after another.
+
+    Every step copies the list that it extends, but can change only its last entry. So each run of detections is swept
+    from that entry alone, and the long list is copied once per run rather than once per detection.
+    """
+    if not run_lengths:
+        return F.aggregate(detections, kept, _admit)
+    length, *shorter = run_lengths
+
+    def extend(so_far: Column, first: Column) -> Column:
+        last = F.greatest(F.size(so_far), F.lit(1))
+        swept = _sweep(F.slice(so_far, last, 1), F.slice(detections, first, length), shorter)
+        return F.concat(F.slice(so_far, 1, last - 1), swept)
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(detections) + 1, F.lit(length)), kept, extend)
+
+
 def _suppress(detections: Column) -> Column:
-    """Drop each detection that lies within another. Of two that merely overlap, the later must be stronger to win."""
-
-    def step(kept: Column, found: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        stronger = (found["end"] > last["end"]) & (found["priority"] > last["priority"])
-        return (
-            F.when(last.isNull() | (found["start"] >= last["end"]), F.concat(kept, F.array(found)))
-            .when(stronger, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(found)))
-            .otherwise(kept)
-        )
-
-    return F.aggregate(detections, F.array().cast(DETECTIONS), step)
+    """The detections that remain when their overlaps are settled."""
+    return _let(detections, lambda ordered: _sweep(F.array().cast(DETECTIONS), ordered, SWEEP_RUNS))
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

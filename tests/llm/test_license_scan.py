@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from basketflow.llm import jobs
 from basketflow.llm.jobs_sql import LICENSE_BASE_PHRASES
 from basketflow.llm.license_rules import NAME, RULES, TAG, Rule
-from basketflow.llm.license_scan import scan_licenses
+from basketflow.llm.license_scan import SWEEP_RUNS, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import sample_dir
 
@@ -87,9 +87,10 @@ def spellings(rule):
 def ungated_detections(text, patterns):
     """Try every rule on a line of words, whatever its keywords, and settle the overlaps."""
     line, found, kept = f" {text} ", [], []
+    words_before = {space.start(): count for count, space in enumerate(re.finditer(" ", line))}
     for rule, pattern in patterns.items():
         for match in pattern.finditer(line):
-            found.append((*(line.count(" ", 0, bound) for bound in match.span()), rule.priority, rule.label))
+            found.append((words_before[match.start()], words_before[match.end()], rule.priority, rule.label))
     for start, end, priority, label in sorted(found, key=lambda each: (each[0], -each[1], -each[2])):
         if not kept or start >= kept[-1][1]:
             kept.append((start, end, priority, label))
@@ -109,6 +110,14 @@ def test_every_rule_gives_its_label_and_the_keyword_filter_loses_no_match(spark)
         assert list(map(tuple, rows[number].detections)) == ungated_detections(text, patterns), text
 
 
+def test_a_text_with_over_a_hundred_thousand_overlapping_matches_is_settled_like_a_short_one(spark):
+    rules = [Rule("pair", NAME, "a", "a b"), Rule("stronger", TAG, "b", "b [ac]"), Rule("single", NAME, "c", "c")]
+    text = " ".join(random.Random(1).choices("abc", k=200_000))
+    expected = ungated_detections(text, {rule: re.compile(f" (?:{rule.regex})(?= )") for rule in rules})
+    assert list(map(tuple, scan_licenses(documents(spark, [(1, text)]), rules).first().detections)) == expected
+    assert len(expected) > 10 * max(SWEEP_RUNS)
+
+
 def test_the_base_columns_agree_with_sql(spark):
     stored = duckdb.read_parquet(f"{sample_dir('sf0.01')}/documents.parquet")
     expected = stored.query("documents", LICENSE_BASE_PHRASES)
