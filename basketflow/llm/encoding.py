@@ -67,7 +67,7 @@ class Encoder:
 
     def _forget(self, slots: int) -> None:
         self._hashes, self._entries = np.zeros(slots, np.uint64), np.zeros((slots, 2), np.int32)
-        self._ids, self._pieces, self._used = np.empty(CACHED_IDS, np.uint32), 0, 0
+        self._ids, self._pieces, self._used = np.empty(CACHED_IDS, np.min_scalar_type(self.largest_id)), 0, 0
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         """The slot of each hash. One that is not in the table takes the next free slot."""

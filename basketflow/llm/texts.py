@@ -167,6 +167,8 @@ class Words:
 
 def text_slices(column: pa.Array) -> Iterator[Texts]:
     """Cut a column into runs of whole texts, small enough for their working arrays to stay in the processor's cache."""
+    # Workers outlive their tasks, and Arrow would keep what earlier batches freed, where numpy cannot use it.
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(column).fill_null(0).to_numpy()
     parts = offsets_of(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS))[:-1] // SLICE_BYTES
     for start, end in pairwise([*np.flatnonzero(run_starts(parts)), len(column)]):

@@ -6,11 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2**20
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python workers 8 MiB at a time, unless the session has its own limit. No result depends on it."""
+    """Send Python workers 1 MiB at a time, unless the session has its own limit. No result depends on it."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
