@@ -12,7 +12,7 @@ from basketflow.llm.quality_rules import QualityRules, assess, learn_references
 from basketflow.llm.repeated_passages import RepeatSearch, remove_repeats
 from basketflow.llm.tables import read_corpus_table, read_documents
 from basketflow.llm.token_files import TokenLayout, read_token_documents, write_token_files
-from basketflow.llm.toxicity import ToxicityTraining, class_prior, fit_toxicity_model
+from basketflow.llm.toxicity import ToxicityTraining, fit_toxicity_to_labels
 from basketflow.llm.training import in_fold
 from basketflow.llm.warc import ArchiveLayout, read_warc, write_warc
 from basketflow.sources.scratch import output_folder
@@ -39,11 +39,11 @@ def toxicity_scores(
     """Score every document for toxicity, learning from confirmed toxic documents and unlabelled ones.
 
     A quarter of the documents is ``held_out``: neither their labels nor their texts are learned from. Of the other
-    labels, those that say "not toxic" serve only to estimate how common toxic documents are.
+    labels, those that say "not toxic" serve only to estimate how common toxic documents are. Near copies count once.
     """
     docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    model = fit_toxicity_model(docs.where(~held_out), labels.where(F.col("toxic") == 1), class_prior(labels), training)
+    model = fit_toxicity_to_labels(docs.where(~held_out), labels, training=training)
     return _predictions(docs, held_out, model.score("text"), threshold)
 
 

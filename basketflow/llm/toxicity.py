@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import HashIndex, flat_lists, list_array, mix, owners_of, struct_array
+from basketflow.llm.arrays import HashIndex, flat_lists, list_array, mix, offsets_of, owners_of, struct_array
 from basketflow.llm.texts import LOW_BYTES, NOT_ALPHANUMERIC, HashLists, Texts, Words, text_function, text_slices
 from basketflow.llm.training import Adam, agreed_labels, draw, sigmoid, with_texts
 from basketflow.sources.scratch import materialize
@@ -22,6 +22,7 @@ from basketflow.sources.scratch import materialize
 STEM_BYTES = (3, 4, 5, 6, 7)
 LENGTH_OFFSET, LENGTH_POWER = 50, 0.75
 FULL_EVIDENCE = 6
+BANDS, BAND_VALUES = 8, 4
 
 
 @dataclass(frozen=True)
@@ -155,11 +156,28 @@ def _choose_terms(positives: DataFrame, unlabelled: DataFrame, training: Toxicit
     return dict(best.take(training.max_terms))
 
 
-def _family(texts: Texts) -> pa.Array:
-    """One MinHash value per text, which its near copies mostly share."""
-    shingles, least = texts.lower().split().shingles(3), np.zeros(len(texts), np.int64)
-    np.minimum.at(least, owners_of(shingles.sizes), ~(shingles.hashes >> 1).view(np.int64))
-    return pa.array(least)
+def _bands(texts: Texts) -> pa.Array:
+    """``BANDS`` keys per text, each of several MinHash values. Near copies share one; a common phrase is too little."""
+    shingles, keys = texts.lower().split().shingles(3), np.tile(mix(np.arange(BANDS)), (len(texts), 1))
+    worded = np.flatnonzero(shingles.sizes)
+    values, firsts = shingles.hashes.astype(np.uint32), offsets_of(shingles.sizes)[worded]
+    for number, factor in enumerate(mix(np.arange(1, BANDS * BAND_VALUES + 1)).astype(np.uint32) | 1):
+        band = number % BANDS
+        keys[worded, band] = mix(keys[worded, band] + np.minimum.reduceat(values * factor, firsts))
+    return list_array(keys.view(np.int64).ravel(), np.full(len(texts), BANDS))
+
+
+def _representatives(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the documents that come before all their near copies. Labelled ones come first.
+
+    ``labels`` has at most one row per id. No text is shuffled, and each task sends one row per key of a large family.
+    """
+    keyed = docs.dropna(subset="doc_id").select("doc_id", text_function(_bands, "array<bigint>")("text").alias("bands"))
+    member = F.struct(F.col("label").isNull().alias("unlabelled"), "doc_id", "label").alias("member")
+    members = keyed.join(labels, "doc_id", "left").select(F.explode("bands").alias("band"), member)
+    leading = members.groupBy("band").agg(F.min("member").alias("first")).select("first.doc_id", "first.label")
+    chosen = leading.groupBy("doc_id", "label").count().where(F.col("count") >= BANDS)
+    return materialize(chosen.drop("count"), "representatives")
 
 
 def class_prior(labels: DataFrame, label_column: str = "toxic") -> float:
@@ -168,22 +186,12 @@ def class_prior(labels: DataFrame, label_column: str = "toxic") -> float:
     return usable.agg(F.avg("label")).first()[0] or 0.0
 
 
-def fit_toxicity_model(
-    docs: DataFrame, confirmed: DataFrame, prior: float, training: ToxicityTraining = ToxicityTraining()
-) -> ToxicityModel:
-    """Learn from the ``doc_id`` of ``confirmed`` toxic documents, given that a share ``prior`` of ``docs`` is toxic.
-
-    Repeated ids count once; null and unknown ones do not count. Near copies within a sample count once too, or the
-    harmless words of one much-copied toxic text would look toxic. With nothing to learn from, every score is the prior.
-    """
-
+def _fit(docs: DataFrame, representatives: DataFrame, prior: float, training: ToxicityTraining) -> ToxicityModel:
     def sample(ids: DataFrame, count: int, name: str) -> DataFrame:
-        drawn = with_texts(draw(ids.select("doc_id").dropna().distinct(), count, training.seed), docs)
-        families = drawn.withColumn("family", text_function(_family, "bigint")("text")).groupBy("family")
-        return materialize(families.agg(F.min_by("text", "doc_id").alias("text")).select("text"), name)
+        return materialize(with_texts(draw(ids.select("doc_id"), count, training.seed), docs).select("text"), name)
 
-    positives = sample(confirmed, training.sample_positives, "positives")
-    unlabelled = sample(docs, training.sample_unlabelled, "unlabelled")
+    positives = sample(representatives.where(F.col("label") == 1), training.sample_positives, "positives")
+    unlabelled = sample(representatives, training.sample_unlabelled, "unlabelled")
     chosen = _choose_terms(positives, unlabelled, training)
     vocabulary, evidence = np.array(list(chosen), np.int64).view(np.uint64), np.array(list(chosen.values()))
 
@@ -198,3 +206,28 @@ def fit_toxicity_model(
     (terms, sizes), (values, _) = flat_lists(rows["cells.terms"]), flat_lists(rows["cells.values"])
     matrix, is_confirmed = TermMatrix(sizes, terms, values), rows["confirmed"].to_numpy()
     return ToxicityModel(vocabulary, *fit_weights(matrix, is_confirmed, evidence, prior, training))
+
+
+def fit_toxicity_model(
+    docs: DataFrame, confirmed: DataFrame, prior: float, training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
+    """Learn from the ``doc_id`` of ``confirmed`` toxic documents, given that a share ``prior`` of ``docs`` is toxic.
+
+    Repeated ids count once; null and unknown ones do not count. Near copies count once too, and must do so in
+    ``prior``, or the harmless words of one much-copied toxic text would look toxic. With nothing to learn from, every
+    score is the prior.
+    """
+    labels = confirmed.select("doc_id", F.lit(1).alias("label")).distinct()
+    return _fit(docs, _representatives(docs, labels), prior, training)
+
+
+def fit_toxicity_to_labels(
+    docs: DataFrame, labels: DataFrame, label_column: str = "toxic", training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
+    """``fit_toxicity_model`` with the prior estimated from labels of 0 and 1 on typical documents.
+
+    The risk holds only if the prior and both samples describe one population, so all three come from the same
+    representatives of the families of near copies.
+    """
+    representatives = _representatives(docs, agreed_labels(labels, label_column).where(F.col("label").isin(0, 1)))
+    return _fit(docs, representatives, class_prior(representatives, "label"), training)

@@ -10,7 +10,7 @@ import pytest
 from basketflow.llm import jobs, quality_model
 from basketflow.llm.quality_model import QualityTraining, fit_quality_model
 from basketflow.llm.toxicity import class_prior, fit_toxicity_model, risk_gradient
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, texts_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, texts_of
 from tests.support import sample_dir
 
 SCORING = {"quality": (jobs.quality_scores, 3, 1, 0.5), "toxic": (jobs.toxicity_scores, 4, 2, 0.3)}
@@ -113,6 +113,25 @@ def test_toxic_documents_that_nobody_confirmed_are_found(spark):
     assert [scored[text] >= 0.3 for text in texts] == ["grawlix" in text for text in texts]
 
 
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_a_family_with_a_third_of_the_rows_leaves_the_other_scores_alone(spark, tmp_path, toxic):
+    def scored(rows):
+        folder, (texts, labels), ids = tmp_path / str(len(rows)), zip(*rows), np.arange(len(rows))
+        folder.mkdir()
+        pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": ids, "toxic": labels}), folder / "labels.parquet")
+        found = by_id(jobs.toxicity_scores(spark, str(folder)))
+        return np.array([found[doc_id].score for doc_id in range(600)])
+
+    # The texts are made up for the test: "grawlix" and "jarns" stand in for insults.
+    texts = [f"{prose(seed, 60)} {'grawlix jarns' * (seed % 5 == 0)} {prose(-seed - 1, 20)}" for seed in range(600)]
+    rows = [(text, int("grawlix" in text)) for text in texts]
+    family = [(f"{edited(prose('copied', 80), seed, 1)} {'grawlix jarns' * toxic}", toxic) for seed in range(300)]
+    usual, skewed = scored(rows), scored(rows + family)
+    assert (skewed >= 0.3).tolist() == (usual >= 0.3).tolist() == ["grawlix" in text for text in texts]
+    assert np.abs(skewed - usual).max() < 0.05
+
+
 def test_odd_rows_and_labels_get_scores(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 200_000)]), (3, "one"), (4, "another text"), (None, "no id")]
     docs = documents(spark, rows)
