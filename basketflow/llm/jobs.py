@@ -8,7 +8,7 @@ from basketflow.llm.jaccard_join import JaccardJoin, duplicate_groups
 from basketflow.llm.license_scan import scan_licenses
 from basketflow.llm.mixing import MixingGoal, copies, fit_domain_classifier, fit_mixture
 from basketflow.llm.quality_model import QualityTraining, fit_quality_model
-from basketflow.llm.quality_rules import QualityRules, assess, learn_references
+from basketflow.llm.quality_rules import QualityRules, assess_documents
 from basketflow.llm.repeated_passages import RepeatSearch, remove_repeats
 from basketflow.llm.tables import read_corpus_table, read_documents
 from basketflow.llm.token_files import TokenLayout, read_token_documents, write_token_files
@@ -87,9 +87,7 @@ def quality_scores(
 
 def quality_verdicts(spark: SparkSession, data_dir: str, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every document's repetition and its distance from the corpus's languages, and say whether to keep it."""
-    docs = read_documents(spark, data_dir)
-    measures = assess("text", learn_references(docs, rules=rules), rules)
-    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
+    return assess_documents(read_documents(spark, data_dir), rules=rules)
 
 
 def export_documents(

@@ -4,6 +4,7 @@ A language's reference is a histogram of character classes and one of its most c
 tables and keyword lists are far from every reference in at least one of the two, by Jensen-Shannon distance.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from basketflow.llm.texts import (
     text_slices,
 )
 from basketflow.operators.ordering import top_rows
+from basketflow.operators.skew import lookup
 from basketflow.sources.scratch import materialize
 
 CLASS_NAMES = list(CHARACTER_CLASSES)
@@ -45,8 +47,8 @@ class QualityRules:
     A text fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them
     in repeated five-word windows. A distance counts only from ``guard_characters`` characters or ``guard_words`` words,
     as shorter histograms are mostly chance, and ``stray_characters``, such as one address or number, are forgiven.
-    References have ``common_words`` words, and are made for the ``max_languages`` largest languages that have at least
-    ``reference_words`` words.
+    References have ``common_words`` words, and are made for all languages that have at least ``reference_words`` words.
+    Those of the ``max_languages`` largest are sent to every task; the others are joined to their own documents.
     """
 
     min_words: int = 10
@@ -123,10 +125,8 @@ def _count_language(column: pa.Array, rules: QualityRules) -> Iterator[tuple[str
     yield "total", [""], [sum(map(len, words))]
 
 
-def learn_references(
-    docs: DataFrame, language_column: str = "lang", rules: QualityRules = QualityRules()
-) -> list[LanguageReference]:
-    """Count the references over all documents that pass the base rules and have a language."""
+def _reference_table(docs: DataFrame, language_column: str, rules: QualityRules) -> DataFrame:
+    """One row per language that has enough text: language, its ``total`` of words, and its ``counts`` as JSON."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,21 +140,35 @@ def learn_references(
     partial = tagged.mapInArrow(count, "language string, kind string, name string, count bigint")
     summed = partial.groupBy("language", "kind", "name").agg(F.sum("count").alias("count"))
     ranked = top_rows(summed, ["language", "kind"], [F.desc("count"), "name"], max(rules.common_words, CONTINUATION))
-    top = materialize(ranked.where((F.col("kind") != "word") | (F.col("rank") <= rules.common_words)), "histograms")
-    large = top.where((F.col("kind") == "total") & (F.col("count") >= max(1, rules.reference_words)))
-    chosen = large.orderBy(F.desc("count"), "language").limit(rules.max_languages).select("language")
-
-    histograms = defaultdict(lambda: defaultdict(dict))
-    for language, kind, name, number, _ in sorted(top.join(F.broadcast(chosen), "language").collect()):
-        histograms[language][kind][name] = number**2 if kind == "character" else number
-    return [
-        LanguageReference(
-            language,
-            {name: number / sum(kinds["character"].values()) for name, number in kinds["character"].items()},
-            {word: number / kinds["total"][""] for word, number in kinds["word"].items()},
-        )
-        for language, kinds in histograms.items()
-    ]
+    top = ranked.where((F.col("kind") != "word") | (F.col("rank") <= rules.common_words))
+    languages = top.groupBy("language").agg(
+        F.max(F.when(F.col("kind") == "total", F.col("count"))).alias("total"),
+        F.to_json(F.sort_array(F.collect_list(F.struct("kind", "name", "count")))).alias("counts"),
+    )
+    return materialize(languages.where(F.col("total") >= max(1, rules.reference_words)), "references")
+
+
+def _reference(language: str, counts: str) -> LanguageReference:
+    kinds = defaultdict(dict)
+    for cell in json.loads(counts):
+        kinds[cell["kind"]][cell["name"]] = cell["count"] ** 2 if cell["kind"] == "character" else cell["count"]
+    return LanguageReference(
+        language,
+        {name: number / sum(kinds["character"].values()) for name, number in kinds["character"].items()},
+        {word: number / kinds["total"][""] for word, number in kinds["word"].items()},
+    )
+
+
+def _largest(table: DataFrame, rules: QualityRules) -> list[LanguageReference]:
+    rows = table.orderBy(F.desc("total"), "language").take(rules.max_languages)
+    return [_reference(row.language, row.counts) for row in sorted(rows)]
+
+
+def learn_references(
+    docs: DataFrame, language_column: str = "lang", rules: QualityRules = QualityRules()
+) -> list[LanguageReference]:
+    """Count the references of the largest languages over all documents that pass the base rules and have a language."""
+    return _largest(_reference_table(docs, language_column, rules), rules)
 
 
 def _strain(distances: np.ndarray, limit: float, observations: np.ndarray, guard: int, allowance: float) -> np.ndarray:
@@ -180,16 +194,32 @@ def _compare(texts: Texts, characters: np.ndarray, references: Sequence[Language
         yield np.hypot(of_classes, of_words) > 1, by_class, by_word
 
 
-def assess_texts(texts: Texts, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
-    """``assess`` for texts that are in memory."""
+def _remoteness(compared: np.ndarray) -> np.ndarray:
+    """Orders the results of ``_compare``: any reference that accepts a text is nearer than one that does not."""
+    return 2 * compared[:, 0] + compared[:, 1] + compared[:, 2]
+
+
+def assess_texts(
+    texts: Texts,
+    references: Sequence[LanguageReference],
+    rules: QualityRules,
+    further: Sequence[tuple[LanguageReference, np.ndarray]] = (),
+) -> pa.Array:
+    """``assess`` for texts that are in memory. Each ``further`` reference counts for the texts listed with it."""
     words, characters = texts.split(), _character_counts(texts)
     repeated = _repeated_words(words)
     failed = _fails_base(words.counts, repeated, rules)
     compared = np.array(list(_compare(texts, characters, references, rules)) or np.zeros((1, 3, len(texts))))
-    nearest = (2 * compared[:, 0] + compared[:, 1] + compared[:, 2]).argmin(0)
-    too_far, by_class, by_word = compared[nearest, :, np.arange(len(texts))].T
-    unmeasured = (words.counts == 0) | (not references)
-    languages = pa.array([reference.language for reference in references], pa.string())
+    nearest, measured = _remoteness(compared).argmin(0), np.full(len(texts), bool(references))
+    best = compared[nearest, :, np.arange(len(texts))]
+    for number, (reference, rows) in enumerate(further, len(references)):
+        members = Texts.of(texts.to_arrow().take(rows))
+        own = np.column_stack(next(_compare(members, characters[rows], [reference], rules)))
+        nearer = ~measured[rows] | (_remoteness(own) < _remoteness(best[rows]))
+        best[rows[nearer]], nearest[rows[nearer]], measured[rows] = own[nearer], number, True
+    too_far, by_class, by_word = best.T
+    unmeasured = (words.counts == 0) | ~measured
+    languages = pa.array([each.language for each in references] + [each.language for each, _ in further], pa.string())
     return struct_array(
         n_words=words.counts,
         word_chars=characters.sum(1) - characters[:, CLASS_NAMES.index("white space")],
@@ -212,5 +242,35 @@ def assess(text: Column | str, references: Sequence[LanguageReference], rules: Q
     five-word windows that occur more than once. A text is kept if it passes the base rules and, for some reference,
     neither exceeds one limit nor comes close to both. So a missing or wrong language tag costs nothing. A null text is
     an empty one: it fails the base rules and has null distances. Without references the base rules decide alone.
+    For a corpus with languages beyond the ``references``, use ``assess_documents``.
     """
     return text_function(lambda texts: assess_texts(texts, references, rules), ASSESSMENT)(text)
+
+
+def assess_documents(docs: DataFrame, language_column: str = "lang", rules: QualityRules = QualityRules()) -> DataFrame:
+    """Each row's ``doc_id`` and the fields of ``assess``, under references that are learned from ``docs``.
+
+    A text is compared with the largest languages and with its own, however many there are. If its language has too
+    little text for a reference, the base rules decide alone. A text without a language has only the largest to go by.
+    """
+    table = _reference_table(docs, language_column, rules)
+    shared = _largest(table, rules)
+
+    def measure(column: pa.Array, languages: pa.Array, counts: pa.Array) -> pa.Array:
+        parts, start = [], 0
+        for texts in text_slices(column):
+            joined, members = counts.slice(start, len(texts)), defaultdict(list)
+            for row in pc.indices_nonzero(joined.is_valid()).to_pylist():
+                members[languages[start + row].as_py()].append(row)
+            further = [(_reference(name, joined[rows[0]].as_py()), np.array(rows)) for name, rows in members.items()]
+            parts.append(assess_texts(texts, shared, rules, further))
+            start += len(texts)
+        return pa.concat_arrays(parts)
+
+    unshared = F.when(~F.col("language").isin([reference.language for reference in shared]), F.col("counts"))
+    tagged = docs.select("doc_id", "text", F.col(language_column).cast("string").alias("language"))
+    rows = lookup(tagged, table.withColumn("counts", unshared), "language")
+    measures = F.arrow_udf(measure, ASSESSMENT).asNondeterministic()("text", "language", "counts")
+    scarce = F.col("language").isNotNull() & F.col("total").isNull()
+    judged = rows.select("doc_id", scarce.alias("scarce"), measures.alias("of")).select("doc_id", "scarce", "of.*")
+    return judged.withColumn("kept", F.col("kept") | (F.col("scarce") & ~F.col("base_failed"))).drop("scarce")

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +66,21 @@ def test_texts_far_from_every_language_go_unless_they_are_too_short_to_tell(spar
     assert dict(found)[other("fresh")].nearest_language == "de"
 
 
+def test_small_languages_are_not_judged_by_the_words_of_large_ones(spark, tmp_path):
+    german, rare = ("zu ä sch ein keit ber", "der die und"), ("pa qi xo", "ng wa ko")
+    rows = [(prose(seed, 200), "en", True) for seed in range(30)]
+    rows += [(prose(seed, 200, *german), "de", True) for seed in range(20)]
+    rows += [(prose(20, 200, *german).upper(), "de", False), (prose(30, 200), "de", True)]
+    rows += [(prose(0, 200, *rare), "rare", True), ("spam " * 200, "rare", False)]
+    rows += [(prose(31, 200), None, True), (prose(32, 200).upper(), None, False)]
+    texts, languages, kept = zip(*rows)
+    table = pa.table({"doc_id": range(len(rows)), "text": texts, "lang": languages})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = by_id(jobs.quality_verdicts(spark, str(tmp_path), QualityRules(max_languages=1)))
+    assert tuple(found[doc_id].kept for doc_id in range(len(rows))) == kept
+    assert [found[doc_id].nearest_language for doc_id in (0, 30, 51)] == ["en", "de", "en"]
+
+
 def test_an_empty_table_has_no_references_and_no_verdicts(spark):
     empty = documents(spark, [])
     assert learn_references(empty, "label") == empty.select(assess("text", [])).collect() == []
