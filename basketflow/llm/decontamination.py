@@ -28,7 +28,7 @@ from basketflow.llm.arrays import (
     struct_array,
 )
 from basketflow.llm.identity import without_ids
-from basketflow.llm.texts import NOT_ALPHANUMERIC, HashLists, Texts, text_function
+from basketflow.llm.texts import NOT_ALPHANUMERIC, HashLists, Texts, Words, text_function
 from basketflow.llm.workers import per_worker
 from basketflow.sources.scratch import materialize
 
@@ -55,9 +55,9 @@ class ContainmentSearch:
     block_items: int = 30_000
     block_characters: int = 8_000_000
 
-    def shingles(self, texts: Texts) -> HashLists:
-        """The shingles of items and documents alike."""
-        return texts.lower().split(NOT_ALPHANUMERIC).shingles(self.shingle_words)
+    def words(self, texts: Texts) -> Words:
+        """The words of items and documents alike."""
+        return texts.lower().split(NOT_ALPHANUMERIC)
 
     def agreement(self, item_size: int, window: int) -> float:
         """The least chance that a contained item's smallest hash is also the smallest of one of the windows."""
@@ -116,8 +116,15 @@ class BenchmarkIndex:
     def __init__(self, item_ids: list[int | None], items: list[str], search: ContainmentSearch):
         self.search = search
         self.item_ids = pa.array(item_ids, pa.int64())
-        self.sets = search.shingles(Texts.of(pa.array(items, pa.string()))).distinct()
-        usable = np.flatnonzero(self.sets.sizes)
+        words = search.words(Texts.of(pa.array(items, pa.string())))
+        self.sets = words.shingles(search.shingle_words).distinct()
+        starts, short = offsets_of(self.sets.sizes), words.counts < search.shingle_words
+        self.short_items = []
+        for length in np.unique(words.counts[short & (words.counts > 0)]).tolist():
+            members = np.flatnonzero(words.counts == length)
+            self.short_items.append((length, members, HashIndex(self.sets.hashes[starts[members]])))
+
+        usable = np.flatnonzero(~short)
         sizes = self.sets.sizes[usable]
         windows = np.maximum(SMALLEST_WINDOW, 2 ** np.ceil(np.log2(sizes)).astype(np.int64))
         agreements = {int(size): search.agreement(sizes[windows == size].min(), size) for size in np.unique(windows)}
@@ -125,7 +132,7 @@ class BenchmarkIndex:
         needed = math.log(search.miss_probability) / math.log1p(-min(agreements.values(), default=0.5))
         permutations = max(FEWEST_PERMUTATIONS, math.ceil(needed))
         self.multipliers = mix(np.arange(1, permutations + 1)).astype(np.uint32) | 1
-        values, firsts = self.sets.hashes.astype(np.uint32), offsets_of(sizes)[:-1]
+        values, firsts = self.sets.hashes[ranges(starts[usable], sizes)].astype(np.uint32), offsets_of(sizes)[:-1]
         signatures = np.stack([np.minimum.reduceat(values * factor, firsts) for factor in self.multipliers])
         self.partitions = [
             SizePartition(
@@ -165,9 +172,20 @@ class BenchmarkIndex:
                     contained = shared / sizes[part] >= self.search.threshold
                     yield np.stack([documents[part], items[part], shared])[:, contained]
 
+    def _quoted(self, words: Words) -> Iterator[np.ndarray]:
+        """``_contained`` for items shorter than a shingle, which are looked up among the runs of their own length."""
+        for length, members, index in self.short_items:
+            runs = words.shingles(length)
+            known, _ = index.count(runs.hashes)
+            hits = HashLists(runs.hashes[known], np.diff(np.searchsorted(known, offsets_of(runs.sizes)))).distinct()
+            places, found = index.find(hits.hashes)
+            yield np.stack([owners_of(hits.sizes)[places], members[found], np.ones_like(found)])
+
     def matches(self, texts: Texts) -> pa.Array:
         """For each text, the list of the items that it contains."""
-        found = np.hstack([np.empty((3, 0), np.int64), *self._contained(self.search.shingles(texts))])
+        words = self.search.words(texts)
+        shingles = words.shingles(self.search.shingle_words)
+        found = np.hstack([np.empty((3, 0), np.int64), *self._contained(shingles), *self._quoted(words)])
         documents, items, shared = found[:, np.argsort(found[0], kind="stable")]
         sizes = self.sets.sizes[items]
         verified = struct_array(
@@ -201,7 +219,7 @@ def find_contamination(
     """One row per document and contained item: doc_id, item_id, shared_shingles, item_shingles, containment.
 
     ``benchmark`` has ``item_id`` and ``text``; its repeated rows count once. Null texts and texts without words match
-    nothing. An item shorter than a shingle matches only a document of exactly its words. Ids are only passed on, so
+    nothing. An item shorter than a shingle matches wherever all its words stand in a row. Ids are only passed on, so
     they may be null, and a repeated document gives its matches again. No text is shuffled.
     """
     found = []

@@ -19,14 +19,19 @@ from tests.support import sample_dir
 ITEMS = [*enumerate(prose(("item", size), size) for size in (3, 5, 9, 21, 60, 300)), (None, None), (8, "")]
 
 
-def shingles(text):
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", lower_ascii(text))
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, min(len(words), 1)))}
+def words_of(text):
+    return re.findall(r"[a-z0-9\x80-\U0010ffff]+", lower_ascii(text))
+
+
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
 def brute_force(rows, items, threshold):
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+    widths = {(item_id, text): min(5, len(words_of(text))) for item_id, text in items if words_of(text)}
+    wanted = [(item_id, shingles(text, width)) for (item_id, text), width in widths.items()]
+    sets = [(doc_id, set().union(*(shingles(text, width) for width in set(widths.values())))) for doc_id, text in rows]
     found = [(doc_id, item_id, len(own & held), len(own)) for doc_id, held in sets for item_id, own in wanted]
     return sorted((*row, row[2] / row[3]) for row in found if row[2] / row[3] >= threshold)
 
@@ -63,6 +68,18 @@ def test_empty_tables_and_texts_match_nothing(spark):
     assert decontaminate(documents(spark, ITEMS[:3]), no_items).count() == 3
 
 
+@pytest.mark.parametrize("longest", [4, 6])
+def test_items_shorter_than_a_shingle_are_found_inside_documents(longest):
+    words = "red green blue black white grey".split()
+    items = [" ".join(words[:length]) for length in range(longest + 1)]
+    index = BenchmarkIndex(list(range(len(items))), items, ContainmentSearch())
+    texts = [f"{prose(0, 30)} {item.upper()}, {prose(1, 30)} {item}" for item in items] + ["red", "green red", None]
+    found = index.matches(texts_of(texts)).to_pylist()
+    expected = [list(range(1, length + 1)) for length in range(longest + 1)] + [[1], [1], []]
+    assert [sorted(match["item_id"] for match in own) for own in found] == expected
+    assert all(match["containment"] == 1 for own in found for match in own)
+
+
 def test_more_votes_are_demanded_where_more_are_expected():
     assert [votes_needed(64, agreement, 1e-7) for agreement in (0.1, 0.3, 0.4)] == [1, 3, 7]
 
