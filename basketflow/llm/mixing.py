@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import cross_count, flat_lists, list_array, struct_array
 from basketflow.llm.texts import Texts, text_function
-from basketflow.llm.training import Adam, agreed_labels, draw, minibatches, with_texts
+from basketflow.llm.training import Adam, agreed_labels, draw_order, minibatches, with_texts
+from basketflow.operators.ordering import top_rows
 from basketflow.sources.scratch import materialize
 
 WORD_BUCKETS = 1024
@@ -28,7 +29,7 @@ PROFILE_STEPS = 127
 
 @dataclass(frozen=True)
 class DomainTraining:
-    """How the classifier is fitted: on at most ``sample_documents`` labelled documents, whose domains it then knows."""
+    """How the classifier is fitted: on ``sample_documents`` shared evenly among all domains, at least one for each."""
 
     sample_documents: int = 8_000
     steps: int = 300
@@ -97,17 +98,35 @@ class DomainClassifier:
         return _softmax(profiles @ self.weights).round(12), tokens
 
 
+def _draw_per_domain(named: DataFrame, sizes: Mapping[str, int], training: DomainTraining) -> DataFrame:
+    """Equally many rows of each domain. Domains with fewer are taken whole, and leave the rest to the others."""
+    ordered = np.sort(list(sizes.values()))
+    left = training.sample_documents - (np.cumsum(ordered) - ordered)
+    quota = max(1, int((left // np.arange(len(ordered), 0, -1)).max()))
+
+    # Only rows early enough in the order to have a real chance are ranked, so no task sorts a large domain.
+    order, candidates = draw_order(training.seed), quota + 8 * quota**0.5 + 32
+    counts = named.sparkSession.createDataFrame(pa.table({"label": list(sizes), "size": list(sizes.values())}))
+    early = named.join(F.broadcast(counts), "label").where((order[0] / 2.0**64 + 0.5) * F.col("size") <= candidates)
+    return top_rows(early, ["label"], order, quota).select("doc_id", "label")
+
+
 def fit_domain_classifier(
     docs: DataFrame, labels: DataFrame, domain_column: str, training: DomainTraining = DomainTraining()
 ) -> DomainClassifier:
-    """Learn from a table of ``doc_id`` and domain. Without a usable label all documents share the domain ``all``."""
+    """Learn from a table of ``doc_id`` and domain. Without a usable label all documents share the domain ``all``.
+
+    Every domain that labels one of ``docs`` is learned, however rare it is.
+    """
     named = agreed_labels(labels, domain_column).withColumn("label", F.col("label").cast("string"))
-    sample = with_texts(draw(named, training.sample_documents, training.seed), docs)
-    profile = text_function(_coarse_profiles, "array<tinyint>")
-    rows = sample.select("doc_id", "label", profile("text").alias("profile")).toArrow().sort_by("doc_id")
-    if not len(rows):
+    named = materialize(named.join(docs.select("doc_id"), "doc_id", "left_semi"), "domains")
+    sizes = dict(named.groupBy("label").count().collect())
+    if not sizes:
         return DomainClassifier(["all"], np.zeros((WORD_BUCKETS + 1, 1)))
 
+    sample = with_texts(_draw_per_domain(named, sizes, training), docs)
+    profile = text_function(_coarse_profiles, "array<tinyint>")
+    rows = sample.select("doc_id", "label", profile("text").alias("profile")).toArrow().sort_by("doc_id")
     domains, truth = np.unique(rows["label"].to_numpy(), return_inverse=True)
     profiles = flat_lists(rows["profile"])[0].reshape(len(rows), -1)
     weights = np.zeros((WORD_BUCKETS + 1, len(domains)))
@@ -117,6 +136,9 @@ def fit_domain_classifier(
         errors = _softmax(features @ weights)
         errors[np.arange(len(batch)), truth[batch]] -= 1
         optimizer.step({"weights": features.T @ errors / len(batch)})
+
+    # The sample overstates small domains. By Bayes' rule, this shift of the constant restores their true shares.
+    weights[-1] += np.log(np.array([sizes[domain] for domain in domains]) / np.bincount(truth))
     return DomainClassifier(domains.tolist(), weights)
 
 

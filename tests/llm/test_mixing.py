@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.llm import jobs
-from basketflow.llm.mixing import MixingGoal, fit_domain_classifier, fit_mixture, resample
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
+from basketflow.llm.mixing import DomainTraining, MixingGoal, fit_domain_classifier, fit_mixture, resample
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, texts_of
 from tests.support import sample_dir
 
 STYLES = {"code": ("x y _ 0", "def if return"), "news": ("ka lo mi", "the of and"), "talk": ("ha eh oh", "you me hey")}
@@ -60,6 +60,25 @@ def test_what_minor_domains_cannot_fill_of_a_flattened_mix_goes_to_the_others(do
     assert mixture.expected == pytest.approx(mixture.targets, rel=0.1)
 
 
+def test_a_domain_too_rare_for_a_uniform_sample_is_known_and_kept(spark):
+    kinds = ["news"] * 2400 + ["talk"] * 598 + ["code"] * 2
+    rows = [(seed, prose(seed, 40, *STYLES[kind]), kind) for seed, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, kind string")
+    classifier = fit_domain_classifier(docs, docs, "kind", DomainTraining(sample_documents=60))
+    assert classifier.domains == ["code", "news", "talk"]
+    assert fit_domain_classifier(docs, docs, "kind", DomainTraining(sample_documents=2)).domains == classifier.domains
+    mixture = fit_mixture(docs, classifier, MixingGoal(max_rate=1.0, max_iterations=3))
+    kept = Counter(row.kind for row in resample(docs, mixture).collect())
+    assert mixture.supply == pytest.approx([80, 96_000, 23_920], rel=0.1)
+    assert kept["code"] == 2 and kept["news"] < 1400
+
+
+def test_texts_that_tell_nothing_get_the_true_shares_of_the_domains(spark):
+    docs = documents(spark, enumerate(["same words"] * 500)).withColumn("kind", F.col("doc_id") < 50)
+    classifier = fit_domain_classifier(docs, docs, "kind", DomainTraining(sample_documents=20))
+    assert classifier.memberships(texts_of(["same words"]))[0][0] == pytest.approx([0.9, 0.1], abs=0.01)
+
+
 def test_weights_must_name_known_domains(docs, classifier):
     with pytest.raises(ValueError, match="known domains"):
         fit_mixture(docs, classifier, MixingGoal({"poetry": 1}))
