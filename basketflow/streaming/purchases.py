@@ -125,7 +125,7 @@ class LiveProfiles(CustomerTable):
         # Stored counts are already summed per batch, so even the busiest customer has few rows.
         tastes = touched_by(buyers.narrow(self.tastes.read(before=batch + 1)), lines, CUSTOMER)
         favorites = profiles.favorites(profiles.add_taste_counts(tastes.repartition("customer_id")))
-        people = touched_by(buyers.narrow(self.people), lines, CUSTOMER)
+        people = touched_by(buyers.narrow(self.people, clustered=False), lines, CUSTOMER)
         return profiles.assemble_profiles(self._totals(batch, buyers).join(favorites, "customer_id", "left"), people)
 
 

@@ -19,6 +19,7 @@ from basketflow.sources.batch_table import BatchTable
 
 MOST_IDS = 100_000
 MOST_RANGES = 256
+MOST_WIDE_RANGES = 8
 
 
 def catch_up(follower: BatchTable, source: BatchTable, derive: Callable[[int], DataFrame]) -> None:
@@ -36,27 +37,34 @@ class IdRanges:
     """The ids of one batch as a few ranges, with which the scan of a table that is clustered by them can skip the rest.
 
     A batch with more than ``MOST_IDS`` ids gets no ranges, and tables that are small anyway are not filtered.
+
+    A condition of hundreds of ranges costs far more per row than reading the row. It is used only if each id has a
+    range to itself, so that few pages are left to test. Other batches get a handful of wide ranges.
     """
 
     def __init__(self, batch: DataFrame, column: str):
         self.batch, self.column = batch, column
 
     @cached_property
-    def _condition(self) -> str:
-        ids = sorted(row[0] for row in self.batch.select(self.column).dropna().distinct().take(MOST_IDS + 1))
+    def _ids(self) -> list[int]:
+        return sorted(row[0] for row in self.batch.select(self.column).dropna().distinct().take(MOST_IDS + 1))
+
+    def _condition(self, clustered: bool) -> str:
+        ids = self._ids
         if not 0 < len(ids) <= MOST_IDS:
             return "true" if ids else "false"
-        widest_gaps = nlargest(MOST_RANGES - 1, range(1, len(ids)), key=lambda place: ids[place] - ids[place - 1])
+        ranges = MOST_RANGES if clustered and len(ids) <= MOST_RANGES else MOST_WIDE_RANGES
+        widest_gaps = nlargest(ranges - 1, range(1, len(ids)), key=lambda place: ids[place] - ids[place - 1])
         spans = ((ids[start], ids[end - 1]) for start, end in pairwise([0, *sorted(widest_gaps), len(ids)]))
         return " OR ".join(f"({self.column} >= {low} AND {self.column} <= {high})" for low, high in spans)
 
-    def narrow(self, stored: DataFrame, *further: str) -> DataFrame:
+    def narrow(self, stored: DataFrame, *further: str, clustered: bool = True) -> DataFrame:
         """At least the stored rows that have one of the batch's ids, and lie in its span of each ``further`` column."""
         if fits_broadcast(stored):
             return stored
         for name in further:
             stored = stored.where(F.col(name).between(*self.batch.agg(F.min(name), F.max(name)).first()))
-        return stored.where(self._condition)
+        return stored.where(self._condition(clustered))
 
 
 class UpsertTable:

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     for_tests = {
         "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Some tests add up the stages of a job. Past this limit Spark forgets skipped stages first, however recent.
+        "spark.ui.retainedStages": "100000",
         # On tables this small the JVM's optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -15,6 +15,7 @@ from basketflow.sources import batch_table
 from basketflow.sources.batch_table import BatchTable
 from basketflow.streaming.feeds import Feed
 from basketflow.streaming.purchases import LiveProfiles, PurchaseHistory
+from basketflow.streaming.upserts import IdRanges
 from tests.made_up import awkward_tables, write_rows, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql, settings, stages_run, stop_at
 
@@ -76,6 +77,14 @@ def test_a_small_batch_reads_about_as_much_from_a_tenfold_history(spark, awkward
     assert rows_read(300_000) <= 1.2 * rows_read(30_000) < 30_000
 
 
+def test_only_a_filter_that_leaves_few_rows_has_many_ranges(spark, as_if_huge):
+    stored = spark.range(50_000)
+    scattered = IdRanges(spark.range(0, 50_000, 25), "id").narrow(stored)
+    assert scattered._jdf.queryExecution().analyzed().toString().count(" OR ") < 16
+    assert scattered.where("id % 25 = 0").count() == 2000
+    assert IdRanges(spark.range(0, 50_000, 500), "id").narrow(stored).count() == 100
+
+
 def test_streamed_recommendations_equal_those_of_a_full_run(spark, awkward_dir, tmp_path):
     with stop_at(BatchTable, "append", call=7):
         live.streaming_recommendations(spark, awkward_dir, tmp_path, Feed(deliveries=2))
