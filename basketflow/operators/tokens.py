@@ -12,6 +12,8 @@ from basketflow.sources.vocabulary import Tokenizer, Vocabulary
 
 TRAINING_LENGTH = 1024
 GENERATION_LENGTH = 500
+# An id takes ten times as much memory in a Python list as in an Arrow array, so few rows are held as lists.
+ROWS_AT_ONCE = 128
 
 
 def _per_value(vocabulary: Vocabulary, convert: Callable, spark_type: str, arrow_type: pa.DataType) -> Callable:
@@ -20,8 +22,9 @@ def _per_value(vocabulary: Vocabulary, convert: Callable, spark_type: str, arrow
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer: Tokenizer = vocabulary.tokenizer()
         for batch in batches:
-            values = [None if value is None else convert(tokenizer, value) for value in batch.to_pandas()]
-            yield pa.array(values, arrow_type)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                values = batch.slice(start, ROWS_AT_ONCE).to_numpy(zero_copy_only=False)
+                yield pa.array([None if value is None else convert(tokenizer, value) for value in values], arrow_type)
 
     return F.arrow_udf(convert_batches, spark_type)
 
