@@ -5,8 +5,8 @@ Results are exact, without listing every pair of products in a group:
 * The largest groups, such as the walk-in account that has bought most of the catalog, become one bit each in a mask
   per product. Their part of any count is the number of bits that two masks have in common, and partners that owe their
   whole count to them are found between distinct masks, by ``mask_overlap``.
-* The other groups make a sparse matrix product. Products are dealt into blocks of a bounded amount of work, each block
-  receives the groups of its products as arrays, counts their partners, and returns only the best.
+* The other groups make a sparse matrix product. Products are dealt into blocks of a bounded amount of work. Each pair
+  is counted once, in the block of its rarer product, which gets it by ``pair_parcels`` and returns only the best.
 * A best seller is in too many groups for one block. Its groups are shared out, and its partial counts added up.
 """
 
@@ -15,13 +15,13 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.mask_overlap import best_by_mask, mask_matrix
+from basketflow.operators.mask_overlap import best_by_mask
 from basketflow.operators.ordering import top_rows
+from basketflow.operators.pair_parcels import PARCELS, count_pairs, pack_pairs
 from basketflow.operators.skew import HotKeys, lookup
 from basketflow.session import partitions_for
 from basketflow.sources.scratch import materialize, materialize_if_large, materialize_together
@@ -67,7 +67,7 @@ def _group_sizes(members: DataFrame, tile_products: int) -> DataFrame:
     """The ``size`` and counting ``steps`` of each group larger than a tile. One row with no group sums up the rest."""
     size = F.col("count")
     pooled = members.groupBy("group").count().groupBy(F.when(size > tile_products, F.col("group")).alias("group"))
-    return pooled.agg(F.max(size).alias("size"), F.sum(size**2).alias("steps"))
+    return pooled.agg(F.max(size).alias("size"), F.sum(size**2 / 2).alias("steps"))
 
 
 def _masked_groups(members: DataFrame, sizes: DataFrame) -> list:
@@ -89,8 +89,8 @@ def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
     return placed.agg(F.count("*").alias("support"), F.array(*words).alias("mask"))
 
 
-def _blocks(members: DataFrame, tile_products: int, blocks: int, partitions: int) -> DataFrame:
-    """Rows of (block, own, others): some products of one group that belong to the block, and some of their companions.
+def _tiles(members: DataFrame, tile_products: int, blocks: int, partitions: int) -> DataFrame:
+    """Rows of (own, others): some products of one group, each with its block, and some of their companions.
 
     A large group is cut into chunks, and each two chunks make a tile. So no array is much longer than a chunk.
     """
@@ -110,50 +110,28 @@ def _blocks(members: DataFrame, tile_products: int, blocks: int, partitions: int
             F.collect_list(F.when(F.col("chunk") == F.col("second"), member)).alias("seconds"),
         )
         .select(F.stack(F.lit(2), "firsts", "seconds", mirrored, "firsts").alias("own", "others"))
-        .withColumn("others", F.struct("others.product_id", "others.support", "others.mask"))
-        .withColumn("block", F.explode(F.array_distinct("own.block")))
-        .withColumn("own", F.filter("own", lambda product: product.block == F.col("block")))
-        .withColumn("own", F.struct("own.product_id", "own.support", "own.mask"))
+        .where(F.isnotnull("own"))
     )
 
 
-class _Lists:
-    """Lists of products as their ``lengths`` and a code per entry. ``ids``, ``supports`` and ``masks`` go by code."""
+def _count_block(block: pa.Table, ranking: Ranking, groups_per_share: int) -> pa.Table:
+    """Each product's best partners among the block's pairs, and all counts of which the block holds only a share."""
+    (ids, supports, masks), rarer, other, in_others = count_pairs(block["parcel"].to_pylist())
+    in_masked, is_partial = np.zeros_like(in_others), (supports > groups_per_share)[rarer]
+    for word in masks.T:
+        in_masked += np.bitwise_count(word[rarer] & word[other])
+    complete = np.flatnonzero((in_masked + in_others >= ranking.min_shared) & ~is_partial)
 
-    def __init__(self, lists: pa.ChunkedArray):
-        ids, supports, masks = lists.combine_chunks().flatten()
-        self.lengths = ids.value_lengths().to_numpy()
-        self.codes, self.ids = pd.factorize(ids.flatten().to_numpy())
-        entry_of_code = np.zeros(len(self.ids), np.int64)
-        entry_of_code[self.codes] = np.arange(len(self.codes))
-        self.supports = supports.flatten().to_numpy()[entry_of_code]
-        self.masks = mask_matrix(masks.flatten().take(entry_of_code))
+    def seen_from(own: np.ndarray, partner: np.ndarray) -> pa.Table:
+        shared = in_masked[complete] + in_others[complete]
+        score = ranking.score(shared, supports[own[complete]], supports[partner[complete]])
+        ordered = complete[np.lexsort((ids[partner[complete]], -score, own[complete]))]
+        places = np.arange(len(ordered)) - np.searchsorted(own[ordered], own[ordered])
+        kept = np.concatenate([ordered[places < ranking.count], np.flatnonzero(is_partial)])
+        pairs = [values[side[kept]] for side in (own, partner) for values in (ids, supports)]
+        return pa.table([*pairs, in_masked[kept], in_others[kept]], COUNTS)
 
-
-def _multiply(own: _Lists, others: _Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The non-zero cells of the sparse product: own code, other code, and the number of lists in which they meet."""
-    widths, ends = np.repeat(others.lengths, own.lengths), np.repeat(others.lengths.cumsum(), own.lengths)
-    met = others.codes[np.repeat(ends - widths.cumsum(), widths) + np.arange(widths.sum())]
-    cells, counts = np.unique(np.repeat(own.codes * len(others.ids), widths) + met, return_counts=True)
-    return *np.divmod(cells, len(others.ids)), counts
-
-
-def _count_block(block: pa.Table, ranking: Ranking) -> pa.Table:
-    """The best partners of the block's products, and all partial counts of those that it holds only a share of."""
-    own, others = _Lists(block["own"]), _Lists(block["others"])
-    rows, columns, in_others = _multiply(own, others)
-    in_masked = np.zeros_like(in_others)
-    for own_word, word in zip(own.masks.T, others.masks.T):
-        in_masked += np.bitwise_count(own_word[rows] & word[columns])
-    in_play = (in_masked + in_others >= ranking.min_shared) | (own.supports > GROUPS_PER_SHARE)[rows]
-    rows, columns, in_masked, in_others = (values[in_play] for values in (rows, columns, in_masked, in_others))
-
-    found = [own.ids[rows], own.supports[rows], others.ids[columns], others.supports[columns], in_masked, in_others]
-    counts = pd.DataFrame(dict(zip(COUNTS, found)), dtype="int64").query("product_id != partner_id")
-    score = ranking.score(counts.in_masked + counts.in_others, counts.support, counts.partner_support)
-    ordered = counts.iloc[np.lexsort((counts.partner_id, -score))]
-    kept = (ordered.groupby("product_id").cumcount() < ranking.count) | (ordered.support > GROUPS_PER_SHARE)
-    return pa.Table.from_pandas(ordered[kept], preserve_index=False)
+    return pa.concat_tables([seen_from(rarer, other), seen_from(other, rarer)])
 
 
 def _partners_by_mask(products: DataFrame, ranking: Ranking) -> DataFrame:
@@ -192,17 +170,18 @@ def top_partners(members: DataFrame, ranking: Ranking, tile_products: int = TILE
 
     sized = lookup(members.where(unmasked), sizes, "group")
     described = lookup(sized, products, "product_id", "inner", HotKeys(members, "product_id"))
+    groups_per_share, schema = GROUPS_PER_SHARE, ", ".join(f"{name} bigint" for name in COUNTS)
     counted = (
-        _blocks(described, tile_products, blocks, partitions)
+        _tiles(described, tile_products, blocks, partitions)
+        .mapInArrow(pack_pairs, PARCELS)
         .repartitionById(partitions, "block")
         .groupBy("block")
-        .applyInArrow(lambda block: _count_block(block, ranking), ", ".join(f"{name} bigint" for name in COUNTS))
-        .groupBy(PAIR)
-        .agg((F.max("in_masked") + F.sum("in_others")).alias("shared"))
+        .applyInArrow(lambda block: _count_block(block, ranking, groups_per_share), schema)
     )
     if len(masked) >= ranking.min_shared:
-        counted = counted.union(_partners_by_mask(products, ranking)).groupBy(PAIR).agg(F.max("shared").alias("shared"))
-    return ranking.best(counted)
+        counted = counted.union(_partners_by_mask(products, ranking).withColumn("in_others", F.lit(0)))
+    pairs = counted.repartition(partitions, "product_id").groupBy(PAIR)
+    return ranking.best(pairs.agg((F.max("in_masked") + F.sum("in_others")).alias("shared")))
 
 
 def bought_together(

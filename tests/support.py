@@ -97,8 +97,7 @@ def stop_at(owner: object, name: str, call: int):
 
 
 @contextmanager
-def stages_run(spark: SparkSession):
-    """Yields a list that is filled, when the block ends, with (rows read from files, tasks) for each of its stages."""
+def _stage_attempts(spark: SparkSession):
     context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -107,10 +106,28 @@ def stages_run(spark: SparkSession):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
+@contextmanager
+def stages_run(spark: SparkSession):
+    """Yields a list that is filled, when the block ends, with (rows read from files, tasks) for each of its stages."""
+    stages = []
+    with _stage_attempts(spark) as attempts:
+        yield stages
     stages += [(attempt.inputRecords(), attempt.numCompleteTasks()) for attempt in attempts]
 
 
+@contextmanager
+def shuffled(spark: SparkSession):
+    """Yields a dict that is filled, when the block ends, with the ``rows`` and ``bytes`` that it shuffled."""
+    totals = {}
+    with _stage_attempts(spark) as attempts:
+        yield totals
+    totals["rows"] = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    totals["bytes"] = sum(attempt.shuffleWriteBytes() for attempt in attempts)
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     return run_sql(f"FROM {table}", data_dir)
 

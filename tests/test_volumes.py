@@ -1,12 +1,19 @@
 """How much the jobs shuffle, write and hold in memory. The purchases here are made up for the tests."""
 
+import random
 import tracemalloc
+from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from basketflow.operators import tokens
+from basketflow.operators import cooccurrence, tokens
+from basketflow.plans import recommending, recommending_sql
 from basketflow.sources.vocabulary import VocabularyFile
+from tests.made_up import write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled
 
 
 def test_encoding_holds_few_rows_of_a_batch_as_python_lists(spark, monkeypatch):
@@ -19,3 +26,29 @@ def test_encoding_holds_few_rows_of_a_batch_as_python_lists(spark, monkeypatch):
         assert tracemalloc.get_traced_memory()[1] < 8 * 2**20
     finally:
         tracemalloc.stop()
+
+
+@pytest.fixture(scope="module")
+def shop_dir(tmp_path_factory):
+    """100 customers have each bought 200 of 6,000 products, which makes two million pairs."""
+    chance = random.Random(1)
+    bought = [(customer, product) for customer in range(100) for product in chance.sample(range(-3000, 3000), 200)]
+    lines = [
+        {"line_id": number, "customer_id": customer, "product_id": product, "loaded_on": date(2024, 1, 1)}
+        for number, (customer, product) in enumerate(bought)
+    ]
+    kind = {"category": "Coats", "production_cost": Decimal(10)}
+    products = [{"product_id": product, "sub_category": str(product % 90), **kind} for product in range(-3000, 3000)]
+    return write_tables(tmp_path_factory.mktemp("shop"), transaction_lines=lines, products=products)
+
+
+def check_in_many_blocks(spark, shop_dir, monkeypatch, job):
+    monkeypatch.setattr(cooccurrence, "STEPS_PER_BLOCK", 50_000)
+    with shuffled(spark) as moved:
+        found = rows_of(getattr(recommending, job)(spark, shop_dir))
+    assert_same_rows(found, run_sql(getattr(recommending_sql, job.upper()), shop_dir))
+    assert moved["bytes"] < 4_000_000
+
+
+def test_a_pair_of_products_is_shuffled_in_a_few_bytes(spark, shop_dir, monkeypatch):
+    check_in_many_blocks(spark, shop_dir, monkeypatch, "similar_products")
