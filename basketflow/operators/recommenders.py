@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.dimensions import KIND, customer_lines, kind_ids, with_price_tier, with_product
-from basketflow.operators.ordering import number_rows, top_rows
+from basketflow.operators.ordering import number_all_rows, number_rows, top_rows
 from basketflow.operators.popularity import most_lines_first
 from basketflow.operators.sequences import LIST_LENGTH
 from basketflow.operators.skew import HotKeys, aggregate_per_key, lookup
@@ -14,10 +14,14 @@ LINK = ["product_id", "neighbor_id", "common_buyers"]
 NICHE = ["category", "price_tier"]
 
 
-def _votes(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Each product that a customer owns, with the array of its ``neighbors``, which is no longer than their list."""
+def _neighbor_lists(neighbors: DataFrame) -> DataFrame:
+    """Each product with the array of its ``neighbors``, which is no longer than their list."""
     listed = F.collect_list(F.struct(*neighbors.drop("product_id").columns)).alias("neighbors")
-    lists = materialize_if_large(neighbors.groupBy("product_id").agg(listed), "neighbor-lists")
+    return materialize_if_large(neighbors.groupBy("product_id").agg(listed), "neighbor-lists")
+
+
+def _votes(lines: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each product that a customer owns, with its row of the neighbor lists."""
     owned = lines.select("customer_id", "product_id").dropna().distinct()
     return lookup(owned, lists, "product_id", hot=HotKeys(lines, "product_id"))
 
@@ -27,7 +31,7 @@ def _candidates(votes: DataFrame, detail: Column) -> DataFrame:
 
     Each owned product casts an empty vote for itself, which rules it out within the same aggregation.
     """
-    ballots = votes.select("customer_id", "product_id", F.inline_outer(F.array_append("neighbors", F.lit(None))))
+    ballots = votes.select("*", F.inline_outer(F.array_append("neighbors", F.lit(None))))
     return (
         ballots.withColumn("product_id", F.coalesce("neighbor_id", "product_id"))
         .groupBy("customer_id", "product_id")
@@ -43,19 +47,20 @@ def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
 def explained_recommendations(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Five unowned products per buyer, scored by the buyers they share with owned products, and the main reason.
 
-    Links get ids that rise from the strongest to the weakest. The main reason is then just the lowest id, which Spark
-    can aggregate by hashing, where a maximum over two columns would make it sort every vote.
+    The voting products are numbered by id, and after the shuffle that number and a vote's strength are folded into one.
+    The main reason is then just the lowest, which Spark can aggregate by hashing, where a maximum over two columns
+    would make it sort every vote.
     """
-    by_strength = materialize(neighbors.select(LINK), "neighbors").orderBy(F.desc("common_buyers"), "product_id")
-    links = materialize(by_strength.withColumn("link_id", F.monotonically_increasing_id()), "links")
+    lists = number_all_rows(_neighbor_lists(materialize(neighbors.select(LINK), "neighbors")), ["product_id"])
+    weakness = F.col("position") - F.col("common_buyers") * F.col("group_size")
+    reason = F.min_by("voter_id", weakness).alias("because_product_id")
 
     def choose(votes: DataFrame) -> DataFrame:
-        return _best(_candidates(votes, F.min("link_id").alias("link_id")), ["customer_id"], LIST_LENGTH)
+        signed = votes.withColumn("voter_id", F.col("product_id"))
+        return _best(_candidates(signed, reason), ["customer_id"], LIST_LENGTH)
 
-    best = aggregate_per_key(_votes(lines, links), HotKeys(lines, "customer_id"), choose)
-    reasons = links.select("link_id", F.col("product_id").alias("because_product_id"))
-    explained = lookup(materialize(best, "best-candidates"), reasons, "link_id")
-    return explained.select("customer_id", "rank", "product_id", "score", "because_product_id")
+    best = aggregate_per_key(_votes(lines, materialize(lists, "numbered-lists")), HotKeys(lines, "customer_id"), choose)
+    return best.select("customer_id", "rank", "product_id", "score", "because_product_id")
 
 
 def diverse_recommendations(lines: DataFrame, products: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def diverse_recommendations(lines: DataFrame, products: DataFrame, neighbors: Da
         per_kind = _best(_candidates(votes, F.max("kind").alias("kind")), ["customer_id", "kind"], 1)
         return _best(per_kind, ["customer_id"], LIST_LENGTH)
 
-    votes = _votes(lines, lookup(neighbors, kinds, "neighbor_id", "inner"))
+    votes = _votes(lines, _neighbor_lists(lookup(neighbors, kinds, "neighbor_id", "inner")))
     best = aggregate_per_key(votes, HotKeys(lines, "customer_id"), choose)
     named = with_product(best, products, *KIND, hot=HotKeys(lines, "product_id"))
     return named.select("customer_id", "rank", "product_id", *KIND, "score")

@@ -52,3 +52,7 @@ def check_in_many_blocks(spark, shop_dir, monkeypatch, job):
 
 def test_a_pair_of_products_is_shuffled_in_a_few_bytes(spark, shop_dir, monkeypatch):
     check_in_many_blocks(spark, shop_dir, monkeypatch, "similar_products")
+
+
+def test_explained_lists_shuffle_little(spark, shop_dir, monkeypatch):
+    check_in_many_blocks(spark, shop_dir, monkeypatch, "explained_recommendations")
