@@ -56,3 +56,7 @@ def test_a_pair_of_products_is_shuffled_in_a_few_bytes(spark, shop_dir, monkeypa
 
 def test_explained_lists_shuffle_little(spark, shop_dir, monkeypatch):
     check_in_many_blocks(spark, shop_dir, monkeypatch, "explained_recommendations")
+
+
+def test_diverse_lists_shuffle_little(spark, shop_dir, monkeypatch):
+    check_in_many_blocks(spark, shop_dir, monkeypatch, "diverse_recommendations")
