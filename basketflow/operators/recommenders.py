@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.dimensions import KIND, customer_lines, kind_ids, with_price_tier, with_product
+from basketflow.operators.dimensions import KIND, LineKeys, customer_lines, kind_ids, with_price_tier, with_product
 from basketflow.operators.ordering import number_all_rows, number_rows, top_rows
 from basketflow.operators.popularity import most_lines_first
 from basketflow.operators.sequences import LIST_LENGTH
@@ -87,17 +87,28 @@ def _niche_rankings(lines: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(ranked.drop("group_size"), "niche-rankings")
 
 
-def budget_recommendations(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Five unbought best sellers from the category and price tier in which each buyer has most lines.
+def _usual_niches(owned: DataFrame, *further: Column) -> DataFrame:
+    """The niche in which each customer has most ``lines``, with any ``further`` aggregates of those lines."""
+    shares = owned.groupBy("customer_id", *NICHE).agg(F.count("*").alias("lines"), *further)
+    return top_rows(shares, ["customer_id"], [F.desc("lines"), *NICHE], 1)
 
-    Buyers are never paired with their whole niche. The first five free positions each lie within five places after
-    the start or after an owned position, so only those places are looked at.
-    """
-    rankings, hot = _niche_rankings(lines, products), HotKeys(lines, "customer_id")
-    owned = lookup(customer_lines(lines).select("customer_id", "product_id"), rankings, "product_id", "inner")
-    shares = owned.groupBy("customer_id", *NICHE).agg(F.count("*").alias("lines"))
-    niches = materialize(top_rows(shares, ["customer_id"], [F.desc("lines"), *NICHE], 1), "niches")
 
+def _free_positions(owned: DataFrame, hot: HotKeys) -> DataFrame:
+    """The first five positions that each ordinary customer does not own in their usual niche, from one shuffle."""
+    niches = _usual_niches(hot.gather(owned), F.collect_set("position").alias("taken"))
+    leading = F.sequence(F.lit(1), F.array_size("taken").cast("bigint") + LIST_LENGTH)
+    free = F.slice(F.array_except(leading, "taken"), 1, LIST_LENGTH)
+    listed = niches.select("customer_id", *NICHE, F.posexplode(free).alias("rank", "position"))
+    return listed.withColumn("rank", F.col("rank") + 1)
+
+
+def _free_positions_of_hot(owned: DataFrame, hot: HotKeys) -> DataFrame:
+    """``_free_positions`` without bringing a customer's lines together.
+
+    The first five free positions each lie within five places after the start or after an owned position, so only those
+    places are looked at.
+    """
+    niches = materialize(_usual_niches(owned), "niches")
     usual = niches.select("customer_id", F.struct(*NICHE).alias("niche"), "lines")
     in_the_way = (F.struct(*NICHE) == F.col("niche")) & (F.col("position") < F.col("lines") + LIST_LENGTH)
     taken = lookup(owned, usual, "customer_id", "inner", hot).where(in_the_way)
@@ -109,6 +120,23 @@ def budget_recommendations(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.min("step").alias("step"))
         .where(F.col("step") > 0)
     )
-    first_free = top_rows(free, ["customer_id"], ["position"], LIST_LENGTH)
+    return top_rows(free, ["customer_id"], ["position"], LIST_LENGTH).drop("step")
+
+
+def budget_recommendations(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Five unbought best sellers from the category and price tier in which each buyer has most lines.
+
+    Buyers are never paired with their whole niche, only with the first positions in it that they do not own.
+    """
+    rankings, hot = _niche_rankings(lines, products), LineKeys.of(lines)
+
+    def owned(purchases: DataFrame) -> DataFrame:
+        return lookup(purchases, rankings, "product_id", "inner", hot.products)
+
+    first_free = hot.customers.route(
+        customer_lines(lines).select("customer_id", "product_id"),
+        lambda ordinary: _free_positions(owned(ordinary), hot.customers),
+        lambda large: _free_positions_of_hot(owned(large), hot.customers),
+    )
     chosen = lookup(materialize(first_free, "free-positions"), rankings, [*NICHE, "position"], "inner")
     return chosen.select("customer_id", "rank", "product_id", *NICHE, "line_count")

@@ -13,7 +13,7 @@ from basketflow.operators import cooccurrence, tokens
 from basketflow.plans import recommending, recommending_sql
 from basketflow.sources.vocabulary import VocabularyFile
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, shuffled
+from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, shuffled, table_rows
 
 
 def test_encoding_holds_few_rows_of_a_batch_as_python_lists(spark, monkeypatch):
@@ -60,3 +60,11 @@ def test_explained_lists_shuffle_little(spark, shop_dir, monkeypatch):
 
 def test_diverse_lists_shuffle_little(spark, shop_dir, monkeypatch):
     check_in_many_blocks(spark, shop_dir, monkeypatch, "diverse_recommendations")
+
+
+def test_budget_lists_shuffle_the_lines_of_ordinary_customers_once(spark):
+    data_dir = sample_dir("sf0.01")
+    with shuffled(spark) as moved:
+        found = rows_of(recommending.budget_recommendations(spark, data_dir))
+    assert_same_rows(found, run_sql(recommending_sql.BUDGET_RECOMMENDATIONS, data_dir))
+    assert moved["rows"] < 1.2 * len(table_rows(data_dir, "transaction_lines"))
