@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.sources.filesystem import exists, keep_earlier, read_text, write_text
+from basketflow.sources.scratch import materialize, scratch_scope
 from basketflow.sources.tables import read_folders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -47,14 +48,22 @@ class BatchTable:
     def _is_finished(self, first: int, count: int = 1) -> bool:
         return exists(self.spark, f"{self._folder(first, count)}/_SUCCESS")
 
-    def _write(self, rows: DataFrame, first: int, count: int = 1) -> None:
+    def _store(self, rows: DataFrame, first: int, count: int = 1) -> None:
         keep_earlier(self.spark, self._folder(first, count))
         writer = rows.write
         if self.cluster_by:
-            clustered = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
-            writer = clustered.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS)
+            ordered = rows.sortWithinPartitions(*self.cluster_by)
+            writer = ordered.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS)
         writer.option(MARK_SUCCESS, True).parquet(self._folder(first, count))
 
+    def _write(self, rows: DataFrame, first: int, count: int = 1) -> None:
+        if not self.cluster_by:
+            self._store(rows, first, count)
+            return
+        # Spark goes through the rows once to choose the ranges and again to fill them.
+        with scratch_scope(self.spark):
+            self._store(materialize(rows, "unclustered").repartitionByRange(*self.cluster_by), first, count)
+
     def _cover(self, first: int, end: int) -> Iterator[str]:
         while first < end:
             count = 1
@@ -79,16 +88,22 @@ class BatchTable:
         """The rows of one batch."""
         return self.read(batch, batch + 1)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+    def _keys_near(self, rows: DataFrame, key: str) -> DataFrame:
+        stored = self.read().select(key)
+        if self.next_batch() == 0:
+            return stored
+        return stored.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+
+    def unseen(self, rows: DataFrame, key: str, repeats_are_rare: bool = False) -> DataFrame:
         """The distinct ``rows`` whose ``key`` is not stored yet.
 
         Where keys are handed out in order of arrival, their range rules out nearly all stored files by their footers.
+        With ``repeats_are_rare`` the keys alone are compared first, and whole rows are shuffled only if one repeats.
         """
-        fresh = rows.distinct()
-        if self.next_batch() == 0:
-            return fresh
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        return fresh.join(self.read().where(F.col(key).between(low, high)), key, "left_anti")
+        stored = self._keys_near(rows, key)
+        if repeats_are_rare and rows.select(key).union(stored).groupBy(key).count().where("count > 1").isEmpty():
+            return rows
+        return rows.distinct().join(stored, key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Write the next batch."""

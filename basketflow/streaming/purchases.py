@@ -58,7 +58,8 @@ class PurchaseHistory:
 
     def _unseen_parts(self, lines: DataFrame) -> list[DataFrame]:
         parts = {self.lines: customer_lines(lines), self.unassigned: lines.where(F.isnull("customer_id"))}
-        return run_together(self.spark, *(partial(table.unseen, rows, "line_id") for table, rows in parts.items()))
+        searches = (partial(table.unseen, rows, "line_id", repeats_are_rare=True) for table, rows in parts.items())
+        return run_together(self.spark, *searches)
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The distinct lines whose id is not stored yet."""

@@ -105,6 +105,28 @@ def test_compaction_keeps_the_content_and_shortens_the_read(spark, tmp_path, mon
     assert table.read_batch(2).collect() == [(4,)]
 
 
+def test_a_clustered_batch_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = BatchTable(spark, str(tmp_path), "id bigint", cluster_by=["id"])
+    table.append(spark.range(500).mapInArrow(counting, "id bigint"))
+    assert computed.value == table.read().count() == 500
+
+
+def test_whole_rows_are_compared_only_if_a_key_repeats(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(0, 6, 2))
+    odd = spark.range(1, 6, 2)
+    assert table.unseen(odd, "id", repeats_are_rare=True) is odd
+    for repeating in (odd.union(odd), spark.range(6)):
+        assert_same_rows(table.unseen(repeating, "id", repeats_are_rare=True), odd)
+
+
 def test_a_folder_belongs_to_one_set_of_settings(spark, tmp_path):
     claim_folder(spark, str(tmp_path), {"seed": 1})
     claim_folder(spark, str(tmp_path), {"seed": 1})
