@@ -54,7 +54,7 @@ class BatchTable:
         if self.cluster_by:
             ordered = rows.sortWithinPartitions(*self.cluster_by)
             writer = ordered.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS)
-        writer.option(MARK_SUCCESS, True).parquet(self._folder(first, count))
+        writer.option(MARK_SUCCESS, True).parquet(self._folder(first, count), compression="zstd")
 
     def _write(self, rows: DataFrame, first: int, count: int = 1) -> None:
         if not self.cluster_by:
@@ -105,10 +105,10 @@ class BatchTable:
             return rows
         return rows.distinct().join(stored, key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Write the next batch."""
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Write the next batch. Rows that are already ``gathered`` by the clustering are sorted where they lie."""
         end, count = self.next_batch() + 1, COMPACT_EVERY
-        self._write(rows, end - 1)
+        (self._store if gathered else self._write)(rows, end - 1)
         while self.compact and end % count == 0:
             self._write(self.compact(self.read(end - count, end)), end - count, count)
             count *= COMPACT_EVERY

@@ -16,8 +16,8 @@ from basketflow.operators.examples import purchase_bullets, with_prompt
 from basketflow.operators.generation import Generator, generate
 from basketflow.operators.model_lists import complete_lists
 from basketflow.operators.popularity import BestSellers
-from basketflow.operators.skew import HotKeys
-from basketflow.session import run_together
+from basketflow.operators.skew import HotKeys, aggregate_per_key
+from basketflow.session import partitions_for, run_together
 from basketflow.sources.batch_table import BatchTable, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
@@ -83,9 +83,9 @@ class CustomerTable(UpsertTable):
         super().__init__(history.spark, f"{history.folder}/{name}", schema, CUSTOMER, clustered)
         self.history = history
 
-    def before(self, batch: int, buyers: IdRanges) -> DataFrame:
+    def before(self, batch: int, buyers: IdRanges, partitions: int) -> DataFrame:
         """The rows that a batch's buyers had before it."""
-        return self.newest(touched_by(buyers.narrow(self.versions.read(before=batch)), buyers.batch, CUSTOMER))
+        return self.newest(buyers.gather(self.versions.read(before=batch), partitions))
 
 
 class LiveProfiles(CustomerTable):
@@ -107,27 +107,42 @@ class LiveProfiles(CustomerTable):
         stored = self.history.lines
         run_together(
             self.history.spark,
-            partial(catch_up, self.tastes, stored, lambda batch: profiles.taste_counts(stored.read_batch(batch))),
-            partial(catch_up, self.invoices, stored, lambda batch: stored.read_batch(batch).select(INVOICE).distinct()),
+            partial(catch_up, self.tastes, stored, self._new_tastes, gathered=True),
+            partial(catch_up, self.invoices, stored, self._new_invoices, gathered=True),
         )
         self.follow(stored, self._refreshed)
 
-    def _totals(self, batch: int, buyers: IdRanges) -> DataFrame:
-        added = profiles.purchase_totals(buyers.batch)
-        stored = self.before(batch, buyers).select(added.columns)
+    def buyers(self, batch: int) -> IdRanges:
+        """The customers of a batch, with its invoices."""
+        return IdRanges(self.invoices.read_batch(batch), "customer_id")
+
+    def _new_tastes(self, batch: int) -> DataFrame:
+        lines = self.history.lines.read_batch(batch)
+
+        def in_ranges(ordinary: DataFrame) -> DataFrame:
+            return profiles.taste_counts(ordinary.repartitionByRange(partitions_for(lines), "customer_id"))
+
+        return HotKeys(lines, "customer_id").route(lines, in_ranges, profiles.taste_counts)
+
+    def _new_invoices(self, batch: int) -> DataFrame:
+        lines = self.history.lines.read_batch(batch)
+        return lines.select(INVOICE).repartitionByRange(partitions_for(lines), *INVOICE).distinct()
+
+    def _totals(self, batch: int, lines: DataFrame, buyers: IdRanges) -> DataFrame:
+        added = aggregate_per_key(lines, HotKeys(lines, "customer_id"), profiles.purchase_totals)
+        stored = self.before(batch, buyers, partitions_for(lines)).select(added.columns)
         # An invoice that began in an earlier batch is counted there and again here, so one order is taken back.
         continued = touched_by(buyers.narrow(self.invoices.read(before=batch), "invoice_id"), buyers.batch, INVOICE)
         taken_back = continued.distinct().select("customer_id", F.lit(-1).alias("total_orders"))
         return profiles.add_totals(stored.union(added).unionByName(taken_back, allowMissingColumns=True))
 
     def _refreshed(self, batch: int) -> DataFrame:
-        lines = self.history.lines.read_batch(batch)
-        buyers = IdRanges(lines, "customer_id")
+        lines, buyers = self.history.lines.read_batch(batch), self.buyers(batch)
         # Stored counts are already summed per batch, so even the busiest customer has few rows.
-        tastes = touched_by(buyers.narrow(self.tastes.read(before=batch + 1)), lines, CUSTOMER)
-        favorites = profiles.favorites(profiles.add_taste_counts(tastes.repartition("customer_id")))
-        people = touched_by(buyers.narrow(self.people, clustered=False), lines, CUSTOMER)
-        return profiles.assemble_profiles(self._totals(batch, buyers).join(favorites, "customer_id", "left"), people)
+        tastes = buyers.gather(self.tastes.read(before=batch + 1), partitions_for(lines))
+        favorites = profiles.favorites(profiles.add_taste_counts(tastes))
+        summaries = self._totals(batch, lines, buyers).join(favorites, "customer_id", "left")
+        return profiles.assemble_profiles(summaries, buyers.gather(self.people, partitions_for(lines), clustered=False))
 
 
 class LivePrompts(CustomerTable):
@@ -145,7 +160,7 @@ class LivePrompts(CustomerTable):
     def _refreshed(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
         # A customer's last five lines are among their last five so far and the new ones, however late those are.
-        earlier = self.before(batch, IdRanges(lines, "customer_id"))
+        earlier = self.before(batch, self.profiles.buyers(batch), partitions_for(lines))
         bullets = earlier.select("customer_id", F.inline("recent")).union(purchase_bullets(lines))
         prompted = with_prompt(self.profiles.versions.read_batch(batch), bullets)
         return prompted.select("customer_id", "line_count", "prompt", "recent")

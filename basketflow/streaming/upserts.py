@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
 from basketflow.operators.skew import lookup
-from basketflow.session import fits_broadcast
+from basketflow.session import fits_broadcast, partitions_for
 from basketflow.sources.batch_table import BatchTable
 
 MOST_IDS = 100_000
@@ -22,10 +22,12 @@ MOST_RANGES = 256
 MOST_WIDE_RANGES = 8
 
 
-def catch_up(follower: BatchTable, source: BatchTable, derive: Callable[[int], DataFrame]) -> None:
+def catch_up(
+    follower: BatchTable, source: BatchTable, derive: Callable[[int], DataFrame], gathered: bool = False
+) -> None:
     """Append ``derive(n)`` for each batch n that ``source`` has and ``follower`` lacks."""
     for batch in range(follower.next_batch(), source.next_batch()):
-        follower.append(derive(batch))
+        follower.append(derive(batch), gathered)
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,6 +68,15 @@ class IdRanges:
             stored = stored.where(F.col(name).between(*self.batch.agg(F.min(name), F.max(name)).first()))
         return stored.where(self._condition(clustered))
 
+    def gather(self, stored: DataFrame, partitions: int, clustered: bool = True) -> DataFrame:
+        """The stored rows of the batch's ids, in one shuffle that later steps by id reuse. No id may have very many."""
+        ids, near = self.batch.select(self.column).distinct(), self.narrow(stored, clustered=clustered)
+        if fits_broadcast(ids):
+            return near.join(F.broadcast(ids), self.column, "left_semi").repartition(partitions, self.column)
+        # Spark would move a semi join below the repartitioning, and then shuffle twice.
+        near, ids = (side.repartition(partitions, self.column) for side in (near, ids))
+        return near.join(ids.hint("shuffle_hash"), self.column)
+
 
 class UpsertTable:
     """One current row per key. An upsert appends the changed rows, and the row with the highest ``batch`` counts."""
@@ -80,7 +91,8 @@ class UpsertTable:
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        return self.newest(self.versions.read())
+        versions = self.versions.read()
+        return self.newest(versions.repartition(partitions_for(versions), *self.keys))
 
     def follow(self, source: BatchTable, changed_rows: Callable[[int], DataFrame]) -> None:
         """Upsert ``changed_rows(n)`` for each new batch n of ``source``."""

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import cooccurrence, tokens
 from basketflow.plans import recommending, recommending_sql
+from basketflow.plans.inputs import profile_inputs
+from basketflow.sources.scratch import scratch_path
 from basketflow.sources.vocabulary import VocabularyFile
+from basketflow.streaming.purchases import LiveProfiles, PurchaseHistory
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, shuffled, table_rows
+from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, settings, shuffled, table_rows
 
 
 def test_encoding_holds_few_rows_of_a_batch_as_python_lists(spark, monkeypatch):
@@ -68,3 +71,18 @@ def test_budget_lists_shuffle_the_lines_of_ordinary_customers_once(spark):
         found = rows_of(recommending.budget_recommendations(spark, data_dir))
     assert_same_rows(found, run_sql(recommending_sql.BUDGET_RECOMMENDATIONS, data_dir))
     assert moved["rows"] < 1.2 * len(table_rows(data_dir, "transaction_lines"))
+
+
+def merge_in_halves(spark, data_dir, follower):
+    lines, products, people = profile_inputs(spark, data_dir)
+    table = follower(LiveProfiles(PurchaseHistory(scratch_path(spark, "live"), products), people))
+    [(middle,)] = lines.agg(F.avg("line_id")).collect()
+    for half in (F.col("line_id") < middle, F.col("line_id") >= middle):
+        table.merge(lines.where(half))
+
+
+def test_live_profiles_shuffle_few_bytes_for_each_line(spark):
+    data_dir = sample_dir("sf0.01")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffled(spark) as moved:
+        merge_in_halves(spark, data_dir, lambda profiles: profiles)
+    assert moved["bytes"] < 200 * len(table_rows(data_dir, "transaction_lines"))
