@@ -16,6 +16,7 @@ from basketflow.operators.examples import purchase_bullets, with_prompt
 from basketflow.operators.generation import Generator, generate
 from basketflow.operators.model_lists import complete_lists
 from basketflow.operators.popularity import BestSellers
+from basketflow.operators.sequences import latest_lines
 from basketflow.operators.skew import HotKeys, aggregate_per_key
 from basketflow.session import partitions_for, run_together
 from basketflow.sources.batch_table import BatchTable, keep_all
@@ -155,13 +156,15 @@ class LivePrompts(CustomerTable):
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and refresh the profiles and prompts of their customers."""
         self.profiles.merge(lines)
-        self.follow(self.profiles.versions, self._refreshed)
+        self.follow(self.profiles.versions, self._refreshed, gathered=True)
 
     def _refreshed(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
+        hot = HotKeys(lines, "customer_id")
+        new = hot.route(lines, keep_all, lambda large: latest_lines(large).drop("rank"))
         # A customer's last five lines are among their last five so far and the new ones, however late those are.
         earlier = self.before(batch, self.profiles.buyers(batch), partitions_for(lines))
-        bullets = earlier.select("customer_id", F.inline("recent")).union(purchase_bullets(lines))
+        bullets = earlier.select("customer_id", F.inline("recent")).union(hot.gather(purchase_bullets(new)))
         prompted = with_prompt(self.profiles.versions.read_batch(batch), bullets)
         return prompted.select("customer_id", "line_count", "prompt", "recent")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
 from basketflow.operators.skew import lookup
-from basketflow.session import fits_broadcast, partitions_for
+from basketflow.session import fits_broadcast, partitions_for, shuffle_partitions
 from basketflow.sources.batch_table import BatchTable
 
 MOST_IDS = 100_000
@@ -68,14 +68,22 @@ class IdRanges:
             stored = stored.where(F.col(name).between(*self.batch.agg(F.min(name), F.max(name)).first()))
         return stored.where(self._condition(clustered))
 
+    @cached_property
+    def _distinct(self) -> DataFrame:
+        return self.batch.select(self.column).distinct()
+
+    def place(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """Partition rows by id as ``gather`` does. A join by shuffle always has the session's partition count."""
+        count = partitions if fits_broadcast(self._distinct) else shuffle_partitions(rows.sparkSession)
+        return rows.repartition(count, self.column)
+
     def gather(self, stored: DataFrame, partitions: int, clustered: bool = True) -> DataFrame:
         """The stored rows of the batch's ids, in one shuffle that later steps by id reuse. No id may have very many."""
-        ids, near = self.batch.select(self.column).distinct(), self.narrow(stored, clustered=clustered)
+        ids, near = self._distinct, self.narrow(stored, clustered=clustered)
         if fits_broadcast(ids):
-            return near.join(F.broadcast(ids), self.column, "left_semi").repartition(partitions, self.column)
+            return self.place(near.join(F.broadcast(ids), self.column, "left_semi"), partitions)
         # Spark would move a semi join below the repartitioning, and then shuffle twice.
-        near, ids = (side.repartition(partitions, self.column) for side in (near, ids))
-        return near.join(ids.hint("shuffle_hash"), self.column)
+        return self.place(near, partitions).join(self.place(ids, partitions).hint("shuffle_hash"), self.column)
 
 
 class UpsertTable:
@@ -94,6 +102,6 @@ class UpsertTable:
         versions = self.versions.read()
         return self.newest(versions.repartition(partitions_for(versions), *self.keys))
 
-    def follow(self, source: BatchTable, changed_rows: Callable[[int], DataFrame]) -> None:
+    def follow(self, source: BatchTable, changed_rows: Callable[[int], DataFrame], gathered: bool = False) -> None:
         """Upsert ``changed_rows(n)`` for each new batch n of ``source``."""
-        catch_up(self.versions, source, lambda batch: changed_rows(batch).withColumn("batch", F.lit(batch)))
+        catch_up(self.versions, source, lambda batch: changed_rows(batch).withColumn("batch", F.lit(batch)), gathered)

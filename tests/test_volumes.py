@@ -14,7 +14,7 @@ from basketflow.plans import recommending, recommending_sql
 from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.scratch import scratch_path
 from basketflow.sources.vocabulary import VocabularyFile
-from basketflow.streaming.purchases import LiveProfiles, PurchaseHistory
+from basketflow.streaming.purchases import LiveProfiles, LivePrompts, PurchaseHistory
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, settings, shuffled, table_rows
 
@@ -86,3 +86,10 @@ def test_live_profiles_shuffle_few_bytes_for_each_line(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffled(spark) as moved:
         merge_in_halves(spark, data_dir, lambda profiles: profiles)
     assert moved["bytes"] < 200 * len(table_rows(data_dir, "transaction_lines"))
+
+
+def test_live_prompts_shuffle_few_bytes_for_each_line(spark):
+    data_dir = sample_dir("sf0.01")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffled(spark) as moved:
+        merge_in_halves(spark, data_dir, LivePrompts)
+    assert moved["bytes"] < 270 * len(table_rows(data_dir, "transaction_lines"))
