@@ -120,11 +120,18 @@ def leak_free_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multilingual_examples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, languages: Sequence[str] = examples.LANGUAGES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    languages: Sequence[str] = examples.LANGUAGES,
+    compression: str | None = "gzip",
 ) -> DataFrame:
-    """Make the examples once per description language. Exports ``multilingual_examples/lang=<code>`` as JSON Lines."""
+    """Make the examples once per description language. Exports ``multilingual_examples/lang=<code>`` as JSON Lines.
+
+    The text is many times the size of the purchases, so the parts are gzipped; ``compression=None`` leaves them plain.
+    """
     made = examples.translated_examples(*probed_inputs(spark, data_dir), languages)
-    return write_jsonl(made, f"{output_folder(spark, output_dir)}/multilingual_examples", ["lang"])
+    return write_jsonl(made, f"{output_folder(spark, output_dir)}/multilingual_examples", ["lang"], compression)
 
 
 def serving_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

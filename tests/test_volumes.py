@@ -1,5 +1,7 @@
 """How much the jobs shuffle, write and hold in memory. The purchases here are made up for the tests."""
 
+import gzip
+import json
 import random
 import tracemalloc
 from datetime import date
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import cooccurrence, tokens
-from basketflow.plans import recommending, recommending_sql
+from basketflow.plans import preparation, recommending, recommending_sql
 from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.scratch import scratch_path
 from basketflow.sources.vocabulary import VocabularyFile
@@ -93,3 +95,11 @@ def test_live_prompts_shuffle_few_bytes_for_each_line(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffled(spark) as moved:
         merge_in_halves(spark, data_dir, LivePrompts)
     assert moved["bytes"] < 270 * len(table_rows(data_dir, "transaction_lines"))
+
+
+def test_the_language_sets_are_gzipped_json_lines(spark, awkward_dir, tmp_path):
+    examples = preparation.multilingual_examples(spark, awkward_dir, tmp_path)
+    parts = [part.read_bytes() for part in tmp_path.glob("multilingual_examples/lang=zh/part-*")]
+    text = b"".join(map(gzip.decompress, parts))
+    assert_same_rows(list(map(json.loads, text.splitlines())), examples.where("lang = 'zh'").drop("lang"))
+    assert sum(map(len, parts)) < len(text) / 3
