@@ -41,7 +41,9 @@ def blocks(answer: Column) -> Column:
 
 def block_field(block: Column, name: str) -> Column:
     """One field of a block, verbatim. The price is a decimal, or null if it is not a plain amount."""
-    text = F.regexp_extract(block, BLOCK, BLOCK_FIELDS.index(name) + 1)
+    # No field holds a line feed. Every field starts from this same expression, so Spark matches a block only once.
+    fields = F.regexp_replace(block, BLOCK, "\n".join(f"${group + 1}" for group in range(len(BLOCK_FIELDS))))
+    text = F.substring_index(F.substring_index(fields, "\n", BLOCK_FIELDS.index(name) + 1), "\n", -1)
     if name == "price":
         amount = F.regexp_extract(F.replace(text, F.lit(",")), r"\A[0-9]{1,16}(?:\.[0-9]{1,2})?\z", 0)
         return amount.try_cast("decimal(18,2)").alias(name)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import cooccurrence, tokens
+from basketflow.operators.answers import recommendation_rows
 from basketflow.plans import preparation, recommending, recommending_sql
 from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.scratch import scratch_path
@@ -97,6 +98,16 @@ def test_live_prompts_shuffle_few_bytes_for_each_line(spark):
     assert moved["bytes"] < 270 * len(table_rows(data_dir, "transaction_lines"))
 
 
+def test_all_fields_of_a_block_come_from_one_match(spark, capsys):
+    # The answer is made up for the test.
+    block = "1. Coats - Long\nDescription: a $1 \\ coat\nColor: , Available Sizes: M\nPrice: $\nWhy: warm"
+    rows = recommendation_rows(spark.createDataFrame([(block,)], "prediction string"), [])
+    assert rows.collect() == [(1, "Coats", "Long", "a $1 \\ coat", "", "M", None, "warm")]
+    rows.explain("codegen")
+    # One pattern finds the blocks, one takes a block apart, and one checks the price.
+    assert capsys.readouterr().out.count(".matcher(") == 3
+
+
 def test_the_language_sets_are_gzipped_json_lines(spark, awkward_dir, tmp_path):
     examples = preparation.multilingual_examples(spark, awkward_dir, tmp_path)
     parts = [part.read_bytes() for part in tmp_path.glob("multilingual_examples/lang=zh/part-*")]
