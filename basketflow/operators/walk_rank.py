@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.sequences import product_steps
 from basketflow.operators.skew import SALT, HotKeys, lookup
-from basketflow.session import fits_broadcast, partitions_for
+from basketflow.session import partitions_for
 from basketflow.sources.scratch import materialize
 
 STEPS_PER_CHECK = 8
@@ -49,15 +49,14 @@ def product_walk_rank(
     in_catalog = lookup(lines, products.select("product_id"), "product_id", "left_semi")
     steps = materialize(product_steps(in_catalog, HotKeys(lines, "customer_id")), "product-steps")
     nodes, hot = materialize(_nodes(products, steps), "walk-nodes"), HotKeys(steps, "source")
-    small = fits_broadcast(nodes)
-    # The links are partitioned once and stay put. Only the far smaller table of visits moves in each step.
-    placement = ["target"] if small else ["source", SALT]
+    # The links are partitioned once and stay put. Only the far smaller table of visits moves in each step, and always
+    # by shuffle: a broadcast would take all of it through one machine again and again.
     links = hot.scatter(_links(nodes, steps, damping, hot))
-    links = links.repartition(partitions_for(steps), *placement).persist()
+    links = links.repartition(partitions_for(steps), "source", SALT).persist()
 
     def step(state: DataFrame) -> DataFrame:
         senders = hot.replicate(state.select(F.col("product_id").alias("source"), "visits"))
-        sent = links.join(senders.hint("broadcast" if small else "shuffle_hash"), ["source", SALT])
+        sent = links.join(senders.hint("shuffle_hash"), ["source", SALT])
         return sent.groupBy(F.col("target").alias("product_id")).agg(
             (1 + F.sum(F.col("visits") * F.col("share"))).alias("visits"),
             F.max(F.when(F.isnotnull("leak"), F.col("visits"))).alias("before"),

@@ -11,11 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.operators import cooccurrence, tokens
+from basketflow.operators import cooccurrence, tokens, walk_rank
 from basketflow.operators.answers import recommendation_rows
 from basketflow.plans import preparation, recommending, recommending_sql
 from basketflow.plans.inputs import profile_inputs
-from basketflow.sources.scratch import scratch_path
+from basketflow.sources.scratch import materialize, scratch_path
 from basketflow.sources.vocabulary import VocabularyFile
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, PurchaseHistory
 from tests.made_up import write_tables
@@ -114,3 +114,15 @@ def test_the_language_sets_are_gzipped_json_lines(spark, awkward_dir, tmp_path):
     text = b"".join(map(gzip.decompress, parts))
     assert_same_rows(list(map(json.loads, text.splitlines())), examples.where("lang = 'zh'").drop("lang"))
     assert sum(map(len, parts)) < len(text) / 3
+
+
+def test_the_walk_never_broadcasts_its_visits(spark, awkward_dir, monkeypatch, capsys):
+    def explaining(rows, name):
+        if name == "walk":
+            rows.explain()
+        return materialize(rows, name)
+
+    monkeypatch.setattr(walk_rank, "materialize", explaining)
+    recommending.product_walk_rank(spark, awkward_dir)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [source" in line and "Inner" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
