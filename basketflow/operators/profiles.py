@@ -137,9 +137,21 @@ def assemble_profiles(summaries: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def customer_profiles(
-    lines: DataFrame, products: DataFrame, people: DataFrame, hot: LineKeys | None = None
+    lines: DataFrame,
+    products: DataFrame,
+    people: DataFrame,
+    hot: LineKeys | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """One profile per customer on ``lines``. ``people`` holds their demographics."""
+    """One profile per customer on ``lines``. ``people`` holds their demographics.
+
+    Pass their ``purchase_totals`` as ``totals`` if they are at hand; invoices, times and amounts are then not shuffled.
+    """
     hot = hot or LineKeys.of(lines)
     described = with_product(customer_lines(lines).select(LINE_COLUMNS), products, *KIND, "color", hot=hot.products)
-    return assemble_profiles(aggregate_per_key(described, hot.customers, _summaries), people).select(PROFILE_COLUMNS)
+    if totals is None:
+        summaries = aggregate_per_key(described, hot.customers, _summaries)
+    else:
+        liked = aggregate_per_key(described, hot.customers, lambda rows: favorites(taste_counts(rows)))
+        summaries = totals.join(liked, "customer_id", "left")
+    return assemble_profiles(summaries, people).select(PROFILE_COLUMNS)

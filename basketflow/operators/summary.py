@@ -51,11 +51,11 @@ def top_categories(products: DataFrame, count: int = 5) -> DataFrame:
     return counts.orderBy(F.desc("count"), "category").limit(count).select(row.alias("row")).select("row.*")
 
 
-def purchase_behavior(lines: DataFrame) -> DataFrame:
+def purchase_behavior(lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """The average buyer's orders, spending and order value, and how many buyers yield a training example."""
     with_example = F.count_if(F.col("line_count") >= 2)
     return _measure(
-        with_order_rates(purchase_totals(customer_lines(lines))),
+        with_order_rates(purchase_totals(customer_lines(lines)) if totals is None else totals),
         _metric("avg_orders", real_value=F.avg("total_orders")),
         _metric("avg_spending", real_value=ratio(F.sum("total_spending"), F.count("*"))),
         _metric("avg_order_value", real_value=F.avg("avg_order_value")),
@@ -64,12 +64,12 @@ def purchase_behavior(lines: DataFrame) -> DataFrame:
     )
 
 
-def summary_statistics(retail: Retail, stores: DataFrame) -> DataFrame:
-    """All parts of the report in one table."""
+def summary_statistics(retail: Retail, stores: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """All parts of the report in one table. Pass the buyers' ``purchase_totals`` as ``totals`` if they are at hand."""
     parts = [
         dataset_overview(retail, stores),
         gender_distribution(retail.customers),
-        purchase_behavior(retail.lines),
+        purchase_behavior(retail.lines, totals),
         top_categories(retail.products),
     ]
     return reduce(DataFrame.unionByName, parts)

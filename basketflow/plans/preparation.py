@@ -12,7 +12,7 @@ from basketflow.operators.skew import HotKeys
 from basketflow.plans.inputs import probed_inputs, profile_inputs
 from basketflow.plans.loading import import_csv_folder
 from basketflow.session import run_together
-from basketflow.sources.scratch import output_folder
+from basketflow.sources.scratch import materialize, output_folder
 from basketflow.sources.sinks import write_jsonl, write_table
 from basketflow.sources.tables import read_retail, read_table, read_tables
 
@@ -154,10 +154,13 @@ def prepare_training_data(
     folder = output_folder(spark, output_dir)
     tables = f"{folder}/tables"
     import_csv_folder(spark, data_dir, tables, allow_bad_cells, delivery)
+    lines, products, people, hot = probed_inputs(spark, tables)
+    totals = materialize(profiles.purchase_totals(dimensions.customer_lines(lines)), "purchase-totals")
+    report = summary.summary_statistics(read_retail(spark, tables), read_table(spark, tables, "stores"), totals)
 
     def export_examples() -> DataFrame:
-        lines, products, _ = read_retail(spark, tables)
-        stored_profiles = customer_profiles(spark, tables, folder)
+        built = profiles.customer_profiles(lines, products, people, hot, totals)
+        stored_profiles = write_table(built, f"{folder}/customer_profiles")
         made = examples.render_examples(sequences.split_history(lines.select(LINE_COLUMNS)), products, stored_profiles)
         return write_jsonl(made.select(examples.EXAMPLE_COLUMNS), f"{folder}/training_data")
 
@@ -165,6 +168,6 @@ def prepare_training_data(
         spark,
         export_examples,
         partial(product_catalog, spark, tables, folder),
-        partial(write_table, summary_statistics(spark, tables), f"{folder}/summary_statistics"),
+        partial(write_table, report, f"{folder}/summary_statistics"),
     )
     return exported

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import cooccurrence, tokens, walk_rank
 from basketflow.operators.answers import recommendation_rows
-from basketflow.plans import preparation, recommending, recommending_sql
+from basketflow.operators.dimensions import customer_lines
+from basketflow.operators.profiles import customer_profiles, purchase_totals
+from basketflow.operators.summary import summary_statistics
+from basketflow.plans import preparation, preparation_sql, recommending, recommending_sql
 from basketflow.plans.inputs import profile_inputs
 from basketflow.sources.scratch import materialize, scratch_path
+from basketflow.sources.tables import read_retail, read_table
 from basketflow.sources.vocabulary import VocabularyFile
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, PurchaseHistory
 from tests.made_up import write_tables
@@ -126,3 +130,12 @@ def test_the_walk_never_broadcasts_its_visits(spark, awkward_dir, monkeypatch, c
     recommending.product_walk_rank(spark, awkward_dir)
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [source" in line and "Inner" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_profiles_and_report_from_shared_totals_are_the_same(spark, awkward_dir, as_if_huge):
+    lines, products, people = profile_inputs(spark, awkward_dir)
+    totals, stores = purchase_totals(customer_lines(lines)), read_table(spark, awkward_dir, "stores")
+    built = customer_profiles(lines, products, people, totals=totals)
+    assert_same_rows(built, run_sql(preparation_sql.CUSTOMER_PROFILES, awkward_dir))
+    report = summary_statistics(read_retail(spark, awkward_dir), stores, totals)
+    assert_same_rows(report, run_sql(preparation_sql.SUMMARY_STATISTICS, awkward_dir))
