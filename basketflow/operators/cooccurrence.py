@@ -5,13 +5,13 @@ Results are exact, without listing every pair of products in a group:
 * The largest groups, such as the walk-in account that has bought most of the catalog, become one bit each in a mask
   per product. Their part of any count is the number of bits that two masks have in common, and partners that owe their
   whole count to them are found between distinct masks, by ``mask_overlap``.
-* The other groups make a sparse matrix product. Products are dealt into blocks of a bounded amount of work. Each pair
-  is counted once, in the block of its rarer product, which gets it by ``pair_parcels`` and returns only the best.
-* A best seller is in too many groups for one block. Its groups are shared out, and its partial counts added up.
+* The other groups make a sparse matrix product, which is cut into square blocks of a bounded amount of work. Each pair
+  is formed and counted in one block, which gets its products by ``pair_parcels`` and returns only the best.
+* Two best sellers are in too many groups for one block. Their groups are shared out, and the partial counts added up.
 """
 
 from collections.abc import Callable, Sequence
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.mask_overlap import best_by_mask
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.pair_parcels import PARCELS, count_pairs, pack_pairs
+from basketflow.operators.pair_parcels import Grid, count_pairs
+from basketflow.operators.parcels import places, ship, unpack
 from basketflow.operators.skew import HotKeys, lookup
-from basketflow.session import partitions_for
+from basketflow.session import partitions_for, shuffle_partitions
 from basketflow.sources.scratch import materialize, materialize_if_large, materialize_together
 
 MASK_BITS = 1024
@@ -31,8 +32,11 @@ WORD_BITS = 64
 # Beyond a mask's first word, a group is worth a bit only if it has this share of the products.
 DENSE_SHARE = 1 / 32
 TILE_PRODUCTS = 256
-STEPS_PER_BLOCK = 4_000_000
+STEPS_PER_BLOCK = 16_000_000
+BLOCKS_PER_CORE = 2
 GROUPS_PER_SHARE = 16_000
+# Further best sellers are counted like any other product.
+SHARED_PRODUCTS = 256
 PAIR = ["product_id", "support", "partner_id", "partner_support"]
 COUNTS = [*PAIR, "in_masked", "in_others"]
 
@@ -60,7 +64,11 @@ class Ranking(NamedTuple):
 
 
 def _memberships(lines: DataFrame, group: str) -> DataFrame:
-    return materialize(lines.select(F.col(group).alias("group"), "product_id").dropna().distinct(), "memberships")
+    """Distinct (group, product_id) rows. Those of an ordinary group are stored together, so they combine when read."""
+    bought = lines.select(F.col(group).alias("group"), "product_id").dropna()
+    dealt = bought.withColumn("lot", F.when(HotKeys(bought, "group").matches, F.col("product_id")).otherwise(0))
+    members = dealt.repartition(partitions_for(bought), "group", "lot").distinct().drop("lot")
+    return materialize(members.sortWithinPartitions("group", "product_id"), "memberships")
 
 
 def _group_sizes(members: DataFrame, tile_products: int) -> DataFrame:
@@ -72,7 +80,9 @@ def _group_sizes(members: DataFrame, tile_products: int) -> DataFrame:
 
 def _masked_groups(members: DataFrame, sizes: DataFrame) -> list:
     largest = sizes.dropna().orderBy(F.desc("size"), "group").take(MASK_BITS)
-    dense = DENSE_SHARE * members.select("product_id").distinct().count() if len(largest) > WORD_BITS else 0
+    # The estimate only chooses which groups are masked. Counts are exact either way.
+    catalog = members.agg(F.approx_count_distinct("product_id"))
+    dense = DENSE_SHARE * catalog.first()[0] if len(largest) > WORD_BITS else 0
     return [row.group for place, row in enumerate(largest) if place < WORD_BITS or row.size >= dense]
 
 
@@ -89,49 +99,53 @@ def _product_masks(members: DataFrame, masked: Sequence) -> DataFrame:
     return placed.agg(F.count("*").alias("support"), F.array(*words).alias("mask"))
 
 
-def _tiles(members: DataFrame, tile_products: int, blocks: int, partitions: int) -> DataFrame:
-    """Rows of (own, others): some products of one group, each with its block, and some of their companions.
+def _grid(products: DataFrame, steps: float) -> Grid:
+    """As few stripes as keep the blocks bounded and the cores busy, since a product may be sent to meet each stripe."""
+    blocks = max(steps / STEPS_PER_BLOCK, BLOCKS_PER_CORE * products.sparkSession.sparkContext.defaultParallelism)
+    popular = products.where(F.col("support") > GROUPS_PER_SHARE).select("product_id", "support")
+    supports = dict(popular.orderBy(F.desc("support"), "product_id").take(SHARED_PRODUCTS))
+    return Grid(ceil(sqrt(2 * blocks)), list(supports), ceil(max(supports.values(), default=0) / GROUPS_PER_SHARE))
 
-    A large group is cut into chunks, and each two chunks make a tile. So no array is much longer than a chunk.
-    """
-    chunks = F.coalesce(F.ceil(F.col("size") / tile_products), F.lit(1))
-    share = F.pmod(F.xxhash64("group"), F.ceil(F.col("support") / GROUPS_PER_SHARE))
-    block = F.pmod(F.xxhash64("product_id", share), F.lit(blocks)).cast("int").alias("block")
-    member = F.struct("product_id", "support", "mask", block)
-    mirrored = F.when(F.col("first") < F.col("second"), F.col("seconds"))
-    return (
-        members.withColumn("chunk", F.pmod(F.xxhash64("product_id"), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"first": F.least("chunk", "other"), "second": F.greatest("chunk", "other")})
-        .repartition(partitions, "group", "first", "second")
-        .groupBy("group", "first", "second")
-        .agg(
-            F.collect_list(F.when(F.col("chunk") == F.col("first"), member)).alias("firsts"),
-            F.collect_list(F.when(F.col("chunk") == F.col("second"), member)).alias("seconds"),
-        )
-        .select(F.stack(F.lit(2), "firsts", "seconds", mirrored, "firsts").alias("own", "others"))
-        .where(F.isnotnull("own"))
-    )
 
+def _count_block(products: pa.Table, groups: pa.Table, ranking: Ranking, is_partial: bool) -> pa.Table:
+    """Each product's best partners among the block's pairs, or all counts if the block holds only a share of them."""
+    if not len(products) or not len(groups):
+        return pa.table({})
+    ids, supports, *words = unpack(products)
+
+    def best(counts: np.ndarray) -> np.ndarray:
+        if is_partial:
+            return counts
+        own, partner, in_masked, in_others = counts
+        score = ranking.score(in_masked + in_others, supports[own], supports[partner])
+        order = np.lexsort((ids[partner], -score, own))
+        return counts[:, order[places(own[order]) < ranking.count]]
 
-def _count_block(block: pa.Table, ranking: Ranking, groups_per_share: int) -> pa.Table:
-    """Each product's best partners among the block's pairs, and all counts of which the block holds only a share."""
-    (ids, supports, masks), rarer, other, in_others = count_pairs(block["parcel"].to_pylist())
-    in_masked, is_partial = np.zeros_like(in_others), (supports > groups_per_share)[rarer]
-    for word in masks.T:
-        in_masked += np.bitwise_count(word[rarer] & word[other])
-    complete = np.flatnonzero((in_masked + in_others >= ranking.min_shared) & ~is_partial)
+    found = np.empty((4, 0), np.int64)
+    for one, other, in_others in count_pairs(ids, groups):
+        in_masked = np.zeros_like(in_others)
+        for word in words:
+            in_masked += np.bitwise_count((word[one] & word[other]).view(np.uint64))
+        enough = np.flatnonzero((in_masked + in_others >= ranking.min_shared) | is_partial)
+        counts = np.array([values[enough] for values in (one, other, in_masked, in_others)])
+        found = np.hstack([found, counts, counts[[1, 0, 2, 3]]])
+        if found.shape[1] > 2 * ranking.count * len(ids):
+            found = best(found)
+    own, partner, *shared = best(found)
+    return pa.table([ids[own], supports[own], ids[partner], supports[partner], *shared], COUNTS)
 
-    def seen_from(own: np.ndarray, partner: np.ndarray) -> pa.Table:
-        shared = in_masked[complete] + in_others[complete]
-        score = ranking.score(shared, supports[own[complete]], supports[partner[complete]])
-        ordered = complete[np.lexsort((ids[partner[complete]], -score, own[complete]))]
-        places = np.arange(len(ordered)) - np.searchsorted(own[ordered], own[ordered])
-        kept = np.concatenate([ordered[places < ranking.count], np.flatnonzero(is_partial)])
-        pairs = [values[side[kept]] for side in (own, partner) for values in (ids, supports)]
-        return pa.table([*pairs, in_masked[kept], in_others[kept]], COUNTS)
 
-    return pa.concat_tables([seen_from(rarer, other), seen_from(other, rarer)])
+def _partners_by_block(members: DataFrame, products: DataFrame, grid: Grid, ranking: Ranking) -> DataFrame:
+    """``COUNTS`` of the pairs that share one of the groups of ``members`` and may be among a product's best."""
+    listed = members.groupBy("group").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+    groups = listed.select(F.xxhash64("group").alias("lot"), "products")
+    partitions = min(len(grid.blocks), shuffle_partitions(members.sparkSession))
+
+    def count(key: tuple, of_products: pa.Table, of_groups: pa.Table) -> pa.Table:
+        return _count_block(of_products, of_groups, ranking, is_partial=key[0].as_py() < grid.shares)
+
+    blocks = ship(products, grid.pack_products, partitions).cogroup(ship(groups, grid.pack_groups, partitions))
+    return blocks.applyInArrow(count, ", ".join(f"{name} bigint" for name in COUNTS))
 
 
 def _partners_by_mask(products: DataFrame, ranking: Ranking) -> DataFrame:
@@ -163,24 +177,13 @@ def top_partners(members: DataFrame, ranking: Ranking, tile_products: int = TILE
     masked = _masked_groups(members, sizes)
     unmasked = F.isnull("group") | ~F.col("group").isin(masked)
     steps = sizes.where(unmasked).agg(F.sum("steps")).first()[0] or 0
-    partitions = partitions_for(members)
-    blocks = partitions * max(1, ceil(steps / STEPS_PER_BLOCK / partitions))
     frequent = _product_masks(members, masked).where(F.col("support") >= ranking.min_shared)
     products = materialize_if_large(frequent, "product-masks")
 
-    sized = lookup(members.where(unmasked), sizes, "group")
-    described = lookup(sized, products, "product_id", "inner", HotKeys(members, "product_id"))
-    groups_per_share, schema = GROUPS_PER_SHARE, ", ".join(f"{name} bigint" for name in COUNTS)
-    counted = (
-        _tiles(described, tile_products, blocks, partitions)
-        .mapInArrow(pack_pairs, PARCELS)
-        .repartitionById(partitions, "block")
-        .groupBy("block")
-        .applyInArrow(lambda block: _count_block(block, ranking, groups_per_share), schema)
-    )
+    counted = _partners_by_block(members.where(unmasked), products, _grid(products, steps), ranking)
     if len(masked) >= ranking.min_shared:
         counted = counted.union(_partners_by_mask(products, ranking).withColumn("in_others", F.lit(0)))
-    pairs = counted.repartition(partitions, "product_id").groupBy(PAIR)
+    pairs = counted.repartition(partitions_for(members), "product_id").groupBy(PAIR)
     return ranking.best(pairs.agg((F.max("in_masked") + F.sum("in_others")).alias("shared")))
 
 

@@ -1,10 +1,12 @@
-"""Carrying the pairs of products that share a group through a shuffle, at a few bytes for each.
+"""Bringing together the products that share a group, without shuffling their pairs.
 
-A pair goes just once, to the block of its rarer product. The pairs that a run of groups has for one block travel as one
-compressed parcel, which gives each product's id, support and mask once and otherwise names it by a small number.
+Products are dealt into stripes, and each two stripes make a block. A group sends a block its products of those two
+stripes, if they make a pair at all, and the pairs are formed there. Supports and masks go to each block just once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import combinations
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -12,109 +14,79 @@ import pandas as pd
 import pyarrow as pa
 
 from basketflow.operators.mask_overlap import mask_matrix
-
-RUN_BYTES = 32 * 2**20
-PARCELS = "block int, parcel binary"
-
-
-class Products(NamedTuple):
-    """Products as parallel arrays. A product's place in them is its code."""
-
-    ids: np.ndarray
-    supports: np.ndarray
-    masks: np.ndarray
-
-    def take(self, codes: np.ndarray) -> "Products":
-        """The products with these codes."""
-        return Products(*(values[codes] for values in self))
-
-
-def _pooled(parts: list[Products]) -> tuple[Products, list[np.ndarray]]:
-    """The distinct products of all parts, rarest first and then by id, and the codes of each part's entries."""
-    entries = Products(*map(np.concatenate, zip(*parts)))
-    codes, ids = pd.factorize(entries.ids)
-    entry_of_code = np.zeros(len(ids), np.int64)
-    entry_of_code[codes] = np.arange(len(codes))
-    order = np.lexsort((ids, entries.supports[entry_of_code]))
-    ends = np.cumsum([len(part.ids) for part in parts])
-    return entries.take(entry_of_code[order]), np.split(np.argsort(order)[codes], ends[:-1])
-
-
-def _entries(lists: pa.ChunkedArray) -> tuple[Products, np.ndarray, np.ndarray]:
-    """The product, the row number and the block of every entry in a column of lists."""
-    whole = lists.combine_chunks()
-    ids, supports, masks, blocks = whole.flatten().flatten()
-    rows = np.repeat(np.arange(len(whole)), whole.value_lengths().to_numpy())
-    return Products(ids.to_numpy(), supports.to_numpy(), mask_matrix(masks)), rows, blocks.to_numpy()
-
-
-def _compress(*arrays: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers come first, then the next, so that the unused high ones take no room."""
-    numbers = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype="<i8")
-    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _decompress(parcel: bytes) -> list[np.ndarray]:
-    planes = np.frombuffer(pa.decompress(parcel[8:], int.from_bytes(parcel[:8]), "zstd"), np.uint8)
-    numbers = planes.reshape(8, -1).T.copy().view("<i8").ravel()
-    lengths, values = np.split(numbers[1:], numbers[:1])
-    return np.split(values, lengths.cumsum()[:-1])
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    run, size = [], 0
-    for batch in batches:
-        run.append(batch)
-        size += batch.nbytes
-        if size >= RUN_BYTES:
-            yield pa.Table.from_batches(run)
-            run, size = [], 0
-    if run:
-        yield pa.Table.from_batches(run)
-
-
-def _parcels(tiles: pa.Table) -> Iterator[tuple[int, bytes]]:
-    own_entries, own_rows, blocks = _entries(tiles["own"])
-    other_entries, other_rows, _ = _entries(tiles["others"])
-    products, (own, others) = _pooled([own_entries, other_entries])
-    # With every list in the order of the codes, a product's partners are the end of its row's list.
-    width = len(products.ids)
-    listed = np.sort(other_rows * width + others)
-    starts, ends = (listed.searchsorted(own_rows * width + code) for code in (own + 1, width))
-    others, paired = listed % width, np.flatnonzero(starts < ends)
-    paired = paired[np.lexsort((own[paired], blocks[paired]))]
-    receivers, firsts = np.unique(blocks[paired], return_index=True)
-    for block, sent in zip(receivers.tolist(), np.split(paired, firsts[1:])):
-        lengths = ends[sent] - starts[sent]
-        partners = others[np.repeat(ends[sent] - lengths.cumsum(), lengths) + np.arange(lengths.sum())]
-        numbers, codes = pd.factorize(np.concatenate([own[sent], partners]), sort=True)
-        (ids, supports, masks), gaps = products.take(codes), np.diff(numbers, prepend=0) % len(codes)
-        yield block, _compress(ids, supports, masks.view(np.int64).ravel(), lengths, gaps)
-
-
-def pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``PARCELS`` that pair each product in a row's list ``own`` with the more frequent ones in its list ``others``.
-
-    The entries of both lists are (product_id, support, mask, block). At equal support the higher id counts as more.
-    """
-    for tiles in _runs(batches):
-        for block, parcel in _parcels(tiles):
-            yield pa.record_batch({"block": pa.array([block], pa.int32()), "parcel": pa.array([parcel], pa.binary())})
-
-
-def count_pairs(parcels: Iterable[bytes]) -> tuple[Products, np.ndarray, np.ndarray, np.ndarray]:
-    """The products in some parcels, and for each distinct pair the rarer code, the other, and how often it came."""
-    parts, pairs = [], []
-    for ids, supports, masks, lengths, gaps in map(_decompress, parcels):
-        parts.append(Products(ids, supports, masks.view(np.uint64).reshape(len(ids), -1)))
-        pairs.append((lengths, gaps))
-    products, codes_of_parts = _pooled(parts)
-
-    def cells(codes: np.ndarray, lengths: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        own, partners = np.split(codes[gaps.cumsum() % len(codes)], [len(lengths)])
-        return np.repeat(own * len(products.ids), lengths) + partners
-
-    met = np.concatenate([cells(codes, *listed) for codes, listed in zip(codes_of_parts, pairs)])
-    met, counts = np.unique(met, return_counts=True)
-    return products, *np.divmod(met, len(products.ids)), counts
+from basketflow.operators.parcels import Parcels, flattened, pack, spans, unpack
+
+PAIRS_AT_ONCE = 1_000_000
+
+
+class Grid(NamedTuple):
+    """Best sellers have one more stripe to themselves. Their pairs with each other go to ``shares`` blocks by group."""
+
+    stripes: int
+    best_sellers: list[int]
+    shares: int
+
+    @property
+    def blocks(self) -> list[tuple[int, int]]:
+        """The two stripes of each block. Only the first ``shares`` blocks hold partial counts."""
+        across = combinations(range(self.stripes + bool(self.shares)), 2)
+        return [(self.stripes, self.stripes)] * self.shares + [*across, *((own, own) for own in range(self.stripes))]
+
+    def _dealt(self, ids: np.ndarray) -> list[np.ndarray]:
+        """The places of each stripe's products among ``ids``, in order."""
+        stripes = np.where(np.isin(ids, self.best_sellers), self.stripes, pd.util.hash_array(ids) % self.stripes)
+        order = stripes.argsort(kind="stable")
+        return np.split(order, stripes[order].searchsorted(range(1, self.stripes + 1)))
+
+    def pack_products(self, products: pa.Table) -> Parcels:
+        """Send rows of (product_id, support, mask) to every block of their stripe."""
+        ids, supports = products["product_id"].to_numpy(), products["support"].to_numpy()
+        masks = mask_matrix(products["mask"].combine_chunks()).view(np.int64)
+        parcels = [pack(ids[at], supports[at], *masks[at].T) if len(at) else None for at in self._dealt(ids)]
+        for block, stripes in enumerate(self.blocks):
+            yield from ((block, parcels[stripe]) for stripe in set(stripes) if parcels[stripe])
+
+    def pack_groups(self, groups: pa.Table) -> Parcels:
+        """Send rows of a group's ``lot``, a hash, and its sorted ``products`` to the blocks where it has pairs."""
+        lengths, listed = flattened(groups["products"])
+        ids, rows = listed.to_numpy(), np.repeat(np.arange(len(groups)), lengths)
+        dealt, lots = self._dealt(ids), groups["lot"].to_numpy()
+
+        def lists(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(rows[at], return_counts=True)[1], ids[at]
+
+        for block, (first, second) in enumerate(self.blocks):
+            own, others = dealt[first], dealt[second]
+            if block < self.shares:
+                own = own[lots[rows[own]] % self.shares == block]
+            if first == second:
+                own, others = own[np.bincount(rows[own])[rows[own]] > 1], others[:0]
+            else:
+                own, others = own[np.isin(rows[own], rows[others])], others[np.isin(rows[others], rows[own])]
+            if len(own):
+                yield block, pack(*lists(own), *lists(others))
+
+
+def _coded(ids: pd.Index, lengths: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of products as their lengths and their entries' places in ``ids``, without those that have no place."""
+    codes = ids.get_indexer(listed).astype(np.int32)
+    return np.add.reduceat(codes >= 0, lengths.cumsum() - lengths, dtype=np.int32), codes[codes >= 0]
+
+
+def count_pairs(ids: np.ndarray, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The distinct pairs in a block's groups, in batches: their two places in ``ids`` and how often they came."""
+    index = pd.Index(ids)
+    sizes, own, other_sizes, others = unpack(block, lambda *sent: _coded(index, *sent[:2]) + _coded(index, *sent[2:]))
+    if len(other_sizes):
+        ends, lengths = np.repeat(other_sizes.cumsum(), sizes), np.repeat(other_sizes, sizes)
+    else:
+        # Within one stripe, a product's partners are the rest of its own list.
+        others, ends = own, np.repeat(sizes.cumsum(), sizes)
+        lengths = ends - np.arange(1, len(own) + 1)
+    batches = ceil(lengths.sum() / PAIRS_AT_ONCE) or 1
+    turns = own % batches
+    for turn in range(batches):
+        at = np.flatnonzero(turns == turn)
+        met = np.repeat(own[at].astype(np.int64) * len(ids), lengths[at]) + others[spans(ends[at], lengths[at])]
+        met, counts = np.unique(met, return_counts=True)
+        yield *np.divmod(met, len(ids)), counts

@@ -1,17 +1,23 @@
 """Rule-based recommenders for buyers: by similar products, by variety and by budget."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.dimensions import KIND, LineKeys, customer_lines, kind_ids, with_price_tier, with_product
-from basketflow.operators.ordering import number_all_rows, number_rows, top_rows
+from basketflow.operators.ordering import number_rows, top_rows
+from basketflow.operators.parcels import ship
 from basketflow.operators.popularity import most_lines_first
 from basketflow.operators.sequences import LIST_LENGTH
-from basketflow.operators.skew import HotKeys, aggregate_per_key, lookup
+from basketflow.operators.skew import HotKeys, OneRoute, lookup
+from basketflow.operators.vote_parcels import CHOSEN, choose_in_block, pack_votes
+from basketflow.session import shuffle_partitions
 from basketflow.sources.scratch import materialize, materialize_if_large
 
 LINK = ["product_id", "neighbor_id", "common_buyers"]
 NICHE = ["category", "price_tier"]
+LINES_PER_BLOCK = 2_000_000
 
 
 def _neighbor_lists(neighbors: DataFrame) -> DataFrame:
@@ -20,61 +26,70 @@ def _neighbor_lists(neighbors: DataFrame) -> DataFrame:
     return materialize_if_large(neighbors.groupBy("product_id").agg(listed), "neighbor-lists")
 
 
-def _votes(lines: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each product that a customer owns, with its row of the neighbor lists."""
-    owned = lines.select("customer_id", "product_id").dropna().distinct()
-    return lookup(owned, lists, "product_id", hot=HotKeys(lines, "product_id"))
+def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
+    return top_rows(candidates, keys, [F.desc("score"), "product_id"], count)
 
 
-def _candidates(votes: DataFrame, detail: Column) -> DataFrame:
-    """The neighbors of a customer's products that they do not own, with their ``score`` and one more aggregate.
+def _choose(bought: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ``CHOSEN`` products of ordinary customers, who are dealt into blocks of a bounded number of lines."""
+    spark = bought.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    blocks = cores * max(1, ceil(bought.count() / LINES_PER_BLOCK / cores))
+    block = F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block")
+
+    def owned(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id", block).agg(F.collect_set("customer_id").alias("owners"))
+
+    votes = hot.route(
+        bought,
+        lambda ordinary: lookup(owned(hot.gather(ordinary)), lists, "product_id", hot=OneRoute(hot, is_hot=False)),
+        lambda popular: lookup(owned(popular), lists.where(hot.matches), "product_id", hot=hot),
+    )
+    filled = votes.withColumn("neighbors", F.coalesce("neighbors", F.array()))
+    shipped = ship(filled, pack_votes, min(blocks, shuffle_partitions(spark)))
+    return shipped.applyInArrow(lambda parcels: choose_in_block(parcels, LIST_LENGTH), CHOSEN)
+
+
+def _choose_for_hot(bought: DataFrame, lists: DataFrame, hot: HotKeys, by_kind: bool) -> DataFrame:
+    """``_choose`` without bringing a customer's votes together.
 
     Each owned product casts an empty vote for itself, which rules it out within the same aggregation.
     """
-    ballots = votes.select("*", F.inline_outer(F.array_append("neighbors", F.lit(None))))
-    return (
-        ballots.withColumn("product_id", F.coalesce("neighbor_id", "product_id"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("common_buyers").alias("score"), detail, F.bool_or(F.isnull("neighbor_id")).alias("owned"))
+    # Hot customers are few, so no product has many rows here.
+    votes = lookup(bought.distinct(), lists, "product_id", hot=OneRoute(hot, is_hot=False))
+    reason = F.min_by("voter_id", F.struct(-F.col("common_buyers"), "voter_id")).alias("because_product_id")
+    details = [reason, F.max("kind").alias("kind")] if by_kind else [reason]
+    candidates = (
+        votes.withColumnRenamed("product_id", "voter_id")
+        .select("*", F.inline_outer(F.array_append("neighbors", F.lit(None))))
+        .groupBy("customer_id", F.coalesce("neighbor_id", "voter_id").alias("product_id"))
+        .agg(F.sum("common_buyers").alias("score"), *details, F.bool_or(F.isnull("neighbor_id")).alias("owned"))
         .where(~F.col("owned"))
     )
+    offered = _best(candidates, ["customer_id", "kind"], 1) if by_kind else candidates
+    return _best(offered, ["customer_id"], LIST_LENGTH).drop("kind", "owned")
 
 
-def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
-    return top_rows(candidates, keys, [F.desc("score"), "product_id"], count)
+def _recommend(lines: DataFrame, links: DataFrame, hot: LineKeys) -> DataFrame:
+    """The best unowned neighbors of each buyer's products, as ``CHOSEN``. If links have a ``kind``, one of each."""
+    lists = _neighbor_lists(links)
+    return hot.customers.route(
+        lines.select("customer_id", "product_id").dropna(),
+        lambda ordinary: _choose(ordinary, lists, hot.products),
+        lambda large: _choose_for_hot(large, lists, hot.products, by_kind="kind" in links.columns),
+    )
 
 
 def explained_recommendations(lines: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Five unowned products per buyer, scored by the buyers they share with owned products, and the main reason.
-
-    The voting products are numbered by id, and after the shuffle that number and a vote's strength are folded into one.
-    The main reason is then just the lowest, which Spark can aggregate by hashing, where a maximum over two columns
-    would make it sort every vote.
-    """
-    lists = number_all_rows(_neighbor_lists(materialize(neighbors.select(LINK), "neighbors")), ["product_id"])
-    weakness = F.col("position") - F.col("common_buyers") * F.col("group_size")
-    reason = F.min_by("voter_id", weakness).alias("because_product_id")
-
-    def choose(votes: DataFrame) -> DataFrame:
-        signed = votes.withColumn("voter_id", F.col("product_id"))
-        return _best(_candidates(signed, reason), ["customer_id"], LIST_LENGTH)
-
-    best = aggregate_per_key(_votes(lines, materialize(lists, "numbered-lists")), HotKeys(lines, "customer_id"), choose)
-    return best.select("customer_id", "rank", "product_id", "score", "because_product_id")
+    """Five unowned products per buyer, scored by the buyers they share with owned products, and the main reason."""
+    return _recommend(lines, materialize(neighbors.select(LINK), "neighbors"), LineKeys.of(lines))
 
 
 def diverse_recommendations(lines: DataFrame, products: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Like ``explained_recommendations``, but with only the best candidate of each kind."""
-    kinds = kind_ids(products).withColumnRenamed("product_id", "neighbor_id")
-    neighbors = materialize(neighbors.select(LINK), "neighbors")
-
-    def choose(votes: DataFrame) -> DataFrame:
-        per_kind = _best(_candidates(votes, F.max("kind").alias("kind")), ["customer_id", "kind"], 1)
-        return _best(per_kind, ["customer_id"], LIST_LENGTH)
-
-    votes = _votes(lines, _neighbor_lists(lookup(neighbors, kinds, "neighbor_id", "inner")))
-    best = aggregate_per_key(votes, HotKeys(lines, "customer_id"), choose)
-    named = with_product(best, products, *KIND, hot=HotKeys(lines, "product_id"))
+    kinds, hot = kind_ids(products).withColumnRenamed("product_id", "neighbor_id"), LineKeys.of(lines)
+    links = lookup(materialize(neighbors.select(LINK), "neighbors"), kinds, "neighbor_id", "inner")
+    named = with_product(_recommend(lines, links, hot), products, *KIND, hot=hot.products)
     return named.select("customer_id", "rank", "product_id", *KIND, "score")
 
 

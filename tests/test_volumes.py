@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.operators import cooccurrence, tokens, walk_rank
+from basketflow.operators import cooccurrence, recommenders, tokens, walk_rank
 from basketflow.operators.answers import recommendation_rows
 from basketflow.operators.dimensions import customer_lines
 from basketflow.operators.profiles import customer_profiles, purchase_totals
@@ -72,6 +72,26 @@ def test_diverse_lists_shuffle_little(spark, shop_dir, monkeypatch):
     check_in_many_blocks(spark, shop_dir, monkeypatch, "diverse_recommendations")
 
 
+def test_diverse_lists_shuffle_less_than_a_byte_for_each_pair(spark, shop_dir):
+    with shuffled(spark) as moved:
+        found = rows_of(recommending.diverse_recommendations(spark, shop_dir))
+    assert_same_rows(found, run_sql(recommending_sql.DIVERSE_RECOMMENDATIONS, shop_dir))
+    assert moved["bytes"] < 1_200_000
+
+
+def test_neighbor_lists_are_not_shuffled_with_every_purchase(spark):
+    def product(*columns):
+        return F.pmod(F.xxhash64(*columns), F.lit(2000))
+
+    number = F.col("id")
+    lines = spark.range(100_000).select((number % 5000).alias("customer_id"), product("id").alias("product_id"))
+    products = spark.range(2000).selectExpr("id AS product_id", "'Coats' AS category", "string(id % 90) sub_category")
+    links = spark.range(20_000).select(number % 2000, product("id", "id"), number % 7 + 3).toDF(*recommenders.LINK)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffled(spark) as moved:
+        assert len(recommenders.diverse_recommendations(lines, products, links).collect()) == 5 * 5000
+    assert moved["rows"] < 2 * 100_000
+
+
 def test_budget_lists_shuffle_the_lines_of_ordinary_customers_once(spark):
     data_dir = sample_dir("sf0.01")
     with shuffled(spark) as moved:
