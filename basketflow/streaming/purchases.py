@@ -5,7 +5,7 @@ summaries of the customers on them; nobody's past is aggregated again, and the h
 are clustered by customer, so a small batch reads only the pages that hold its own.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from basketflow.operators.generation import Generator, generate
 from basketflow.operators.model_lists import complete_lists
 from basketflow.operators.popularity import BestSellers
 from basketflow.operators.sequences import latest_lines
-from basketflow.operators.skew import HotKeys, aggregate_per_key
+from basketflow.operators.skew import HotKeys, OneRoute, aggregate_per_key
 from basketflow.session import partitions_for, run_together
 from basketflow.sources.batch_table import BatchTable, keep_all
 from basketflow.sources.scratch import materialize
@@ -97,6 +97,9 @@ class LiveProfiles(CustomerTable):
         spark, folder, self.people = history.spark, history.folder, people
         self.tastes = BatchTable(spark, f"{folder}/taste_counts", TASTES, profiles.add_taste_counts, CUSTOMER)
         self.invoices = BatchTable(spark, f"{folder}/invoices", INVOICES, DataFrame.distinct, INVOICE)
+        # A stored batch never changes, so the tables that follow it share one search for its buyers and hot keys.
+        self.buyers = lru_cache(maxsize=1)(self.buyers)
+        self.hot_buyers = lru_cache(maxsize=1)(self.hot_buyers)
 
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and refresh the profiles of their customers."""
@@ -117,23 +120,30 @@ class LiveProfiles(CustomerTable):
         """The customers of a batch, with its invoices."""
         return IdRanges(self.invoices.read_batch(batch), "customer_id")
 
+    def hot_buyers(self, batch: int) -> HotKeys:
+        """The customers who hold a large share of a batch's lines."""
+        return HotKeys(self.history.lines.read_batch(batch), "customer_id")
+
     def _new_tastes(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
 
         def in_ranges(ordinary: DataFrame) -> DataFrame:
             return profiles.taste_counts(ordinary.repartitionByRange(partitions_for(lines), "customer_id"))
 
-        return HotKeys(lines, "customer_id").route(lines, in_ranges, profiles.taste_counts)
+        return self.hot_buyers(batch).route(lines, in_ranges, profiles.taste_counts)
 
     def _new_invoices(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
         return lines.select(INVOICE).repartitionByRange(partitions_for(lines), *INVOICE).distinct()
 
     def _totals(self, batch: int, lines: DataFrame, buyers: IdRanges) -> DataFrame:
-        added = aggregate_per_key(lines, HotKeys(lines, "customer_id"), profiles.purchase_totals)
+        added = aggregate_per_key(lines, self.hot_buyers(batch), profiles.purchase_totals)
         stored = self.before(batch, buyers, partitions_for(lines)).select(added.columns)
+        invoices = buyers.narrow(self.invoices.read(before=batch), "invoice_id")
+        # Each batch stores an invoice once, however many lines it has, so there is no hot one to look for.
+        none_hot = OneRoute(HotKeys(invoices, *INVOICE), is_hot=False)
         # An invoice that began in an earlier batch is counted there and again here, so one order is taken back.
-        continued = touched_by(buyers.narrow(self.invoices.read(before=batch), "invoice_id"), buyers.batch, INVOICE)
+        continued = touched_by(invoices, buyers.batch, INVOICE, none_hot)
         taken_back = continued.distinct().select("customer_id", F.lit(-1).alias("total_orders"))
         return profiles.add_totals(stored.union(added).unionByName(taken_back, allowMissingColumns=True))
 
@@ -160,7 +170,7 @@ class LivePrompts(CustomerTable):
 
     def _refreshed(self, batch: int) -> DataFrame:
         lines = self.history.lines.read_batch(batch)
-        hot = HotKeys(lines, "customer_id")
+        hot = self.profiles.hot_buyers(batch)
         new = hot.route(lines, keep_all, lambda large: latest_lines(large).drop("rank"))
         # A customer's last five lines are among their last five so far and the new ones, however late those are.
         earlier = self.before(batch, self.profiles.buyers(batch), partitions_for(lines))

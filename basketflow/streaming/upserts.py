@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators.ordering import top_rows
-from basketflow.operators.skew import lookup
+from basketflow.operators.skew import HotKeys, lookup
 from basketflow.session import fits_broadcast, partitions_for, shuffle_partitions
 from basketflow.sources.batch_table import BatchTable
 
@@ -30,9 +30,9 @@ def catch_up(
         follower.append(derive(batch), gathered)
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """The stored rows whose key occurs in a batch. While the batch's keys can be broadcast, this is a plain scan."""
-    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi", hot)
 
 
 class IdRanges:
