@@ -2,8 +2,10 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,22 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _key_span(rows: DataFrame, key: str) -> tuple:
+    return rows.agg(F.min(key), F.max(key)).first()
+
+
+def _no_key_repeats(key: str, *parts: DataFrame) -> bool:
+    keys = reduce(DataFrame.union, (rows.select(key) for rows in parts))
+    return keys.groupBy(key).count().where("count > 1").isEmpty()
+
+
+class CheckedKeys(NamedTuple):
+    """The least and greatest key of a batch, and whether every key is known to be new and to come only once."""
+
+    span: tuple
+    all_new: bool
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A folder of ``batch-<n>`` sub-folders, numbered from 0 without gaps. One job writes to it at a time.
@@ -88,20 +106,25 @@ class BatchTable:
         """The rows of one batch."""
         return self.read(batch, batch + 1)
 
-    def _keys_near(self, rows: DataFrame, key: str) -> DataFrame:
+    def _keys_near(self, rows: DataFrame, key: str, span: tuple | None) -> DataFrame:
         stored = self.read().select(key)
         if self.next_batch() == 0:
             return stored
-        return stored.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        return stored.where(F.col(key).between(*(span or _key_span(rows, key))))
 
-    def unseen(self, rows: DataFrame, key: str, repeats_are_rare: bool = False) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, key: str, repeats_are_rare: bool = False, checked: CheckedKeys | None = None
+    ) -> DataFrame:
         """The distinct ``rows`` whose ``key`` is not stored yet.
 
         Where keys are handed out in order of arrival, their range rules out nearly all stored files by their footers.
         With ``repeats_are_rare`` the keys alone are compared first, and whole rows are shuffled only if one repeats.
+        If ``rows`` are part of a batch that went through ``check_keys``, pass its result as ``checked``.
         """
-        stored = self._keys_near(rows, key)
-        if repeats_are_rare and rows.select(key).union(stored).groupBy(key).count().where("count > 1").isEmpty():
+        if checked and checked.all_new:
+            return rows
+        stored = self._keys_near(rows, key, checked.span if checked else None)
+        if repeats_are_rare and _no_key_repeats(key, rows, stored):
             return rows
         return rows.distinct().join(stored, key, "left_anti")
 
@@ -114,6 +137,12 @@ class BatchTable:
             count *= COMPACT_EVERY
 
 
+def check_keys(rows: DataFrame, key: str, tables: Iterable[BatchTable], span: tuple | None = None) -> CheckedKeys:
+    """Compare a batch's keys with those of all ``tables`` that get a part of it. Pass their ``span`` if it is known."""
+    span = span or _key_span(rows, key)
+    return CheckedKeys(span, _no_key_repeats(key, rows, *(table._keys_near(rows, key, span) for table in tables)))
+
+
 def claim_folder(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
     """Record the settings of a resumable run, and refuse to resume a run that was started with others."""
     path, wanted = f"{folder}/_settings.json", json.dumps(settings, sort_keys=True)

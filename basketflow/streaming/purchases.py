@@ -7,7 +7,7 @@ are clustered by customer, so a small batch reads only the pages that hold its o
 
 from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketflow.operators import profiles
@@ -19,7 +19,7 @@ from basketflow.operators.popularity import BestSellers
 from basketflow.operators.sequences import latest_lines
 from basketflow.operators.skew import HotKeys, OneRoute, aggregate_per_key
 from basketflow.session import partitions_for, run_together
-from basketflow.sources.batch_table import BatchTable, keep_all
+from basketflow.sources.batch_table import BatchTable, check_keys, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
 from basketflow.streaming.feeds import arrival_span
@@ -57,9 +57,13 @@ class PurchaseHistory:
         """Whether a first batch is stored in full."""
         return self.lines.next_batch() > 0 and self.unassigned.next_batch() > 0
 
-    def _unseen_parts(self, lines: DataFrame) -> list[DataFrame]:
+    def _unseen_parts(self, lines: DataFrame, id_span: tuple | None = None) -> list[DataFrame]:
         parts = {self.lines: customer_lines(lines), self.unassigned: lines.where(F.isnull("customer_id"))}
-        searches = (partial(table.unseen, rows, "line_id", repeats_are_rare=True) for table, rows in parts.items())
+        checked = check_keys(lines, "line_id", parts.keys(), id_span)
+        searches = (
+            partial(table.unseen, rows, "line_id", repeats_are_rare=True, checked=checked)
+            for table, rows in parts.items()
+        )
         return run_together(self.spark, *searches)
 
     def unseen(self, lines: DataFrame) -> DataFrame:
@@ -71,8 +75,11 @@ class PurchaseHistory:
 
         A batch in which a line lacks its id or load date is refused whole.
         """
-        checks = partial(arrival_span, lines, "transaction_lines"), partial(self._unseen_parts, lines)
-        _, (assigned, unassigned) = run_together(self.spark, *checks)
+        # Every pass over a micro-batch decodes all its columns, so the one that validates it also finds its id span.
+        ids = Observation()
+        observed = lines.observe(ids, F.min("line_id").alias("least"), F.max("line_id").alias("greatest"))
+        arrival_span(observed, "transaction_lines")
+        assigned, unassigned = self._unseen_parts(lines, (ids.get["least"], ids.get["greatest"]))
         described = with_product(assigned, self.products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id"))
         run_together(self.spark, partial(self.lines.append, described), partial(self.unassigned.append, unassigned))
 

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.plans import live_sql
+from basketflow.plans import live, live_sql
 from basketflow.plans.inputs import profile_inputs
+from basketflow.streaming.feeds import Feed
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, PurchaseHistory
-from tests.made_up import write_tables
+from tests.made_up import write_rows, write_tables
 from tests.support import assert_same_rows, run_sql, settings, stages_run
 
 # Each table has a size of its own, by which the stages that read it can be told apart.
@@ -55,3 +56,30 @@ def test_each_batch_has_its_own_buyers_even_if_empty_repeated_or_anonymous(spark
     prompts.merge(lines.limit(0))
     found = prompts.current().select("customer_id", "line_count", "prompt")
     assert_same_rows(found, run_sql(live_sql.STREAMING_PROMPTS, awkward_dir))
+
+
+def test_the_ids_of_an_arriving_batch_are_checked_once_for_both_tables(passes):
+    # Validating it, comparing its ids, finding its hot products, and writing each of the two tables.
+    assert passes[ARRIVING_LINES] == 5
+
+
+def test_each_table_passes_over_only_its_own_repeats(spark, awkward_dir, tmp_path):
+    def deliver(number, *lines):
+        rows = [purchase(line_id, customer_id, None, 1) for line_id, customer_id in lines]
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "transaction_lines", rows)
+        live.streaming_purchase_history(spark, awkward_dir, tmp_path, Feed(f"{tmp_path}/landing"))
+
+    def stored(table, *columns):
+        rows = spark.read.parquet(f"{tmp_path}/streaming_purchase_history/{table}/batch-*")
+        return sorted(rows.select(*columns).collect())
+
+    deliver(0, (1, 7), (2, None), (2, None), (3, 7), (3, None), (4, 7), (4, 8))
+    deliver(1)
+    deliver(2, (1, None), (2, 7))
+    deliver(3, (5, 7), (9, None))
+    deliver(4, (8, 7), (9, None))
+    deliver(5, (5, 7), (6, None))
+    with pytest.raises(Exception, match="1 rows of transaction_lines lack line_id"):
+        deliver(6, (10, 7), (None, 7))
+    assert stored("history", "line_id", "customer_id") == [(1, 7), (2, 7), (3, 7), (4, 7), (4, 8), (5, 7), (8, 7)]
+    assert stored("unassigned_lines", "line_id") == [(1,), (2,), (3,), (6,), (9,)]
