@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.sources.filesystem import exists, keep_earlier, read_text, write_text
-from basketflow.sources.scratch import materialize, scratch_scope
+from basketflow.sources.scratch import materialize, scratch_path, scratch_scope
 from basketflow.sources.tables import read_folders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -137,6 +137,19 @@ class BatchTable:
             count *= COMPACT_EVERY
 
 
+class Excerpt:
+    """What ``narrow`` leaves of a table's batches so far, copied to the scratch folder to be read in their place."""
+
+    def __init__(self, table: BatchTable, narrow: Callable[[DataFrame], DataFrame]):
+        self.table, self.batches, self.folder = table, table.next_batch(), scratch_path(table.spark, "excerpt")
+        narrow(table.read(before=self.batches)).write.parquet(self.folder, compression="zstd")
+
+    def read(self, before: int) -> DataFrame:
+        """The copied rows, and those of the batches added since that are numbered below ``before``."""
+        later = self.table._cover(self.batches, before)
+        return read_folders(self.table.spark, self.table.schema, [self.folder, *later])
+
+
 def check_keys(rows: DataFrame, key: str, tables: Iterable[BatchTable], span: tuple | None = None) -> CheckedKeys:
     """Compare a batch's keys with those of all ``tables`` that get a part of it. Pass their ``span`` if it is known."""
     span = span or _key_span(rows, key)

@@ -5,11 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.operators.dimensions import customer_lines
+from basketflow.session import fits_broadcast
 from basketflow.sources.batch_table import BatchTable
-from basketflow.sources.scratch import scratch_path
+from basketflow.sources.scratch import materialize, scratch_path
 from basketflow.sources.sinks import write_table
 from basketflow.streaming.feeds import arrival_span
 from basketflow.streaming.purchases import LiveProfiles
+from basketflow.streaming.upserts import MOST_RANGES
+
+# Writing a row of Parquet is reckoned to cost as much as reading it this many times.
+WRITE_COST = 5
 
 
 def _stored_until(history: BatchTable) -> date | None:
@@ -18,6 +24,16 @@ def _stored_until(history: BatchTable) -> date | None:
     return next(filter(None, (lines.agg(F.max("loaded_on")).first()[0] for lines in batches)), None)
 
 
+def _narrowed_if_cheaper(live: LiveProfiles, lines: DataFrame, buyer_count: int, wide_days: int) -> LiveProfiles:
+    """``live`` cut down to the buyers of ``lines``, if that costs less than ``wide_days`` passes over its summaries."""
+    if wide_days < 2 or buyer_count * (WRITE_COST + wide_days) > live.people.count() * (wide_days - 1):
+        return live
+    buyers = materialize(customer_lines(lines).select("customer_id").distinct(), "buyers")
+    # While one day's share of the buyers can be broadcast, daily scans are no dearer than one shuffle of everything.
+    adds_shuffle = not fits_broadcast(buyers) and fits_broadcast(buyers.sample(1 / wide_days))
+    return live if adds_shuffle else live.narrowed_to(lines, buyers)
+
+
 def merge_recent_days(live: LiveProfiles, lines: DataFrame, days: int) -> None:
     """Merge the last ``days`` load days one by one. They are read once, and days with nothing new are skipped.
 
@@ -33,8 +49,13 @@ def merge_recent_days(live: LiveProfiles, lines: DataFrame, days: int) -> None:
         live.merge(lines.where((loaded_on >= stored_until) & (loaded_on < first_day)))
     new = live.history.unseen(lines.where(loaded_on >= first_day))
     new = write_table(new, scratch_path(lines.sparkSession, "new-lines"), ["loaded_on"])
-    for (day,) in sorted(new.select("loaded_on").distinct().collect()):
-        live.merge(new.where(loaded_on == day))
+    buyers_by_day = dict(new.rollup("loaded_on").agg(F.count_distinct("customer_id")).collect())
+    buyer_count = buyers_by_day.pop(None, 0)
+    # A day with few buyers skips to their pages. Any other goes through the stored summaries of nearly everybody.
+    wide_days = sum(buyers > MOST_RANGES for buyers in buyers_by_day.values())
+    daily = _narrowed_if_cheaper(live, new, buyer_count, wide_days)
+    for day in sorted(buyers_by_day):
+        daily.merge(new.where(loaded_on == day))
     live.refresh()
 
 

@@ -17,9 +17,9 @@ from basketflow.operators.generation import Generator, generate
 from basketflow.operators.model_lists import complete_lists
 from basketflow.operators.popularity import BestSellers
 from basketflow.operators.sequences import latest_lines
-from basketflow.operators.skew import HotKeys, OneRoute, aggregate_per_key
-from basketflow.session import partitions_for, run_together
-from basketflow.sources.batch_table import BatchTable, check_keys, keep_all
+from basketflow.operators.skew import HotKeys, OneRoute, aggregate_per_key, lookup
+from basketflow.session import fits_broadcast, partitions_for, run_together
+from basketflow.sources.batch_table import BatchTable, Excerpt, check_keys, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
 from basketflow.streaming.feeds import arrival_span
@@ -90,10 +90,14 @@ class CustomerTable(UpsertTable):
     def __init__(self, history: PurchaseHistory, name: str, schema: str, clustered: bool = True):
         super().__init__(history.spark, f"{history.folder}/{name}", schema, CUSTOMER, clustered)
         self.history = history
+        self.excerpts: dict[str, Excerpt] = {}
+
+    def _stored(self, table: BatchTable, before: int) -> DataFrame:
+        return self.excerpts.get(table.path, table).read(before=before)
 
     def before(self, batch: int, buyers: IdRanges, partitions: int) -> DataFrame:
         """The rows that a batch's buyers had before it."""
-        return self.newest(buyers.gather(self.versions.read(before=batch), partitions))
+        return self.newest(buyers.gather(self._stored(self.versions, batch), partitions))
 
 
 class LiveProfiles(CustomerTable):
@@ -123,9 +127,32 @@ class LiveProfiles(CustomerTable):
         )
         self.follow(stored, self._refreshed)
 
+    def narrowed_to(self, lines: DataFrame, customers: DataFrame) -> "LiveProfiles":
+        """The same tables, for merging ``lines`` and no others in several batches. ``customers`` has each buyer once.
+
+        What is stored of these customers is picked out in one pass, and each batch then reads only that.
+        """
+        self.refresh()
+        ranges = IdRanges(lines, "customer_id")
+        # A merge join would sort all stored rows, most of which are dropped.
+        ids = customers if fits_broadcast(customers) else customers.hint("shuffle_hash")
+
+        def theirs(stored: DataFrame, *further: str, clustered: bool = True) -> DataFrame:
+            return lookup(ranges.narrow(stored, *further, clustered=clustered), ids, CUSTOMER, "left_semi")
+
+        narrowed = LiveProfiles(self.history, materialize(theirs(self.people, clustered=False), "people"))
+        narrowed.excerpts = {
+            self.versions.path: Excerpt(self.versions, theirs),
+            self.tastes.path: Excerpt(self.tastes, theirs),
+            self.invoices.path: Excerpt(self.invoices, lambda stored: theirs(stored, "invoice_id")),
+        }
+        return narrowed
+
     def buyers(self, batch: int) -> IdRanges:
         """The customers of a batch, with its invoices."""
-        return IdRanges(self.invoices.read_batch(batch), "customer_id")
+        invoices = self.invoices.read_batch(batch)
+        # Excerpts have few pages to skip, so they are filtered only to spare a shuffle some rows.
+        return IdRanges(invoices, "customer_id", filters=not (self.excerpts and fits_broadcast(invoices)))
 
     def hot_buyers(self, batch: int) -> HotKeys:
         """The customers who hold a large share of a batch's lines."""
@@ -146,7 +173,7 @@ class LiveProfiles(CustomerTable):
     def _totals(self, batch: int, lines: DataFrame, buyers: IdRanges) -> DataFrame:
         added = aggregate_per_key(lines, self.hot_buyers(batch), profiles.purchase_totals)
         stored = self.before(batch, buyers, partitions_for(lines)).select(added.columns)
-        invoices = buyers.narrow(self.invoices.read(before=batch), "invoice_id")
+        invoices = buyers.narrow(self._stored(self.invoices, batch), "invoice_id")
         # Each batch stores an invoice once, however many lines it has, so there is no hot one to look for.
         none_hot = OneRoute(HotKeys(invoices, *INVOICE), is_hot=False)
         # An invoice that began in an earlier batch is counted there and again here, so one order is taken back.
@@ -157,7 +184,7 @@ class LiveProfiles(CustomerTable):
     def _refreshed(self, batch: int) -> DataFrame:
         lines, buyers = self.history.lines.read_batch(batch), self.buyers(batch)
         # Stored counts are already summed per batch, so even the busiest customer has few rows.
-        tastes = buyers.gather(self.tastes.read(before=batch + 1), partitions_for(lines))
+        tastes = buyers.gather(self._stored(self.tastes, batch + 1), partitions_for(lines))
         favorites = profiles.favorites(profiles.add_taste_counts(tastes))
         summaries = self._totals(batch, lines, buyers).join(favorites, "customer_id", "left")
         return profiles.assemble_profiles(summaries, buyers.gather(self.people, partitions_for(lines), clustered=False))

@@ -42,10 +42,12 @@ class IdRanges:
 
     A condition of hundreds of ranges costs far more per row than reading the row. It is used only if each id has a
     range to itself, so that few pages are left to test. Other batches get a handful of wide ranges.
+
+    Without ``filters`` no ranges are worked out, for tables in which there is little left to skip.
     """
 
-    def __init__(self, batch: DataFrame, column: str):
-        self.batch, self.column = batch, column
+    def __init__(self, batch: DataFrame, column: str, filters: bool = True):
+        self.batch, self.column, self.filters = batch, column, filters
 
     @cached_property
     def _ids(self) -> list[int]:
@@ -62,7 +64,7 @@ class IdRanges:
 
     def narrow(self, stored: DataFrame, *further: str, clustered: bool = True) -> DataFrame:
         """At least the stored rows that have one of the batch's ids, and lie in its span of each ``further`` column."""
-        if fits_broadcast(stored):
+        if not self.filters or fits_broadcast(stored):
             return stored
         for name in further:
             stored = stored.where(F.col(name).between(*self.batch.agg(F.min(name), F.max(name)).first()))

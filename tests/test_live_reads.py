@@ -1,22 +1,27 @@
 """How often the live tables read what arrives and what is stored. The purchases here are made up for the tests."""
 
+import random
 from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.operators.profiles import PROFILE_COLUMNS
 from basketflow.plans import live, live_sql
 from basketflow.plans.inputs import profile_inputs
+from basketflow.sources import batch_table
+from basketflow.streaming import nightly
 from basketflow.streaming.feeds import Feed
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, PurchaseHistory
-from tests.made_up import write_rows, write_tables
-from tests.support import assert_same_rows, run_sql, settings, stages_run
+from tests.made_up import awkward_tables, write_rows, write_tables
+from tests.support import assert_same_rows, run_sql, settings, stages_run, stop_at
 
 # Each table has a size of its own, by which the stages that read it can be told apart.
 STORED_INVOICES, NEW_INVOICES = 110, 200
 NEW_LINES = 3 * NEW_INVOICES
 ARRIVING_LINES = NEW_LINES + 13
+PAST_CUSTOMERS = 10_000
 
 
 def purchase(line_id, customer_id, invoice_id, day):
@@ -83,3 +88,49 @@ def test_each_table_passes_over_only_its_own_repeats(spark, awkward_dir, tmp_pat
         deliver(6, (10, 7), (None, 7))
     assert stored("history", "line_id", "customer_id") == [(1, 7), (2, 7), (3, 7), (4, 7), (4, 8), (5, 7), (8, 7)]
     assert stored("unassigned_lines", "line_id") == [(1,), (2,), (3,), (6,), (9,)]
+
+
+@pytest.fixture(scope="module")
+def busy_week_dir(spark, tmp_path_factory):
+    """The awkward tables with many past customers, and 300 more buyers, some of them new, on four of the last days."""
+    tables, chance = awkward_tables(), random.Random(3)
+    lines, past = tables["transaction_lines"], range(1000, 1000 + PAST_CUSTOMERS)
+    visits = [(customer, 1) for customer in past]
+    visits += [(customer, day) for day in (25, 28, 30, 31) for customer in chance.sample(range(900, 1400), 300)]
+    tables["customers"] += [{"customer_id": customer, "city": f"Town {customer}"} for customer in past]
+    tables["transaction_lines"] = lines + [
+        chance.choice(lines) | {"line_id": 10_000 + number, "customer_id": customer, "loaded_on": date(2024, 12, day)}
+        for number, (customer, day) in enumerate(visits)
+    ]
+    return write_tables(tmp_path_factory.mktemp("busy-week"), **tables)
+
+
+def test_the_days_of_a_nightly_merge_share_one_pass_over_the_stored_summaries(spark, busy_week_dir, tmp_path):
+    lines, products, people = profile_inputs(spark, busy_week_dir)
+    profiles = LiveProfiles(PurchaseHistory(f"{tmp_path}/profile_upsert", products), people)
+    profiles.merge(lines.where("loaded_on < '2024-12-25'"))
+    lines.where("loaded_on >= '2024-12-25'").write.parquet(f"{tmp_path}/week")
+    stored_counts = profiles.tastes.read().count()
+    with stages_run(spark) as stages:
+        nightly.merge_recent_days(profiles, spark.read.parquet(f"{tmp_path}/week"), days=8)
+    assert sum(read >= stored_counts for read, _ in stages) == 1
+    merged = nightly.since_first_batch(profiles).select(*PROFILE_COLUMNS, "change_type")
+    assert_same_rows(merged, run_sql(live_sql.PROFILE_UPSERT, busy_week_dir))
+
+
+def test_a_busy_week_keeps_everybody_through_a_stop_and_a_compaction(
+    spark, busy_week_dir, tmp_path, monkeypatch, as_if_huge
+):
+    monkeypatch.setattr(batch_table, "COMPACT_EVERY", 4)
+    # The first new day has then reached the history, but not the profiles.
+    with stop_at(LiveProfiles, "_refreshed", call=2):
+        live.profile_upsert(spark, busy_week_dir, tmp_path)
+    resumed = live.profile_upsert(spark, busy_week_dir, tmp_path)
+    assert_same_rows(resumed, run_sql(live_sql.PROFILE_UPSERT, busy_week_dir))
+
+
+def test_the_summaries_are_not_copied_for_one_day_or_for_most_customers(spark, busy_week_dir, tmp_path):
+    lines, products, people = profile_inputs(spark, busy_week_dir)
+    profiles = LiveProfiles(PurchaseHistory(str(tmp_path), products), people)
+    assert nightly._narrowed_if_cheaper(profiles, lines, buyer_count=300, wide_days=1) is profiles
+    assert nightly._narrowed_if_cheaper(profiles, lines, buyer_count=PAST_CUSTOMERS, wide_days=7) is profiles
