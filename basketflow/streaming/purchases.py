@@ -111,6 +111,7 @@ class LiveProfiles(CustomerTable):
         # A stored batch never changes, so the tables that follow it share one search for its buyers and hot keys.
         self.buyers = lru_cache(maxsize=1)(self.buyers)
         self.hot_buyers = lru_cache(maxsize=1)(self.hot_buyers)
+        self._new_totals = lru_cache(maxsize=1)(self._new_totals)
 
     def merge(self, lines: DataFrame) -> None:
         """Add lines to the history and refresh the profiles of their customers."""
@@ -120,6 +121,9 @@ class LiveProfiles(CustomerTable):
     def refresh(self) -> None:
         """Bring the profiles up to the stored history, which is ahead of them after a stop."""
         stored = self.history.lines
+        # The totals that a failed attempt wrote are gone with its scratch folder.
+        self._new_totals.cache_clear()
+        self.buyers.cache_clear()
         run_together(
             self.history.spark,
             partial(catch_up, self.tastes, stored, self._new_tastes, gathered=True),
@@ -152,7 +156,8 @@ class LiveProfiles(CustomerTable):
         """The customers of a batch, with its invoices."""
         invoices = self.invoices.read_batch(batch)
         # Excerpts have few pages to skip, so they are filtered only to spare a shuffle some rows.
-        return IdRanges(invoices, "customer_id", filters=not (self.excerpts and fits_broadcast(invoices)))
+        filters = not (self.excerpts and fits_broadcast(invoices))
+        return IdRanges(invoices, "customer_id", filters, self._new_totals(batch) if self._is_large(batch) else None)
 
     def hot_buyers(self, batch: int) -> HotKeys:
         """The customers who hold a large share of a batch's lines."""
@@ -170,8 +175,17 @@ class LiveProfiles(CustomerTable):
         lines = self.history.lines.read_batch(batch)
         return lines.select(INVOICE).repartitionByRange(partitions_for(lines), *INVOICE).distinct()
 
+    def _is_large(self, batch: int) -> bool:
+        return not fits_broadcast(self.history.lines.read_batch(batch))
+
+    def _new_totals(self, batch: int) -> DataFrame:
+        """The totals of a batch's own lines. Those of a large batch are written, and serve as its list of buyers."""
+        lines = self.history.lines.read_batch(batch)
+        totals = aggregate_per_key(lines, self.hot_buyers(batch), profiles.purchase_totals)
+        return materialize(totals, "totals") if self._is_large(batch) else totals
+
     def _totals(self, batch: int, lines: DataFrame, buyers: IdRanges) -> DataFrame:
-        added = aggregate_per_key(lines, self.hot_buyers(batch), profiles.purchase_totals)
+        added = self._new_totals(batch)
         stored = self.before(batch, buyers, partitions_for(lines)).select(added.columns)
         invoices = buyers.narrow(self._stored(self.invoices, batch), "invoice_id")
         # Each batch stores an invoice once, however many lines it has, so there is no hot one to look for.

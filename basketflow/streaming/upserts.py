@@ -44,14 +44,16 @@ class IdRanges:
     range to itself, so that few pages are left to test. Other batches get a handful of wide ranges.
 
     Without ``filters`` no ranges are worked out, for tables in which there is little left to skip.
+
+    Pass a stored table with ``one_per_id`` row if there is one; the ids are then read from it and not from the batch.
     """
 
-    def __init__(self, batch: DataFrame, column: str, filters: bool = True):
-        self.batch, self.column, self.filters = batch, column, filters
+    def __init__(self, batch: DataFrame, column: str, filters: bool = True, one_per_id: DataFrame | None = None):
+        self.batch, self.column, self.filters, self.one_per_id = batch, column, filters, one_per_id
 
     @cached_property
     def _ids(self) -> list[int]:
-        return sorted(row[0] for row in self.batch.select(self.column).dropna().distinct().take(MOST_IDS + 1))
+        return sorted(row[0] for row in self._distinct.dropna().take(MOST_IDS + 1))
 
     def _condition(self, clustered: bool) -> str:
         ids = self._ids
@@ -72,6 +74,8 @@ class IdRanges:
 
     @cached_property
     def _distinct(self) -> DataFrame:
+        if self.one_per_id is not None:
+            return self.one_per_id.select(self.column)
         return self.batch.select(self.column).distinct()
 
     def place(self, rows: DataFrame, partitions: int) -> DataFrame:

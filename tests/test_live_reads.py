@@ -11,6 +11,7 @@ from basketflow.operators.profiles import PROFILE_COLUMNS
 from basketflow.plans import live, live_sql
 from basketflow.plans.inputs import profile_inputs
 from basketflow.sources import batch_table
+from basketflow.sources.scratch import scratch_scope
 from basketflow.streaming import nightly
 from basketflow.streaming.feeds import Feed
 from basketflow.streaming.purchases import LiveProfiles, LivePrompts, PurchaseHistory
@@ -53,6 +54,21 @@ def test_the_buyers_and_hot_keys_of_a_batch_are_looked_for_once(passes):
     assert passes[STORED_INVOICES] == 1
 
 
+def test_the_invoices_of_a_large_batch_are_not_read_to_list_its_buyers(passes):
+    # Finding their span, and matching them with the stored invoices.
+    assert passes[NEW_INVOICES] == 2
+
+
+def test_a_batch_with_nulls_and_repeats_can_be_tried_again_in_the_same_job(spark, awkward_dir, tmp_path, as_if_huge):
+    lines, products, people = profile_inputs(spark, awkward_dir)
+    prompts = LivePrompts(LiveProfiles(PurchaseHistory(f"{tmp_path}/live", products), people))
+    with stop_at(LiveProfiles, "_totals", call=1), scratch_scope(spark):
+        prompts.merge(lines.union(lines))
+    prompts.merge(lines)
+    found = prompts.current().select("customer_id", "line_count", "prompt")
+    assert_same_rows(found, run_sql(live_sql.STREAMING_PROMPTS, awkward_dir))
+
+
 def test_each_batch_has_its_own_buyers_even_if_empty_repeated_or_anonymous(spark, awkward_dir, tmp_path, as_if_huge):
     lines, products, people = profile_inputs(spark, awkward_dir)
     prompts = LivePrompts(LiveProfiles(PurchaseHistory(f"{tmp_path}/live", products), people))
