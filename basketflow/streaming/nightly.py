profile_upsert: validate and compare line ids once for all days

Symptom: profile_upsert validated the whole table, then validated the older lines and each of the seven days again and searched each part for repeated ids.
Fix: The first validating pass also takes the id range, and one search for repeats covers all parts. If it finds a repeat, each part is checked by itself as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2140 -> 1569 s, shuffle 6.77 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 4.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 493 -> 268 MB; at 6 GB of input CPU 8614 -> 5519 s, shuffle 41.49 -> 32.49 GB, spill 11.50 -> 1.13 GB, read 38.72 -> 26.29 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 2082 -> 1492 s, shuffle 6.63 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.46 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 494 -> 268 MB.

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.dimensions import customer_lines
 from basketflow.session import fits_broadcast
-from basketflow.sources.batch_table import BatchTable
+from basketflow.sources.batch_table import BatchTable, CheckedKeys
 from basketflow.sources.scratch import materialize, scratch_path
 from basketflow.sources.sinks import write_table
-from basketflow.streaming.feeds import arrival_span
-from basketflow.streaming.purchases import LiveProfiles
+from basketflow.streaming.purchases import LiveProfiles, arrival_and_id_span
 from basketflow.streaming.upserts import MOST_RANGES
 
 # Writing a row of Parquet is reckoned to cost as much as reading it this many times.
@@ -34,28 +33,37 @@ def _narrowed_if_cheaper(live: LiveProfiles, lines: DataFrame, buyer_count: int,
     return live if adds_shuffle else live.narrowed_to(lines, buyers)
 
 
+def _if_all_new(checked: CheckedKeys) -> CheckedKeys | None:
+    """A check that found no repeat holds for each part of its lines. After any other, each part needs its own."""
+    return checked if checked.all_new else None
+
+
 def merge_recent_days(live: LiveProfiles, lines: DataFrame, days: int) -> None:
     """Merge the last ``days`` load days one by one. They are read once, and days with nothing new are skipped.
 
     Older lines that the history lacks, on the first run or after a long pause, go in before them as one batch.
     """
-    (_, last_day, count), loaded_on = arrival_span(lines, "transaction_lines"), F.col("loaded_on")
+    (_, last_day, count), id_span = arrival_and_id_span(lines)
     if not count:
         return
     first_day, stored_until = last_day - timedelta(days=days - 1), _stored_until(live.history.lines)
+    loaded_on, checked = F.col("loaded_on"), None
     if stored_until is None:
-        live.merge(lines.where(loaded_on < first_day))
+        checked = _if_all_new(live.history.check(lines, id_span))
+        live.merge(lines.where(loaded_on < first_day), checked)
     elif stored_until < first_day:
         live.merge(lines.where((loaded_on >= stored_until) & (loaded_on < first_day)))
-    new = live.history.unseen(lines.where(loaded_on >= first_day))
+    new = live.history.unseen(lines.where(loaded_on >= first_day), checked)
     new = write_table(new, scratch_path(lines.sparkSession, "new-lines"), ["loaded_on"])
     buyers_by_day = dict(new.rollup("loaded_on").agg(F.count_distinct("customer_id")).collect())
     buyer_count = buyers_by_day.pop(None, 0)
     # A day with few buyers skips to their pages. Any other goes through the stored summaries of nearly everybody.
     wide_days = sum(buyers > MOST_RANGES for buyers in buyers_by_day.values())
     daily = _narrowed_if_cheaper(live, new, buyer_count, wide_days)
+    if checked is None and len(buyers_by_day) > 1:
+        checked = _if_all_new(live.history.check(new))
     for day in sorted(buyers_by_day):
-        daily.merge(new.where(loaded_on == day))
+        daily.merge(new.where(loaded_on == day), checked)
     live.refresh()
 
 

@@ -19,7 +19,7 @@ from basketflow.operators.popularity import BestSellers
 from basketflow.operators.sequences import latest_lines
 from basketflow.operators.skew import HotKeys, OneRoute, aggregate_per_key, lookup
 from basketflow.session import fits_broadcast, partitions_for, run_together
-from basketflow.sources.batch_table import BatchTable, Excerpt, check_keys, keep_all
+from basketflow.sources.batch_table import BatchTable, CheckedKeys, Excerpt, check_keys, keep_all
 from basketflow.sources.scratch import materialize
 from basketflow.sources.tables import SCHEMAS
 from basketflow.streaming.feeds import arrival_span
@@ -45,6 +45,14 @@ PROMPTS = (
 LISTS = "customer_id bigint, picks array<struct<product_id:bigint,level:string,line_count:bigint>>, finished boolean"
 
 
+def arrival_and_id_span(lines: DataFrame) -> tuple[tuple, tuple]:
+    """The ``arrival_span`` of some lines, which validates them, and their least and greatest id."""
+    # Every pass over a micro-batch decodes all its columns, so the one that validates it also finds its id span.
+    ids = Observation()
+    observed = lines.observe(ids, F.min("line_id").alias("least"), F.max("line_id").alias("greatest"))
+    return arrival_span(observed, "transaction_lines"), (ids.get["least"], ids.get["greatest"])
+
+
 class PurchaseHistory:
     """Every purchase line exactly once: in ``history`` with its product's details, or in ``unassigned_lines``."""
 
@@ -57,29 +65,33 @@ class PurchaseHistory:
         """Whether a first batch is stored in full."""
         return self.lines.next_batch() > 0 and self.unassigned.next_batch() > 0
 
-    def _unseen_parts(self, lines: DataFrame, id_span: tuple | None = None) -> list[DataFrame]:
+    def check(self, lines: DataFrame, id_span: tuple | None = None) -> CheckedKeys:
+        """Compare the ids of ``lines`` with each other and with the stored ones. Pass their span if it is known."""
+        return check_keys(lines, "line_id", [self.lines, self.unassigned], id_span)
+
+    def _unseen_parts(self, lines: DataFrame, checked: CheckedKeys) -> list[DataFrame]:
         parts = {self.lines: customer_lines(lines), self.unassigned: lines.where(F.isnull("customer_id"))}
-        checked = check_keys(lines, "line_id", parts.keys(), id_span)
         searches = (
             partial(table.unseen, rows, "line_id", repeats_are_rare=True, checked=checked)
             for table, rows in parts.items()
         )
         return run_together(self.spark, *searches)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The distinct lines whose id is not stored yet."""
-        return DataFrame.unionByName(*self._unseen_parts(lines))
+    def unseen(self, lines: DataFrame, checked: CheckedKeys | None = None) -> DataFrame:
+        """The distinct lines whose id is not stored yet. ``checked`` is as for ``merge``."""
+        return DataFrame.unionByName(*self._unseen_parts(lines, checked or self.check(lines)))
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(self, lines: DataFrame, checked: CheckedKeys | None = None) -> None:
         """Add one batch, passing over copies within it and lines whose id is stored already.
 
         A batch in which a line lacks its id or load date is refused whole.
+
+        Validated lines that are merged in separate parts need only one ``check``; pass its result with each part.
         """
-        # Every pass over a micro-batch decodes all its columns, so the one that validates it also finds its id span.
-        ids = Observation()
-        observed = lines.observe(ids, F.min("line_id").alias("least"), F.max("line_id").alias("greatest"))
-        arrival_span(observed, "transaction_lines")
-        assigned, unassigned = self._unseen_parts(lines, (ids.get["least"], ids.get["greatest"]))
+        if checked is None:
+            _, id_span = arrival_and_id_span(lines)
+            checked = self.check(lines, id_span)
+        assigned, unassigned = self._unseen_parts(lines, checked)
         described = with_product(assigned, self.products, *PRODUCT_DETAILS, hot=HotKeys(lines, "product_id"))
         run_together(self.spark, partial(self.lines.append, described), partial(self.unassigned.append, unassigned))
 
@@ -113,9 +125,9 @@ class LiveProfiles(CustomerTable):
         self.hot_buyers = lru_cache(maxsize=1)(self.hot_buyers)
         self._new_totals = lru_cache(maxsize=1)(self._new_totals)
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(self, lines: DataFrame, checked: CheckedKeys | None = None) -> None:
         """Add lines to the history and refresh the profiles of their customers."""
-        self.history.merge(lines)
+        self.history.merge(lines, checked)
         self.refresh()
 
     def refresh(self) -> None:

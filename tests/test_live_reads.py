@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,25 @@ def test_each_table_passes_over_only_its_own_repeats(spark, awkward_dir, tmp_pat
     assert stored("unassigned_lines", "line_id") == [(1,), (2,), (3,), (6,), (9,)]
 
 
+def test_a_nightly_merge_compares_its_ids_once_for_all_days(spark, tmp_path):
+    rows = [purchase(day, customer, "A", day) for day, customer in [(1, 7), (8, 7), (9, None), (10, 8)]]
+    data_dir = write_tables(tmp_path / "shop", transaction_lines=rows, customers=[{"customer_id": 7}])
+    with patch.object(batch_table, "_no_key_repeats", wraps=batch_table._no_key_repeats) as comparisons:
+        merged = live.profile_upsert(spark, data_dir, tmp_path)
+    assert comparisons.call_count == 1
+    assert_same_rows(merged, run_sql(live_sql.PROFILE_UPSERT, data_dir))
+
+
+def test_an_id_that_comes_again_on_a_later_day_of_a_nightly_merge_is_passed_over(spark, tmp_path):
+    loaded = [(1, 7, 1), (1, 7, 1), (1, 8, 9), (2, 7, 9), (2, 8, 10), (3, None, 9), (3, None, 10), (4, 9, 10)]
+    rows = [purchase(line_id, customer, None, day) for line_id, customer, day in loaded]
+    merged = live.profile_upsert(spark, write_tables(tmp_path / "shop", transaction_lines=rows), tmp_path)
+    assert sorted(merged.select("customer_id", "change_type").collect()) == [(7, "updated"), (9, "inserted")]
+    for table, ids in {"history": [1, 2, 4], "unassigned_lines": [3]}.items():
+        stored = spark.read.parquet(f"{tmp_path}/profile_upsert/{table}/batch-*")
+        assert sorted(row.line_id for row in stored.collect()) == ids
+
+
 @pytest.fixture(scope="module")
 def busy_week_dir(spark, tmp_path_factory):
     """The awkward tables with many past customers, and 300 more buyers, some of them new, on four of the last days."""
